@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ ORDER_STATUSES = (
 )
 PAYMENT_TYPES = ("credit_card", "debit_card", "boleto", "voucher", "not_defined")
 
+PURCHASED = "order_purchase_timestamp"
+
 # Every column of an order but its id.
 ORDER_FIELDS = (
     "customer_id",
@@ -89,6 +94,16 @@ class Period:
         return started if self.end is None else started & (F.col(instant) < self.end)
 
 
+def in_any(periods: Sequence[Period], instant: str) -> Column:
+    """Whether some period holds the instant, in a form that reaches the Parquet scan."""
+    return reduce(operator.or_, (period.holds(instant) for period in periods))
+
+
+def names_holding(periods: Sequence[Period], instant: str) -> Column:
+    """An array with the name of each period that holds the instant, and null for each other one."""
+    return F.array(*(F.when(period.holds(instant), period.name) for period in periods))
+
+
 # Nested subsets of the order history, used to see how a figure or a response time grows with the data.
 GROWING_PERIODS = (
     Period("A", utc(2016), utc(2017)),

@@ -24,6 +24,9 @@ SPHERE_RADIUS = 6_378_100.0
 # Each refinement of Vincenty's method gains about 2.5 digits.
 REFINEMENTS = 5
 
+# Metres by which bounds on a straight line are widened, to stay clear of floating-point error.
+CHORD_TOLERANCE = 1e-3
+
 
 def _let(body: str, **values: str) -> str:
     """SQL that evaluates each value once and offers it to ``body`` under its name."""
@@ -79,16 +82,18 @@ def geodesic_metres(lng1: str | float, lat1: str | float, lng2: str | float, lat
     return F.expr(geodesic_sql(*map(_operand, (lng1, lat1, lng2, lat2))))
 
 
-def great_circle_metres(
-    lng1: str | float, lat1: str | float, lng2: str | float, lat2: str | float, radius: float = SPHERE_RADIUS
-) -> Column:
-    """Metres along a sphere, by the haversine formula. Each coordinate is a column name or a number."""
-    lng1, lat1, lng2, lat2 = map(_operand, (lng1, lat1, lng2, lat2))
+def great_circle_sql(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
+    """SQL for the metres along the sphere, by the haversine formula."""
     haversine = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2)"
     )
-    return F.expr(f"{2.0 * radius!r}D * atan2(sqrt({haversine}), sqrt(abs(1 - ({haversine}))))")
+    return f"{2 * SPHERE_RADIUS!r}D * atan2(sqrt({haversine}), sqrt(abs(1 - ({haversine}))))"
+
+
+def great_circle_metres(lng1: str | float, lat1: str | float, lng2: str | float, lat2: str | float) -> Column:
+    """:func:`great_circle_sql` as a column. Each coordinate is a column name or a number; null gives null."""
+    return F.expr(great_circle_sql(*map(_operand, (lng1, lat1, lng2, lat2))))
 
 
 def cartesian(lng: str, lat: str) -> dict[str, Column]:
@@ -108,7 +113,14 @@ def chord_bounds(metres: float) -> tuple[float, float]:
         2 * radius * math.sin(min(metres / (2 * radius), math.pi / 2))
         for radius in (LEAST_CURVATURE_RADIUS, GREATEST_CURVATURE_RADIUS)
     )
-    return least, greatest
+    return least - CHORD_TOLERANCE, greatest + CHORD_TOLERANCE
+
+
+def rival_chord(chord: Column) -> Column:
+    """The longest straight line whose ends can still be as close by surface as those of ``chord``."""
+    half_angle = F.asin(F.least(chord / (2 * LEAST_CURVATURE_RADIUS), F.lit(1.0)))
+    flattest = F.sin(half_angle * (LEAST_CURVATURE_RADIUS / GREATEST_CURVATURE_RADIUS))
+    return flattest * (2 * GREATEST_CURVATURE_RADIUS) + CHORD_TOLERANCE
 
 
 def geojson_point(lng: str, lat: str) -> Column:

@@ -13,13 +13,13 @@ def money_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null instead of a division by zero."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+    return F.try_divide(_double(numerator), _double(denominator))
 
 
-def percentage(part: Column, whole: Column) -> Column:
-    return ratio(part * 100.0, whole)
+def percentage(part: Column | str, whole: Column | str) -> Column:
+    return ratio(_double(part) * 100, whole)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int) -> Column:
@@ -47,3 +47,7 @@ def rounded_mean_of_ratios(total: str, count: str, precision: int, scale: int =
     """
     each = F.try_divide(F.col(total).cast("decimal(24,2)"), F.col(count).cast("decimal(13,0)"))
     return rounded_ratio(F.sum(F.coalesce(each, F.lit(0))).cast("decimal(30,8)"), F.count("*"), precision, scale)
+
+
+def _double(number: Column | str) -> Column:
+    return (F.col(number) if isinstance(number, str) else number).cast("double")

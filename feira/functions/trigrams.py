@@ -1,4 +1,7 @@
-"""Trigram similarity: how alike two texts are despite typos, case, punctuation and word order."""
+"""Trigram similarity: how alike two texts are despite typos, case, punctuation and word order.
+
+The definitions are SQL text, so that DataFrame code and the SQL routines share them.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,26 @@ from pyspark.sql import functions as F
 from feira.functions.text import WORD_CHARACTERS
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct three-character pieces of the text's words, each padded as ``"  word "``."""
-    spaced = F.regexp_replace(F.lower(text), f"[^{WORD_CHARACTERS}]+", "  ")
-    padded = F.concat(F.lit("  "), spaced, F.lit(" "))
+def trigrams_sql(text: str) -> str:
+    padded = f"concat('  ', regexp_replace(lower({text}), r'[^{WORD_CHARACTERS}]+', '  '), ' ')"
     # Look three characters ahead of each position; a piece that ends in two blanks lies between words.
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.(?!  )..))."), 1))
+    return f"array_distinct(regexp_extract_all({padded}, '(?=(.(?!  )..)).', 1))"
+
+
+def jaccard_sql(left: str, right: str) -> str:
+    return f"(array_size(array_intersect({left}, {right})) / greatest(array_size(array_union({left}, {right})), 1))"
+
+
+def trigrams(text: str) -> Column:
+    """The distinct three-character pieces of the text's lower-cased words, each padded as ``"  word "``."""
+    return F.expr(trigrams_sql(text))
 
 
-def jaccard(left: Column | str, right: Column | str) -> Column:
-    """Shared elements of two arrays without repeats, over all their elements; 0 if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))
+def jaccard(left: str, right: str) -> Column:
+    """The elements that two arrays share, over all their elements; 0 if both are empty."""
+    return F.expr(jaccard_sql(left, right))
 
 
-def similarity(left: Column | str, right: Column | str) -> Column:
+def similarity(left: str, right: str) -> Column:
     """From 0 for texts with no trigram in common to 1 for texts with the same words; null if either is."""
-    return jaccard(trigrams(left), trigrams(right))
+    return jaccard(trigrams_sql(left), trigrams_sql(right))

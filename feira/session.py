@@ -22,7 +22,7 @@ RUNTIME_DEFAULTS = {
     # Unlike the legacy encoding, this one has min/max statistics, which time filters use to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Groups above this size are spread over many tasks wherever an operator must order or hold a group.
-    MAX_GROUP_ROWS: "100000",
+    MAX_GROUP_ROWS: "200000",
 }
 
 
@@ -53,11 +53,15 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS, RUNTIME_DEFAULTS[MAX_GROUP_ROWS]))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that the tail of one job does not leave the cluster idle.
 
     The actions inherit the caller's job group and tags. All have ended by the time this returns or raises.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

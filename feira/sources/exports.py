@@ -58,6 +58,10 @@ class Exports:
             .csv(self.path(table))
         )
 
+    def or_empty(self, table: str) -> DataFrame:
+        """The export, or no rows if its file is missing."""
+        return self[table] if table in self else literal_rows(self.spark, [], schemas.ddl(table, csv_columns(table)))
+
     def specifications(self) -> DataFrame:
         """The optional JSON Lines side file that holds each category's specifications as text."""
         schema = schemas.ddl("categories", SPECIFICATION_COLUMNS)

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
-from datetime import UTC, datetime
+from collections.abc import Collection, Sequence
+from datetime import MAXYEAR, UTC, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.domain import PURCHASED, Period, in_any
 from feira.functions.dates import utc_year
 from feira.sources.store import Snapshot, Store
 
 ORDERS = "shop_orders"
-PURCHASED = "order_purchase_timestamp"
 PARTITION = "partition_name"
 DEFAULT_PARTITION = "orders_default"
 YEARS_NOTE = "order_years"
@@ -47,14 +47,17 @@ def store_orders(store: Store, orders: DataFrame, years: Collection[int] = STAND
     return transaction
 
 
-def read_years(snapshot: Snapshot, spans: Iterable[tuple[datetime, datetime]]) -> DataFrame:
-    """The partitions that can hold a purchase of some span, given by its first and last instant.
+def read_periods(snapshot: Snapshot, periods: Sequence[Period]) -> DataFrame:
+    """The orders purchased in any of the periods, read from only the partitions that can hold them.
 
     A filter on the timestamp alone would open every partition: Spark cannot tell that it implies the year.
     """
     declared = declared_years(snapshot)
-    years = {
-        year for first, last in spans for year in range(first.astimezone(UTC).year, last.astimezone(UTC).year + 1)
-    }
+    years = {year for period in periods for year in _years(period)}
     partitions = {year_partition(year) if year in declared else DEFAULT_PARTITION for year in years}
-    return snapshot.read(ORDERS).where(F.col(PARTITION).isin(sorted(partitions)))
+    return snapshot.read(ORDERS).where(F.col(PARTITION).isin(sorted(partitions)) & in_any(periods, PURCHASED))
+
+
+def _years(period: Period) -> range:
+    last = MAXYEAR if period.end is None else (period.end - timedelta(microseconds=1)).astimezone(UTC).year
+    return range(period.start.astimezone(UTC).year, last + 1)

@@ -1,8 +1,8 @@
-"""A folder of Parquet tables that change only through atomic commits.
+"""Publishing Parquet tables so that a change shows either whole or not at all.
 
 Spark's own ``overwrite`` deletes a table before it writes the new one, and its ``append`` shows files as
-they land. Jobs here need more: readers must never see half a change, and a stopped job must leave no trace.
-So every write goes to a new folder, and a commit is one small JSON file that lists the folders of each table::
+they land. The jobs here need more: readers must never see half a change, and a stopped job must leave no
+trace. So Spark writes each result to a new folder, and one small JSON file then lists the current folders::
 
     commits/0000000007.json
     data/_commit=0000000007-<id>/_table=<name>/[<partition column>=<value>/]*.parquet
@@ -13,6 +13,7 @@ the batch and not the table. Nothing is ever deleted, which keeps old versions r
 
 from __future__ import annotations
 
+import itertools
 import json
 import uuid
 from collections.abc import Iterator, Sequence
@@ -23,17 +24,20 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feira.operators.groups import latest_per_key
+from feira.operators.groups import latest_per_key, matching
 from feira.session import prepare
 from feira.sources.files import Files
-from feira.sources.scratch import literal_rows, scratch_folder
+from feira.sources.scratch import literal_rows, materialize_and_measure, scratch_folder
 
 COMMIT = "_commit"
 TABLE = "_table"
 REMOVED = "_removed"
 
-# Patches are merged with each other beyond this number, and into the table beyond this share of its bytes.
+# Beyond these numbers, the small folders that many batches leave behind are merged.
+MAX_FOLDERS = 24
 MAX_PATCHES = 8
+
+# Patches are merged into their table once they reach this share of its bytes.
 MAX_PATCH_SHARE = 0.5
 
 
@@ -56,8 +60,13 @@ class TableFiles:
 class Written:
     """What one write put on storage."""
 
+    store: Store
+    schema: StructType
+    folders: list[str]
     count: int
-    rows: DataFrame
+
+    def read(self) -> DataFrame:
+        return self.store.scan(self.schema, self.folders)
 
 
 class Store:
@@ -66,6 +75,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = prepare(spark)
         self.root = str(root or scratch_folder(spark, "store")).rstrip("/")
+        self.data_dir = f"{self.root}/data"
         self.files = Files(spark, self.root)
 
     def commit_path(self, version: int) -> str:
@@ -108,6 +118,15 @@ class Store:
         with self.transaction() as transaction:
             return transaction.replace(name, rows)
 
+    def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_dir)
+        return reader.parquet(*(f"{self.data_dir}/{folder}" for folder in folders)).select(*schema.names)
+
+    def folder_bytes(self, *folders: str) -> int:
+        return sum(self.files.size(f"{self.data_dir}/{folder}") for folder in folders)
+
 
 class Snapshot:
     """One version of a store. ``notes`` holds small JSON values, such as a job's high-water mark."""
@@ -126,86 +145,91 @@ class Snapshot:
             raise LookupError(f"{self.store.root} has no table {name!r} in version {self.version}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        rows = self._scan(schema, table.folders)
+        rows = self.store.scan(schema, table.folders)
         if not table.patches:
             return rows
-        patched_keys = self._scan(schema, table.patches).select(*table.key)
+        patched_keys = self.store.scan(schema, table.patches).select(*table.key)
         patched_rows = self._merged_patches(table).where(~F.col(REMOVED)).drop(REMOVED)
         return rows.join(patched_keys, table.key, "left_anti").unionByName(patched_rows).select(*schema.names)
 
     def _merged_patches(self, table: TableFiles) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REMOVED, "boolean")
         if len(table.patches) == 1:
-            return self._scan(schema, table.patches)
-        patches = self._scan(schema.add(COMMIT, "string"), table.patches)
+            return self.store.scan(schema, table.patches)
+        patches = self.store.scan(schema.add(COMMIT, "string"), table.patches)
         return latest_per_key(patches, table.key, [COMMIT]).drop(COMMIT)
 
-    def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return literal_rows(self.store.spark, [], schema)
-        data = f"{self.store.root}/data"
-        reader = self.store.spark.read.schema(schema).option("basePath", data)
-        return reader.parquet(*(f"{data}/{folder}" for folder in folders)).select(*schema.names)
-
 
 class Transaction(Snapshot):
-    """Pending changes on top of a snapshot. Reads see them; nobody else does before the commit."""
+    """Pending changes on top of a snapshot. Its own reads see them; nobody else does before the commit."""
 
     def __init__(self, base: Snapshot):
         super().__init__(base.store, base.version, dict(base.tables), dict(base.notes))
-        self._base = base
-        self._writes = 0
+        self.base = base
+        self._writes = itertools.count(1)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         """Make ``rows`` the whole table."""
-        folders, written = self._write(name, rows, partition_by)
-        self.tables[name] = TableFiles(rows.schema.jsonValue(), folders, partition_by)
+        written = self._write(name, rows, partition_by)
+        self.tables[name] = TableFiles(rows.schema.jsonValue(), written.folders, partition_by)
         return written
 
+    def clear(self, name: str) -> None:
+        """Empty the table, if there is one."""
+        if name in self:
+            self.tables[name] = replace(self.tables[name], folders=[], patches=[])
+
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> Written:
         """Swap one partition for ``rows``, which may belong to several. Other files stay as they are."""
         table = self.tables[name]
         kept = [folder for folder in table.folders if not folder.endswith(f"/{table.partition_by}={value}")]
-        folders, written = self._write(name, rows, table.partition_by)
-        self.tables[name] = replace(table, folders=kept + folders)
+        written = self._write(name, rows, table.partition_by)
+        self.tables[name] = replace(table, folders=kept + written.folders)
         return written
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
-        folders, written = self._write(name, rows, partition_by)
-        self._add_folders(name, rows.schema, folders, partition_by)
+        written = self._write(name, rows, partition_by)
+        self._add_folders(name, rows.schema, written.folders, partition_by)
         return written
 
-    def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str]) -> Written:
-        """Append the rows whose key the table lacks. ``rows`` must hold each key once."""
+    def insert_absent(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: str | None = None) -> Written:
+        """Append the rows whose key the table lacks. ``rows`` must hold each key once.
+
+        Only the batch's range of the first key column is searched, so with rising ids old files are skipped.
+        """
         if name in self:
-            rows = rows.join(self.read(name).select(*key), list(key), "left_anti").select(*rows.columns)
-        return self.append(name, rows)
+            offered, span = materialize_and_measure(rows, F.min(key[0]).alias("low"), F.max(key[0]).alias("high"))
+            nearby = self.read(name).select(*key).where(F.col(key[0]).between(span["low"], span["high"]))
+            rows = offered.join(matching(nearby, offered, key), list(key), "left_anti").select(*rows.columns)
+        return self.append(name, rows, partition_by)
 
     def append_or_reject(
-        self, name: str, rows: DataFrame, reasons: str, rejects: str, partition_by: str | None = None
+        self, name: str, rows: DataFrame, rejects: str, partition_by: str | None = None, sort_by: Sequence[str] = ()
     ) -> None:
-        """In one pass, append the rows whose ``reasons`` are empty and make the others the table ``rejects``."""
+        """In one pass, append the rows whose array ``reasons`` is empty and make the others the table ``rejects``."""
         commit = self._new_commit_folder()
-        routed = rows.withColumn(TABLE, F.when(F.size(reasons) == 0, name).otherwise(rejects))
+        routed = rows.withColumn(TABLE, F.when(F.size("reasons") == 0, name).otherwise(rejects))
         levels = [TABLE, partition_by] if partition_by else [TABLE]
-        routed.write.partitionBy(*levels).parquet(f"{self.store.root}/data/{commit}")
+        writer = routed.sortWithinPartitions(*levels, *sort_by).write.partitionBy(*levels)
+        writer.parquet(f"{self.store.data_dir}/{commit}")
         accepted = self._list_folders(f"{commit}/{TABLE}={name}", partition_by)
         rejected = self._list_folders(f"{commit}/{TABLE}={rejects}", partition_by)
-        self._add_folders(name, rows.drop(reasons).schema, accepted, partition_by)
+        self._add_folders(name, rows.drop("reasons").schema, accepted, partition_by)
         self.tables[rejects] = TableFiles(rows.schema.jsonValue(), rejected, partition_by)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: Column | None = None) -> Written:
-        """Insert or overwrite rows by ``key``, and delete the keys of the rows for which ``removed`` holds.
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: str | None = None) -> Written:
+        """Insert or overwrite rows by ``key``. Rows flagged in the extra column ``removed`` delete their key.
 
         ``rows`` must hold each key once, and no key may be null.
         """
         if name not in self:
-            return self.replace(name, rows if removed is None else rows.where(~removed))
-        table = self.tables[name]
-        self._require_same_columns(name, rows.schema)
-        folders, written = self._write(name, rows.withColumn(REMOVED, F.lit(False) if removed is None else removed))
-        if folders:
-            self.tables[name] = replace(table, patches=table.patches + folders, key=list(key))
+            return self.replace(name, rows.where(~F.col(removed)).drop(removed) if removed else rows)
+        patch = rows.withColumnRenamed(removed, REMOVED) if removed else rows.withColumn(REMOVED, F.lit(False))
+        self._require_same_columns(name, patch.drop(REMOVED).schema)
+        written = self._write(name, patch)
+        if written.folders:
+            table = self.tables[name]
+            self.tables[name] = replace(table, patches=table.patches + written.folders, key=list(key))
             self._limit_patches(name)
         return written
 
@@ -216,7 +240,7 @@ class Transaction(Snapshot):
 
     def commit(self) -> None:
         """Publish the changes on top of whatever other jobs have done to other tables meanwhile."""
-        base = self._base
+        base = self.base
         tables = {name: files for name, files in self.tables.items() if files != base.tables.get(name)}
         notes = {name: note for name, note in self.notes.items() if note != base.notes.get(name)}
         latest = base
@@ -236,42 +260,42 @@ class Transaction(Snapshot):
         table = self.tables[name]
         if len(table.patches) <= MAX_PATCHES:
             return
-        if self._bytes(table.patches) > MAX_PATCH_SHARE * self._bytes(table.folders):
+        if self.store.folder_bytes(*table.patches) > MAX_PATCH_SHARE * self.store.folder_bytes(*table.folders):
             self.compact(name)
         else:
-            self.tables[name] = replace(table, patches=self._write(name, self._merged_patches(table))[0])
-
-    def _bytes(self, folders: Sequence[str]) -> int:
-        return sum(self.store.files.size(f"{self.store.root}/data/{folder}") for folder in folders)
+            self.tables[name] = replace(table, patches=self._write(name, self._merged_patches(table)).folders)
 
-    def _add_folders(self, name: str, schema: StructType, folders: list[str], partition_by: str | None) -> None:
+    def _add_folders(self, name: str, schema: StructType, added: list[str], partition_by: str | None) -> None:
         table = self.tables.setdefault(name, TableFiles(schema.jsonValue(), [], partition_by))
         self._require_same_columns(name, schema)
         if table.patches or table.partition_by != partition_by:
             raise ValueError(f"appending to {name} needs the table's own partitioning and no pending patches")
-        self.tables[name] = replace(table, folders=table.folders + folders)
+        folders = table.folders + added
+        if partition_by is None and len(folders) > MAX_FOLDERS:
+            folders.sort(key=self.store.folder_bytes)
+            smaller = self.store.scan(schema, folders[: MAX_FOLDERS // 2]).hint("rebalance")
+            folders = folders[MAX_FOLDERS // 2 :] + self._write(name, smaller).folders
+        self.tables[name] = replace(table, folders=folders)
 
     def _require_same_columns(self, name: str, schema: StructType) -> None:
         stored = StructType.fromJson(self.tables[name].schema)
         if sorted(f.simpleString() for f in stored) != sorted(f.simpleString() for f in schema):
             raise ValueError(f"{name} holds {stored.simpleString()}, not {schema.simpleString()}")
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> tuple[list[str], Written]:
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         folder = f"{self._new_commit_folder()}/{TABLE}={name}"
         observation = Observation()
         writer = rows.observe(observation, F.count("*").alias("count")).write
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.store.root}/data/{folder}")
+        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.store.data_dir}/{folder}")
         count = observation.get["count"]
-        folders = self._list_folders(folder, partition_by) if count else []
-        return folders, Written(count, self._scan(rows.schema, folders))
+        return Written(self.store, rows.schema, self._list_folders(folder, partition_by) if count else [], count)
 
     def _new_commit_folder(self) -> str:
         """Names sort in the order of writing, which is the order in which patches apply."""
-        self._writes += 1
-        return f"{COMMIT}={self._base.version + 1:010d}-{self._writes:04d}-{uuid.uuid4().hex[:12]}"
+        return f"{COMMIT}={self.base.version + 1:010d}-{next(self._writes):04d}-{uuid.uuid4().hex[:12]}"
 
     def _list_folders(self, folder: str, partition_by: str | None) -> list[str]:
-        path = f"{self.store.root}/data/{folder}"
+        path = f"{self.store.data_dir}/{folder}"
         if partition_by is None:
             return [folder] if self.store.files.exists(path) else []
         return [f"{folder}/{child}" for child in self.store.files.children(path) if "=" in child]

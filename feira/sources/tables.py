@@ -7,35 +7,46 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.sources import schemas
 from feira.sources.store import Store
 
-# Columns that loading renames, and their names in the input tables.
-_INPUT_NAMES = {
+# Loading renames or nests some columns. These expressions give them back their input names.
+_AS_INPUT = {
     "geolocation": {
-        "zip_code_prefix": "geolocation_zip_code_prefix",
-        "lat": "geolocation_lat",
-        "lng": "geolocation_lng",
-        "city": "geolocation_city",
-        "state": "geolocation_state",
+        "line_no": "zip_code_prefix",
+        "geolocation_zip_code_prefix": "zip_code_prefix",
+        "geolocation_lat": "lat",
+        "geolocation_lng": "lng",
+        "geolocation_city": "city",
+        "geolocation_state": "state",
+    },
+    "customers": {"customer_zip_code_prefix": "zip_code_prefix", "login_email": "CAST(NULL AS string)"},
+    "products": {
+        "product_name_lenght": "product_name_length",
+        "product_description_lenght": "product_description_length",
+        "product_weight_g": "dims.weight_g",
+        "product_length_cm": "dims.length_cm",
+        "product_height_cm": "dims.height_cm",
+        "product_width_cm": "dims.width_cm",
     },
-    "customers": {"zip_code_prefix": "customer_zip_code_prefix"},
 }
 
 
 class Tables:
     """Tables by name: ``Tables(spark, data_dir)["shop_orders"]``.
 
-    ``data_dir`` holds one ``<name>.parquet`` file or folder per table, or is a store. A store is read at
-    the version it has on opening, so all tables of one query agree with each other.
+    ``data_dir`` holds one ``<name>.parquet`` file or folder per table, or is a store, or both. A store is
+    read at the version it has on opening, so all tables of one query agree with each other.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self._stored = Store(spark, self.data_dir).snapshot()
+        self.stored = Store(spark, self.data_dir).snapshot()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._stored:
-            return self._stored.read(name).withColumnsRenamed(_INPUT_NAMES.get(name, {}))
-        return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
+        if name not in self.stored:
+            return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
+        sources = _AS_INPUT.get(name, {})
+        columns = (f"{sources.get(column, column)} AS {column}" for column in schemas.COLUMNS[name])
+        return self.stored.read(name).selectExpr(*columns)
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that arrive in it."""
