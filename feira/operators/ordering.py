@@ -61,7 +61,8 @@ def with_preceding(
         {name: F.col(name) + F.col(carry[name]) for name in sums}
         | {name: F.greatest(name, carry[name]) for name in maxima}
     )
-    return _in_windows(hot.outside(rows), key, order, sums, maxima).unionByName(continued.drop(*carry.values()))
+    ordinary = _in_windows(hot.outside(rows), key, order, sums, maxima)
+    return ordinary.unionByName(continued.select(*ordinary.columns))
 
 
 def _in_windows(
