@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from feira.functions.dates import utc
 
 # The states an order can be in, and the ways to pay for one.
-ORDER_STATUSES = (
-    "delivered", "shipped", "canceled", "approved", "processing", "unavailable", "invoiced", "created",
-)
+ORDER_STATUSES = ("delivered", "shipped", "canceled", "approved", "processing", "unavailable", "invoiced", "created")
 PAYMENT_TYPES = ("credit_card", "debit_card", "boleto", "voucher", "not_defined")
 
 PURCHASED = "order_purchase_timestamp"
@@ -71,6 +69,10 @@ class Warehouse:
     lat: float
     active: bool = True
 
+    @property
+    def point(self) -> tuple[float, float]:
+        return self.lng, self.lat
+
 
 # The depots in São Paulo (the main one), Rio de Janeiro and Belo Horizonte.
 WAREHOUSES = (

@@ -1,4 +1,4 @@
-"""Distances on the WGS84 ellipsoid and on a sphere. Coordinates are in degrees, longitude first."""
+"""Points on the WGS84 ellipsoid and on a sphere. Coordinates are in degrees, longitude first."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A longitude and a latitude, each a number or the name of a column.
+Point = tuple[str | float, str | float]
+
 # WGS84: the equatorial radius in metres and the flattening, and what follows from them.
 EQUATORIAL_RADIUS = 6_378_137.0
 FLATTENING = 1 / 298.257223563
@@ -21,69 +24,17 @@ GREATEST_CURVATURE_RADIUS = EQUATORIAL_RADIUS**2 / POLAR_RADIUS
 # The radius, in metres, of the sphere on which GeoJSON documents are searched.
 SPHERE_RADIUS = 6_378_100.0
 
-# Each refinement of Vincenty's method gains about 2.5 digits.
-REFINEMENTS = 5
-
 # Metres by which bounds on a straight line are widened, to stay clear of floating-point error.
 CHORD_TOLERANCE = 1e-3
 
 
-def _let(body: str, **values: str) -> str:
-    """SQL that evaluates each value once and offers it to ``body`` under its name."""
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def _with_arc(body: str) -> str:
-    """Name the arc between the points on the auxiliary sphere, for a longitude difference ``lam`` there."""
-    return _let(
-        body,
-        sin_arc="hypot(ends.cos2 * sin(lam), ends.cos1 * ends.sin2 - ends.sin1 * ends.cos2 * cos(lam))",
-        cos_arc="ends.sin1 * ends.sin2 + ends.cos1 * ends.cos2 * cos(lam)",
-        arc="atan2(sin_arc, cos_arc)",
-        sin_az="if(sin_arc = 0, 0D, ends.cos1 * ends.cos2 * sin(lam) / sin_arc)",
-        cos2_az="1 - sin_az * sin_az",
-        mid="if(cos2_az <= 0, 0D, cos_arc - 2 * ends.sin1 * ends.sin2 / cos2_az)",
-    )
-
-
-def geodesic_sql(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
-    """SQL for the metres along the shortest path on the ellipsoid, by Vincenty's inverse method (1975).
-
-    It is good to a tenth of a millimetre, except for points almost opposite each other on the globe.
-    """
-    f = f"{FLATTENING!r}D"
-    reduced1, reduced2 = (f"atan((1 - {f}) * tan(radians({lat})))" for lat in (lat1, lat2))
-    ends = (
-        f"named_struct('sin1', sin({reduced1}), 'cos1', cos({reduced1}), 'sin2', sin({reduced2}),"
-        f" 'cos2', cos({reduced2}), 'span', radians(({lng2}) - ({lng1})))"
-    )
-    refined = _let(
-        f"ends.span + (1 - c) * {f} * sin_az * (arc + c * sin_arc * (mid + c * cos_arc * (2 * mid * mid - 1)))",
-        c=f"{f} / 16 * cos2_az * (4 + {f} * (4 - 3 * cos2_az))",
-    )
-    length = _let(
-        f"{POLAR_RADIUS!r}D * a * (arc - b * sin_arc * (mid + b / 4 * (cos_arc * (2 * mid * mid - 1)"
-        " - b / 6 * mid * (4 * sin_arc * sin_arc - 3) * (4 * mid * mid - 3))))",
-        u="cos2_az * " + f"{SECOND_ECCENTRICITY_SQUARED!r}D",
-        a="1 + u / 16384 * (4096 + u * (u * (320 - 175 * u) - 768))",
-        b="u / 1024 * (256 + u * (u * (74 - 47 * u) - 128))",
-    )
-    return _let(
-        f"aggregate(array_repeat(0, {REFINEMENTS}), ends.span, (lam, step) -> {_with_arc(refined)},"
-        f" lam -> {_with_arc(length)})",
-        ends=ends,
-    )
+def coordinates_sql(point: Point) -> list[str]:
+    return [coordinate if isinstance(coordinate, str) else f"({float(coordinate)!r}D)" for coordinate in point]
 
 
-def geodesic_metres(lng1: str | float, lat1: str | float, lng2: str | float, lat2: str | float) -> Column:
-    """:func:`geodesic_sql` as a column. Each coordinate is a column name or a number; null gives null."""
-    return F.expr(geodesic_sql(*map(_operand, (lng1, lat1, lng2, lat2))))
-
-
-def great_circle_sql(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
-    """SQL for the metres along the sphere, by the haversine formula."""
+def great_circle_sql(start: Point, end: Point) -> str:
+    """SQL for the metres along the sphere, by the haversine formula; null if a coordinate is."""
+    (lng1, lat1), (lng2, lat2) = coordinates_sql(start), coordinates_sql(end)
     haversine = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
         f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2)"
@@ -91,9 +42,8 @@ def great_circle_sql(lng1: str, lat1: str, lng2: str, lat2: str) -> str:
     return f"{2 * SPHERE_RADIUS!r}D * atan2(sqrt({haversine}), sqrt(abs(1 - ({haversine}))))"
 
 
-def great_circle_metres(lng1: str | float, lat1: str | float, lng2: str | float, lat2: str | float) -> Column:
-    """:func:`great_circle_sql` as a column. Each coordinate is a column name or a number; null gives null."""
-    return F.expr(great_circle_sql(*map(_operand, (lng1, lat1, lng2, lat2))))
+def great_circle_metres(start: Point, end: Point) -> Column:
+    return F.expr(great_circle_sql(start, end))
 
 
 def cartesian(lng: str, lat: str) -> dict[str, Column]:
@@ -132,7 +82,3 @@ def geojson_point(lng: str, lat: str) -> Column:
 def point_text(lng: str, lat: str) -> Column:
     """The point in well-known text, such as ``POINT(-46.6333 -23.5505)``."""
     return F.format_string("POINT(%s %s)", lng, lat)
-
-
-def _operand(coordinate: str | float) -> str:
-    return coordinate if isinstance(coordinate, str) else f"({float(coordinate)!r}D)"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -31,7 +32,7 @@ def contains(document: Column, pattern: object) -> Column:
 
 
 def _contains(value: Column, pattern: object) -> Column:
-    if isinstance(pattern, dict):
+    if isinstance(pattern, Mapping):
         members = _members(value)
         matches = members.isNotNull()
         for key, wanted in pattern.items():

@@ -33,7 +33,9 @@ def hex_key(text: str) -> Column:
 def stable_uuid(kind: str, source_id: str) -> Column:
     """A UUID (version 8, from SHA-256) that depends only on the kind of entity and its source id."""
     digest = F.sha2(F.concat(F.lit(f"{kind}:"), source_id), 256)
-    return F.regexp_replace(digest, r"^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
+    # The text before each group of digits, which includes the version and the variant, and the digits' place.
+    groups = (("", 1, 8), ("-", 9, 4), ("-8", 14, 3), ("-a", 18, 3), ("-", 21, 12))
+    return F.concat(*(part for text, *place in groups for part in (F.lit(text), digest.substr(*place))))
 
 
 def fold_accents(text: Column | str) -> Column:

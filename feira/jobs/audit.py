@@ -1,16 +1,18 @@
-"""Keeping the audit trail of the orders, from the change feed or from one snapshot to the next."""
+"""Keeping and searching the audit trail: of the orders from their change feed, and of any table from snapshots."""
 
 from __future__ import annotations
 
 import logging
-from datetime import datetime
+from collections.abc import Mapping
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.domain import EXPORTED_AT, FEED_ENDS_AT, ORDER_FIELDS
-from feira.plans.changes import as_audit_entries, audit_entries, changed_columns, snapshot_differences
+from feira.domain import EXPORTED_AT, FEED_ENDS_AT
+from feira.functions.json_match import contains
+from feira.plans.changes import audit_entries, snapshot_differences
 from feira.plans.orders import current_orders
 from feira.session import concurrently
 from feira.sources.scratch import materialize
@@ -20,8 +22,10 @@ from feira.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 AUDIT_LOG = "audit_log"
-SNAPSHOT = "orders_snapshot"
-SNAPSHOT_AUDIT_LOG = "orders_snapshot_audit_log"
+SNAPSHOT_AUDIT_LOG = "snapshot_audit_log"
+
+# The search that is run when the caller names none: parcels that arrived.
+ARRIVALS = {"before": {"order_status": "shipped"}, "after": {"order_status": "delivered"}}
 
 
 def write_audit_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -33,29 +37,57 @@ def write_audit_log(spark: SparkSession, data_dir: str, store_dir: str | None =
     return transaction.read(AUDIT_LOG)
 
 
-def record_snapshot(store: Store, orders: DataFrame, taken_at: datetime) -> DataFrame:
-    """Make ``orders`` the stored snapshot, stamping and auditing only what differs from the one before.
+def search_audit_log(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pattern: Mapping[str, object] = ARRIVALS
+) -> DataFrame:
+    """The audit entries whose JSON contains a pattern. A store without an audit log gets one first."""
+    stored = Store(spark, store_dir).snapshot()
+    entries = stored.read(AUDIT_LOG) if AUDIT_LOG in stored else write_audit_log(spark, data_dir, stored.store.root)
+    found = entries.where(contains(F.parse_json("changes"), pattern))
+    return found.select("change_id", "record_pk", "operation", "changed_at", "changed_columns")
+
+
+def snapshot_of(table: str) -> str:
+    return f"{table}_snapshot"
 
-    Returns every order of either snapshot as inserted (I), updated (U), deleted (D) or not changed (N).
+
+def record_snapshot(store: Store, table: str, rows: DataFrame, key: str, taken_at: datetime) -> DataFrame:
+    """Make ``rows`` the stored snapshot of a table, stamping and auditing only what differs from the one before.
+
+    Returns every key of either snapshot as inserted (I), updated (U), deleted (D) or not changed (N).
     """
+    stamp = F.lit(taken_at)
     with store.transaction() as transaction:
-        old = transaction.read(SNAPSHOT)
-        differences = materialize(snapshot_differences(old, orders).withColumn("changed_at", F.lit(taken_at)))
-        patch = differences.selectExpr(
-            "order_id", *(f"after.{name}" for name in ORDER_FIELDS), "changed_at AS updated_at", "after IS NULL AS deleted"
+        first = snapshot_of(table) not in transaction
+        old = rows.withColumn("updated_at", stamp).limit(0) if first else transaction.read(snapshot_of(table))
+        differences = materialize(snapshot_differences(old, rows.drop("updated_at"), key))
+        fields = (f"after.{name}" for name in rows.drop(key, "updated_at").columns)
+        patch = differences.select(key, *fields, stamp.alias("updated_at"), F.isnull("after").alias("deleted"))
+        entries = differences.select(
+            F.lit(table).alias("table_name"),
+            F.col(key).cast("string").alias("record_pk"),
+            "operation",
+            stamp.alias("changed_at"),
+            "changed_columns",
+            "changes",
         )
         concurrently(
             store.spark,
-            partial(transaction.upsert, SNAPSHOT, patch, ["order_id"], removed="deleted"),
-            partial(transaction.append, SNAPSHOT_AUDIT_LOG, as_audit_entries(differences)),
+            partial(transaction.upsert, snapshot_of(table), patch, [key], removed="deleted"),
+            partial(transaction.append, SNAPSHOT_AUDIT_LOG, entries),
         )
     changed = differences.select(
-        "order_id",
+        key,
         "operation",
-        F.coalesce(changed_columns(), F.array()).alias("changed_columns"),
-        F.when(F.col("operation") != "D", F.col("changed_at")).alias("updated_at"),
+        F.coalesce("changed_columns", F.array()).alias("changed_columns"),
+        F.when(F.col("operation") != "D", stamp).alias("updated_at"),
     )
-    return changed.union(old.join(differences, "order_id", "left_anti").selectExpr("order_id", "'N'", "array()", "updated_at"))
+    return changed.union(old.join(differences, key, "left_anti").selectExpr(key, "'N'", "array()", "updated_at"))
+
+
+def snapshot_table(tables: Tables, store: Store, table: str, key: str) -> DataFrame:
+    """Record a table as it is now, and count what was inserted, updated and deleted since its last snapshot."""
+    return record_snapshot(store, table, tables[table], key, datetime.now(UTC)).groupBy("operation").count()
 
 
 def snapshot_current_orders(
@@ -67,6 +99,7 @@ def snapshot_current_orders(
 ) -> DataFrame:
     """Record the orders as the change feed has left them. A store without a snapshot starts from the export."""
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    if SNAPSHOT not in store.snapshot():
-        store.publish(SNAPSHOT, tables["shop_orders"].withColumn("updated_at", F.lit(exported_at)))
-    return record_snapshot(store, current_orders(tables["shop_orders"], tables["order_changes"]), taken_at)
+    if snapshot_of("orders") not in store.snapshot():
+        store.publish(snapshot_of("orders"), tables["shop_orders"].withColumn("updated_at", F.lit(exported_at)))
+    orders = current_orders(tables["shop_orders"], tables["order_changes"])
+    return record_snapshot(store, "orders", orders, "order_id", taken_at)

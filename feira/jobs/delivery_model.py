@@ -18,7 +18,7 @@ from feira.domain import MAIN_WAREHOUSE, PURCHASED
 from feira.functions.dates import fractional_days, utc, utc_date
 from feira.functions.geodesy import great_circle_metres
 from feira.operators.sizing import sized
-from feira.plans.geography import ZIP, located_customers, prefix_points
+from feira.plans.geography import POINT, ZIP, located_customers, prefix_points
 from feira.plans.orders import delivered
 from feira.sources.scratch import materialize
 from feira.sources.store import Snapshot, Store
@@ -47,10 +47,12 @@ FEATURES = {
 
 def with_purchase_facts(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the day of purchase, the promised days, and the metres from the main warehouse to the customer."""
-    metres = great_circle_metres("lng", "lat", MAIN_WAREHOUSE.lng, MAIN_WAREHOUSE.lat).alias("metres")
+    metres = great_circle_metres(POINT, MAIN_WAREHOUSE.point).alias("metres")
     distances = located_customers(tables).join(sized(prefix_points(tables["geolocation"]).select(ZIP, metres)), ZIP)
-    return orders.join(distances.select("customer_id", "metres"), "customer_id", "left").withColumns(
-        {"purchase_day": utc_date(PURCHASED), "promised_days": fractional_days(PURCHASED, "order_estimated_delivery_date")}
+    return (
+        orders.join(distances.select("customer_id", "metres"), "customer_id", "left")
+        .withColumn("purchase_day", utc_date(PURCHASED))
+        .withColumn("promised_days", fractional_days(PURCHASED, "order_estimated_delivery_date"))
     )
 
 
@@ -59,7 +61,8 @@ def train(store: Store, examples: DataFrame) -> Snapshot:
     median = examples.agg(F.percentile_approx("actual_days", 0.5)).first()[0]
     model = {"median_days": median or 0.0, "intercept": 0.0, "weights": {}}
     if median is not None:
-        rows = examples.select(array_to_vector(F.array(*map(_feature, FEATURES))).alias("features"), F.log1p("actual_days").alias("label"))
+        features = array_to_vector(F.array(*map(_feature, FEATURES)))
+        rows = examples.select(features.alias("features"), F.log1p("actual_days").alias("label"))
         fitted = LinearRegression(solver="normal", regParam=REGULARISATION).fit(rows)
         model |= {"intercept": fitted.intercept, "weights": dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
     with store.transaction() as transaction:
@@ -93,5 +96,12 @@ def backtest(
     return scored.select("order_id", "actual_days", "predicted_days")
 
 
+def predict_pending(tables: Tables, store: Store) -> DataFrame:
+    """Use the saved model on the orders that are not canceled and have not arrived yet."""
+    pending = tables["shop_orders"].where(f"{ARRIVED} IS NULL AND order_status != 'canceled'")
+    scored = predict(store.snapshot(), with_purchase_facts(pending, tables))
+    return scored.select("order_id", "promised_days", "predicted_days")
+
+
 def _feature(name: str) -> Column:
     return F.expr(f"coalesce(CAST({FEATURES[name]} AS double), 0D)")

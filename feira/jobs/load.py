@@ -7,11 +7,11 @@ kept as ``<table>_rejects``. So a load that is repeated, or restarted after a st
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feira.domain import PURCHASED
@@ -19,7 +19,7 @@ from feira.functions.numbers import MONEY, money_sum
 from feira.jobs.sync import replace_order_documents
 from feira.operators.groups import union_all
 from feira.plans import cleaning, documents
-from feira.plans.geography import place_documents
+from feira.plans.geography import PLACES, place_documents
 from feira.session import concurrently
 from feira.sources import order_years
 from feira.sources.exports import Exports
@@ -112,18 +112,20 @@ def load_outcomes(store: Store, table: str) -> DataFrame:
     return accepted.unionByName(snapshot.read(rejects_of(table)).selectExpr("*", "false AS accepted"))
 
 
-def load_tables(exports: Exports, store: Store, tables: Collection[str] = LINKED_TABLES) -> list[LoadReport]:
+def load_tables(exports: Exports, store: Store, tables: Sequence[str] = LINKED_TABLES) -> list[LoadReport]:
     """Load the linked tables, parents first, so that a row whose parent was rejected is rejected too."""
+    if unknown := set(tables) - set(LINKED_TABLES):
+        raise ValueError(f"{', '.join(sorted(unknown))}: not among {', '.join(LINKED_TABLES)}")
     reports = []
     for wave in WAVES:
-        reports += concurrently(store.spark, *(partial(load_table, name, exports, store) for name in wave if name in tables))
+        loads = (partial(load_table, table, exports, store) for table in wave if table in tables)
+        reports += concurrently(store.spark, *loads)
     return reports
 
 
-def load_all(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Load the eight linked tables, and list the rows read beside those now stored. An empty table is "VACIA"."""
-    store = Store(spark, store_dir)
-    reports = load_tables(Exports(spark, export_dir), store)
+def load_all(exports: Exports, store: Store, tables: Sequence[str] = LINKED_TABLES) -> DataFrame:
+    """Load the linked tables, and list the rows read beside those now stored. An empty table is "VACIA"."""
+    reports = load_tables(exports, store, tables)
     snapshot = store.snapshot()
     return union_all(
         snapshot.read(report.table_name).selectExpr(
@@ -136,50 +138,36 @@ def load_all(spark: SparkSession, export_dir: str, store_dir: str | None = None)
     )
 
 
-def load_reviews(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_reviews(exports: Exports, store: Store) -> DataFrame:
     """Replace the review collection, keeping the first line of each review id. Invalid reviews stay, with a warning."""
     observation = Observation()
-    reviews = documents.review_documents(Exports(spark, export_dir)["order_reviews"]).observe(
-        observation, F.expr("count_if(NOT valid) AS invalid"), F.expr("count_if(review_comment_message IS NULL) AS silent")
+    reviews = documents.review_documents(exports["order_reviews"]).observe(
+        observation,
+        F.expr("count_if(NOT valid) AS invalid"),
+        F.expr("100 * count_if(review_comment_message IS NULL) / greatest(count(*), 1) AS silent_pct"),
     )
-    written = Store(spark, store_dir).publish(documents.REVIEWS, reviews)
+    written = store.publish(documents.REVIEWS, reviews)
     found = observation.get
-    log.info("%d reviews loaded, %.1f%% without a message", written.count, 100 * found["silent"] / max(written.count, 1))
+    log.info("%d reviews loaded, %.1f%% without a message", written.count, found["silent_pct"])
     if found["invalid"]:
         log.warning("%d reviews lack an order, a creation date or a score from 1 to 5", found["invalid"])
     return written.read().drop("line_no")
 
 
-def load_places(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_places(exports: Exports, store: Store) -> DataFrame:
     """Replace the collection of places with one GeoJSON document per postal prefix."""
-    places = place_documents(Exports(spark, export_dir)["geolocation"])
-    written = Store(spark, store_dir).publish(documents.PLACES, places)
+    written = store.publish(PLACES, place_documents(exports["geolocation"]))
     log.info("%d places loaded", written.count)
     return written.read()
 
 
-def load_and_publish(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
+def load_and_publish(exports: Exports, store: Store) -> DataFrame:
     """From the exports to a new collection of order documents. Returns what was published, per status."""
-    store = Store(spark, store_dir)
-    load_tables(Exports(spark, export_dir), store)
+    load_tables(exports, store)
     with store.transaction() as transaction:
-        loaded = Tables(spark, store.root)
+        loaded = Tables(store.spark, store.root)
         published = replace_order_documents(transaction, loaded)
         orders = loaded["shop_orders"].count()
         if published.count != orders:
             raise RuntimeError(f"{orders} loaded orders gave {published.count} documents, so none were published")
-    items_total = (
-        f"aggregate(items, CAST(0 AS {MONEY}), (total, item) ->"
-        f" CAST(total + CAST(item.price AS {MONEY}) + CAST(item.freight_value AS {MONEY}) AS {MONEY}))"
-    )
-    return (
-        published.read()
-        .groupBy("status")
-        .agg(
-            F.expr("count(*) AS documents"),
-            F.expr("count_if(size(items) = 0) AS without_items"),
-            F.expr("sum(size(items)) AS item_lines"),
-            money_sum(F.expr(items_total)).alias("items_total"),
-            money_sum(F.col("payment_total").cast(MONEY)).alias("payment_total"),
-        )
-    )
+    return documents.totals_by_status(published.read())

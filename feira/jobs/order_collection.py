@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.domain import GROWING_PERIODS, Period, in_any, names_holding
+from feira.domain import GROWING_PERIODS, PURCHASED, Period, in_any, names_holding
 from feira.functions.dates import utc
 from feira.functions.numbers import MONEY, percentage
-from feira.operators.groups import matching, union_all
+from feira.operators.groups import union_all
+from feira.plans.changes import snapshot_differences
 from feira.plans.documents import ORDERS, VALID_SCORE, all_order_documents, review_collection
-from feira.plans.orders import current_orders
+from feira.plans.orders import current_orders, look_up
 from feira.sources.scratch import materialize
 from feira.sources.store import Store
 from feira.sources.tables import Tables
@@ -52,22 +53,20 @@ def totals_by_state(
 
 
 def find_documents(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, order_ids: DataFrame | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, order_ids: Sequence[str] = ()
 ) -> DataFrame:
-    """The documents of a batch of orders, by default of those in the change feed. Unknown ids give no row."""
+    """The documents of some orders, by default of all in the change feed. Unknown ids give no row."""
     tables = Tables(spark, data_dir)
-    wanted = (tables["order_changes"] if order_ids is None else order_ids).select("order_id").distinct()
-    return matching(_synced(tables, store_dir, "*").read(ORDERS), wanted, ["order_id"])
+    _, found = look_up(_synced(tables, store_dir, "*").read(ORDERS), order_ids, tables)
+    return found
 
 
 def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How far the collection has fallen behind: current orders against documents per status, and overall coverage."""
     tables = Tables(spark, data_dir)
     stored = _synced(tables, store_dir, "order_id", "status").read(ORDERS)
-    source = current_orders(tables["shop_orders"], tables["order_changes"])
-    sides = [source.selectExpr("order_status AS status", "true AS current"), stored.selectExpr("status", "false AS current")]
     counts = (
-        union_all(sides)
+        union_all([_source(tables).selectExpr("*", "true AS current"), stored.selectExpr("*", "false AS current")])
         .groupBy("status")
         .agg(F.expr("count_if(current) AS source_orders"), F.expr("count_if(NOT current) AS documents"))
     )
@@ -78,6 +77,17 @@ def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None
     ).withColumn("coverage_pct", coverage)
 
 
+def stale_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """The orders behind a difference in the counts: those whose document is missing, outdated or orphaned."""
+    tables = Tables(spark, data_dir)
+    store = _synced(tables, store_dir, "order_id", "status", "purchase_date", "customer")
+    documented = store.read(ORDERS).withColumn("customer_id", F.col("customer.customer_id"))
+    finding = "CASE operation WHEN 'I' THEN 'missing' WHEN 'D' THEN 'orphaned' ELSE 'outdated' END AS finding"
+    return snapshot_differences(documented, _source(tables), "order_id").selectExpr(
+        "order_id", finding, "before.status AS document_status", "after.status AS source_status", "changed_columns"
+    )
+
+
 def attach_review_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Give each order document the score of its last valid review, rewriting only those whose score changes."""
     tables = Tables(spark, data_dir)
@@ -96,6 +106,12 @@ def attach_review_scores(spark: SparkSession, data_dir: str, store_dir: str | No
     return scored.selectExpr("order_id", "status", "coalesce(reviews, 0) AS reviews", "review_score")
 
 
+def _source(tables: Tables) -> DataFrame:
+    """The current orders, under the names that the documents use."""
+    orders = current_orders(tables["shop_orders"], tables["order_changes"])
+    return orders.selectExpr("order_id", "customer_id", "order_status AS status", f"{PURCHASED} AS purchase_date")
+
+
 def _synced(tables: Tables, store_dir: str | None, *fields: str) -> Store:
     store = Store(tables.spark, store_dir)
     if store_dir is None:

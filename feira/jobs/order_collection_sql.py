@@ -34,6 +34,21 @@ FROM (
 )
 """
 
+STALE_DOCUMENTS = f"""
+FROM (
+    SELECT order_id,
+        CASE WHEN kept.order_id IS NULL THEN 'missing' WHEN live.order_id IS NULL THEN 'orphaned'
+            ELSE 'outdated' END AS finding,
+        kept.order_status AS document_status, live.order_status AS source_status,
+        CASE WHEN finding = 'outdated' THEN
+            if(kept.customer_id IS DISTINCT FROM live.customer_id, ['customer_id'], [])
+            || if(kept.order_purchase_timestamp <> live.order_purchase_timestamp, ['purchase_date'], [])
+            || if(kept.order_status IS DISTINCT FROM live.order_status, ['status'], [])
+        END AS changed_columns
+    FROM (FROM {_DOCUMENTED}) kept FULL JOIN {CURRENT_ORDERS} live USING (order_id)
+) WHERE finding <> 'outdated' OR len(changed_columns) > 0
+"""
+
 ATTACHED_REVIEW_SCORES = f"""
 SELECT order_id, order_status AS status, count(line_no) AS reviews, arg_max(review_score, line_no) AS review_score
 FROM {_DOCUMENTED} LEFT JOIN (FROM {REVIEWS} WHERE review_score BETWEEN 1 AND 5) USING (order_id) GROUP BY 1, 2

@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from feira.domain import GROWING_PERIODS, ORDER_FIELDS, PURCHASED, Period
 from feira.functions.dates import utc, utc_year
-from feira.operators.groups import first_per_key, matching, union_all
-from feira.plans.orders import count_per_period
-from feira.sources.exports import ReportFolder
+from feira.operators.groups import first_per_key, union_all
+from feira.plans.orders import count_per_period, look_up
 from feira.sources.order_years import (
     DEFAULT_PARTITION,
     ORDERS,
@@ -29,6 +28,7 @@ from feira.sources.order_years import (
     store_orders,
     year_partition,
 )
+from feira.sources.report_folder import ReportFolder
 from feira.sources.scratch import literal_rows
 from feira.sources.store import Snapshot, Store
 from feira.sources.tables import Tables
@@ -120,13 +120,12 @@ def count_orders(
 
 
 def find_orders(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, order_ids: DataFrame | None = None
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, order_ids: Sequence[str] = ()
 ) -> DataFrame:
-    """Look up a batch of ids, by default those in the change feed. An id says nothing of its year, so all are read."""
-    wanted = (Tables(spark, data_dir)["order_changes"] if order_ids is None else order_ids).select("order_id").distinct()
-    found = matching(_stored(spark, data_dir, store_dir).read(ORDERS), wanted, ["order_id"])
+    """Look up orders by id, by default all in the change feed. An id says nothing of its year, so all are read."""
+    wanted, found = look_up(_stored(spark, data_dir, store_dir).read(ORDERS), order_ids, Tables(spark, data_dir))
     return wanted.join(found, "order_id", "left").select(
-        "order_id", F.col(PURCHASED).isNotNull().alias("found"), "order_status", utc_year(PURCHASED).alias("purchase_year")
+        "order_id", F.isnotnull(PURCHASED).alias("found"), "order_status", utc_year(PURCHASED).alias("purchase_year")
     )
 
 

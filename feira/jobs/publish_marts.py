@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.domain import FEED_ENDS_AT
+from feira.domain import FEED_ENDS_AT, PURCHASED
 from feira.functions.numbers import money_sum
 from feira.operators.groups import union_all
 from feira.operators.sizing import sized
@@ -27,17 +26,6 @@ CONTROL_AMOUNTS = {marts.SALES: "gross_revenue", marts.SEGMENTS: "monetary_value
 VERSION_NOTE = "marts_version"
 
 
-def build_mart(name: str, orders: DataFrame, tables: Mapping[str, DataFrame], as_of: datetime = FEED_ENDS_AT) -> DataFrame:
-    """One mart over ``orders``, with the time of its computation."""
-    if name == marts.SALES:
-        mart = marts.sales_by_category_month(orders, tables["order_items"], tables["products"], tables["categories"])
-    elif name == marts.SEGMENTS:
-        mart = marts.customer_segments(orders, tables["order_payments"], as_of)
-    else:
-        mart = marts.seller_performance(orders, tables["order_items"], tables["sellers"])
-    return mart.withColumn("computed_at", F.current_timestamp())
-
-
 def publish_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the mart of sales by category and month, and return it."""
     return _publish_one(spark, data_dir, store_dir, marts.SALES)
@@ -58,9 +46,12 @@ def publish_sellers(spark: SparkSession, data_dir: str, store_dir: str | None =
 def _publish_one(
     spark: SparkSession, data_dir: str, store_dir: str | None, name: str, as_of: datetime = FEED_ENDS_AT
 ) -> DataFrame:
-    tables = Tables(spark, data_dir)
-    written = Store(spark, store_dir).publish(name, build_mart(name, tables["shop_orders"], tables, as_of))
-    return written.read().drop("computed_at")
+    mart = marts.build(name, Tables(spark, data_dir), as_of=as_of)
+    return Store(spark, store_dir).publish(name, _stamped(mart)).read().drop("computed_at")
+
+
+def _stamped(mart: DataFrame) -> DataFrame:
+    return mart.withColumn("computed_at", F.current_timestamp())
 
 
 def refresh_marts(store: Store, orders: DataFrame, tables: Tables, as_of: datetime = FEED_ENDS_AT) -> Snapshot:
@@ -76,11 +67,12 @@ def refresh_marts(store: Store, orders: DataFrame, tables: Tables, as_of: dateti
 
 
 def _publish_all(store: Store, orders: DataFrame, tables: Tables, as_of: datetime, *, side_by_side: bool) -> Snapshot:
-    shared = sized(delivered(orders).select("order_id", "customer_id", "order_status", "order_purchase_timestamp"))
+    shared = sized(delivered(orders).select("order_id", "customer_id", "order_status", PURCHASED))
     with store.transaction() as transaction:
 
         def rebuild(name: str) -> None:
-            log.info("%s: %d rows written", name, transaction.replace(name, build_mart(name, shared, tables, as_of)).count)
+            written = transaction.replace(name, _stamped(marts.build(name, tables, shared, as_of)))
+            log.info("%s: %d rows written", name, written.count)
 
         if side_by_side:
             concurrently(store.spark, *(partial(rebuild, name) for name in CONTROL_AMOUNTS))
@@ -102,14 +94,17 @@ def control_totals(snapshot: Snapshot) -> DataFrame:
     )
 
 
-def refresh_after_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Bring the marts up to date with the change feed, and return their control totals before and after.
+def refresh_after_changes(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, as_of: datetime = FEED_ENDS_AT
+) -> DataFrame:
+    """Rebuild all three marts from the current orders, and return their control totals before and after.
 
     A store without marts first gets those of the exported orders.
     """
     tables, store = Tables(spark, data_dir), Store(spark, store_dir)
-    before = store.snapshot()
+    orders, before = tables["shop_orders"], store.snapshot()
     if VERSION_NOTE not in before.notes:
-        before = refresh_marts(store, tables["shop_orders"], tables)
-    after = refresh_marts(store, current_orders(tables["shop_orders"], tables["order_changes"]), tables)
-    return control_totals(before).union(control_totals(after))
+        before = refresh_marts(store, orders, tables, as_of)
+    if "order_changes" in tables:
+        orders = current_orders(orders, tables["order_changes"])
+    return control_totals(before).union(control_totals(refresh_marts(store, orders, tables, as_of)))

@@ -27,13 +27,13 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     tables = Tables(spark, data_dir)
     keys = {kind: stable_uuid(kind, f"{kind}_id").alias(f"{kind}_key") for kind in SOURCE_TABLES}
-    orders = tables["shop_orders"].join(tables["customers"], "customer_id", "left_semi").select("order_id", "customer_id")
+    orders = tables["shop_orders"].join(tables["customers"], "customer_id", "left_semi")
     observation = Observation()
     lines = (
         tables["order_items"]
         .join(tables["products"].selectExpr("product_id", "true AS known_product"), "product_id", "left")
         .join(tables["sellers"].selectExpr("seller_id", "true AS known_seller"), "seller_id", "left")
-        .join(orders, "order_id", "left")
+        .join(orders.select("order_id", "customer_id"), "order_id", "left")
         .selectExpr(
             "order_id",
             "order_item_id",

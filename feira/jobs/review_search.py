@@ -69,7 +69,10 @@ def build_index(tables: Tables, store: Store) -> Snapshot:
 
 
 def search_words(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, text: str = "Atraso de entrega com defeito PÉSSIMO"
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    text: str = "Atraso de entrega com defeito PÉSSIMO",
 ) -> DataFrame:
     """The reviews that contain any word of ``text`` exactly, scored by their weighted number of occurrences."""
     (clause,) = _analysed(spark, [(text, False, False)])
@@ -117,7 +120,8 @@ def search_ranked(
     found = found.where(~F.arrays_overlap("matched_stems", F.lit(sorted(unwanted)).cast("array<string>")))
     for clause in clauses:
         if clause.is_phrase:
-            found = found.join(_with_phrase(index, clause.words), "review_id", "left_anti" if clause.excluded else "left_semi")
+            how = "left_anti" if clause.excluded else "left_semi"
+            found = found.join(_with_phrase(index, clause.words), "review_id", how)
     return with_position(found, [F.desc("score"), "review_id"]).select("position", *found.columns)
 
 

@@ -61,7 +61,7 @@ def train(store: Store, examples: DataFrame) -> Snapshot:
 
 
 def predict(snapshot: Snapshot, reviews: DataFrame) -> DataFrame:
-    """Replace the ``words`` of distinct reviews by the saved model's ``log_odds`` and ``probability`` of dissatisfaction."""
+    """Replace the ``words`` of distinct reviews by their ``log_odds`` and ``probability`` of dissatisfaction."""
     evidence = F.round(F.coalesce(F.sum("weight"), F.lit(0.0)), 9) + snapshot.notes[PRIOR_NOTE]
     return (
         _slots(reviews)
@@ -78,7 +78,8 @@ def area_under_roc(scored: DataFrame) -> float | None:
     Log odds are compared to two decimals, which leaves at most 6,001 groups to put in order.
     """
     groups = scored.groupBy(F.round("log_odds", 2).alias("level")).agg(
-        F.expr("CAST(count_if(dissatisfied) AS double) AS bad"), F.expr("CAST(count_if(NOT dissatisfied) AS double) AS good")
+        F.expr("CAST(count_if(dissatisfied) AS double) AS bad"),
+        F.expr("CAST(count_if(NOT dissatisfied) AS double) AS good"),
     )
     ranked = groups.selectExpr("*", "sum(good) OVER (ORDER BY level) - good / 2 AS beaten")
     return ranked.selectExpr("try_divide(sum(bad * beaten), sum(bad) * sum(good))").first()[0]
@@ -104,6 +105,12 @@ def backtest(
     return scored.drop("log_odds")
 
 
+def predict_all(tables: Tables, store: Store) -> DataFrame:
+    """Use the saved model on every review with a message, whether or not it has a score."""
+    reviews = with_words(review_collection(tables).where("review_comment_message IS NOT NULL"))
+    return predict(store.snapshot(), reviews.select("review_id", "review_score", "words")).drop("log_odds")
+
+
 def _slots(reviews: DataFrame) -> DataFrame:
     """One row per review and word, with the word's slot; a review without words keeps one row with none."""
     words = reviews.withColumn("word", F.explode_outer("words")).drop("words")

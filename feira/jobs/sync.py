@@ -157,7 +157,7 @@ def caught_up_orders(
     """Catch up with the change feed and return the collection, each document with the run that last wrote it."""
     store = Store(spark, store_dir)
     catch_up_orders(Tables(spark, data_dir), store, cutoffs)
-    return store.read(documents.ORDERS).select(*documents.ORDER_DOCUMENT_FIELDS, "last_run")
+    return store.read(documents.ORDERS).drop("review_score", "etl_updated_at")
 
 
 def catch_up_log(
@@ -165,8 +165,8 @@ def catch_up_log(
 ) -> DataFrame:
     """Catch up with the change feed and return what each run did."""
     runs = catch_up_orders(Tables(spark, data_dir), Store(spark, store_dir), cutoffs)
-    schema = "run int, extracted bigint, inserted bigint, updated bigint, total_documents bigint, high_water_mark timestamp"
-    return literal_rows(spark, map(astuple, runs), schema)
+    counts = "extracted bigint, inserted bigint, updated bigint, total_documents bigint"
+    return literal_rows(spark, map(astuple, runs), f"run int, {counts}, high_water_mark timestamp")
 
 
 def sync_products(
@@ -200,11 +200,10 @@ def caught_up_catalog(
     return store.read(documents.PRODUCTS).drop("etl_updated_at")
 
 
-def sync_sellers(spark: SparkSession, export_dir: str, store_dir: str | None = None) -> DataFrame:
+def sync_sellers(exports: Exports, store: Store) -> DataFrame:
     """Upsert a document with a GeoJSON location for each exported seller, and return the collection."""
-    exports = Exports(spark, export_dir)
     sellers = documents.seller_documents(exports["sellers"], exports["geolocation"])
-    with Store(spark, store_dir).transaction() as transaction:
+    with store.transaction() as transaction:
         log.info("%d seller documents written", transaction.upsert(documents.SELLERS, sellers, ["seller_id"]).count)
     return transaction.read(documents.SELLERS)
 

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.domain import WAREHOUSES, Warehouse
-from feira.functions.geodesy import geodesic_metres, point_text
-from feira.plans.geography import ZIP, customers_per_prefix, prefix_routes
+from feira.functions.geodesy import point_text
+from feira.operators.geodesics import with_geodesic_metres
+from feira.plans.geography import NEARBY_KM, POINT, ZIP, customers_per_prefix, prefix_routes
 from feira.sources.scratch import literal_rows
 from feira.sources.store import Store
 from feira.sources.tables import Tables
@@ -38,22 +39,22 @@ def warehouse_coverage(
     data_dir: str,
     store_dir: str | None = None,
     warehouses: Sequence[Warehouse] = WAREHOUSES,
-    radius_km: int = 50,
+    radius_km: int = NEARBY_KM,
 ) -> DataFrame:
     """Register the warehouses and list the active ones: where, how far from the first, and the customers in reach."""
     tables, main = Tables(spark, data_dir), warehouses[0]
     registered = register_warehouses(Store(spark, store_dir), warehouses)
     covered = (
         prefix_routes(tables["geolocation"], registered)
-        .selectExpr(ZIP, "inline(routes)")
-        .where(F.col("distance_m") <= radius_km * 1000)
+        .where(F.col("metres") <= radius_km * 1000)
         .join(customers_per_prefix(tables), ZIP)
         .groupBy("warehouse")
         .agg(F.sum("customers").alias(f"customers_within_{radius_km}km"))
     )
-    sites = literal_rows(spark, (astuple(site) for site in registered if site.active), _SCHEMA).select(
+    active = literal_rows(spark, (astuple(site) for site in registered if site.active), _SCHEMA)
+    sites = with_geodesic_metres(active, POINT, main.point).select(
         F.col("name").alias("warehouse"),
         point_text("lng", "lat").alias("location_text"),
-        (geodesic_metres("lng", "lat", main.lng, main.lat) / 1000).alias(f"km_from_{main.name.lower()}"),
+        (F.col("metres") / 1000).alias(f"km_from_{main.name.lower()}"),
     )
     return sites.join(covered, "warehouse", "left").fillna(0)

@@ -1,4 +1,4 @@
-"""Applying named checks to rows, and counting the rows that point at a missing parent."""
+"""Applying named checks to rows, and counting repeated keys and the rows that point at a missing parent."""
 
 from __future__ import annotations
 
@@ -35,6 +35,17 @@ def count_where(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)")
 
 
+def count_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that tells how far ``key`` is from being unique among the rows in which it is not null."""
+    sizes = rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("_rows"))
+    return sizes.selectExpr(
+        "coalesce(sum(_rows), 0) AS rows_checked",
+        "count(*) AS distinct_keys",
+        "count_if(_rows > 1) AS repeated_keys",
+        "coalesce(max(_rows), 0) AS most_rows_of_one_key",
+    )
+
+
 def count_orphans(tables: Mapping[str, DataFrame], links: Sequence[Link]) -> DataFrame:
     """One row per link: ``child``, ``parent``, the child's ``total`` rows and the ``orphans`` among them.
 

@@ -143,9 +143,8 @@ def _with_chain(intervals: DataFrame, key: str, hot: HotGroups) -> DataFrame:
 
 def _clear_of(candidates: DataFrame, taken: DataFrame, key: str, hot: HotGroups) -> DataFrame:
     """The candidates that no taken interval overlaps: all that open before their end close by their start."""
-    events = union_all(
-        [candidates.selectExpr("*", "upper AS at", "false AS taken"), taken.selectExpr("*", "lower AS at", "true AS taken")]
-    )
+    ends = candidates.selectExpr("*", "upper AS at", "false AS taken")
+    events = ends.unionByName(taken.selectExpr("*", "lower AS at", "true AS taken"))
     reached = with_preceding(
         events, [key], ["at", "taken", "priority"], hot, maxima={"reach": F.expr("if(taken, upper, NULL)")}
     )

@@ -3,111 +3,143 @@
 The quantile for a share q of n values lies at position q * (n - 1) among them, counted from 0 and
 interpolated linearly. Nulls are skipped. Spark's own ``percentile`` means the same, but holds all distinct
 values of a group in one task.
+
+So for a hot group, histograms first narrow down a range of values that holds the quantile and few rows. Values
+outside that range only need to be counted, which every task does for its own rows.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.operators.ordering import with_preceding
-from feira.operators.sizing import HotGroups, hot_groups, join_groups, sized
-from feira.sources.scratch import materialize
-
-_LEAST_SKETCH_ACCURACY = 100
-
-
-def group_quantiles(
-    rows: DataFrame, key: Sequence[str], wanted: Mapping[str, tuple[str, float]], *others: Column
-) -> DataFrame:
-    """One row per group, with the ``others`` aggregates and the ``wanted`` quantiles: name to (column, share)."""
-    hot = hot_groups(rows, key)
-    if hot is None:
-        return _by_sorting(rows, key, wanted, others)
-    ordinary = _by_sorting(hot.outside(rows), key, wanted, others)
-    return ordinary.unionByName(_by_narrowing(rows, hot, key, wanted, others))
+from feira.operators.sizing import hot_groups, join_groups, sized
+from feira.session import max_group_rows
+from feira.sources.scratch import materialize_and_measure
 
+# Each histogram cuts a range into this many bins, so two of them reduce a trillion evenly spread rows to a task's worth.
+BINS = 4096
 
-def _by_sorting(
-    rows: DataFrame, key: Sequence[str], wanted: Mapping[str, tuple[str, float]], others: Sequence[Column]
-) -> DataFrame:
-    """For groups known to be small: sort the values of each."""
-    lists = {column: f"_sorted_{column}" for column, _ in wanted.values()}
-    groups = rows.groupBy(*key).agg(
-        *others, *(F.sort_array(F.collect_list(column)).alias(name) for column, name in lists.items())
-    )
+# The first range spans this share of a sample to either side of the quantile. Should it miss, that costs one more pass.
+FIRST_GUESS_MARGIN = 0.15
 
-    def quantile(values: str, share: float) -> Column:
-        position = (F.size(values) - 1) * share
-        return _interpolate(
-            F.get(values, F.floor(position).cast("int")), F.get(values, F.ceil(position).cast("int")), position
-        )
 
-    quantiles = {name: quantile(lists[column], share) for name, (column, share) in wanted.items()}
-    return groups.withColumns(quantiles).drop(*lists.values())
+class Quantile(NamedTuple):
+    column: str
+    share: float
 
 
-def _by_narrowing(
-    rows: DataFrame,
-    hot: HotGroups,
-    key: Sequence[str],
-    wanted: Mapping[str, tuple[str, float]],
-    others: Sequence[Column],
-) -> DataFrame:
-    """For hot groups: two scans, and no shuffle of their rows.
+def group_quantiles(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], *others: Column) -> DataFrame:
+    """One row per group, with the ``others`` aggregates and a column for each ``wanted`` quantile."""
 
-    A sketch with a guaranteed rank error gives two values that enclose the quantile. Moving everything
-    outside them onto them leaves the quantile as it is, but leaves only about the square root of the group's
-    size in distinct values for the exact aggregate to hold.
-    """
-    accuracy = max(_LEAST_SKETCH_ACCURACY, 2 * math.isqrt(hot.largest_rows))
-    # One part covers the sketch's error, and two the neighbours between which the quantile is interpolated.
-    margin = 3 / accuracy
+    def summary(name: str, column: str) -> Column:
+        low, high = f"_range_{name}[0]", f"_range_{name}[1]"
+        return F.struct(
+            F.expr(f"count({column}) AS count"),
+            F.expr(f"count_if({column} <= {low}) AS up_to_low"),
+            F.expr(f"max({low}) AS low"),
+            F.expr(f"sort_array(collect_list(if({column} <= {low} OR {column} >= {high}, NULL, {column}))) AS inside"),
+            F.expr(f"max({high}) AS high"),
+        ).alias(name)
 
-    def enclosing(column: str, share: float) -> Column:
-        shares = [max(share - margin, 0.0), min(share + margin, 1.0)]
-        return F.when(F.count(column) >= accuracy, F.percentile_approx(column, shares, accuracy))
+    def value_at(name: str, rank: str) -> str:
+        inside = f"get({name}.inside, try_cast({rank} - {name}.up_to_low AS int))"
+        return f"if({rank} < {name}.up_to_low, {name}.low, coalesce({inside}, {name}.high))"
 
-    def narrowed(column: str, ends: str) -> Column:
-        value, low, high = F.col(column), F.col(ends)[0], F.col(ends)[1]
-        return F.when(value < low, low).when(value > high, high).otherwise(value)
+    def interpolated(name: str, share: float) -> Column:
+        position = f"(({name}.count - 1) * {share!r}D)"
+        below, above = (value_at(name, f"{rounded}{position}") for rounded in ("floor", "ceil"))
+        return F.expr(f"if({below} = {above}, {below}, {below} * (1 - {position} % 1) + {above} * ({position} % 1))")
 
-    ends = hot.inside(rows).groupBy(*key).agg(*(enclosing(*spec).alias(f"_{name}") for name, spec in wanted.items()))
-    quantiles = [
-        F.percentile(narrowed(column, f"_{name}"), share).alias(name) for name, (column, share) in wanted.items()
-    ]
-    return join_groups(rows, materialize(ends), key).groupBy(*key).agg(*others, *quantiles)
+    summaries = (summary(name, quantile.column) for name, quantile in wanted.items())
+    groups = _with_ranges(rows, key, wanted, F.lit(1)).groupBy(*key).agg(*others, *summaries)
+    return groups.withColumns({name: interpolated(name, quantile.share) for name, quantile in wanted.items()})
 
 
 def counted_quantiles(
-    counts: DataFrame, key: Sequence[str], value: str, shares: Mapping[str, float], *others: Column
+    counts: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], *others: Column
 ) -> DataFrame:
-    """Like :func:`group_quantiles`, from one row per group and distinct non-null ``value``, with its ``count``.
+    """Like :func:`group_quantiles`, from one row per group and distinct value, with its ``count``.
 
     This suits prices and other values that repeat: counting them takes one scan and shuffles little.
     """
-    counts = sized(counts)
-    hot = hot_groups(counts, key)
-    if hot is None:
-        found = F.percentile(value, list(shares.values()), F.col("count"))
-        return counts.groupBy(*key).agg(*others, *(found[index].alias(name) for index, name in enumerate(shares)))
 
-    totals = materialize(counts.groupBy(*key).agg(F.sum("count").alias("_total")))
-    ranked = with_preceding(join_groups(counts, totals, key), key, [value], hot, sums={"_before": F.col("count")})
+    def exact(name: str, quantile: Quantile) -> Column:
+        # Moving values onto the ends of the range leaves the quantile as it is, and leaves few distinct ones to hold.
+        value, ends = F.col(quantile.column).cast("double"), F.col(f"_range_{name}")
+        clamped = F.when(value < ends[0], ends[0]).when(value > ends[1], ends[1]).otherwise(value)
+        return F.percentile(clamped, quantile.share, F.col("count")).alias(name)
 
-    def value_at(index: Column) -> Column:
-        return F.max(F.when(F.col("_before") <= index, F.col(value).cast("double")))
+    ranged = _with_ranges(sized(counts), key, wanted, F.col("count"))
+    return ranged.groupBy(*key).agg(*others, *(exact(name, quantile) for name, quantile in wanted.items()))
 
-    def quantile(share: float) -> Column:
-        position = (F.col("_total") - 1) * share
-        return _interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position))
 
-    return ranked.groupBy(*key).agg(*others, *(quantile(share).alias(name) for name, share in shares.items()))
+def _with_ranges(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], weight: Column) -> DataFrame:
+    """Add ``_range_<name>`` for each quantile: two of a hot group's values that enclose it closely, else null."""
 
+    def first_guess(name: str, quantile: Quantile) -> Column:
+        shares = [max(quantile.share - FIRST_GUESS_MARGIN, 0.0), min(quantile.share + FIRST_GUESS_MARGIN, 1.0)]
+        return F.percentile_approx(F.col(quantile.column).cast("double"), shares, 100).alias(f"_range_{name}")
 
-def _interpolate(below: Column, above: Column, position: Column) -> Column:
-    fraction = position - F.floor(position)
-    return F.when(below == above, below).otherwise(below * (1 - fraction) + above * fraction)
+    hot = hot_groups(rows, key, summaries=[first_guess(name, quantile) for name, quantile in wanted.items()])
+    if hot is None:
+        return rows.selectExpr("*", *(f"CAST(NULL AS array<double>) AS _range_{name}" for name in wanted))
+
+    ranges = hot.groups
+    while True:
+        histograms = _histograms(join_groups(rows, ranges, key), key, wanted, weight)
+        narrowed, found = materialize_and_measure(_narrowed(histograms, key, wanted), F.max("_held").alias("held"))
+        ranges = narrowed.drop("_held")
+        if (found["held"] or 0) <= max_group_rows(rows.sparkSession):
+            return join_groups(rows, ranges, key, "left")
+
+
+def _histograms(ranged: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile], weight: Column) -> DataFrame:
+    """For each group and quantile: the occupied bins of its range, and one bin for all values to either side."""
+    entries = ", ".join(
+        f"'{name}', {share!r}D, CAST({column} AS double), _range_{name}[0], _range_{name}[1]"
+        for name, (column, share) in wanted.items()
+    )
+    number = F.expr(
+        f"CASE WHEN _value < _low THEN -1 WHEN _value > _high THEN {BINS + 2} WHEN _value = _high THEN {BINS + 1}"
+        f" ELSE floor((_value - _low) / (_high - _low) * {BINS}) END"
+    )
+    stacked = F.expr(f"stack({len(wanted)}, {entries}) AS (_name, _share, _value, _low, _high)")
+    return (
+        ranged.select(*key, weight.alias("_weight"), stacked)
+        .where("_value IS NOT NULL")
+        .groupBy(*key, "_name", "_share", number)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.sum("_weight").alias("_weight"),
+            F.min("_value").alias("_least"),
+            F.max("_value").alias("_greatest"),
+        )
+    )
+
+
+def _narrowed(histograms: DataFrame, key: Sequence[str], wanted: Mapping[str, Quantile]) -> DataFrame:
+    """Each group's new ranges, and as ``_held`` the most rows that may lie inside one of them.
+
+    A quantile lies within one bin, which becomes its range, or in the gap between two, which holds no rows at all.
+    """
+    histogram = Window.partitionBy(*key, "_name")
+    return (
+        histograms.repartition(*key)
+        .withColumn("_position", (F.sum("_weight").over(histogram) - 1) * F.col("_share"))
+        .withColumn("_through", F.sum("_weight").over(histogram.orderBy("_least")))
+        .where("_through > floor(_position) AND _through - _weight <= ceil(_position)")
+        .groupBy(*key, "_name")
+        .agg(
+            F.expr("sort_array(array(max(_least), min(_greatest))) AS _range"),
+            F.expr("if(max(_least) < min(_greatest), sum(_rows), 0) AS _held"),
+        )
+        .groupBy(*key)
+        .agg(
+            F.max("_held").alias("_held"),
+            *(F.expr(f"max(_range) FILTER (WHERE _name = '{name}') AS _range_{name}") for name in wanted),
+        )
+    )

@@ -30,10 +30,8 @@ def similarity_join(left: DataFrame, left_name: str, right: DataFrame, right_nam
     left, right = sized(left), sized(right)
     left_grams, right_grams = _grams(left, left_name), _grams(right, right_name)
     counts = sized(left_grams.select("gram").union(right_grams.select("gram")).groupBy("gram").count())
-    pairs = _verified_pairs(
-        _prefixes(left_grams, counts, threshold), _prefixes(right_grams, counts, threshold), threshold, heavy_tasks(left)
-    )
-    return pairs.select("left.*", "right.*", "similarity")
+    prefixes = (_prefixes(grams, counts, threshold) for grams in (left_grams, right_grams))
+    return _verified_pairs(*prefixes, threshold, heavy_tasks(left)).select("left.*", "right.*", "similarity")
 
 
 def similar_pairs(names: DataFrame, name: str, threshold: float) -> DataFrame:
@@ -75,7 +73,9 @@ def _prefixes(grams: DataFrame, counts: DataFrame, threshold: float) -> DataFram
     )
 
 
-def _verified_pairs(left: DataFrame, right: DataFrame, threshold: float, tasks: int, allowed: str = "true") -> DataFrame:
+def _verified_pairs(
+    left: DataFrame, right: DataFrame, threshold: float, tasks: int, allowed: str = "true"
+) -> DataFrame:
     """Compare the names under each trigram. A pair counts only under its rarest shared one, so it appears once."""
     left = left.selectExpr("*", "pmod(hash(entry), blocks) AS block")
     right = right.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
@@ -87,6 +87,4 @@ def _verified_pairs(left: DataFrame, right: DataFrame, threshold: float, tasks:
         " AND get(array_intersect(l.grams, r.grams), 0) = l.gram"
     )
     pairs = left.alias("l").join(right.alias("r").hint("merge"), similar)
-    return pairs.select(
-        F.col("l.entry").alias("left"), F.col("r.entry").alias("right"), jaccard("l.grams", "r.grams").alias("similarity")
-    )
+    return pairs.select("l.entry", "r.entry", jaccard("l.grams", "r.grams")).toDF("left", "right", "similarity")

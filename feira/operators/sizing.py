@@ -48,34 +48,34 @@ def heavy_tasks(rows: DataFrame) -> int:
 
 @dataclass(frozen=True)
 class HotGroups:
-    """The keys of the groups that are too large for one task, with estimates of their rows."""
+    """The groups that are too large for one task, one row each, and an estimate of their rows together."""
 
-    keys: DataFrame
+    groups: DataFrame
+    key: Sequence[str]
     total_rows: int
-    largest_rows: int
 
     def inside(self, rows: DataFrame) -> DataFrame:
-        return join_groups(rows, self.keys, self.keys.columns, "left_semi")
+        return join_groups(rows, self.groups, self.key, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return join_groups(rows, self.keys, self.keys.columns, "left_anti")
+        return join_groups(rows, self.groups, self.key, "left_anti")
 
 
-def hot_groups(rows: DataFrame, key: Sequence[str], limit: int | None = None) -> HotGroups | None:
+def hot_groups(
+    rows: DataFrame, key: Sequence[str], limit: int | None = None, summaries: Sequence[Column] = ()
+) -> HotGroups | None:
     """The groups with more than about ``limit`` rows, by default the session's limit; None if there are none.
 
-    They are found in a sample of the key columns. The answer only chooses between two exact plans, so a
-    group near the limit may fall on either side.
+    They are found in a sample, from which the named aggregates ``summaries`` are taken as well. The answer only
+    chooses between two exact plans, so a group near the limit may fall on either side.
     """
     limit = limit or max_group_rows(rows.sparkSession)
     if estimated_bytes(rows) <= limit * STORED_ROW_BYTES:
         return None
     share = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-    sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).agg((F.count("*") / share).alias("_rows"))
-    hot, found = materialize_and_measure(
-        sizes.where(F.col("_rows") > limit), F.sum("_rows").alias("total"), F.max("_rows").alias("largest")
-    )
-    return HotGroups(hot.drop("_rows"), int(found["total"]), int(found["largest"])) if found["total"] else None
+    sizes = rows.sample(share, seed=0).groupBy(*key).agg((F.count("*") / share).alias("_rows"), *summaries)
+    hot, found = materialize_and_measure(sizes.where(F.col("_rows") > limit), F.sum("_rows").alias("total"))
+    return HotGroups(hot.drop("_rows"), key, int(found["total"])) if found["total"] else None
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:

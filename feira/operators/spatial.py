@@ -15,7 +15,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.geodesy import cartesian, chord_bounds, geodesic_metres, rival_chord
+from feira.functions.geodesy import cartesian, chord_bounds, rival_chord
+from feira.operators.geodesics import with_geodesic_metres
 from feira.operators.sizing import heavy_tasks, sized
 from feira.sources.scratch import materialize_and_measure
 
@@ -110,7 +111,7 @@ def nearest_target(origins: DataFrame, targets: DataFrame, label: str) -> DataFr
         kept = contenders(followed.join(children, "cell"), _TO_NEAREST_CORNER, _TO_FARTHEST_CORNER)
         followed = kept.selectExpr(*_ORIGIN, "bound", "child AS cell")
     finalists = contenders(followed.join(grids.targets(), "cell"), _TO_TARGET, _TO_TARGET)
-    measured = finalists.withColumn("metres", geodesic_metres("lng", "lat", "target_lng", "target_lat"))
+    measured = with_geodesic_metres(finalists, ("lng", "lat"), ("target_lng", "target_lat"))
     nearest = measured.groupBy("lng", "lat").agg(F.min(F.struct("metres", label)).alias("nearest"))
     return nearest.select("lng", "lat", "nearest.*")
 
@@ -136,11 +137,17 @@ def weight_within(origins: DataFrame, targets: DataFrame, weight: str, metres: f
                 "if(whole, child_weight, settled) AS settled",
             )
         )
-    chord = F.expr(_TO_TARGET)
-    in_reach = (chord <= surely_in) | (geodesic_metres("lng", "lat", "target_lng", "target_lat") <= metres)
-    return (
+
+    # The straight line decides for all but the targets at the very edge. Only those keep coordinates to be measured.
+    pairs = (
         followed.join(grids.targets(), "cell", "left")
-        .where((F.col("cell") < 0) | (chord <= surely_out))
+        .where(f"cell < 0 OR {_TO_TARGET} <= {surely_out!r}D")
+        .selectExpr("*", f"cell < 0 OR {_TO_TARGET} <= {surely_in!r}D AS sure")
+    )
+    start, end = ((f"if(sure, NULL, {side}lng)", f"if(sure, NULL, {side}lat)") for side in ("", "target_"))
+    return (
+        with_geodesic_metres(pairs, start, end)
+        .where(F.col("sure") | (F.col("metres") <= metres))
         .groupBy("lng", "lat")
-        .agg(F.sum(F.when(F.col("cell") < 0, F.col("settled")).when(in_reach, F.col(weight)).otherwise(0)).alias(weight))
+        .agg(F.expr(f"sum(if(cell < 0, settled, {weight})) AS {weight}"))
     )

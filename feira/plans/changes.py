@@ -1,4 +1,4 @@
-"""What happened to the orders: audit entries, differences between snapshots, and activity counts."""
+"""What happened to the rows of a table: audit entries, differences between snapshots, and activity counts."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from feira.operators.sizing import hot_groups
 from feira.plans.orders import CHANGE_ORDER, current_orders
 from feira.sources.tables import Tables
 
-_ROW = f"struct(order_id, {', '.join(ORDER_FIELDS)})"
+_ORDER = f"struct(order_id, {', '.join(ORDER_FIELDS)})"
 
 
 def audit_entries(changes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -30,57 +30,58 @@ def audit_entries(changes: DataFrame, orders: DataFrame) -> DataFrame:
         ["order_id"],
         CHANGE_ORDER,
         hot_groups(changes, ["order_id"]),
-        maxima={"previous": F.struct(*CHANGE_ORDER, F.expr(f"if(operation = 'DELETE', NULL, {_ROW}) AS row"))},
+        maxima={"previous": F.struct(*CHANGE_ORDER, F.expr(f"if(operation = 'DELETE', NULL, {_ORDER}) AS row"))},
     )
     sides = history.where("change_id IS NOT NULL").selectExpr(
         "change_id",
         "order_id",
         "left(operation, 1) AS operation",
+        "updated_at",
+        f"CASE operation WHEN 'INSERT' THEN NULL WHEN 'DELETE' THEN {_ORDER} ELSE previous.row END AS before",
+        f"if(operation = 'DELETE', NULL, {_ORDER}) AS after",
+    )
+    return _described(sides).selectExpr(
+        "change_id",
+        "'orders' AS table_name",
+        "order_id AS record_pk",
+        "operation",
         "updated_at AS changed_at",
-        f"CASE operation WHEN 'INSERT' THEN NULL WHEN 'DELETE' THEN {_ROW} ELSE previous.row END AS before",
-        f"if(operation = 'DELETE', NULL, {_ROW}) AS after",
+        "before.order_status AS status_before",
+        "after.order_status AS status_after",
+        "changed_columns",
+        "changes",
     )
-    return as_audit_entries(sides, "change_id")
 
 
-def as_audit_entries(sides: DataFrame, *leading: str) -> DataFrame:
-    """Entries from rows with ``order_id``, ``operation``, ``changed_at`` and the order ``before`` and ``after``."""
+def snapshot_differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The keys whose row was inserted (I), updated (U) or deleted (D), judged by the columns of ``new``.
+
+    Each comes with its ``operation``, the rows ``before`` and ``after``, ``changed_columns`` and JSON ``changes``.
+    """
+    row = F.struct(*new.columns)
+    both = old.select(key, row.alias("before")).join(new.select(key, row.alias("after")), key, "full")
+    operation = "CASE WHEN before IS NULL THEN 'I' WHEN after IS NULL THEN 'D' ELSE 'U' END AS operation"
+    return _described(both.where("NOT before <=> after").selectExpr("*", operation))
+
+
+def _described(sides: DataFrame) -> DataFrame:
+    """Add ``changed_columns``, alphabetical and null unless both rows exist, and ``changes``, the rows as JSON."""
 
     def document(**rows: str) -> Column:
         members = (F.col(row).alias(name) for name, row in rows.items())
         return F.to_json(F.struct(*members), {**JSON_TIMES, "ignoreNullFields": "false"})
 
-    changes = (
-        F.when(F.expr("operation = 'I' AND before IS NULL"), document(inserted_row="after"))
-        .when(F.col("after").isNull(), document(deleted_row="before"))
-        .otherwise(document(before="before", after="after"))
-    )
-    return sides.select(
-        *leading,
-        F.lit("orders").alias("table_name"),
-        F.col("order_id").alias("record_pk"),
-        "operation",
-        "changed_at",
-        F.col("before.order_status").alias("status_before"),
-        F.col("after.order_status").alias("status_after"),
-        changed_columns().alias("changed_columns"),
-        changes.alias("changes"),
+    differs = {name: f"NOT before.{name} <=> after.{name}" for name in sorted(sides.schema["after"].dataType.names)}
+    return sides.withColumns(
+        {
+            "changed_columns": F.when(F.expr("before IS NOT NULL AND after IS NOT NULL"), names_that_hold(differs)),
+            "changes": F.when(F.expr("operation = 'I' AND before IS NULL"), document(inserted_row="after"))
+            .when(F.col("after").isNull(), document(deleted_row="before"))
+            .otherwise(document(before="before", after="after")),
+        }
     )
 
 
-def changed_columns() -> Column:
-    """The columns in which ``before`` and ``after`` differ, alphabetically; null unless both rows exist."""
-    differences = {name: f"NOT before.{name} <=> after.{name}" for name in sorted(ORDER_FIELDS)}
-    return F.when(F.expr("before IS NOT NULL AND after IS NOT NULL"), names_that_hold(differences))
-
-
-def snapshot_differences(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The orders that were inserted (I), updated (U) or deleted (D), with their row ``before`` and ``after``."""
-    both = old.selectExpr("order_id", f"{_ROW} AS before").join(new.selectExpr("order_id", f"{_ROW} AS after"), "order_id", "full")
-    operation = "CASE WHEN before IS NULL THEN 'I' WHEN after IS NULL THEN 'D' ELSE 'U' END AS operation"
-    return both.where("NOT before <=> after").selectExpr("*", operation)
-
-
 def table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows, inserts and updates of the orders and of their lines. A repeated row or change counts once."""
     tables = Tables(spark, data_dir)

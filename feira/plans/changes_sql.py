@@ -26,12 +26,19 @@ SELECT change_id, 'orders' AS table_name, order_id AS record_pk, operation[1] AS
 FROM sides
 """
 
+ARRIVAL_ENTRIES = f"""
+SELECT change_id, record_pk, operation, changed_at, changed_columns
+FROM ({AUDIT_ENTRIES}) WHERE status_before = 'shipped' AND status_after = 'delivered'
+"""
+
 SNAPSHOT_DIFFERENCES = f"""
 SELECT order_id, operation, if(operation = 'U', differing, []) AS changed_columns,
-    CASE operation WHEN 'N' THEN {instant("2019-01-15")} WHEN 'D' THEN NULL ELSE {instant("2019-03-01")} END AS updated_at
+    CASE operation WHEN 'N' THEN {instant("2019-01-15")} WHEN 'D' THEN NULL
+        ELSE {instant("2019-03-01")} END AS updated_at
 FROM (
     SELECT order_id, {_CHANGED_COLUMNS} AS differing,
-        CASE WHEN was IS NULL THEN 'I' WHEN now IS NULL THEN 'D' WHEN len(differing) > 0 THEN 'U' ELSE 'N' END AS operation
+        CASE WHEN was IS NULL THEN 'I' WHEN now IS NULL THEN 'D'
+            WHEN len(differing) > 0 THEN 'U' ELSE 'N' END AS operation
     FROM (SELECT order_id, {_ROW} AS was FROM shop_orders)
         FULL JOIN (SELECT order_id, {_ROW} AS now FROM {CURRENT_ORDERS}) USING (order_id)
 )

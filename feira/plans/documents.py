@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feira.domain import CITY_WIDTH, STATE_WIDTH
 from feira.functions.dates import parse_utc
 from feira.functions.geodesy import geojson_point
+from feira.functions.numbers import MONEY, money_sum
 from feira.functions.text import cut, empty_to_null
 from feira.operators.groups import first_per_key, matching
 from feira.operators.sizing import sized
@@ -19,9 +20,6 @@ ORDERS = "orders_summary"
 PRODUCTS = "products_catalog"
 SELLERS = "sellers_geo"
 REVIEWS = "reviews"
-PLACES = "places"
-
-ORDER_DOCUMENT_FIELDS = ("order_id", "status", "purchase_date", "customer", "items", "payment_total", "payment_type_main")
 
 VALID_SCORE = "review_score BETWEEN 1 AND 5"
 
@@ -76,6 +74,21 @@ def documents_of(orders: DataFrame, tables: Tables) -> DataFrame:
     return order_documents(orders, tables["customers"], items, payments)
 
 
+def totals_by_status(orders: DataFrame) -> DataFrame:
+    """What a collection of order documents holds, per status. Amounts are added as decimals, so they are exact."""
+    items_total = (
+        f"aggregate(items, CAST(0 AS {MONEY}), (total, item) ->"
+        f" CAST(total + CAST(item.price AS {MONEY}) + CAST(item.freight_value AS {MONEY}) AS {MONEY}))"
+    )
+    return orders.groupBy("status").agg(
+        F.expr("count(*) AS documents"),
+        F.expr("count_if(size(items) = 0) AS without_items"),
+        F.expr("sum(size(items)) AS item_lines"),
+        money_sum(F.expr(items_total)).alias("items_total"),
+        money_sum(F.col("payment_total").cast(MONEY)).alias("payment_total"),
+    )
+
+
 def product_documents(products: DataFrame, categories: DataFrame) -> DataFrame:
     """One document per product, embedding its category's own and English name. The own name is the fallback."""
     category = (
@@ -121,9 +134,7 @@ def review_documents(reviews: DataFrame) -> DataFrame:
 
 def review_collection(tables: Tables) -> DataFrame:
     """The review documents: those that were loaded into the store, or else those of the raw table."""
-    if REVIEWS in tables.stored:
-        return tables.stored.read(REVIEWS)
-    return review_documents(tables["order_reviews"])
+    return tables.stored_or(REVIEWS, lambda: review_documents(tables["order_reviews"]))
 
 
 def reviews_with_score(spark: SparkSession, data_dir: str, score: int = 5) -> DataFrame:

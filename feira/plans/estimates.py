@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.domain import PURCHASED
 from feira.functions.dates import month_label, utc_month
-from feira.plans.load_tests import LATENCY_SHARES, LOAD_SUITES
+from feira.plans.load_tests import LOAD_SUITES, PERCENTILES
 from feira.sources.tables import Tables
 
 COUNTED_IDS = {"orders": "order_id", "customers": "customer_id", "sellers": "seller_id", "products": "product_id"}
@@ -33,9 +33,9 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated latency percentiles of each load-test step, over the successful operations of all runs together."""
     operations = Tables(spark, data_dir)["query_timings"].where(F.col("suite").isin(*LOAD_SUITES))
-    estimates = F.percentile_approx("latency_ms", list(LATENCY_SHARES.values()), RANK_ACCURACY)
+    estimates = F.percentile_approx("latency_ms", [quantile.share for quantile in PERCENTILES.values()], RANK_ACCURACY)
     return (
         operations.where("error_message IS NULL AND latency_ms IS NOT NULL")
         .groupBy("suite", "engine", "label", "concurrency")
-        .agg(F.count("*").alias("n"), *(estimates[index].alias(name) for index, name in enumerate(LATENCY_SHARES)))
+        .agg(F.count("*").alias("n"), *(estimates[index].alias(name) for index, name in enumerate(PERCENTILES)))
     )

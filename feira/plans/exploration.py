@@ -15,7 +15,7 @@ from feira.domain import COUNTRY, PURCHASED
 from feira.functions.dates import floored_days, month_label, utc_date, utc_hour, utc_month
 from feira.functions.numbers import money_sum, percentage, ratio
 from feira.operators.groups import top_per_key, union_all
-from feira.operators.quantiles import counted_quantiles
+from feira.operators.quantiles import Quantile, counted_quantiles
 from feira.operators.sampling import repeatable_sample
 from feira.operators.sizing import sized
 from feira.plans.geography import address_samples
@@ -45,9 +45,8 @@ HISTOGRAMS = {
 }
 
 
-def key_figures(spark: SparkSession, export_dir: str) -> DataFrame:
+def key_figures(exports: Exports) -> DataFrame:
     """The executive summary, in one row, straight from the CSV exports. Each file is read once."""
-    exports = Exports(spark, export_dir)
     orders = with_delivery_days(exports["shop_orders"])
     figures = {
         "order_payments": [
@@ -80,7 +79,7 @@ def key_figures(spark: SparkSession, export_dir: str) -> DataFrame:
     summary = merged.first()
     for name in figures:
         log.info("%s: read %d rows of %d columns", name, summary[name], len(schemas.exported_columns(name)))
-    return literal_rows(spark, [summary], merged.schema).select(
+    return literal_rows(exports.spark, [summary], merged.schema).select(
         "total_revenue",
         "total_orders",
         "total_customers",
@@ -156,7 +155,8 @@ def best_selling_categories(spark: SparkSession, data_dir: str, limit: int = 20,
     """The translated categories with the most items sold, the first ``priced`` of them with their median price."""
     tables = Tables(spark, data_dir)
     prices = tables["order_items"].join(_translated_products(tables), "product_id").groupBy("category", "price").count()
-    categories = counted_quantiles(prices, ["category"], "price", {"median": 0.5}, F.sum("count").alias("items_sold"))
+    median = {"median": Quantile("price", 0.5)}
+    categories = counted_quantiles(prices, ["category"], median, F.sum("count").alias("items_sold"))
     return top_per_key(categories, [], [F.desc("items_sold"), "category"], limit).select(
         "position", "category", "items_sold", F.when(F.col("position") <= priced, F.col("median")).alias("median_price")
     )
@@ -186,7 +186,8 @@ def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = (
         values.groupBy("measure", "value")
         .count()
-        .selectExpr("*", "min(value) OVER (PARTITION BY measure) AS low", "max(value) OVER (PARTITION BY measure) AS high")
+        .withColumn("low", F.min("value").over(Window.partitionBy("measure")))
+        .withColumn("high", F.max("value").over(Window.partitionBy("measure")))
         .selectExpr(
             "*",
             "if(low = high, low - 50, low) AS start",
@@ -195,7 +196,8 @@ def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     filled = (
-        spans.groupBy("measure", "start", "span", "bins", F.expr("least((value - start) * bins DIV span, bins - 1) AS bin"))
+        spans.selectExpr("*", "least((value - start) * bins DIV span, bins - 1) AS bin")
+        .groupBy("measure", "start", "span", "bins", "bin")
         .agg(F.sum("count").alias("rows"))
         .groupBy("measure", "start", "span", "bins")
         .agg(F.expr("map_from_entries(collect_list(struct(bin, rows))) AS counts"))

@@ -5,13 +5,13 @@ Similarity is computed once per distinct name, never per product or customer.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feira.functions.constants import constant_records
 from feira.functions.trigrams import jaccard, trigrams, trigrams_sql
 from feira.operators.components import connected_components
 from feira.operators.groups import top_per_key
@@ -26,20 +26,26 @@ CATEGORY = "product_category_name"
 MATCH_SIMILARITY = 0.3
 SUGGESTION_SIMILARITY = 0.2
 
+# How many results a search returns unless it says otherwise.
+SUGGESTIONS = 10
+
 
 @dataclass(frozen=True)
 class Search:
     """What a shopper typed, and how many results of what quality to return."""
 
     term: str
-    limit: int = 10
+    limit: int = SUGGESTIONS
     min_similarity: float = MATCH_SIMILARITY
     min_photos: int | None = None
 
 
 # The searches that are run when the caller names none.
 PRODUCT_SEARCHES = (Search("telefono", 5), Search("telefona"), Search("celular"), Search("esporte", 20, min_photos=6))
-CATEGORY_SEARCHES = (Search("casa_decoracon", min_similarity=SUGGESTION_SIMILARITY), Search("eletronik", min_similarity=0))
+CATEGORY_SEARCHES = (
+    Search("casa_decoracon", min_similarity=SUGGESTION_SIMILARITY),
+    Search("eletronik", min_similarity=0),
+)
 TYPED_TERMS = ("telefono", "telefona", "celular", "esporte", "eletronik", "casa_decoracon")
 
 
@@ -65,21 +71,23 @@ def autocomplete(
     spark: SparkSession,
     data_dir: str,
     terms: Sequence[str] = TYPED_TERMS,
-    limit: int = 10,
+    limit: int = SUGGESTIONS,
     min_similarity: float = SUGGESTION_SIMILARITY,
 ) -> DataFrame:
     """Category names to offer for each typed term: the most similar first, and of those the best stocked."""
     searches = [Search(term, limit, min_similarity) for term in terms]
     categories = matching_categories(Tables(spark, data_dir)["products"], searches)
     best = _best(categories, searches, F.desc("products_count"), CATEGORY)
-    return best.selectExpr("term", "position", f"{CATEGORY} AS category", "similarity AS similarity_score", "products_count")
+    return best.selectExpr(
+        "term", "position", f"{CATEGORY} AS category", "similarity AS similarity_score", "products_count"
+    )
 
 
 def matching_categories(products: DataFrame, searches: Sequence[Search]) -> DataFrame:
     """Each search, numbered as ``search``, with each category that is similar enough, and its number of products."""
-    listed = F.from_json(
-        F.lit(json.dumps([{"search": number, **asdict(search)} for number, search in enumerate(searches)])),
-        "array<struct<search:int,term:string,limit:int,min_similarity:double,min_photos:int>>",
+    listed = constant_records(
+        ({"search": number, **asdict(search)} for number, search in enumerate(searches)),
+        "search int, term string, limit int, min_similarity double, min_photos int",
     )
     categories = products.where(F.col(CATEGORY).isNotNull()).groupBy(CATEGORY).agg(F.count("*").alias("products_count"))
     return (
@@ -91,7 +99,7 @@ def matching_categories(products: DataFrame, searches: Sequence[Search]) -> Data
     )
 
 
-def _best(found: DataFrame, searches: Sequence[Search], *ties) -> DataFrame:
+def _best(found: DataFrame, searches: Sequence[Search], *ties: Column | str) -> DataFrame:
     most = max((search.limit for search in searches), default=0)
     return top_per_key(found, ["search"], [F.desc("similarity"), *ties], most).where("position <= limit")
 

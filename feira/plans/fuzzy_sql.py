@@ -15,8 +15,8 @@ def _scored(left: str, left_name: str, right: str, right_name: str) -> str:
     SELECT one, other, count(*) / (one_size + other_size - count(*)) AS score
     FROM (SELECT {left_name} AS one, len({_grams(left_name)}) AS one_size, unnest({_grams(left_name)}) AS gram
             FROM (SELECT DISTINCT {left_name} FROM {left}))
-        JOIN (SELECT {right_name} AS other, len({_grams(right_name)}) AS other_size, unnest({_grams(right_name)}) AS gram
-            FROM (SELECT DISTINCT {right_name} FROM {right})) USING (gram)
+        JOIN (SELECT {right_name} AS other, len({_grams(right_name)}) AS other_size,
+            unnest({_grams(right_name)}) AS gram FROM (SELECT DISTINCT {right_name} FROM {right})) USING (gram)
     GROUP BY one, other, one_size, other_size
     )"""
 

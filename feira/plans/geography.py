@@ -7,27 +7,29 @@ ellipsoid unless a function says otherwise.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.domain import CITY_WIDTH, COUNTRY, COUNTRY_WITH_MARGIN, MAIN_WAREHOUSE, STATE_WIDTH, WAREHOUSES, Warehouse
-from feira.functions.geodesy import geodesic_metres, geodesic_sql, geojson_point, great_circle_metres, great_circle_sql
+from feira.functions.constants import constant_records
+from feira.functions.geodesy import geojson_point, great_circle_metres, great_circle_sql
 from feira.functions.text import cut
+from feira.operators.geodesics import with_geodesic_metres
 from feira.operators.groups import first_per_key
 from feira.operators.ordering import with_position
-from feira.operators.quantiles import group_quantiles
+from feira.operators.quantiles import Quantile, group_quantiles
 from feira.operators.sizing import sized
 from feira.operators.spatial import nearest_target, weight_within
 from feira.sources.scratch import literal_rows, materialize
 from feira.sources.tables import Tables
 
 ZIP = "zip_code_prefix"
-POINT = ["lng", "lat"]
-NEARBY_KM = 50.0
+POINT = ("lng", "lat")
+PLACES = "places"
+NEARBY_KM = 50
 
 # Shipping costs a base fee plus a rate per kilometre.
 BASE_FEE = 5.00
@@ -41,7 +43,7 @@ def address_samples(geolocation: DataFrame) -> DataFrame:
 
 def median_points(geolocation: DataFrame, *others: Column) -> DataFrame:
     """The median latitude and longitude of each prefix, which a few wild samples cannot move."""
-    medians = {"lat": ("lat", 0.5), "lng": ("lng", 0.5)}
+    medians = {"lat": Quantile("lat", 0.5), "lng": Quantile("lng", 0.5)}
     return group_quantiles(address_samples(geolocation), [ZIP], medians, *others)
 
 
@@ -62,38 +64,32 @@ def place_documents(geolocation: DataFrame) -> DataFrame:
 
 
 def prefix_routes(geolocation: DataFrame, warehouses: Sequence[Warehouse]) -> DataFrame:
-    """For each prefix, ``routes``: the ``distance_m`` to each active ``warehouse``, nearest first, ties by name."""
-    route = f"named_struct('distance_m', {geodesic_sql('lng', 'lat', 'site.lng', 'site.lat')}, 'warehouse', site.name)"
-    points = prefix_points(geolocation).withColumn("sites", _sites(warehouses))
-    return points.selectExpr(ZIP, f"sort_array(transform(sites, site -> {route})) AS routes")
+    """The ``metres`` from each prefix to each active ``warehouse``."""
+    pairs = prefix_points(geolocation).select("*", F.inline(_sites(warehouses)))
+    return with_geodesic_metres(pairs, POINT, ("site_lng", "site_lat")).select(ZIP, "warehouse", "metres")
 
 
 def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
     """The distance from every located customer to every active warehouse, numbered from the nearest."""
-    tables = Tables(spark, data_dir)
-    routes = sized(prefix_routes(tables["geolocation"], warehouses))
-    return (
-        located_customers(tables)
-        .join(routes, ZIP)
-        .selectExpr("customer_id", "customer_state", "posexplode(routes) AS (nearer, route)")
-        .selectExpr(
-            "customer_id",
-            "route.warehouse",
-            "customer_state",
-            "route.distance_m",
-            "CAST(route.distance_m / 1000 AS decimal(10,2)) AS distance_km",
-            "nearer + 1 AS position",
-        )
-    )
+    routes = _customer_routes(Tables(spark, data_dir), warehouses, len(warehouses))
+    return routes.select("customer_id", "warehouse", "customer_state", "distance_m", "distance_km", "position")
 
 
 def nearest_warehouse(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
     """The active warehouse nearest to each located customer, however far it is."""
-    tables = Tables(spark, data_dir)
-    routes = prefix_routes(tables["geolocation"], warehouses).selectExpr(ZIP, "inline(slice(routes, 1, 1))")
-    nearest = sized(routes.selectExpr("*", "CAST(distance_m / 1000 AS decimal(10,2)) AS distance_km"))
-    assigned = located_customers(tables).join(nearest, ZIP)
-    return assigned.select("customer_id", "customer_state", "warehouse", "distance_m", "distance_km")
+    routes = _customer_routes(Tables(spark, data_dir), warehouses, 1)
+    return routes.select("customer_id", "customer_state", "warehouse", "distance_m", "distance_km")
+
+
+def _customer_routes(tables: Tables, warehouses: Sequence[Warehouse], count: int) -> DataFrame:
+    """Each located customer with its ``count`` nearest warehouses. Ties go to the smaller name."""
+    routes = (
+        prefix_routes(tables["geolocation"], warehouses)
+        .withColumn("position", F.row_number().over(Window.partitionBy(ZIP).orderBy("metres", "warehouse")))
+        .where(F.col("position") <= count)
+        .selectExpr("* EXCEPT (metres)", "metres AS distance_m", "CAST(metres / 1000 AS decimal(10,2)) AS distance_km")
+    )
+    return located_customers(tables).join(sized(routes), ZIP)
 
 
 def customers_near_warehouse(
@@ -101,10 +97,9 @@ def customers_near_warehouse(
 ) -> DataFrame:
     """The customers within a radius of one warehouse, with their distance."""
     tables = Tables(spark, data_dir)
-    metres = geodesic_metres("lng", "lat", warehouse.lng, warehouse.lat)
-    nearby = prefix_points(tables["geolocation"]).select(ZIP, metres.alias("metres")).where(F.col("metres") <= radius_km * 1000)
-    customers = located_customers(tables).join(sized(nearby), ZIP)
-    return customers.selectExpr("customer_id", "customer_state", "metres / 1000 AS dist_km")
+    measured = with_geodesic_metres(prefix_points(tables["geolocation"]), POINT, warehouse.point)
+    nearby = measured.where(F.col("metres") <= radius_km * 1000).selectExpr(ZIP, "metres / 1000 AS dist_km")
+    return located_customers(tables).join(sized(nearby), ZIP).drop(ZIP)
 
 
 def places_near(
@@ -115,10 +110,11 @@ def places_near(
     radius_km: float = NEARBY_KM,
 ) -> DataFrame:
     """The place documents within a radius of a point, measured on a sphere and numbered from the nearest."""
-    documents = place_documents(Tables(spark, data_dir)["geolocation"])
+    tables = Tables(spark, data_dir)
     nearby = (
-        documents.selectExpr(ZIP, "location.coordinates[0] AS lng", "location.coordinates[1] AS lat")
-        .withColumn("distance_m", great_circle_metres(lng, lat, "lng", "lat"))
+        tables.stored_or(PLACES, lambda: place_documents(tables["geolocation"]))
+        .selectExpr(ZIP, "location.coordinates[0] AS lng", "location.coordinates[1] AS lat")
+        .withColumn("distance_m", great_circle_metres((lng, lat), POINT))
         .where(F.col("distance_m") <= radius_km * 1000)
     )
     return with_position(nearby, ["distance_m", ZIP])
@@ -129,9 +125,16 @@ def shipping_cost_sql(km: str) -> str:
     return f"CAST({BASE_FEE}D + {FEE_PER_KM}D * coalesce({km}, 0D) AS decimal(10,2))"
 
 
-def route_km_sql(routes: str, warehouse: str) -> str:
-    """SQL for the length of the route to the named warehouse, or to the nearest if the name is null."""
-    return f"get(filter({routes}, route -> {warehouse} IS NULL OR route.warehouse = {warehouse}), 0).distance_m / 1000"
+def shipping_distances(geolocation: DataFrame, warehouses: Sequence[Warehouse]) -> DataFrame:
+    """For each prefix, ``nearest_km``, and ``km_from``: a map from each active warehouse to its distance."""
+    return (
+        prefix_routes(geolocation, warehouses)
+        .groupBy(ZIP)
+        .agg(
+            F.expr("min(metres) / 1000 AS nearest_km"),
+            F.expr("map_from_entries(collect_list(struct(warehouse, metres / 1000))) AS km_from"),
+        )
+    )
 
 
 def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
@@ -139,11 +142,12 @@ def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[War
 
     An unknown customer, an unknown prefix and an inactive warehouse all cost the base fee.
     """
-    routed = requests.join(located_customers(tables).select("customer_id", ZIP), "customer_id", "left").join(
-        sized(prefix_routes(tables["geolocation"], warehouses)), ZIP, "left"
+    return (
+        requests.join(located_customers(tables).select("customer_id", ZIP), "customer_id", "left")
+        .join(sized(shipping_distances(tables["geolocation"], warehouses)), ZIP, "left")
+        .selectExpr(*requests.columns, "if(warehouse IS NULL, nearest_km, km_from[warehouse]) AS km")
+        .selectExpr("*", f"{shipping_cost_sql('km')} AS cost")
     )
-    measured = routed.selectExpr(*requests.columns, f"{route_km_sql('routes', 'warehouse')} AS km")
-    return measured.selectExpr("*", f"{shipping_cost_sql('km')} AS cost")
 
 
 def shipping_costs(
@@ -151,14 +155,14 @@ def shipping_costs(
 ) -> DataFrame:
     """The price list: shipping to every customer from the nearest warehouse and from the ``chosen`` one."""
     tables = Tables(spark, data_dir)
+    kinds = ("nearest", "chosen")
     prices = (
-        prefix_routes(tables["geolocation"], warehouses)
-        .withColumn("chosen", F.lit(chosen))
-        .selectExpr(ZIP, f"{route_km_sql('routes', 'NULL')} AS nearest_km", f"{route_km_sql('routes', 'chosen')} AS chosen_km")
-        .selectExpr("*", *(f"{shipping_cost_sql(f'{kind}_km')} AS {kind}_cost" for kind in ("nearest", "chosen")))
+        shipping_distances(tables["geolocation"], warehouses)
+        .select(ZIP, "nearest_km", F.col("km_from")[chosen].alias("chosen_km"))
+        .selectExpr("*", *(f"{shipping_cost_sql(f'{kind}_km')} AS {kind}_cost" for kind in kinds))
     )
+    costs = (f"coalesce({kind}_cost, {shipping_cost_sql('NULL')}) AS {kind}_cost" for kind in kinds)
     priced = located_customers(tables).join(sized(prices), ZIP, "left")
-    costs = (f"coalesce({cost}, {shipping_cost_sql('NULL')}) AS {cost}" for cost in ("nearest_cost", "chosen_cost"))
     return priced.selectExpr("customer_id", "nearest_km", "chosen_km", *costs)
 
 
@@ -168,12 +172,12 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     points = materialize(prefix_points(tables["geolocation"]))
     first_sellers = _located_sellers(tables).groupBy(ZIP).agg(F.min("seller_id").alias("seller_id"))
     shops = points.join(first_sellers, ZIP).groupBy(*POINT).agg(F.min("seller_id").alias("seller_id"))
-    nearest = points.join(nearest_target(points.select(*POINT).distinct(), shops, "seller_id"), POINT)
-    customers = located_customers(tables).join(sized(nearest.select(ZIP, "seller_id", "metres")), ZIP)
-    return customers.selectExpr("customer_id", "seller_id", "metres / 1000 AS distance_km")
+    nearest = points.join(nearest_target(points.select(*POINT).distinct(), shops, "seller_id"), list(POINT))
+    per_prefix = nearest.selectExpr(ZIP, "seller_id", "metres / 1000 AS distance_km")
+    return located_customers(tables).join(sized(per_prefix), ZIP).select("customer_id", "seller_id", "distance_km")
 
 
-def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = 50) -> DataFrame:
+def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = NEARBY_KM) -> DataFrame:
     """How many customers live within a radius of each located seller."""
     tables = Tables(spark, data_dir)
     points = materialize(prefix_points(tables["geolocation"]))
@@ -181,8 +185,10 @@ def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = 50) -> Dat
     shops = points.join(sellers.select(ZIP).distinct(), ZIP, "left_semi")
     homes = points.join(customers_per_prefix(tables), ZIP).groupBy(*POINT).agg(F.sum("customers").alias("customers"))
     reached = weight_within(shops.select(*POINT).distinct(), homes, "customers", radius_km * 1000.0)
-    reach = shops.join(reached, POINT, "left").selectExpr(ZIP, f"coalesce(customers, 0) AS customers_within_{radius_km}km")
-    return sellers.join(sized(reach), ZIP).select("seller_id", *reach.columns)
+    per_prefix = shops.join(reached, list(POINT), "left").selectExpr(
+        ZIP, f"coalesce(customers, 0) AS customers_within_{radius_km}km"
+    )
+    return sellers.join(sized(per_prefix), ZIP).select("seller_id", *per_prefix.columns)
 
 
 def warehouse_siting(
@@ -194,28 +200,32 @@ def warehouse_siting(
     """
     tables = Tables(spark, data_dir)
     homes = materialize(prefix_points(tables["geolocation"]).join(customers_per_prefix(tables), ZIP))
-    distance = great_circle_sql("lng", "lat", "site.lng", "site.lat")
-    nearest = F.expr(f"array_min(transform(sites, site -> named_struct('metres', {distance}, 'name', site.name))).name")
-    # Decimal sums do not depend on the order of the rows, so sites that have settled compare as equal.
-    centre = [F.expr(f"CAST(sum(CAST({axis} AS decimal(18,15)) * CAST(customers AS decimal(12,0))) AS double)"
-                     f" / sum(customers) AS {axis}") for axis in POINT]
-
     sites = [warehouse for warehouse in warehouses if warehouse.active]
-    served = {}
+    centres = {}
     for _ in range(moves):
-        assigned = homes.withColumn("sites", _sites(sites)).groupBy(nearest.alias("name"))
-        served = {row.name: row for row in assigned.agg(F.sum("customers").alias("customers"), *centre).collect()}
+        centres = _centres(homes, sites)
         moved = [
-            replace(site, lng=served[site.name].lng, lat=served[site.name].lat) if site.name in served else site
+            replace(site, lng=centres[site.name].lng, lat=centres[site.name].lat) if site.name in centres else site
             for site in sites
         ]
         if moved == sites:
             break
         sites = moved
-    rows = [(site.name, site.lng, site.lat, served[site.name].customers if site.name in served else 0) for site in sites]
+    rows = [(site.name, *site.point, centres[site.name].customers if site.name in centres else 0) for site in sites]
     return literal_rows(spark, rows, "warehouse string, lng double, lat double, customers bigint")
 
 
+def _centres(homes: DataFrame, sites: Sequence[Warehouse]) -> dict[str, Row]:
+    """For each site that is the nearest to some customers: their number, mean longitude and mean latitude."""
+    metres = great_circle_sql(POINT, ("site.site_lng", "site.site_lat"))
+    nearest = f"array_min(transform(sites, site -> named_struct('metres', {metres}, 'name', site.warehouse))).name"
+    # Decimal sums do not depend on the order of the rows, so sites that have settled compare as equal.
+    totals = {axis: f"sum(CAST({axis} AS decimal(18,15)) * CAST(customers AS decimal(12,0)))" for axis in POINT}
+    means = (F.expr(f"CAST({total} AS double) / sum(customers) AS {axis}") for axis, total in totals.items())
+    served = homes.withColumn("sites", _sites(sites)).groupBy(F.expr(nearest).alias("warehouse"))
+    return {row.warehouse: row for row in served.agg(F.sum("customers").alias("customers"), *means).collect()}
+
+
 def located_customers(tables: Tables) -> DataFrame:
     return tables["customers"].selectExpr("customer_id", "customer_state", f"customer_zip_code_prefix AS {ZIP}")
 
@@ -229,6 +239,6 @@ def _located_sellers(tables: Tables) -> DataFrame:
 
 
 def _sites(warehouses: Sequence[Warehouse]) -> Column:
-    """The active warehouses as one constant array, which a row can go through without a join."""
-    sites = [{"name": site.name, "lng": site.lng, "lat": site.lat} for site in warehouses if site.active]
-    return F.from_json(F.lit(json.dumps(sites)), "array<struct<name:string,lng:double,lat:double>>")
+    active = [site for site in warehouses if site.active]
+    records = ({"warehouse": site.name, "site_lng": site.lng, "site_lat": site.lat} for site in active)
+    return constant_records(records, "warehouse string, site_lng double, site_lat double")

@@ -24,7 +24,7 @@ _SPHERE_METRES = """2 * 6378100 * asin(sqrt(
 
 
 def _measured(pairs: str) -> str:
-    """The rows of ``pairs`` with the ``metres`` from (lng, lat) to (lng2, lat2), by eight steps of Vincenty's method."""
+    """The rows of ``pairs`` with the ``metres`` from (lng, lat) to (lng2, lat2), by Vincenty's method."""
     return f"""(
     WITH RECURSIVE pairs AS MATERIALIZED (SELECT *, row_number() OVER () AS pair FROM ({pairs})),
     steps(pair, step, u1, u2, span, lam, metres) AS (
@@ -65,7 +65,8 @@ _SHOPS = f"""(
 _ROUGH_PAIRS = f"SELECT *, {_SPHERE_METRES} AS rough FROM {PREFIX_POINTS}, {_SHOPS}"
 
 WAREHOUSE_DISTANCES = f"""
-SELECT customer_id, warehouse, customer_state, metres AS distance_m, CAST(metres / 1000 AS DECIMAL(10,2)) AS distance_km,
+SELECT customer_id, warehouse, customer_state, metres AS distance_m,
+    CAST(metres / 1000 AS DECIMAL(10,2)) AS distance_km,
     row_number() OVER (PARTITION BY customer_id ORDER BY metres, warehouse) AS position
 FROM {_CUSTOMER_ROUTES}
 """

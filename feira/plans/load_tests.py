@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from feira.domain import GROWING_PERIODS, Period
 from feira.functions.numbers import ratio
-from feira.operators.quantiles import group_quantiles
+from feira.operators.quantiles import Quantile, group_quantiles
 from feira.plans.orders import count_per_period
 from feira.session import concurrently
-from feira.sources.exports import ReportFolder
+from feira.sources.report_folder import ReportFolder
 from feira.sources.scratch import materialize
 from feira.sources.tables import Tables
 
 LOAD_SUITES = ("concurrency", "scalability")
 STEP = ("run_id", "suite", "engine", "label", "concurrency")
-LATENCY_SHARES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
-_P95 = {"p95_ms": 0.95}
+PERCENTILES = {f"p{percent}_ms": Quantile("latency_ms", percent / 100) for percent in (50, 95, 99)}
+_P95 = {"p95_ms": PERCENTILES["p95_ms"]}
 
 # How the tests are run and judged: the length of a step, the number of clients at which engines are compared,
 # and how many times slower than with one client counts as broken.
@@ -35,15 +35,12 @@ SLOWDOWN_LIMIT = 3.0
 TUNING_LABEL = r"\A(PG|MDB)_(Q[0-9]+_[A-Za-z0-9_]+)_(ANTES|DESPUES)\z"
 
 
-def step_summary(operations: DataFrame, shares: Mapping[str, float] = LATENCY_SHARES) -> DataFrame:
+def step_summary(operations: DataFrame, percentiles: Mapping[str, Quantile] = PERCENTILES) -> DataFrame:
     """Successes, errors, throughput and latency percentiles of each step of each run."""
-    outcomes = operations.selectExpr(
-        *STEP, "error_message IS NOT NULL AS failed", "if(error_message IS NULL, latency_ms, NULL) AS latency_ms"
-    )
     return group_quantiles(
-        outcomes,
+        _outcomes(operations),
         STEP,
-        {name: ("latency_ms", share) for name, share in shares.items()},
+        percentiles,
         F.expr("count_if(NOT failed) AS total_ops"),
         F.expr("count_if(failed) AS errors"),
         F.expr(f"count_if(NOT failed) / {STEP_SECONDS} AS throughput_ops_s"),
@@ -77,9 +74,10 @@ def engine_comparison(spark: SparkSession, data_dir: str, clients: int = COMPARE
 
 
 def _comparison(steps: DataFrame, clients: int) -> DataFrame:
-    best = F.min("p95_ms").over(Window.partitionBy("run_id", "label"))
-    return steps.where((F.col("suite") == "concurrency") & (F.col("concurrency") == clients)).select(
-        "run_id", "label", "engine", "throughput_ops_s", *LATENCY_SHARES, "errors", ratio("p95_ms", best).alias("p95_vs_best")
+    return (
+        steps.where((F.col("suite") == "concurrency") & (F.col("concurrency") == clients))
+        .select("run_id", "label", "engine", "throughput_ops_s", *PERCENTILES, "errors")
+        .withColumn("p95_vs_best", ratio("p95_ms", F.min("p95_ms").over(Window.partitionBy("run_id", "label"))))
     )
 
 
@@ -117,16 +115,15 @@ def break_points(
 def scaling_factor(spark: SparkSession, data_dir: str, subsets: Sequence[Period] = GROWING_PERIODS) -> DataFrame:
     """The p95 on each subset of the orders, and how many times it grows from the smallest subset to the largest."""
     sizes = count_per_period(Tables(spark, data_dir)["shop_orders"], subsets).toDF("label", "n_orders")
-    succeeded = F.expr("if(error_message IS NULL, latency_ms, NULL)")
-    operations = _operations(spark, data_dir, "scalability").withColumn("latency_ms", succeeded)
-    measured = group_quantiles(operations, ["run_id", "engine", "label"], {"p95_ms": ("latency_ms", 0.95)})
+    step = ["run_id", "engine", "label"]
+    measured = group_quantiles(_outcomes(_operations(spark, data_dir, "scalability")), step, _P95)
     by_size = (
         Window.partitionBy("run_id", "engine")
         .orderBy("n_orders", "label")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
     growth = ratio(F.last("p95_ms").over(by_size), F.first("p95_ms").over(by_size))
-    return measured.join(sizes, "label").select("run_id", "engine", "label", "n_orders", "p95_ms", growth.alias("factor"))
+    return measured.join(sizes, "label").select(*step, "n_orders", "p95_ms", growth.alias("factor"))
 
 
 def tuning_gains(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
@@ -149,14 +146,18 @@ def tuning_gains(spark: SparkSession, data_dir: str, report_dir: str | None = No
         F.expr("max_by(value, op_id) FILTER (WHERE moment = 'ANTES') AS before_value"),
         F.expr("max_by(value, op_id) FILTER (WHERE moment = 'DESPUES') AS after_value"),
     )
-    gains = materialize(
-        paired.withColumns(
-            {"ratio": ratio("before_value", "after_value"), "gain_pct": 100 * (1 - ratio("after_value", "before_value"))}
-        )
-    )
+    gain = 100 * (1 - ratio("after_value", "before_value"))
+    gains = materialize(paired.withColumns({"ratio": ratio("before_value", "after_value"), "gain_pct": gain}))
     ReportFolder(spark, report_dir, "tuning").write_csv("gains", gains, decimals=2, per="store")
     return gains
 
 
 def _operations(spark: SparkSession, data_dir: str, *suites: str) -> DataFrame:
     return Tables(spark, data_dir)["query_timings"].where(F.col("suite").isin(*suites))
+
+
+def _outcomes(operations: DataFrame) -> DataFrame:
+    """Each operation's step, whether it ``failed``, and its latency if it did not."""
+    return operations.selectExpr(
+        *STEP, "error_message IS NOT NULL AS failed", "if(error_message IS NULL, latency_ms, NULL) AS latency_ms"
+    )

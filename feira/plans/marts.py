@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.domain import FEED_ENDS_AT, PURCHASED
 from feira.functions.dates import utc_month, whole_days
 from feira.functions.numbers import MONEY, money_sum, ratio
 from feira.operators.ordering import with_tiles
 from feira.plans.orders import delivered, join_lines
+from feira.sources.tables import Tables
 
 SALES = "sales_category_month"
 SEGMENTS = "customer_segments"
@@ -37,9 +39,27 @@ SEGMENT_RULES = {
 }
 
 
-def sales_by_category_month(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+def build(name: str, tables: Tables, orders: DataFrame | None = None, as_of: datetime = FEED_ENDS_AT) -> DataFrame:
+    """A mart by its name, over ``orders`` or by default over the exported ones."""
+    orders = tables["shop_orders"] if orders is None else orders
+    if name == SALES:
+        return sales_by_category_month(orders, tables["order_items"], product_categories(tables))
+    if name == SEGMENTS:
+        return customer_segments(orders, tables["order_payments"], as_of)
+    if name == SELLERS:
+        return seller_performance(orders, tables["order_items"], tables["sellers"])
+    raise ValueError(f"there is no mart {name!r}")
+
+
+def product_categories(tables: Tables) -> DataFrame:
+    """Each ``product_id`` with the ``category`` under which its sales are reported."""
+    english = F.coalesce("product_category_name_english", F.lit(NO_CATEGORY)).alias("category")
+    return tables["products"].join(tables["categories"], "product_category_name", "left").select("product_id", english)
+
+
+def sales_by_category_month(orders: DataFrame, items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Orders, items and amounts per purchase month and English category. An order counts in each of its categories."""
-    sold = sold_items(orders, items, products, categories)
+    sold = sold_items(orders, items, catalog)
     return with_sales_figures(
         sold.groupBy(*SALES_KEY).agg(
             F.count_distinct("order_id").alias("orders_count"),
@@ -50,13 +70,10 @@ def sales_by_category_month(orders: DataFrame, items: DataFrame, products: DataF
     )
 
 
-def sold_items(orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame, *carried: str) -> DataFrame:
+def sold_items(orders: DataFrame, items: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
     """The items behind the sales mart, with their month, their category and the ``carried`` order columns."""
-    english = F.coalesce("product_category_name_english", F.lit(NO_CATEGORY)).alias("category")
-    catalog = products.join(categories, "product_category_name", "left").select("product_id", english)
     lines = items.join(catalog, "product_id").select("order_id", "order_item_id", "category", "price", "freight_value")
-    month = utc_month("order_purchase_timestamp").alias("year_month")
-    return join_lines(delivered(orders).select("order_id", month, *carried), lines)
+    return join_lines(delivered(orders).select("order_id", utc_month(PURCHASED).alias("year_month"), *carried), lines)
 
 
 def with_sales_figures(totals: DataFrame) -> DataFrame:
@@ -73,12 +90,12 @@ def with_sales_figures(totals: DataFrame) -> DataFrame:
 def customer_segments(orders: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
     """Each paying customer's recency, frequency and spend at ``as_of``, their quintiles and a segment."""
     paid = join_lines(
-        delivered(orders).where("customer_id IS NOT NULL").select("order_id", "customer_id", "order_purchase_timestamp"),
+        delivered(orders).where("customer_id IS NOT NULL").select("order_id", "customer_id", PURCHASED),
         payments.select("order_id", "payment_sequential", "payment_value"),
     )
     customers = paid.groupBy("customer_id").agg(
-        F.max("order_purchase_timestamp").alias("last_order_date"),
-        whole_days(F.max("order_purchase_timestamp"), F.lit(as_of)).cast("int").alias("days_since_last"),
+        F.max(PURCHASED).alias("last_order_date"),
+        whole_days(F.max(PURCHASED), F.lit(as_of)).cast("int").alias("days_since_last"),
         F.count_distinct("order_id").alias("frequency"),
         money_sum("payment_value").alias("monetary_value"),
     )
@@ -95,7 +112,8 @@ def customer_segments(orders: DataFrame, payments: DataFrame, as_of: datetime) -
 
 def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's orders, items, sales without freight and mean price; all 0 for one who sold nothing."""
-    sold = join_lines(delivered(orders).select("order_id"), items.select("order_id", "order_item_id", "seller_id", "price"))
+    lines = items.select("order_id", "order_item_id", "seller_id", "price")
+    sold = join_lines(delivered(orders).select("order_id"), lines)
     sales = sold.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_items"),

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.domain import ORDER_FIELDS, PURCHASED, Period, in_any
-from feira.operators.groups import latest_per_key
+from feira.operators.groups import latest_per_key, matching
+from feira.sources.scratch import literal_rows
+from feira.sources.tables import Tables
 
 # Changes to one order apply in the order in which they happened; the order of publishing breaks ties.
 CHANGE_ORDER = ("updated_at", "change_id")
@@ -41,6 +43,15 @@ def count_per_period(orders: DataFrame, periods: Sequence[Period]) -> DataFrame:
     return orders.where(in_any(periods, PURCHASED)).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def look_up(rows: DataFrame, order_ids: Sequence[str], tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The distinct ids asked for, and the rows that have one. Without ``order_ids``, all in the change feed are."""
+    if order_ids:
+        wanted = literal_rows(tables.spark, ([order_id] for order_id in set(order_ids)), "order_id string")
+        return wanted, rows.where(F.col("order_id").isin(*order_ids))
+    wanted = tables["order_changes"].select("order_id").distinct()
+    return wanted, matching(rows, wanted, ["order_id"])
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The last change of each order, whatever the order of arrival and however often it was delivered."""
     return latest_per_key(changes, ["order_id"], CHANGE_ORDER)

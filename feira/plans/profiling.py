@@ -8,15 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.functions.numbers import rounded_ratio
-from feira.operators.checks import count_where
+from feira.functions.numbers import percentage, rounded_ratio
+from feira.operators.checks import count_where, names_that_hold
 from feira.operators.groups import union_all
-from feira.operators.quantiles import counted_quantiles
+from feira.operators.quantiles import Quantile, counted_quantiles
 from feira.sources import schemas
 from feira.sources.tables import Tables
 
 DESCRIBED_TABLES = ("order_items", "order_payments", "order_reviews", "products")
-QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+QUARTILES = {"p25": Quantile("value", 0.25), "p50": Quantile("value", 0.5), "p75": Quantile("value", 0.75)}
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,9 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     profiles = union_all(profile(_as_exported(tables, name), name) for name in schemas.EXPORTS)
     share = rounded_ratio(F.col("null_cells") * 100, F.col("row_count") * F.col("column_count"), 5, 2)
-    return profiles.select("table_name", "row_count", "column_count", "null_cells", share.alias("null_pct"), "duplicate_rows")
+    return profiles.select(
+        "table_name", "row_count", "column_count", "null_cells", share.alias("null_pct"), "duplicate_rows"
+    )
 
 
 def profile(rows: DataFrame, table_name: str) -> DataFrame:
@@ -58,6 +60,21 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of each export are missing together, and in how many rows. Complete rows have an empty list."""
+    tables = Tables(spark, data_dir)
+
+    def patterns(table: str) -> DataFrame:
+        columns = schemas.exported_columns(table)
+        gaps = _as_exported(tables, table).selectExpr(*(f"{column} IS NULL AS {column}" for column in columns))
+        missing = names_that_hold({column: column for column in columns}).alias("missing_columns")
+        counts = gaps.groupBy(*columns).agg(F.count("*").alias("row_count"))
+        return counts.select(F.lit(table).alias("table_name"), missing, "row_count")
+
+    table_rows = F.sum("row_count").over(Window.partitionBy("table_name"))
+    return union_all(map(patterns, schemas.EXPORTS)).withColumn("share_pct", percentage("row_count", table_rows))
+
+
 def describe_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column.
 
@@ -77,7 +94,6 @@ def describe_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     described = counted_quantiles(
         counts,
         key,
-        "value",
         QUARTILES,
         F.expr("sum(count) AS n"),
         F.expr("CAST(sum(value * count) AS decimal(26,2)) AS total"),

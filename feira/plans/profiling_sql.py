@@ -27,6 +27,12 @@ def _profile(table: str) -> str:
     """
 
 
+def _gaps(table: str) -> str:
+    names = ", ".join(f"CASE WHEN {_cell(column)} IS NULL THEN '{column}' END" for column in exported_columns(table))
+    missing = f"list_filter([{names}], lambda name: name IS NOT NULL)"
+    return f"SELECT '{table}' AS table_name, {missing} AS missing_columns FROM {table}"
+
+
 _NULL_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) - count({_cell(column)}) AS missing,"
     f" count(*) AS total FROM {table}"
@@ -47,6 +53,12 @@ SELECT *, row_number() OVER (ORDER BY null_pct DESC, table_name, column_name) AS
 )
 """
 
+NULL_PATTERNS = f"""
+SELECT table_name, missing_columns, count(*) AS row_count,
+    100e0 * count(*) / sum(count(*)) OVER (PARTITION BY table_name) AS share_pct
+FROM ({" UNION ALL ".join(map(_gaps, EXPORTS))}) GROUP BY 1, 2
+"""
+
 DESCRIBED_NUMBERS = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std,

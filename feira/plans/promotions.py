@@ -12,12 +12,8 @@ from feira.operators.groups import union_all
 from feira.operators.intervals import admitted, best_covering, overlap_counts
 from feira.operators.sizing import hot_groups
 from feira.plans import rules
-from feira.sources.store import Store
 from feira.sources.tables import Tables
 
-ACCEPTED = "promotions_accepted"
-REFUSED = "promotions_refused"
-
 _VALID_DISCOUNT = rules.allowed("promotions", "discount_pct")
 _UNBOUNDED = 2**63 - 1
 
@@ -32,35 +28,26 @@ def overlapping_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
     return clashing.selectExpr("priority AS promotion_id", "product_id", "overlap_count", "starts_later")
 
 
-def admit_promotions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Decide on the submitted promotions in order of creation, and store the accepted and the refused ones.
+def with_refusals(promotions: DataFrame, products: DataFrame) -> DataFrame:
+    """Decide on the promotions in order of creation. The array ``reasons`` is empty for an accepted one.
 
-    A promotion is refused for a reversed period, a discount outside 0 to 100, an unknown product, or an overlap
-    with one accepted before it. A refused promotion blocks nothing.
+    A promotion is refused for the first of these that applies: a reversed period, a discount outside 0 to 100, an
+    unknown product, or an overlap with one accepted before it. A refused promotion blocks nothing.
     """
-    tables = Tables(spark, data_dir)
-    known_products = tables["products"].selectExpr("product_id", "true AS known_product")
-    screened = (
-        tables["promotions"]
-        .join(known_products, "product_id", "left")
-        .selectExpr(
-            "* EXCEPT (known_product)",
-            f"CASE WHEN period.lower > period.upper THEN 'bad_period' WHEN NOT ({_VALID_DISCOUNT}) THEN 'bad_discount'"
-            " WHEN known_product IS NULL THEN 'no_product' END AS fault",
-        )
+    known_products = products.selectExpr("product_id", "true AS known_product")
+    screened = promotions.join(known_products, "product_id", "left").selectExpr(
+        *promotions.columns,
+        f"CASE WHEN period.lower > period.upper THEN 'bad_period' WHEN NOT ({_VALID_DISCOUNT}) THEN 'bad_discount'"
+        " WHEN known_product IS NULL THEN 'no_product' END AS fault",
     )
     contenders = _intervals(screened.where("fault IS NULL"), priority="struct(created_at, promotion_id)")
-    winners = admitted(contenders, "product_id", hot_groups(tables["promotions"], ["product_id"]))
-    decided = screened.join(winners.selectExpr("priority.promotion_id", "true AS won"), "promotion_id", "left").selectExpr(
-        "* EXCEPT (fault, won)",
+    winners = admitted(contenders, "product_id", hot_groups(promotions, ["product_id"]))
+    decided = screened.join(winners.selectExpr("priority.promotion_id", "true AS won"), "promotion_id", "left")
+    return decided.selectExpr(
+        *promotions.columns,
         "CASE WHEN fault IS NOT NULL THEN array(fault) WHEN won OR period.lower = period.upper THEN array()"
         " ELSE array('overlap') END AS reasons",
     )
-    with Store(spark, store_dir).transaction() as transaction:
-        transaction.clear(ACCEPTED)
-        transaction.append_or_reject(ACCEPTED, decided, REFUSED)
-    accepted = transaction.read(ACCEPTED).selectExpr("promotion_id", "product_id", "'accepted' AS outcome")
-    return accepted.union(transaction.read(REFUSED).selectExpr("promotion_id", "product_id", "reasons[0] AS outcome"))
 
 
 def discounted_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,24 +1,15 @@
-"""Reports on how far the raw tables and the documents are from the rules. Repeated rows count."""
+"""Reports on how far the raw tables are from the rules. Repeated rows count."""
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.dates import parse_utc
-from feira.functions.geodesy import geojson_point
 from feira.functions.numbers import MONEY, money_sum
-from feira.operators.checks import count_orphans, count_where, names_that_hold
+from feira.operators.checks import count_orphans, count_repeats, count_where
 from feira.operators.groups import union_all
 from feira.plans import rules
-from feira.plans.documents import all_order_documents
-from feira.plans.geography import address_samples
 from feira.plans.orders import join_lines
-from feira.session import concurrently
-from feira.sources.scratch import literal_rows
-from feira.sources.store import Store, Transaction
 from feira.sources.tables import Tables
 
 
@@ -33,6 +24,17 @@ def value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each key that should be unique, how many of its values recur. As in SQL, a null never repeats."""
+    tables = Tables(spark, data_dir)
+    return union_all(
+        count_repeats(tables[table], key).selectExpr(
+            f"'{table}' AS table_name", f"'{', '.join(key)}' AS key_columns", "*"
+        )
+        for table, key in rules.UNIQUE_KEYS
+    )
+
+
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between two exports, how many child rows have a null or unknown parent."""
     return count_orphans(Tables(spark, data_dir), rules.LINKS).selectExpr(
@@ -65,34 +67,6 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(counts.toDF(*columns) for counts in (orphans, *bad_values))
 
 
-def document_violations(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """How many documents break each shape rule. The failing ones are stored as ``<collection>_invalid``."""
-    tables = Tables(spark, data_dir)
-    places = address_samples(tables["geolocation"]).withColumn("location", geojson_point("lng", "lat"))
-    collections = {
-        "reviews": tables["order_reviews"].withColumn("review_creation_date", parse_utc("review_creation_date")),
-        "geolocation": places.drop("lng", "lat"),
-        "orders_summary": all_order_documents(tables).select("order_id", "status", "purchase_date", "customer", "items"),
-    }
-    with Store(spark, store_dir).transaction() as transaction:
-        checks = (partial(validate_documents, transaction, name, rows) for name, rows in collections.items())
-        results = concurrently(spark, *checks)
-    schema = "collection string, rule string, documents bigint, violations bigint"
-    return literal_rows(spark, [row for rows in results for row in rows], schema)
-
-
-def validate_documents(transaction: Transaction, collection: str, documents: DataFrame) -> list[tuple]:
-    """In one pass, store the documents that break a rule and count them: (collection, rule, documents, violations)."""
-    faults = rules.DOCUMENT_FAULTS[collection]
-    observation = Observation()
-    counts = (F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in faults)
-    judged = documents.withColumn("broken_rules", names_that_hold(faults))
-    observed = judged.observe(observation, F.count("*").alias("documents"), *counts)
-    transaction.replace(f"{collection}_invalid", observed.where("size(broken_rules) > 0"))
-    found = observation.get
-    return [(collection, rule, found["documents"], found[rule]) for rule in faults]
-
-
 def payment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose document is wrong if items and payments are joined to each other before summing.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from feira.plans.documents_sql import ORDER_DOCUMENTS
 from feira.plans.orders_sql import ITEMS, PAYMENT_TYPES, PAYMENTS, STATUSES, parsed_time
+from feira.plans.rules import UNIQUE_KEYS
 
 
 def _counts(columns: str, checks: dict[str, dict[str, str]], sources: dict[str, str] | None = None) -> str:
@@ -56,6 +57,19 @@ VALUE_VIOLATIONS = _counts(
     },
 )
 
+KEY_VIOLATIONS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{", ".join(key)}' AS key_columns, count(*) AS rows_checked,
+        count(*) FILTER (nth = 1) AS distinct_keys, count(*) FILTER (nth = 2) AS repeated_keys,
+        coalesce(max(nth), 0) AS most_rows_of_one_key
+    FROM (
+        SELECT row_number() OVER (PARTITION BY {", ".join(key)}) AS nth
+        FROM {table} WHERE {" AND ".join(f"{column} IS NOT NULL" for column in key)}
+    )
+    """
+    for table, key in UNIQUE_KEYS
+)
+
 _ORPHANS = _counts(
     "child_table, parent_table, child_rows, orphan_rows",
     {

@@ -17,12 +17,15 @@ from feira.functions.dates import MICROS_PER_DAY, micros_between, utc
 from feira.functions.numbers import money_sum, rounded_mean, rounded_mean_of_ratios, rounded_ratio
 from feira.operators.groups import top_per_key
 from feira.plans import marts
-from feira.plans.orders import delivered, join_lines, with_customer_state
+from feira.plans.orders import current_orders, delivered, join_lines, with_customer_state
 from feira.sources.tables import Tables
 
 # The states that the sales dashboard shows.
 DASHBOARD_STATES = ("SP", "RJ", "MG", "RS", "PR", "SC", "BA", "GO")
 
+# An order in any other status still needs someone's attention.
+CLOSED_STATUSES = ("delivered", "canceled")
+
 
 def top_categories(spark: SparkSession, data_dir: str, year: int = 2018, limit: int = 10) -> DataFrame:
     """The categories with the highest revenue in a year. The mean price weighs every month with sales equally."""
@@ -51,10 +54,7 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_summary(spark: SparkSession, data_dir: str, as_of: datetime = FEED_ENDS_AT) -> DataFrame:
     """Size, mean spend, mean number of orders and mean days since the last one, per customer segment."""
     tables = Tables(spark, data_dir)
-    if marts.SEGMENTS in tables.stored:
-        customers = tables.stored.read(marts.SEGMENTS)
-    else:
-        customers = marts.customer_segments(tables["shop_orders"], tables["order_payments"], as_of)
+    customers = tables.stored_or(marts.SEGMENTS, lambda: marts.build(marts.SEGMENTS, tables, as_of=as_of))
     return customers.groupBy("segment").agg(
         F.count("*").alias("clients"),
         rounded_mean("monetary_value", 14).alias("avg_lifetime_value"),
@@ -66,10 +66,7 @@ def segment_summary(spark: SparkSession, data_dir: str, as_of: datetime = FEED_E
 def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by their sellers' sales. The mean price weighs all sellers equally, idle ones as 0."""
     tables = Tables(spark, data_dir)
-    if marts.SELLERS in tables.stored:
-        sellers = tables.stored.read(marts.SELLERS)
-    else:
-        sellers = marts.seller_performance(tables["shop_orders"], tables["order_items"], tables["sellers"])
+    sellers = tables.stored_or(marts.SELLERS, lambda: marts.build(marts.SELLERS, tables))
     states = sellers.groupBy("seller_state").agg(
         F.count("*").alias("total_sellers"),
         money_sum("gross_sales").alias("gross_sales_state"),
@@ -146,6 +143,21 @@ def payments_in_periods(spark: SparkSession, data_dir: str, periods: Sequence[Pe
     )
 
 
+def open_orders(spark: SparkSession, data_dir: str, as_of: datetime = FEED_ENDS_AT) -> DataFrame:
+    """The backlog per status: current orders that are not closed, and how many are past their promised date."""
+    tables = Tables(spark, data_dir)
+    return (
+        current_orders(tables["shop_orders"], tables["order_changes"])
+        .where(~F.col("order_status").isin(*CLOSED_STATUSES))
+        .groupBy("order_status")
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(F.col("order_estimated_delivery_date") < as_of).alias("overdue"),
+            F.min(PURCHASED).alias("oldest_purchase"),
+        )
+    )
+
+
 def _sales_mart(tables: Tables, year: int | None = None) -> DataFrame:
     if marts.SALES in tables.stored:
         mart = tables.stored.read(marts.SALES)
@@ -153,7 +165,7 @@ def _sales_mart(tables: Tables, year: int | None = None) -> DataFrame:
     orders = tables["shop_orders"]
     if year:
         orders = orders.where(Period("year", utc(year), utc(year + 1)).holds(PURCHASED))
-    return marts.sales_by_category_month(orders, tables["order_items"], tables["products"], tables["categories"])
+    return marts.build(marts.SALES, tables, orders)
 
 
 def _payments_with_state(

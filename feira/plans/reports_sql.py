@@ -1,7 +1,7 @@
 """The business reports in DuckDB SQL."""
 
 from feira.plans.marts_sql import CUSTOMER_SEGMENTS, SALES_BY_CATEGORY_MONTH, SELLER_PERFORMANCE
-from feira.plans.orders_sql import GROWING_PERIODS, PAYMENTS, PURCHASED_UTC, rounded
+from feira.plans.orders_sql import CURRENT_ORDERS, GROWING_PERIODS, PAYMENTS, PURCHASED_UTC, instant, rounded
 
 _PAID = f"{PAYMENTS} JOIN shop_orders USING (order_id) JOIN customers USING (customer_id)"
 
@@ -67,3 +67,10 @@ FROM {_PAID} JOIN (VALUES {GROWING_PERIODS}) periods(subset, since, before)
     ON {PURCHASED_UTC} >= since AND {PURCHASED_UTC} < before
 GROUP BY 1, 2
 """
+
+OPEN_ORDERS = f"""
+SELECT order_status, count(*) AS orders,
+    count(*) FILTER (order_estimated_delivery_date < {instant("2019-03-01")}) AS overdue,
+    min(order_purchase_timestamp) AS oldest_purchase
+FROM {CURRENT_ORDERS} WHERE order_status NOT IN ('delivered', 'canceled') GROUP BY 1
+"""

@@ -30,6 +30,21 @@ ALLOWED = {
     "promotions": {"discount_pct": "BETWEEN 0 AND 100"},
 }
 
+# The columns that should identify a row.
+UNIQUE_KEYS = (
+    ("geolocation", ["geolocation_zip_code_prefix"]),
+    ("categories", ["product_category_name"]),
+    ("customers", ["customer_id"]),
+    ("customers", ["customer_unique_id"]),
+    ("customers", ["login_email"]),
+    ("sellers", ["seller_id"]),
+    ("products", ["product_id"]),
+    ("shop_orders", ["order_id"]),
+    ("order_items", ["order_id", "order_item_id"]),
+    ("order_payments", ["order_id", "payment_sequential"]),
+    ("order_reviews", ["review_id"]),
+)
+
 LINKS = (
     Link("shop_orders", "customers", "customer_id"),
     Link("order_items", "shop_orders", "order_id"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,8 +17,11 @@ RUNTIME_DEFAULTS = {
     # Split the hot partitions of a join even when that costs the next aggregation its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Rows that share a key compress very well, so they look smaller than the work they cause.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Join by hashing instead of sorting when every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the legacy encoding, this one has min/max statistics, which time filters use to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Groups above this size are spread over many tasks wherever an operator must order or hold a group.
@@ -26,7 +29,9 @@ RUNTIME_DEFAULTS = {
 }
 
 
-def build_session(app_name: str = "feira", master: str | None = None, **settings: str) -> SparkSession:
+def build_session(
+    app_name: str = "feira", master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the command line and for tests. Cluster sizing is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(
         map={
@@ -34,7 +39,7 @@ def build_session(app_name: str = "feira", master: str | None = None, **settings
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **settings,
+            **(settings or {}),
         }
     )
     return prepare((builder.master(master) if master else builder).getOrCreate())

@@ -1,20 +1,18 @@
-"""CSV and JSON files: the shop's exports on the way in, and reports on the way out."""
+"""The shop's CSV exports, and the JSON side file with the specifications of each category."""
 
 from __future__ import annotations
 
-import uuid
-from datetime import UTC, datetime
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from feira.session import prepare
 from feira.sources import schemas
 from feira.sources.files import Files
-from feira.sources.scratch import literal_rows, scratch_folder
+from feira.sources.scratch import literal_rows
 
-SPECIFICATIONS_FILE = "specifications.json"
-SPECIFICATION_COLUMNS = ["product_category_name", "specifications"]
+LINE_NO = "line_no"
 
 # RFC 4180 quoting, with outer blanks kept. Times without an offset are UTC.
 _CSV_DIALECT = {
@@ -30,52 +28,79 @@ _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 SPLIT_ABOVE_BYTES = 128 * 2**20
 
 
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.format("csv").options(**_CSV_DIALECT, timestampFormat=_CSV_TIMESTAMP)
+
+
 def csv_columns(table: str) -> list[str]:
-    """The header of a table's CSV export. Files whose order matters carry their line number as a column."""
-    numbered = ["line_no"] if "line_no" in schemas.COLUMNS[table] else []
+    """The columns of a table as read from its export. Where the order of the rows matters, ``line_no`` gives it."""
+    numbered = [LINE_NO] if LINE_NO in schemas.COLUMNS[table] else []
     return numbered + schemas.exported_columns(table)
 
 
 class Exports:
-    """A folder with one ``<table>.csv`` file, or folder of files, per exported table."""
+    """A folder with one CSV file, or folder of files, per table: ``<table>.csv`` unless ``file_names`` has another."""
 
-    def __init__(self, spark: SparkSession, export_dir: str):
+    def __init__(self, spark: SparkSession, export_dir: str, file_names: Mapping[str, str] | None = None):
         self.spark = prepare(spark)
         self.export_dir = str(export_dir).rstrip("/")
+        self._file_names = file_names or {}
         self._files = Files(spark, self.export_dir)
 
     def path(self, table: str) -> str:
-        return f"{self.export_dir}/{table}.csv"
+        return f"{self.export_dir}/{self._file_names.get(table, f'{table}.csv')}"
 
     def __contains__(self, table: str) -> bool:
         return self._files.exists(self.path(table))
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The export with its declared types. Empty and unreadable cells are null; a wrong header fails."""
-        return (
-            self.spark.read.schema(schemas.ddl(table, csv_columns(table)))
-            .options(**_CSV_DIALECT, enforceSchema="false", multiLine=self._read_whole_files(table))
-            .csv(self.path(table))
-        )
+        """The export with its declared types. Empty and unreadable cells are null; a wrong header fails.
+
+        If the file does not number its lines, ``line_no`` is a struct that sorts like the lines do: the name of the
+        file, the start of the part that one task read, and the row within it. That takes no shuffle.
+        """
+        columns = csv_columns(table)
+        if LINE_NO not in columns or self._numbers_its_lines(table):
+            return self._read(table, columns)
+        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
+        return self._read(table, schemas.exported_columns(table)).select(place.alias(LINE_NO), "*")
 
     def or_empty(self, table: str) -> DataFrame:
         """The export, or no rows if its file is missing."""
         return self[table] if table in self else literal_rows(self.spark, [], schemas.ddl(table, csv_columns(table)))
 
     def specifications(self) -> DataFrame:
-        """The optional JSON Lines side file that holds each category's specifications as text."""
-        schema = schemas.ddl("categories", SPECIFICATION_COLUMNS)
-        path = f"{self.export_dir}/{SPECIFICATIONS_FILE}"
-        if not self._files.exists(path):
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.schema(schema).json(path)
+        """Each category's specifications as JSON text; none without a side file.
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Export a table in the form that this class reads."""
-        _write_csv(rows.select(*csv_columns(table)), self.path(table))
+        ``specifications.json`` is one JSON object from category names to specifications, or to their text.
+        ``specifications.jsonl`` has such an object on every line.
+        """
+        texts = literal_rows(self.spark, [], "value string")
+        for extension in ("json", "jsonl"):
+            path = f"{self.export_dir}/specifications.{extension}"
+            if self._files.exists(path):
+                texts = texts.union(self.spark.read.text(path, wholetext=extension == "json"))
+        members = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
+        return texts.select(F.explode(members).alias("product_category_name", "specifications"))
+
+    def write(self, table: str, rows: DataFrame, rows_per_file: int = 0) -> None:
+        """Export a table in the form that this class reads, by default with one file per task."""
+        csv_writer(rows.select(*csv_columns(table))).option("maxRecordsPerFile", rows_per_file).save(self.path(table))
 
     def write_specifications(self, categories: DataFrame) -> None:
-        categories.select(*SPECIFICATION_COLUMNS).write.json(f"{self.export_dir}/{SPECIFICATIONS_FILE}")
+        lines = categories.select(F.to_json(F.create_map("product_category_name", "specifications")))
+        lines.write.text(f"{self.export_dir}/specifications.jsonl")
+
+    def _read(self, table: str, columns: list[str]) -> DataFrame:
+        return (
+            self.spark.read.schema(schemas.ddl(table, columns))
+            .options(**_CSV_DIALECT, enforceSchema="false", multiLine=self._read_whole_files(table))
+            .csv(self.path(table))
+        )
+
+    def _numbers_its_lines(self, table: str) -> bool:
+        header = self.spark.read.text(self.path(table)).first()
+        return header is None or LINE_NO in header.value
 
     def _read_whole_files(self, table: str) -> bool:
         """A quoted field may span lines, and Spark can follow it only by giving each file to one task.
@@ -88,26 +113,3 @@ class Exports:
             return True
         open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
         return not self.spark.read.text(path).where(open_quote).isEmpty()
-
-
-class ReportFolder:
-    """A new folder below ``report_dir`` for the files of one run, so that no earlier report is overwritten."""
-
-    def __init__(self, spark: SparkSession, report_dir: str | None, name: str):
-        parent = str(report_dir or scratch_folder(spark, "reports")).rstrip("/")
-        self.path = f"{parent}/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-
-    def write_csv(self, name: str, rows: DataFrame, *, decimals: int | None = None, per: str | None = None) -> None:
-        """Write ``rows``, with doubles rounded to ``decimals``, and one CSV for each value of ``per``."""
-        if decimals is not None:
-            doubles = [column for column, kind in rows.dtypes if kind == "double"]
-            rows = rows.withColumns({column: F.round(column, decimals) for column in doubles})
-        _write_csv(rows, f"{self.path}/{name}.csv", per)
-
-    def write_json(self, name: str, rows: DataFrame) -> None:
-        rows.write.options(timeZone="UTC", ignoreNullFields="false").json(f"{self.path}/{name}.json")
-
-
-def _write_csv(rows: DataFrame, path: str, per: str | None = None) -> None:
-    writer = rows.write.options(**_CSV_DIALECT, timestampFormat=_CSV_TIMESTAMP)
-    (writer.partitionBy(per) if per else writer).csv(path)

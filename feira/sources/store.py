@@ -16,7 +16,7 @@ from __future__ import annotations
 import itertools
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
@@ -37,7 +37,7 @@ REMOVED = "_removed"
 MAX_FOLDERS = 24
 MAX_PATCHES = 8
 
-# Patches are merged into their table once they reach this share of its bytes.
+# Patches are merged into their table once several of them make up this share of its bytes.
 MAX_PATCH_SHARE = 0.5
 
 
@@ -47,14 +47,23 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where the rows of one version of a table are."""
+    """Where the rows of one version of a table are: the bytes in each folder, and in each patch laid over them."""
 
     schema: dict
-    folders: list[str] = field(default_factory=list)
+    folders: dict[str, int] = field(default_factory=dict)
     partition_by: str | None = None
-    patches: list[str] = field(default_factory=list)
+    patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
 
+    @property
+    def bytes(self) -> int:
+        return sum((self.folders | self.patches).values())
+
+    @property
+    def fragmented(self) -> bool:
+        """Whether the rows stem from more than one write."""
+        return len({folder.split("/")[0] for folder in self.folders | self.patches}) > 1
+
 
 @dataclass(frozen=True)
 class Written:
@@ -62,7 +71,7 @@ class Written:
 
     store: Store
     schema: StructType
-    folders: list[str]
+    folders: dict[str, int]
     count: int
 
     def read(self) -> DataFrame:
@@ -118,15 +127,12 @@ class Store:
         with self.transaction() as transaction:
             return transaction.replace(name, rows)
 
-    def scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+    def scan(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_rows(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.data_dir)
         return reader.parquet(*(f"{self.data_dir}/{folder}" for folder in folders)).select(*schema.names)
 
-    def folder_bytes(self, *folders: str) -> int:
-        return sum(self.files.size(f"{self.data_dir}/{folder}") for folder in folders)
-
 
 class Snapshot:
     """One version of a store. ``notes`` holds small JSON values, such as a job's high-water mark."""
@@ -177,14 +183,15 @@ class Transaction(Snapshot):
     def clear(self, name: str) -> None:
         """Empty the table, if there is one."""
         if name in self:
-            self.tables[name] = replace(self.tables[name], folders=[], patches=[])
+            self.tables[name] = replace(self.tables[name], folders={}, patches={})
 
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> Written:
         """Swap one partition for ``rows``, which may belong to several. Other files stay as they are."""
         table = self.tables[name]
-        kept = [folder for folder in table.folders if not folder.endswith(f"/{table.partition_by}={value}")]
+        swapped = f"/{table.partition_by}={value}"
+        kept = {folder: size for folder, size in table.folders.items() if not folder.endswith(swapped)}
         written = self._write(name, rows, table.partition_by)
-        self.tables[name] = replace(table, folders=kept + written.folders)
+        self.tables[name] = replace(table, folders=kept | written.folders)
         return written
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
@@ -229,7 +236,7 @@ class Transaction(Snapshot):
         written = self._write(name, patch)
         if written.folders:
             table = self.tables[name]
-            self.tables[name] = replace(table, patches=table.patches + written.folders, key=list(key))
+            self.tables[name] = replace(table, patches=table.patches | written.folders, key=list(key))
             self._limit_patches(name)
         return written
 
@@ -258,23 +265,21 @@ class Transaction(Snapshot):
 
     def _limit_patches(self, name: str) -> None:
         table = self.tables[name]
-        if len(table.patches) <= MAX_PATCHES:
-            return
-        if self.store.folder_bytes(*table.patches) > MAX_PATCH_SHARE * self.store.folder_bytes(*table.folders):
+        if len(table.patches) > 1 and sum(table.patches.values()) > MAX_PATCH_SHARE * table.bytes:
             self.compact(name)
-        else:
+        elif len(table.patches) > MAX_PATCHES:
             self.tables[name] = replace(table, patches=self._write(name, self._merged_patches(table)).folders)
 
-    def _add_folders(self, name: str, schema: StructType, added: list[str], partition_by: str | None) -> None:
-        table = self.tables.setdefault(name, TableFiles(schema.jsonValue(), [], partition_by))
+    def _add_folders(self, name: str, schema: StructType, added: dict[str, int], partition_by: str | None) -> None:
+        table = self.tables.setdefault(name, TableFiles(schema.jsonValue(), {}, partition_by))
         self._require_same_columns(name, schema)
         if table.patches or table.partition_by != partition_by:
             raise ValueError(f"appending to {name} needs the table's own partitioning and no pending patches")
-        folders = table.folders + added
+        folders = table.folders | added
         if partition_by is None and len(folders) > MAX_FOLDERS:
-            folders.sort(key=self.store.folder_bytes)
-            smaller = self.store.scan(schema, folders[: MAX_FOLDERS // 2]).hint("rebalance")
-            folders = folders[MAX_FOLDERS // 2 :] + self._write(name, smaller).folders
+            smaller = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
+            merged = self._write(name, self.store.scan(schema, smaller).hint("rebalance"))
+            folders = {folder: size for folder, size in folders.items() if folder not in smaller} | merged.folders
         self.tables[name] = replace(table, folders=folders)
 
     def _require_same_columns(self, name: str, schema: StructType) -> None:
@@ -285,17 +290,19 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
         folder = f"{self._new_commit_folder()}/{TABLE}={name}"
         observation = Observation()
-        writer = rows.observe(observation, F.count("*").alias("count")).write
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(f"{self.store.data_dir}/{folder}")
+        counted = rows.observe(observation, F.count("*").alias("count"))
+        counted.write.parquet(f"{self.store.data_dir}/{folder}", partitionBy=partition_by)
         count = observation.get["count"]
-        return Written(self.store, rows.schema, self._list_folders(folder, partition_by) if count else [], count)
+        return Written(self.store, rows.schema, self._list_folders(folder, partition_by) if count else {}, count)
 
     def _new_commit_folder(self) -> str:
         """Names sort in the order of writing, which is the order in which patches apply."""
         return f"{COMMIT}={self.base.version + 1:010d}-{next(self._writes):04d}-{uuid.uuid4().hex[:12]}"
 
-    def _list_folders(self, folder: str, partition_by: str | None) -> list[str]:
-        path = f"{self.store.data_dir}/{folder}"
+    def _list_folders(self, folder: str, partition_by: str | None) -> dict[str, int]:
+        files, data_dir = self.store.files, self.store.data_dir
         if partition_by is None:
-            return [folder] if self.store.files.exists(path) else []
-        return [f"{folder}/{child}" for child in self.store.files.children(path) if "=" in child]
+            folders = [folder] if files.exists(f"{data_dir}/{folder}") else []
+        else:
+            folders = [f"{folder}/{child}" for child in files.children(f"{data_dir}/{folder}") if "=" in child]
+        return {folder: files.size(f"{data_dir}/{folder}") for folder in folders}

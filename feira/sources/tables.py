@@ -1,10 +1,13 @@
-"""The marketplace's tables, from a folder of Parquet files or from a store that the load job has filled."""
+"""The marketplace's tables, from a store that the load job has filled, from Parquet files or from CSV exports."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.sources import schemas
+from feira.sources.exports import Exports
 from feira.sources.store import Store
 
 # Loading renames or nests some columns. These expressions give them back their input names.
@@ -17,7 +20,7 @@ _AS_INPUT = {
         "geolocation_city": "city",
         "geolocation_state": "state",
     },
-    "customers": {"customer_zip_code_prefix": "zip_code_prefix", "login_email": "CAST(NULL AS string)"},
+    "customers": {"customer_zip_code_prefix": "zip_code_prefix"},
     "products": {
         "product_name_lenght": "product_name_length",
         "product_description_lenght": "product_description_length",
@@ -32,8 +35,8 @@ _AS_INPUT = {
 class Tables:
     """Tables by name: ``Tables(spark, data_dir)["shop_orders"]``.
 
-    ``data_dir`` holds one ``<name>.parquet`` file or folder per table, or is a store, or both. A store is
-    read at the version it has on opening, so all tables of one query agree with each other.
+    A table is taken from the store in ``data_dir`` if that has it, else from ``<name>.parquet``, else from
+    ``<name>.csv``. A store is read at the version it has on opening, so all tables of one query agree.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -41,12 +44,24 @@ class Tables:
         self.data_dir = str(data_dir).rstrip("/")
         self.stored = Store(spark, self.data_dir).snapshot()
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.stored or self._has_file(f"{name}.parquet") or self._has_file(f"{name}.csv")
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.stored:
-            return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
-        sources = _AS_INPUT.get(name, {})
-        columns = (f"{sources.get(column, column)} AS {column}" for column in schemas.COLUMNS[name])
-        return self.stored.read(name).selectExpr(*columns)
+        if name not in schemas.COLUMNS:
+            return self.stored.read(name)
+        if name in self.stored:
+            return _in_input_shape(self.stored.read(name), name, _AS_INPUT.get(name, {}))
+        if not self._has_file(f"{name}.parquet") and self._has_file(f"{name}.csv"):
+            return _in_input_shape(self._exported(name), name, {})
+        return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
+
+    def names(self) -> list[str]:
+        return sorted({*self.stored.tables, *(name for name in schemas.COLUMNS if name in self)})
+
+    def stored_or(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The mart or collection that a job has stored under ``name``, or else the same rows derived on the spot."""
+        return self.stored.read(name) if name in self.stored else derive()
 
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that arrive in it."""
@@ -55,3 +70,19 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         # A stream's path must be a folder or a pattern; as a pattern it also matches a single file.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+
+    def _has_file(self, name: str) -> bool:
+        return self.stored.store.files.exists(f"{self.data_dir}/{name}")
+
+    def _exported(self, name: str) -> DataFrame:
+        exports = Exports(self.spark, self.data_dir)
+        if name == "categories":
+            return exports[name].join(exports.specifications(), "product_category_name", "left")
+        return exports[name]
+
+
+def _in_input_shape(rows: DataFrame, table: str, sources: dict[str, str]) -> DataFrame:
+    """The table's declared columns, each from its entry in ``sources``, or from its namesake, or else null."""
+    sources = {column: column for column in rows.columns} | sources
+    columns = schemas.COLUMNS[table].items()
+    return rows.selectExpr(*(f"{sources.get(name, f'CAST(NULL AS {kind})')} AS {name}" for name, kind in columns))

@@ -37,7 +37,9 @@ def follow_orders(spark: SparkSession, data_dir: str, store_dir: str | None = No
     return follow(tables, Store(spark, store_dir), LIVE_ORDERS, merge, pace, exported)
 
 
-def follow_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def follow_documents(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep the order documents current. One is removed when its order is deleted or passes to an unknown customer."""
     tables = Tables(spark, data_dir)
 
@@ -45,7 +47,7 @@ def follow_documents(spark: SparkSession, data_dir: str, store_dir: str | None =
         changes = take_newer(transaction, LIVE_DOCUMENTS, batch)
         if changes is not None:
             built = documents_of(changes.where("operation != 'DELETE'"), tables)
-            rows = changes.select("order_id").join(built, "order_id", "left").selectExpr("*", "customer IS NULL AS gone")
+            rows = changes.select("order_id").join(built, "order_id", "left").withColumn("gone", F.isnull("customer"))
             transaction.upsert(LIVE_DOCUMENTS, rows, ["order_id"], removed="gone")
 
     return follow(tables, Store(spark, store_dir), LIVE_DOCUMENTS, rebuild, pace, all_order_documents(tables))
@@ -58,7 +60,7 @@ def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = Non
     contributed before, adds what they contribute now, and rewrites only the groups that this touches.
     """
     tables = Tables(spark, data_dir)
-    items, catalog = tables["order_items"], (tables["products"], tables["categories"])
+    items, catalog = tables["order_items"], marts.product_categories(tables)
 
     def adjust(transaction: Transaction, batch: DataFrame) -> None:
         changes = take_newer(transaction, LIVE_SALES, batch)
@@ -71,7 +73,7 @@ def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         after = changes.where("operation != 'DELETE'")
         signed = union_all([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
         adjustments = (
-            marts.sold_items(signed, matching(items, changes, ["order_id"]), *catalog, "sign")
+            marts.sold_items(signed, matching(items, changes, ["order_id"]), catalog, "sign")
             .groupBy(*marts.SALES_KEY, "order_id", "sign")
             .agg(
                 F.expr("sign AS orders_count"),
@@ -90,7 +92,8 @@ def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = Non
             )
         )
         touched = marts.with_sales_figures(groups.where("adjustments > 0").drop("adjustments"))
-        transaction.upsert(LIVE_SALES, touched.selectExpr("*", "items_count = 0 AS emptied"), marts.SALES_KEY, "emptied")
+        rows = touched.selectExpr("*", "items_count = 0 AS emptied")
+        transaction.upsert(LIVE_SALES, rows, marts.SALES_KEY, removed="emptied")
 
-    exported = marts.sales_by_category_month(tables["shop_orders"], items, *catalog)
+    exported = marts.sales_by_category_month(tables["shop_orders"], items, catalog)
     return follow(tables, Store(spark, store_dir), LIVE_SALES, adjust, pace, exported)

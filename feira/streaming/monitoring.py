@@ -36,9 +36,10 @@ def count_changes(spark: SparkSession, data_dir: str, store_dir: str | None = No
 
 
 def _add_to_hours(transaction: Transaction, batch: DataFrame) -> None:
+    """Add the batch's unseen changes to their hours. An order that an hour has counted before is taken off again."""
     visit = ["hour_start", "order_id"]
-    changes = batch.select("change_id", "order_id", "operation", hour_start("updated_at").alias("hour_start")).distinct()
-    fresh = transaction.insert_absent(COUNTED_CHANGES, changes, ["change_id"]).read()
+    changes = batch.select("change_id", "order_id", "operation", hour_start("updated_at").alias("hour_start"))
+    fresh = transaction.insert_absent(COUNTED_CHANGES, changes.distinct(), ["change_id"]).read()
     visits = fresh.groupBy(*visit).agg(
         *(F.count_if(F.col("operation") == operation).alias(name) for name, operation in _OPERATIONS.items()),
         F.expr("1L AS orders_touched"),

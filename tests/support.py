@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -12,7 +13,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from feira.sources import schemas
 
@@ -34,6 +36,24 @@ def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def for_each_query(statements: Mapping[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test for each ``query`` with the ``sql`` that states its result."""
+    return pytest.mark.parametrize(("query", "sql"), statements.items(), ids=[query.__name__ for query in statements])
+
+
 def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -48,7 +68,8 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
         return Decimal(str(value)) if kinds[column].startswith("decimal") and value is not None else value
 
     schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in kinds.items()})
-    return pa.Table.from_pylist([{column: typed(column, value) for column, value in row.items()} for row in rows], schema)
+    typed_rows = [{column: typed(column, value) for column, value in row.items()} for row in rows]
+    return pa.Table.from_pylist(typed_rows, schema)
 
 
 def add_file(data_dir: Path | str, table: str, rows: Iterable[Mapping]) -> None:
