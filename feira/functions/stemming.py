@@ -1,7 +1,7 @@
 """Portuguese stemming as a chain of regular expressions, after Porter's Snowball algorithm.
 
 The endings are written without accents, because shoppers often leave them out: words are folded first, so
-that "devolução" and "devolucao" reach the same stem.
+that "devolução" and "devolucao" reach the same stem. An adverb is first turned back into its adjective.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _RV = "(?>.[^aeiou]+[aeiou]|[aeiou]{2,}[^aeiou]|[^aeiou][aeiou].)"
 # Endings that derive nouns, adjectives and adverbs.
 _DERIVATIONS = """
     ezas? ic[oa]s? ismos? [ai]vel istas? os[oa]s? [ai]mentos? ador(?:as?|es)? acao acoes antes? ancia
-    (?:ativ|iv|os|ic|ad)?amente (?:ante|[ai]vel)?mente (?:abil|ic|iv)?idades? (?:at)?iv[oa]s?
+    (?:ante|[ai]vel)?mente (?:abil|ic|iv)?idades? (?:at)?iv[oa]s?
 """
 
 # Endings of the three conjugations.
@@ -30,8 +30,8 @@ _CONJUGATIONS = """
 # Each rule is (region, endings, replacement). "!" marks a word as shortened, which hides its end from
 # the rules that follow until the mark is taken off.
 _RULES = (
+    (_R1, "amente", "a"),
     (_R2, _DERIVATIONS, "!"),
-    (_R1, "amente", "!"),
     (_R2, "logias?", "log!"),
     (_R2, "ucao ucoes", "u!"),
     (_R2, "encias?", "ente!"),

@@ -54,10 +54,16 @@ def with_geodesic_metres(pairs: DataFrame, start: Point, end: Point) -> DataFram
         for function in ("sin", "cos")
     )
     span = f"radians({lng2} - {lng1})"
-    rows = pairs.selectExpr("*", *reduced_latitudes, f"{span} AS lng_span", f"{span} AS omega")
+    rows = pairs.selectExpr("*", _sealed(*reduced_latitudes, f"{span} AS lng_span", f"{span} AS omega"))
     for _ in range(REFINEMENTS):
         rows = rows.selectExpr("*", *_ARC).selectExpr(*pairs.columns, *_ENDS, f"{_NEXT_OMEGA} AS omega")
-    # Spark would push a filter on a plain column below all these steps, repeating each term wherever it is used.
-    # It does not move one below the generator that produces the column.
-    metres = f"explode(array({_METRES})) AS metres"
-    return rows.selectExpr("*", *_ARC, *_SERIES).selectExpr(*pairs.columns, metres)
+    return rows.selectExpr("*", *_ARC, *_SERIES).selectExpr(*pairs.columns, _sealed(f"{_METRES} AS metres"))
+
+
+def _sealed(*columns: str) -> str:
+    """The columns as the output of a generator, which the optimizer does not look through.
+
+    Given constant points or a filter on the result, it would otherwise merge all steps into one expression that
+    repeats each term wherever it is used, and so grows a hundredfold with every refinement.
+    """
+    return f"inline(array(struct({', '.join(columns)})))"

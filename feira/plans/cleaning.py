@@ -53,6 +53,7 @@ def clean_geolocation(samples: DataFrame) -> DataFrame:
 
 def clean_categories(translations: DataFrame, products: DataFrame, specifications: DataFrame) -> DataFrame:
     """The translations, plus each category that only products name, which is translated as itself."""
+    # Neither name can be missing at the source, so an empty cell stands for empty text.
     listed = translations.fillna("").selectExpr("*", "false AS backfilled")
     used = (
         products.select(cut(CATEGORY, CATEGORY_WIDTH).alias(CATEGORY))

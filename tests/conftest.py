@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
 
 from feira.session import MAX_GROUP_ROWS, build_session
+from feira.sources.exports import Exports
+from feira.sources.files import Files
 from feira.sources.store import Store
+from feira.sources.tables import Tables
 from tests import odd_market
-from tests.support import sample_dir, settings, write_tables
+from tests.support import export_tables, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +43,11 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_market.tables())
 
 
+@pytest.fixture(scope="session")
+def odd_exports(spark: SparkSession, odd_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Exports:
+    return export_tables(Tables(spark, odd_dir), tmp_path_factory.mktemp("exports"))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
@@ -67,3 +76,24 @@ def any_tasks(request: pytest.FixtureRequest) -> None:
 @pytest.fixture
 def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def stopped(monkeypatch: pytest.MonkeyPatch) -> Callable[..., AbstractContextManager]:
+    """Within ``with stopped(after_commits=n)``, a job dies once it has written the files of its next commit."""
+
+    @contextmanager
+    def stop(after_commits: int = 0) -> Iterator[None]:
+        publish, commits = Files.publish_text, set()
+
+        def publish_or_die(files: Files, path: str, text: str) -> bool:
+            commits.add(path)
+            if len(commits) > after_commits:
+                raise OSError("stopped by the test")
+            return publish(files, path, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Files, "publish_text", publish_or_die)
+            yield
+
+    return stop

@@ -13,7 +13,7 @@ from functools import cache
 from tests.support import at
 
 CITIES = [
-    "sao paulo", "São Paulo", "SAO PAULO", "sao  paulo ", "paulo sao", "são paulo", "sao paolo", "santo andre",
+    "sao paulo", "São Paulo", "SAO PAULO", "sao  paulo ", "paulo sao", "sa\u0303o paulo", "sao paolo", "santo andre",
     "santo andré", "rio", "rio de janeiro", "rio de janiero", "poço d'água", "---", "!!", " ", "", None, "📦" * 70,
 ]
 STATES = ["SP", "SP", "SP", "RJ", "MG", "sp", " SP", "SPX", "SP\n", "", None]

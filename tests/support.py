@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feira.sources import schemas
+from feira.sources.exports import Exports
+from feira.sources.tables import Tables
 
 _INSTANT = pa.timestamp("us", "UTC")
 _ARROW_TYPES = {
@@ -73,10 +79,11 @@ def arrow_table(table: str, rows: Iterable[Mapping]) -> pa.Table:
 
 
 def add_file(data_dir: Path | str, table: str, rows: Iterable[Mapping]) -> None:
-    """Add one Parquet file to a table's folder."""
+    """Add one Parquet file to a table's folder. It appears at once, so a stream never sees half of it."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
+    pq.write_table(arrow_table(table, rows), folder / ".draft")
+    (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
 def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:
@@ -86,6 +93,15 @@ def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     return str(data_dir)
 
 
+def export_tables(tables: Tables, export_dir: Path) -> Exports:
+    """The tables as the shop would export them."""
+    exports = Exports(tables.spark, str(export_dir))
+    for table in schemas.EXPORTS:
+        exports.write(table, tables[table])
+    exports.write_specifications(tables["categories"])
+    return exports
+
+
 def run_sql(sql: str, data_dir: str) -> list[dict]:
     """The rows of a DuckDB query over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -103,10 +119,29 @@ def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
 
 
+def read_csv(folder: Path, pattern: str) -> list[dict]:
+    """The rows of the CSV files that a report has written below ``folder``."""
+    return [row for file in sorted(folder.glob(pattern)) for row in csv.DictReader(file.read_text().splitlines())]
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan after a run, with the decisions that Spark took on the way."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def evaluate(spark: SparkSession, expression: Column, **columns: object) -> object:
+    """The value of an expression on one row with the given columns."""
+    row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in columns.items()))
+    return records(row.select(expression.alias("result")))[0]["result"]
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted values of some columns, by default of all."""
     chosen = records(rows.select(*columns) if columns else rows)
-    return sorted((tuple(row.values()) for row in chosen), key=_sort_key)
+    return sorted((tuple(row.values()) for row in chosen), key=partial(_sort_key, digits=20))
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> None:
@@ -117,11 +152,11 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict]) -> No
         assert _close(found, wanted), f"\n   found {found}\nexpected {wanted}"
 
 
-def _sort_key(value: object) -> tuple:
+def _sort_key(value: object, digits: int = 4) -> tuple:
     if isinstance(value, dict | list | tuple):
         members = list(value.values() if isinstance(value, dict) else value)
-        return 1, [_sort_key(member) for member in members]
-    return (0, 0) if value is None else (1, round(value, 4) if isinstance(value, float) else value)
+        return 1, [_sort_key(member, digits) for member in members]
+    return (0, 0) if value is None else (1, round(value, digits) if isinstance(value, float) else value)
 
 
 def _close(found: object, wanted: object) -> bool:
