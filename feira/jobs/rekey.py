@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.text import stable_uuid
+from feira.plans.orders import distinct_items
 from feira.session import concurrently
 from feira.sources.store import Store, Written
 from feira.sources.tables import Tables
@@ -30,7 +31,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, store_dir: str | N
     orders = tables["shop_orders"].join(tables["customers"], "customer_id", "left_semi")
     observation = Observation()
     lines = (
-        tables["order_items"]
+        distinct_items(tables["order_items"], "product_id", "seller_id")
         .join(tables["products"].selectExpr("product_id", "true AS known_product"), "product_id", "left")
         .join(tables["sellers"].selectExpr("seller_id", "true AS known_seller"), "seller_id", "left")
         .join(orders.select("order_id", "customer_id"), "order_id", "left")
@@ -42,7 +43,6 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, store_dir: str | N
             "customer_id",
             "(known_product AND known_seller AND customer_id IS NOT NULL) IS TRUE AS mapped",
         )
-        .distinct()
         .observe(observation, F.expr("count_if(NOT mapped) AS skipped"))
     )
     with Store(spark, store_dir).transaction() as transaction:

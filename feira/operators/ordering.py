@@ -9,16 +9,13 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.operators.sizing import HotGroups, join_groups
+from feira.operators.sizing import HotGroups, join_groups, sized
 from feira.session import max_group_rows, shuffle_partitions
 from feira.sources.scratch import materialize, materialize_and_measure
 
 # Spark's increasing ids hold the partition above this many bits of row number.
 _ROW_BITS = 33
 
-# Several slices per shuffle partition even out the collisions of hashing slices to tasks.
-_SLICES_PER_PARTITION = 4
-
 
 def with_preceding(
     rows: DataFrame,
@@ -39,7 +36,7 @@ def with_preceding(
         return _in_windows(rows, key, order, sums, maxima)
 
     spark = rows.sparkSession
-    slices = min(math.ceil(hot.total_rows / max_group_rows(spark)), _SLICES_PER_PARTITION * shuffle_partitions(spark))
+    slices = min(math.ceil(hot.total_rows / max_group_rows(spark)), shuffle_partitions(spark))
     # Range bounds come from a sample, so the slices are written down before two plans rely on them.
     sliced = materialize(
         hot.inside(rows).repartitionByRange(slices, *key, *order).withColumn("_slice", F.spark_partition_id())
@@ -57,7 +54,8 @@ def with_preceding(
         sums={carry[name]: F.col(carry[name]) for name in sums},
         maxima={carry[name]: F.col(carry[name]) for name in maxima},
     )
-    continued = _in_windows(join_groups(sliced, carried, slice_key), slice_key, order, sums, maxima).withColumns(
+    one_per_task = join_groups(sliced, sized(carried), slice_key).repartitionById(slices, "_slice")
+    continued = _in_windows(one_per_task, slice_key, order, sums, maxima).withColumns(
         {name: F.col(name) + F.col(carry[name]) for name in sums}
         | {name: F.greatest(name, carry[name]) for name in maxima}
     )

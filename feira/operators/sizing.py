@@ -23,9 +23,10 @@ SAMPLED_ROWS_AT_LIMIT = 200
 HEAVY_TASK_BYTES = 2**20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate, by which it also decides on broadcasts. It starts from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that ``rows`` are computed from. Spark knows it from listing the files, so no job runs."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -35,14 +36,14 @@ def sized(rows: DataFrame) -> DataFrame:
     as its input, and cannot split a hot key of a join that sits right on top of one. Once written, the
     aggregate is broadcast if it is under the threshold, and otherwise joined with hot keys split.
     """
-    small = estimated_bytes(rows) <= max_group_rows(rows.sparkSession) * STORED_ROW_BYTES
+    small = input_bytes(rows) <= max_group_rows(rows.sparkSession) * STORED_ROW_BYTES
     return rows if small else materialize(rows)
 
 
 def heavy_tasks(rows: DataFrame) -> int:
     """How many tasks to give a step whose work is far greater than its input bytes suggest."""
     spark = rows.sparkSession
-    by_size = min(estimated_bytes(rows) // HEAVY_TASK_BYTES, shuffle_partitions(spark))
+    by_size = min(input_bytes(rows) // HEAVY_TASK_BYTES, shuffle_partitions(spark))
     return max(by_size, spark.sparkContext.defaultParallelism)
 
 
@@ -70,7 +71,7 @@ def hot_groups(
     chooses between two exact plans, so a group near the limit may fall on either side.
     """
     limit = limit or max_group_rows(rows.sparkSession)
-    if estimated_bytes(rows) <= limit * STORED_ROW_BYTES:
+    if input_bytes(rows) <= limit * STORED_ROW_BYTES:
         return None
     share = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
     sizes = rows.sample(share, seed=0).groupBy(*key).agg((F.count("*") / share).alias("_rows"), *summaries)

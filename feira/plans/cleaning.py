@@ -173,8 +173,7 @@ def _one_per_key(rows: DataFrame, table: str) -> DataFrame:
 
 
 def _lines_with_purchase(lines: DataFrame, table: str, orders: DataFrame) -> DataFrame:
-    """Repeats are folded after the join, which has already brought the lines of each order together."""
-    return _one_per_key(lines.join(orders.select("order_id", PURCHASED), "order_id", "left"), table)
+    return _one_per_key(lines, table).join(orders.select("order_id", PURCHASED), "order_id", "left")
 
 
 def _known(parents: DataFrame, kind: str) -> DataFrame:

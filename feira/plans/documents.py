@@ -13,6 +13,7 @@ from feira.functions.text import cut, empty_to_null
 from feira.operators.groups import first_per_key, matching
 from feira.operators.sizing import sized
 from feira.plans.geography import ZIP, prefix_points
+from feira.plans.orders import distinct_payments
 from feira.sources.tables import Tables
 
 # The names under which the collections are stored.
@@ -40,8 +41,7 @@ def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, p
         F.expr("sort_array(collect_set(struct(order_item_id, product_id, seller_id, price, freight_value))) AS lines")
     )
     paid = (
-        payments.select("order_id", "payment_sequential", "payment_type", "payment_value")
-        .distinct()
+        distinct_payments(payments, "payment_type")
         .groupBy("order_id")
         .agg(
             F.expr("sum(payment_value) AS payment_total"),

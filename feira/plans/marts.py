@@ -14,7 +14,7 @@ from feira.domain import FEED_ENDS_AT, PURCHASED
 from feira.functions.dates import utc_month, whole_days
 from feira.functions.numbers import MONEY, money_sum, ratio
 from feira.operators.ordering import with_tiles
-from feira.plans.orders import delivered, join_lines
+from feira.plans.orders import delivered, distinct_items, distinct_payments
 from feira.sources.tables import Tables
 
 SALES = "sales_category_month"
@@ -72,8 +72,9 @@ def sales_by_category_month(orders: DataFrame, items: DataFrame, catalog: DataFr
 
 def sold_items(orders: DataFrame, items: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
     """The items behind the sales mart, with their month, their category and the ``carried`` order columns."""
-    lines = items.join(catalog, "product_id").select("order_id", "order_item_id", "category", "price", "freight_value")
-    return join_lines(delivered(orders).select("order_id", utc_month(PURCHASED).alias("year_month"), *carried), lines)
+    months = delivered(orders).select("order_id", utc_month(PURCHASED).alias("year_month"), *carried)
+    lines = distinct_items(items, "product_id", "price", "freight_value")
+    return lines.join(catalog, "product_id").join(months, "order_id")
 
 
 def with_sales_figures(totals: DataFrame) -> DataFrame:
@@ -89,10 +90,7 @@ def with_sales_figures(totals: DataFrame) -> DataFrame:
 
 def customer_segments(orders: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
     """Each paying customer's recency, frequency and spend at ``as_of``, their quintiles and a segment."""
-    paid = join_lines(
-        delivered(orders).where("customer_id IS NOT NULL").select("order_id", "customer_id", PURCHASED),
-        payments.select("order_id", "payment_sequential", "payment_value"),
-    )
+    paid = distinct_payments(payments).join(delivered(orders).where("customer_id IS NOT NULL"), "order_id")
     customers = paid.groupBy("customer_id").agg(
         F.max(PURCHASED).alias("last_order_date"),
         whole_days(F.max(PURCHASED), F.lit(as_of)).cast("int").alias("days_since_last"),
@@ -112,8 +110,7 @@ def customer_segments(orders: DataFrame, payments: DataFrame, as_of: datetime) -
 
 def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's orders, items, sales without freight and mean price; all 0 for one who sold nothing."""
-    lines = items.select("order_id", "order_item_id", "seller_id", "price")
-    sold = join_lines(delivered(orders).select("order_id"), lines)
+    sold = distinct_items(items, "seller_id", "price").join(delivered(orders), "order_id")
     sales = sold.groupBy("seller_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count("*").alias("total_items"),

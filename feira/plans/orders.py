@@ -20,13 +20,17 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where("order_status = 'delivered'")
 
 
-def join_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders joined to their items or payments, with repeated lines counted once.
+def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
+    """Each item once, with its key and the given columns.
 
-    ``lines`` must include its line number. Repeats are removed after the join, where the rows are already
-    grouped by order, so that one shuffle serves the join, the removal and any count of distinct orders.
+    Do this before any join: every task folds its own copies, so even a flood of them never meets in one task.
     """
-    return lines.join(orders, "order_id").distinct()
+    return items.select("order_id", "order_item_id", *columns).distinct()
+
+
+def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
+    """Each payment once, with its key, its value and the given columns."""
+    return payments.select("order_id", "payment_sequential", "payment_value", *columns).distinct()
 
 
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -30,15 +30,25 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """One row of counts for any table, from a single pass that folds copies together before the shuffle."""
-    nulls = " + ".join(f"CAST({column} IS NULL AS int)" for column in rows.columns)
-    distinct_rows = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS _copies"))
-    return distinct_rows.selectExpr(
-        f"'{table_name}' AS table_name",
-        "coalesce(sum(_copies), 0) AS row_count",
-        f"{len(rows.columns)} AS column_count",
-        f"coalesce(sum(_copies * ({nulls})), 0) AS null_cells",
-        "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
+    """One row of counts for any table, from a single pass that folds copies together before the shuffle.
+
+    Only a 128-bit fingerprint of each row is shuffled. Even among a trillion rows, the chance that two different
+    ones share one is about one in 10**15.
+    """
+    # Hashing skips nulls, so where they are goes into the fingerprint as well.
+    gaps = [f"CAST({column} IS NULL AS int)" for column in rows.columns]
+    halves = (f"xxhash64({seed}, {', '.join(rows.columns + gaps)})" for seed in (1, 2))
+    fingerprints = rows.selectExpr(*halves, " + ".join(gaps)).toDF("high", "low", "nulls")
+    return (
+        fingerprints.groupBy(*fingerprints.columns)
+        .agg(F.count("*").alias("copies"))
+        .selectExpr(
+            f"'{table_name}' AS table_name",
+            "coalesce(sum(copies), 0) AS row_count",
+            f"{len(rows.columns)} AS column_count",
+            "coalesce(sum(copies * nulls), 0) AS null_cells",
+            "coalesce(sum(copies - 1), 0) AS duplicate_rows",
+        )
     )
 
 

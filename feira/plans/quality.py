@@ -9,7 +9,7 @@ from feira.functions.numbers import MONEY, money_sum
 from feira.operators.checks import count_orphans, count_repeats, count_where
 from feira.operators.groups import union_all
 from feira.plans import rules
-from feira.plans.orders import join_lines
+from feira.plans.orders import distinct_items, distinct_payments
 from feira.sources.tables import Tables
 
 
@@ -74,16 +74,15 @@ def payment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     the counts, so the pairs themselves are never formed.
     """
     tables = Tables(spark, data_dir)
-    items = tables["order_items"].select("order_id", "order_item_id")
-    payments = tables["order_payments"].select("order_id", "payment_sequential", "payment_value")
     orders = (
-        join_lines(tables["shop_orders"].select("order_id"), union_all([items, payments]))
+        union_all([distinct_items(tables["order_items"]), distinct_payments(tables["order_payments"])])
         .groupBy("order_id")
         .agg(
             F.count("order_item_id").alias("item_count"),
             F.count("payment_sequential").alias("payment_count"),
             money_sum("payment_value").alias("payment_total"),
         )
+        .join(tables["shop_orders"].select("order_id"), "order_id")
     )
     return (
         orders.selectExpr(

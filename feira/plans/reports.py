@@ -17,7 +17,7 @@ from feira.functions.dates import MICROS_PER_DAY, micros_between, utc
 from feira.functions.numbers import money_sum, rounded_mean, rounded_mean_of_ratios, rounded_ratio
 from feira.operators.groups import top_per_key
 from feira.plans import marts
-from feira.plans.orders import current_orders, delivered, join_lines, with_customer_state
+from feira.plans.orders import current_orders, delivered, distinct_payments, with_customer_state
 from feira.sources.tables import Tables
 
 # The states that the sales dashboard shows.
@@ -135,7 +135,7 @@ def payments_in_periods(spark: SparkSession, data_dir: str, periods: Sequence[Pe
     tables = Tables(spark, data_dir)
     orders = tables["shop_orders"].where(in_any(periods, PURCHASED))
     return (
-        _payments_with_state(tables, orders, order_columns=[PURCHASED])
+        _payments_with_state(tables, orders)
         .withColumn("subset", F.explode(names_holding(periods, PURCHASED)))
         .where("subset IS NOT NULL")
         .groupBy("subset", "customer_state")
@@ -168,13 +168,9 @@ def _sales_mart(tables: Tables, year: int | None = None) -> DataFrame:
     return marts.build(marts.SALES, tables, orders)
 
 
-def _payments_with_state(
-    tables: Tables, orders: DataFrame, *payment_columns: str, order_columns: Sequence[str] = ()
-) -> DataFrame:
-    return join_lines(
-        with_customer_state(orders.select("order_id", "customer_id", *order_columns), tables["customers"]),
-        tables["order_payments"].select("order_id", "payment_sequential", "payment_value", *payment_columns),
-    )
+def _payments_with_state(tables: Tables, orders: DataFrame, *payment_columns: str) -> DataFrame:
+    payments = distinct_payments(tables["order_payments"], *payment_columns)
+    return payments.join(with_customer_state(orders, tables["customers"]), "order_id")
 
 
 def _mean_days(start: str, end: str) -> Column:

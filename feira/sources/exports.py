@@ -75,13 +75,14 @@ class Exports:
         ``specifications.json`` is one JSON object from category names to specifications, or to their text.
         ``specifications.jsonl`` has such an object on every line.
         """
-        texts = literal_rows(self.spark, [], "value string")
+        found = literal_rows(self.spark, [], "product_category_name string, specifications string")
         for extension in ("json", "jsonl"):
             path = f"{self.export_dir}/specifications.{extension}"
             if self._files.exists(path):
-                texts = texts.union(self.spark.read.text(path, wholetext=extension == "json"))
-        members = F.from_json("value", "map<string,string>", {"mode": "FAILFAST"})
-        return texts.select(F.explode(members).alias("product_category_name", "specifications"))
+                reader = self.spark.read.options(singleVariantColumn="value", multiLine=extension == "json")
+                members = F.explode(F.col("value").cast("map<string,string>"))
+                found = found.union(reader.json(path, mode="FAILFAST").select(members))
+        return found
 
     def write(self, table: str, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Export a table in the form that this class reads, by default with one file per task."""

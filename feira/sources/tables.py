@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,17 +37,22 @@ class Tables:
 
     A table is taken from the store in ``data_dir`` if that has it, else from ``<name>.parquet``, else from
     ``<name>.csv``. A store is read at the version it has on opening, so all tables of one query agree.
+    ``frames`` takes precedence, and lets a job read some tables from elsewhere, such as a database.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.stored = Store(spark, self.data_dir).snapshot()
+        self._frames = frames or {}
 
     def __contains__(self, name: str) -> bool:
-        return name in self.stored or self._has_file(f"{name}.parquet") or self._has_file(f"{name}.csv")
+        files = (f"{name}.parquet", f"{name}.csv")
+        return name in self._frames or name in self.stored or any(map(self._has_file, files))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._frames:
+            return self._frames[name]
         if name not in schemas.COLUMNS:
             return self.stored.read(name)
         if name in self.stored:

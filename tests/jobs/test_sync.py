@@ -5,7 +5,17 @@ from feira.jobs.sync import EPOCH, SyncRun
 from feira.plans import documents, quality_sql
 from feira.sources.tables import Tables
 from tests.rows import change, customer, item, order, payment, product, review
-from tests.support import add_file, assert_same_rows, at, for_each_query, records, run_sql, tuples, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_same_rows,
+    at,
+    for_each_query,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 @for_each_query(
@@ -53,10 +63,10 @@ def test_items_and_payments_do_not_multiply_each_other(tables, store):
     ]
 
 
-def test_documents_of_orders_that_left_the_source_stay(spark, tables, store, tmp_path):
+def test_documents_of_orders_that_left_the_source_stay(spark, tables, store):
     sync.sync_orders(tables, store, "full")
-    later = write_tables(tmp_path / "later", customers=[customer()], shop_orders=[order("o2", "shipped")])
-    sync.sync_orders(Tables(spark, later), store, "full")
+    remaining = spark.createDataFrame(arrow_table("shop_orders", [order("o2", "shipped")]))
+    sync.sync_orders(Tables(spark, tables.data_dir, {"shop_orders": remaining}), store, "full")
     assert statuses(store) == {"o1": "approved", "o2": "shipped"}
 
 

@@ -88,8 +88,8 @@ class _Market:
     def with_copies(self, rows: list[dict]) -> list[dict]:
         return self.shuffled(rows + self.random.sample(rows, 20) + [rows[0]] * 30)
 
-    def reference(self, kind: str, count: int, nullable: bool = True) -> str | None:
-        """A third of the references point at the first row; some of the others point at nothing."""
+    def foreign_key(self, kind: str, count: int, nullable: bool = True) -> str | None:
+        """A third of the keys point at the first row; some of the others point at nothing."""
         if nullable and self.random.random() < 0.05:
             return None
         return f"{kind}0" if self.random.random() < 1 / 3 else f"{kind}{self.random.randrange(count + count // 8)}"
@@ -152,7 +152,7 @@ class _Market:
         later = ("approved_at", "delivered_carrier_date", "delivered_customer_date", "estimated_delivery_date")
         hours = {name: self.pick([None, -12, 0, 12, 24, 47, 240, 241, 3000]) for name in later}
         return {
-            "customer_id": self.reference("c", 60),
+            "customer_id": self.foreign_key("c", 60),
             "order_status": self.pick(STATUSES),
             "order_purchase_timestamp": purchase,
             **{f"order_{name}": None if n is None else purchase + timedelta(hours=n) for name, n in hours.items()},
@@ -162,8 +162,8 @@ class _Market:
         return {
             "order_id": order_id,
             "order_item_id": number,
-            "product_id": self.reference("p", 45),
-            "seller_id": self.reference("s", 14),
+            "product_id": self.foreign_key("p", 45),
+            "seller_id": self.foreign_key("s", 14),
             "shipping_limit_date": self.pick(PURCHASES),
             "price": self.pick(AMOUNTS),
             "freight_value": self.pick(AMOUNTS),
@@ -181,8 +181,8 @@ class _Market:
     def review(self, line_no: int) -> dict:
         return {
             "line_no": line_no,
-            "review_id": self.reference("r", 200, nullable=False),
-            "order_id": self.reference("o", 150),
+            "review_id": self.foreign_key("r", 200, nullable=False),
+            "order_id": self.foreign_key("o", 150),
             "review_score": self.pick([None, 0, 1, 2, 3, 4, 5, 5, 5, 6]),
             "review_comment_title": self.pick(TEXTS),
             "review_comment_message": self.pick(TEXTS),
@@ -191,7 +191,7 @@ class _Market:
         }
 
     def change(self, change_id: int, orders: list[dict]) -> dict:
-        changed = {"order_id": self.reference("o", 150, nullable=False), **self.order()}
+        changed = {"order_id": self.foreign_key("o", 150, nullable=False), **self.order()}
         row = self.pick([changed, changed, changed, self.pick(orders)])
         return row | {
             "change_id": change_id,
@@ -207,7 +207,7 @@ class _Market:
         lower, upper = self.pick([(lower, upper)] * 30 + [(None, upper), (lower, None), (None, None)])
         return {
             "promotion_id": f"m{number}",
-            "product_id": self.reference("p", 45, nullable=False),
+            "product_id": self.foreign_key("p", 45, nullable=False),
             "discount_pct": self.pick(["0", "10", "10", "12.5", "33.33", "50", "100", "100.01", "-5"]),
             "period": {"lower": lower, "upper": upper},
             "created_at": self.pick(PURCHASES),
