@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.plans.promotions import with_refusals
-from feira.sources.store import Store
 from feira.sources.tables import Tables
 
 ACCEPTED = "promotions_accepted"
@@ -15,7 +14,7 @@ REFUSED = "promotions_refused"
 def admit_promotions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace the stored accepted and refused promotions, and return the outcome of each."""
     tables = Tables(spark, data_dir)
-    with Store(spark, store_dir).transaction() as transaction:
+    with tables.store(store_dir).transaction() as transaction:
         transaction.clear(ACCEPTED)
         transaction.append_or_reject(ACCEPTED, with_refusals(tables["promotions"], tables["products"]), REFUSED)
     accepted = transaction.read(ACCEPTED).selectExpr("promotion_id", "product_id", "'accepted' AS outcome")

@@ -32,7 +32,7 @@ def write_audit_log(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Append an entry for each change that the audit log lacks, and return the log. Entries are never rewritten."""
     tables = Tables(spark, data_dir)
     entries = audit_entries(tables["order_changes"], tables["shop_orders"])
-    with Store(spark, store_dir).transaction() as transaction:
+    with tables.store(store_dir).transaction() as transaction:
         log.info("%d audit entries added", transaction.insert_absent(AUDIT_LOG, entries, ["change_id"]).count)
     return transaction.read(AUDIT_LOG)
 
@@ -41,7 +41,7 @@ def search_audit_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pattern: Mapping[str, object] = ARRIVALS
 ) -> DataFrame:
     """The audit entries whose JSON contains a pattern. A store without an audit log gets one first."""
-    stored = Store(spark, store_dir).snapshot()
+    stored = Tables(spark, data_dir).store(store_dir).snapshot()
     entries = stored.read(AUDIT_LOG) if AUDIT_LOG in stored else write_audit_log(spark, data_dir, stored.store.root)
     found = entries.where(contains(F.parse_json("changes"), pattern))
     return found.select("change_id", "record_pk", "operation", "changed_at", "changed_columns")
@@ -98,7 +98,8 @@ def snapshot_current_orders(
     exported_at: datetime = EXPORTED_AT,
 ) -> DataFrame:
     """Record the orders as the change feed has left them. A store without a snapshot starts from the export."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
     if snapshot_of("orders") not in store.snapshot():
         store.publish(snapshot_of("orders"), tables["shop_orders"].withColumn("updated_at", F.lit(exported_at)))
     orders = current_orders(tables["shop_orders"], tables["order_changes"])

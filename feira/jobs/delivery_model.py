@@ -88,7 +88,7 @@ def backtest(
         .withColumn("actual_days", fractional_days(PURCHASED, ARRIVED))
         .select("order_id", PURCHASED, ARRIVED, "actual_days", "purchase_day", "promised_days", "metres")
     )
-    trained = train(Store(spark, store_dir), examples.where(F.col(ARRIVED) < split_at))
+    trained = train(tables.store(store_dir), examples.where(F.col(ARRIVED) < split_at))
     scored = predict(trained, examples.where(F.col(PURCHASED) >= split_at))
     guesses = (F.col("predicted_days"), trained.notes[MODEL_NOTE]["median_days"])
     errors = scored.agg(*(F.round(F.avg(F.abs(F.col("actual_days") - guess)), 3) for guess in guesses)).first()

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feira.domain import PURCHASED
-from feira.functions.numbers import MONEY, money_sum
 from feira.jobs.sync import replace_order_documents
-from feira.operators.groups import union_all
+from feira.operators.groups import matching, union_all
+from feira.operators.sizing import sized
 from feira.plans import cleaning, documents
 from feira.plans.geography import PLACES, place_documents
 from feira.session import concurrently
@@ -62,7 +62,8 @@ def load_table(table: str, exports: Exports, store: Store, parents: Tables | Non
     with store.transaction() as transaction:
         rows = checked.selectExpr("*", "true AS absent")
         if table in transaction:
-            present = transaction.read(table).selectExpr(*key, "true AS present")
+            checked = sized(checked)
+            present = matching(transaction.read(table), checked, key).selectExpr(*key, "true AS present")
             rows = checked.join(present, key, "left").selectExpr(*checked.columns, "present IS NULL AS absent")
         # Counted in the last stage, where a task that runs again after a failure is not counted again.
         counted = rows.observe(

@@ -1,7 +1,7 @@
 """Reading, checking and enriching the stored collection of order documents.
 
-Each function works on the collection in ``store_dir``, as the last sync left it. Without a store, it first
-writes a scratch collection from the tables, holding only the fields that it reads.
+Each function works on the collection as the last sync left it, and runs a full sync if the store has none yet.
+A collection in scratch space serves one question only, so it gets just the fields that this question reads.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feira.domain import GROWING_PERIODS, PURCHASED, Period, in_any, names_holding
 from feira.functions.dates import utc
 from feira.functions.numbers import MONEY, percentage
+from feira.jobs.sync import Mode, sync_orders
 from feira.operators.groups import union_all
 from feira.plans.changes import snapshot_differences
 from feira.plans.documents import ORDERS, VALID_SCORE, all_order_documents, review_collection
@@ -113,7 +114,9 @@ def _source(tables: Tables) -> DataFrame:
 
 
 def _synced(tables: Tables, store_dir: str | None, *fields: str) -> Store:
-    store = Store(tables.spark, store_dir)
-    if store_dir is None:
+    store = tables.store(store_dir)
+    if store.is_scratch:
         store.publish(ORDERS, all_order_documents(tables).selectExpr(*fields))
+    elif ORDERS not in store.snapshot():
+        sync_orders(tables, store, Mode.FULL)
     return store

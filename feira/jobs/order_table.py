@@ -1,6 +1,6 @@
 """Extending and reading the orders table, which is stored by purchase year.
 
-Each query works on the table in ``store_dir``. If that has none yet, the orders of ``data_dir`` are stored first.
+Each query works on the store's table. If the store has none yet, the orders of ``data_dir`` are stored first.
 """
 
 from __future__ import annotations
@@ -59,8 +59,9 @@ def extend_years(
     first_years: Sequence[int] = (2016, 2017, 2018),
 ) -> DataFrame:
     """Request a partition for each of ``years``, then list all partitions. A new table starts with ``first_years``."""
-    store = Store(spark, store_dir)
-    store_orders(store, Tables(spark, data_dir)["shop_orders"], first_years)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
+    store_orders(store, tables["shop_orders"], first_years)
     added = [year for year in years if add_year_partition(store, year)]
     snapshot = store.snapshot()
     declared = [(year_partition(year), year in added) for year in declared_years(snapshot)]
@@ -79,7 +80,8 @@ def extend_years(
 
 def insert_new_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the orders of the change feed that the table lacks, each as first published. No stored row changes."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
     store_orders(store, tables["shop_orders"])
     key = ["order_id", PURCHASED]
     offered = tables["order_changes"].where("operation != 'DELETE'")
@@ -130,4 +132,5 @@ def find_orders(
 
 
 def _stored(spark: SparkSession, data_dir: str, store_dir: str | None) -> Snapshot:
-    return store_orders(Store(spark, store_dir), Tables(spark, data_dir)["shop_orders"])
+    tables = Tables(spark, data_dir)
+    return store_orders(tables.store(store_dir), tables["shop_orders"])

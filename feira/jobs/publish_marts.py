@@ -46,8 +46,9 @@ def publish_sellers(spark: SparkSession, data_dir: str, store_dir: str | None =
 def _publish_one(
     spark: SparkSession, data_dir: str, store_dir: str | None, name: str, as_of: datetime = FEED_ENDS_AT
 ) -> DataFrame:
-    mart = marts.build(name, Tables(spark, data_dir), as_of=as_of)
-    return Store(spark, store_dir).publish(name, _stamped(mart)).read().drop("computed_at")
+    tables = Tables(spark, data_dir)
+    mart = marts.build(name, tables, as_of=as_of)
+    return tables.store(store_dir).publish(name, _stamped(mart)).read().drop("computed_at")
 
 
 def _stamped(mart: DataFrame) -> DataFrame:
@@ -101,7 +102,8 @@ def refresh_after_changes(
 
     A store without marts first gets those of the exported orders.
     """
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
     orders, before = tables["shop_orders"], store.snapshot()
     if VERSION_NOTE not in before.notes:
         before = refresh_marts(store, orders, tables, as_of)

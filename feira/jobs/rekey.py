@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feira.functions.text import stable_uuid
 from feira.plans.orders import distinct_items
 from feira.session import concurrently
-from feira.sources.store import Store, Written
+from feira.sources.store import Written
 from feira.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, store_dir: str | N
         )
         .observe(observation, F.expr("count_if(NOT mapped) AS skipped"))
     )
-    with Store(spark, store_dir).transaction() as transaction:
+    with tables.store(store_dir).transaction() as transaction:
 
         def write_map(kind: str) -> Written:
             return transaction.replace(f"{kind}_keys", tables[SOURCE_TABLES[kind]].select(f"{kind}_id", keys[kind]))

@@ -1,6 +1,6 @@
 """Full-text search over the titles and messages of reviews, from a stored index of their words.
 
-Case and accents never matter. A search uses the index in ``store_dir``, and builds it first if there is none.
+Case and accents never matter. A search uses the store's index, and builds it first if there is none.
 """
 
 from __future__ import annotations
@@ -132,9 +132,9 @@ def portuguese_stop_words() -> set[str]:
 
 
 def _indexed(spark: SparkSession, data_dir: str, store_dir: str | None) -> Snapshot:
-    store = Store(spark, store_dir)
-    snapshot = store.snapshot()
-    return snapshot if INDEX in snapshot else build_index(Tables(spark, data_dir), store)
+    tables = Tables(spark, data_dir)
+    snapshot = tables.store(store_dir).snapshot()
+    return snapshot if INDEX in snapshot else build_index(tables, snapshot.store)
 
 
 def _analysed(spark: SparkSession, clauses: Sequence[tuple[str, bool, bool]]) -> list[Row]:

@@ -88,18 +88,19 @@ def area_under_roc(scored: DataFrame) -> float | None:
 def backtest(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, split_at: datetime = utc(2018, 7)
 ) -> DataFrame:
-    """Train on the reviews with a message written before ``split_at``, and judge the later ones.
+    """Train on the reviews with a message written before ``split_at``, and score the later ones.
 
     One and two stars count as dissatisfied.
     """
-    usable = review_collection(Tables(spark, data_dir)).where(
+    tables = Tables(spark, data_dir)
+    usable = review_collection(tables).where(
         f"{VALID_SCORE} AND review_creation_date IS NOT NULL AND review_comment_message IS NOT NULL"
     )
     examples = materialize(
         with_words(usable).selectExpr("review_id", "review_score <= 2 AS dissatisfied", "review_creation_date", "words")
     )
     earlier = F.col("review_creation_date") < split_at
-    trained = train(Store(spark, store_dir), examples.where(earlier))
+    trained = train(tables.store(store_dir), examples.where(earlier))
     scored = materialize(predict(trained, examples.where(~earlier).drop("review_creation_date")))
     log.info("area under the ROC curve: %s", area_under_roc(scored))
     return scored.drop("log_odds")

@@ -138,8 +138,9 @@ def full_order_sync(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: datetime = EXPORTED_AT
 ) -> DataFrame:
     """Run a full order sync and return the collection."""
-    store = Store(spark, store_dir)
-    sync_orders(Tables(spark, data_dir), store, Mode.FULL, run_at=run_at)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
+    sync_orders(tables, store, Mode.FULL, run_at=run_at)
     return store.read(documents.ORDERS).drop("last_run")
 
 
@@ -155,8 +156,9 @@ def caught_up_orders(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:
     """Catch up with the change feed and return the collection, each document with the run that last wrote it."""
-    store = Store(spark, store_dir)
-    catch_up_orders(Tables(spark, data_dir), store, cutoffs)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
+    catch_up_orders(tables, store, cutoffs)
     return store.read(documents.ORDERS).drop("review_score", "etl_updated_at")
 
 
@@ -164,7 +166,8 @@ def catch_up_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:
     """Catch up with the change feed and return what each run did."""
-    runs = catch_up_orders(Tables(spark, data_dir), Store(spark, store_dir), cutoffs)
+    tables = Tables(spark, data_dir)
+    runs = catch_up_orders(tables, tables.store(store_dir), cutoffs)
     counts = "extracted bigint, inserted bigint, updated bigint, total_documents bigint"
     return literal_rows(spark, map(astuple, runs), f"run int, {counts}, high_water_mark timestamp")
 
@@ -194,7 +197,8 @@ def caught_up_catalog(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:
     """Sync the catalog fully up to the first cutoff and incrementally from there on, and return it."""
-    tables, store = Tables(spark, data_dir), Store(spark, store_dir)
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
     for number, until in enumerate([*cutoffs, None]):
         sync_products(tables, store, Mode.INCREMENTAL if number else Mode.FULL, until=until)
     return store.read(documents.PRODUCTS).drop("etl_updated_at")
@@ -216,7 +220,9 @@ def _stamped(built: DataFrame, run: int, run_at: datetime | None) -> DataFrame:
     return built.withColumns({"etl_updated_at": F.lit(run_at or datetime.now(UTC)), "last_run": F.lit(run)})
 
 
-def _upsert(transaction: Transaction, collection: str, built: DataFrame | None, key: str, progress: Progress) -> SyncRun:
+def _upsert(
+    transaction: Transaction, collection: str, built: DataFrame | None, key: str, progress: Progress
+) -> SyncRun:
     """Write a run's documents and progress, or nothing for a run without work, and count from what is on storage."""
     before = transaction.base
     if built is None:

@@ -16,7 +16,7 @@ from feira.plans.geography import address_samples
 from feira.plans.rules import DOCUMENT_FAULTS
 from feira.session import concurrently
 from feira.sources.scratch import literal_rows
-from feira.sources.store import Store, Transaction
+from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 
 
@@ -36,7 +36,7 @@ def document_violations(spark: SparkSession, data_dir: str, store_dir: str | Non
         "geolocation": places.drop("lng", "lat"),
         "orders_summary": all_order_documents(tables).drop("payment_total", "payment_type_main"),
     }
-    with Store(spark, store_dir).transaction() as transaction:
+    with tables.store(store_dir).transaction() as transaction:
         checks = (partial(validate_documents, transaction, name, rows) for name, rows in collections.items())
         results = concurrently(spark, *checks)
     schema = "collection string, rule string, documents bigint, violations bigint"

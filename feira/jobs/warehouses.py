@@ -43,7 +43,7 @@ def warehouse_coverage(
 ) -> DataFrame:
     """Register the warehouses and list the active ones: where, how far from the first, and the customers in reach."""
     tables, main = Tables(spark, data_dir), warehouses[0]
-    registered = register_warehouses(Store(spark, store_dir), warehouses)
+    registered = register_warehouses(tables.store(store_dir), warehouses)
     covered = (
         prefix_routes(tables["geolocation"], registered)
         .where(F.col("metres") <= radius_km * 1000)

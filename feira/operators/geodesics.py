@@ -9,10 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from feira.functions.geodesy import FLATTENING, POLAR_RADIUS, SECOND_ECCENTRICITY_SQUARED, Point, coordinates_sql
+from feira.functions.geodesy import (
+    EQUATORIAL_RADIUS,
+    FLATTENING,
+    POLAR_RADIUS,
+    SECOND_ECCENTRICITY_SQUARED,
+    Point,
+    coordinates_sql,
+)
 
-# Each refinement gains about 2.5 digits.
-REFINEMENTS = 4
+# Each refinement gains about 2.5 digits, and the correction in the last step doubles their number.
+REFINEMENTS = 2
 
 _F = f"{FLATTENING!r}D"
 _ENDS = ("sin_u1", "cos_u1", "sin_u2", "cos_u2", "lng_span")
@@ -36,9 +43,12 @@ _SERIES = (
     "u_squared / 1024 * (256 + u_squared * (u_squared * (74 - 47 * u_squared) - 128)) AS series_b",
     "cos_mid * (4 * sin_arc * sin_arc - 3) * (4 * cos_mid * cos_mid - 3) AS third_term",
 )
+
+# The length of the path for the current omega, corrected by Clairaut's relation for the longitude that it falls short.
 _METRES = (
     f"{POLAR_RADIUS!r}D * series_a"
     " * (arc - series_b * sin_arc * (cos_mid + series_b / 4 * (second_term - series_b / 6 * third_term)))"
+    f" + {EQUATORIAL_RADIUS!r}D * sin_azimuth * ({_NEXT_OMEGA} - omega)"
 )
 
 

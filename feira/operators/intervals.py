@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 
 from feira.operators.groups import union_all
 from feira.operators.ordering import with_preceding
-from feira.operators.sizing import HotGroups, hot_groups
+from feira.operators.sizing import HotGroups, hot_groups, sized
 from feira.session import max_group_rows
 from feira.sources.scratch import materialize
 
-# A point is compared directly with the intervals of its key only if there are at most this many.
-DIRECT_COMPARISONS = 64
+# A point is compared directly with the intervals of its key if there are at most this many, which costs about as much
+# as sorting it.
+DIRECT_COMPARISONS = 256
+
+# A replay keeps the admitted intervals in a sorted list, which stays quick up to about this many.
+REPLAYED_AT_ONCE = 100_000
 
 
 def _edges(intervals: DataFrame, key: str) -> DataFrame:
@@ -61,11 +65,10 @@ def best_covering(points: DataFrame, intervals: DataFrame, key: str, hot: HotGro
         held = points.join(few.select(key, "lower", "upper", "priority"), key).where("lower <= at AND at < upper")
         return held.groupBy(*points.columns).agg(F.min("priority").alias("priority"))
 
-    crowded = hot_groups(intervals, [key], DIRECT_COMPARISONS)
+    crowded = hot_groups(intervals, [key], min(DIRECT_COMPARISONS, max_group_rows(points.sparkSession)))
     if crowded is None:
         return directly(intervals)
 
-    points = materialize(points)
     timeline = _timeline(crowded.inside(intervals), key, hot)
     merged = with_preceding(
         union_all([timeline, crowded.inside(points).distinct()]),
@@ -85,7 +88,7 @@ def _timeline(intervals: DataFrame, key: str, hot: HotGroups | None) -> DataFram
     at most two blocks of each size, and a step lies in one of each size, so the work is n log n.
     """
     numbered = with_preceding(_edges(intervals, key), [key], ["at", "priority"], hot, sums={"step": F.lit(1)})
-    steps = materialize(numbered.withColumn("step", F.col("step") + 1))
+    steps = sized(numbered.withColumn("step", F.col("step") + 1))
     spans = steps.groupBy(key, "priority").agg(F.min("step").alias("start"), F.max("step").alias("stop"))
     winners = (
         spans.selectExpr("*", "explode(sequence(0, length(bin(stop - start)) - 1)) AS level")
@@ -98,25 +101,25 @@ def _timeline(intervals: DataFrame, key: str, hot: HotGroups | None) -> DataFram
     return (
         steps.selectExpr(key, "at", "step", "explode(sequence(0, length(bin(step)) - 1)) AS level")
         .selectExpr("*", "shiftright(step, level) AS block")
-        .join(materialize(winners), [key, "level", "block"], "left")
+        .join(sized(winners), [key, "level", "block"], "left")
         .groupBy(key, "at", "step")
         .agg(F.min("priority").alias("priority"))
     )
 
 
-def admitted(intervals: DataFrame, key: str, hot: HotGroups | None) -> DataFrame:
+def admitted(intervals: DataFrame, key: str) -> DataFrame:
     """The intervals that are let in when each, in order of priority, must not overlap one let in before it.
 
-    Each decision rests on earlier ones, so a task replays a whole key. A ``hot`` key is first split into chains
+    Each decision rests on earlier ones, so a task replays a whole key. A hot key is first split into chains
     of overlapping intervals, which are independent. Of a chain that is still too long, a task replays as
     many as it may hold; whatever overlaps the admitted ones is refused, and the rest is split again.
     """
     waiting = intervals.select(key, "lower", "upper", "priority")
-    limit = max_group_rows(intervals.sparkSession)
+    limit = min(max_group_rows(intervals.sparkSession), REPLAYED_AT_ONCE)
     settled = []
-    while hot:
+    while hot := hot_groups(waiting, [key], limit):
         chained = materialize(_with_chain(waiting, key, hot))
-        long_chains = hot_groups(chained, [key, "chain"])
+        long_chains = hot_groups(chained, [key, "chain"], limit)
         if long_chains is None:
             return union_all([*settled, _replay(chained, key)])
         queues = materialize(
@@ -128,7 +131,6 @@ def admitted(intervals: DataFrame, key: str, hot: HotGroups | None) -> DataFrame
         settled += [_replay(long_chains.outside(chained), key), heads]
         tails = queues.where(F.col("ahead") >= limit).drop("ahead", "chain")
         waiting = materialize(_clear_of(tails, heads, key, hot))
-        hot = hot_groups(waiting, [key])
     return union_all([*settled, _replay(waiting.withColumn("chain", F.lit(0)), key)])
 
 

@@ -20,7 +20,7 @@ from feira.operators.sizing import hot_groups, join_groups, sized
 from feira.session import max_group_rows
 from feira.sources.scratch import materialize_and_measure
 
-# Each histogram cuts a range into this many bins, so two of them reduce a trillion evenly spread rows to a task's worth.
+# Each histogram cuts a range into this many bins, so two reduce a trillion evenly spread rows to a task's worth.
 BINS = 4096
 
 # The first range spans this share of a sample to either side of the quantile. Should it miss, that costs one more pass.

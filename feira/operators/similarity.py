@@ -1,7 +1,8 @@
-"""Exact joins of names on trigram similarity, by prefix and position filtering (Xiao et al., WWW 2008).
+"""Exact joins of names on trigram similarity.
 
-Each name's trigrams are ordered from rare to common. Two names that are similar enough must share one of
-their first few, so only those are joined on, and the commonest trigrams pair nothing.
+Each name's trigrams are ordered from rare to common. Two names that are similar enough must share one of their first
+few, so only those are joined on, and the commonest trigrams pair nothing (Xiao et al., WWW 2008). Of the pairs that
+meet, nearly all are ruled out by comparing small bitmaps (Sandes et al., Information Systems 2020).
 """
 
 from __future__ import annotations
@@ -9,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.functions.trigrams import jaccard, trigrams
+from feira.functions.trigrams import trigrams
+from feira.operators.groups import union_all
 from feira.operators.sizing import heavy_tasks, sized
+from feira.sources.scratch import materialize
 
 # The names under one trigram are split into blocks of about this many, which different tasks compare.
 BLOCK_NAMES = 2_000
 
+# The length of a name's bitmap, in words of 64 bits.
+BITMAP_WORDS = 4
+
 # Keeps a bound that is a whole number from being pushed over it by floating-point error.
 _SLACK = 1e-9
 
@@ -27,64 +33,81 @@ def similarity_join(left: DataFrame, left_name: str, right: DataFrame, right_nam
 
     Each side must hold a name once, and the sides must have no column name in common.
     """
-    left, right = sized(left), sized(right)
-    left_grams, right_grams = _grams(left, left_name), _grams(right, right_name)
-    counts = sized(left_grams.select("gram").union(right_grams.select("gram")).groupBy("gram").count())
-    prefixes = (_prefixes(grams, counts, threshold) for grams in (left_grams, right_grams))
-    return _verified_pairs(*prefixes, threshold, heavy_tasks(left)).select("left.*", "right.*", "similarity")
+    sides = [_grams(left, left_name), _grams(right, right_name)]
+    counts = _gram_counts(*sides)
+    pairs = _similar(*(_prefixes(grams, counts, threshold) for grams in sides), threshold)
+    return pairs.select("left.*", "right.*", "similarity")
 
 
 def similar_pairs(names: DataFrame, name: str, threshold: float) -> DataFrame:
     """Every pair of distinct names that are at least ``threshold`` alike, once, as ``left`` and ``right``."""
-    names = sized(names.select(name))
-    grams = _grams(names, name)
-    prefixes = _prefixes(grams, sized(grams.groupBy("gram").count()), threshold)
+    grams = _grams(names.select(name), name)
+    prefixes = _prefixes(grams, _gram_counts(grams), threshold)
     # Against a partner at least as long, a name must share more of its trigrams, so its prefix is shorter.
-    shorter = prefixes.where(F.col("remaining") >= F.col("length") * (2 * threshold / (1 + threshold)) - _SLACK)
-    ordered = "l.length < r.length OR (l.length = r.length AND l.entry < r.entry)"
-    pairs = _verified_pairs(shorter, prefixes, threshold, heavy_tasks(names), ordered)
+    shorter = prefixes.where(F.size("rest") >= F.col("length") * (2 * threshold / (1 + threshold)) - _SLACK)
+    pairs = _similar(shorter, prefixes, threshold, "l.length < r.length OR (l.length = r.length AND l.entry < r.entry)")
     return pairs.select(F.col("left")[name].alias("left"), F.col("right")[name].alias("right"))
 
 
 def _grams(rows: DataFrame, name: str) -> DataFrame:
-    exploded = rows.select(F.struct("*").alias("entry"), F.explode(trigrams(name)).alias("gram"))
-    return exploded.withColumn("gram", F.expr(_PACKED))
+    """One row per input row, as ``entry``, and ``gram`` of its name."""
+    rows = sized(rows)
+    entries = rows.select(F.struct("*").alias("entry")).repartition(heavy_tasks(rows), "entry")
+    return entries.withColumn("gram", F.explode(trigrams(f"entry.{name}"))).withColumn("gram", F.expr(_PACKED))
+
+
+def _gram_counts(*sides: DataFrame) -> DataFrame:
+    return materialize(union_all(side.select("gram") for side in sides).groupBy("gram").count())
 
 
 def _prefixes(grams: DataFrame, counts: DataFrame, threshold: float) -> DataFrame:
-    """One row per name and leading trigram, with the number of trigrams ``remaining`` from that one on."""
+    """One row per name and leading ``gram``, with the trigrams that are ``rarer`` and the ``rest``.
+
+    Each trigram flips one bit of the name's bitmap, so two bitmaps differ in no more bits than their names differ
+    in trigrams.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    ranked = F.sort_array(F.collect_list(F.struct("count", "gram")))
+    bitmap = (
+        F.expr(f"bit_xor(if(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0)) AS bits{word}")
+        for word in range(BITMAP_WORDS)
+    )
     return (
         grams.join(counts, "gram")
+        .withColumn("bit", F.pmod(F.hash("gram"), F.lit(64 * BITMAP_WORDS)))
         .groupBy("entry")
-        .agg(ranked.alias("ranked"))
-        .selectExpr("entry", "ranked.gram AS grams", "size(ranked) AS length", "posexplode(ranked) AS (skipped, next)")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"), *bitmap)
+        .selectExpr("*", "ranked.gram AS grams", "size(ranked) AS length")
+        .selectExpr("*", "posexplode(ranked) AS (skipped, next)")
+        .where(F.col("length") - F.col("skipped") >= F.col("length") * threshold - _SLACK)
         .selectExpr(
-            "entry",
-            "grams",
-            "length",
+            "* EXCEPT (ranked, grams, skipped, next)",
             "next.gram",
-            "length - skipped AS remaining",
+            "slice(grams, 1, skipped) AS rarer",
+            "slice(grams, skipped + 1, length) AS rest",
             f"CAST(ceil(next.count / {BLOCK_NAMES}) AS int) AS blocks",
         )
-        .where(F.col("remaining") >= F.col("length") * threshold - _SLACK)
     )
 
 
-def _verified_pairs(
-    left: DataFrame, right: DataFrame, threshold: float, tasks: int, allowed: str = "true"
-) -> DataFrame:
-    """Compare the names under each trigram. A pair counts only under its rarest shared one, so it appears once."""
-    left = left.selectExpr("*", "pmod(hash(entry), blocks) AS block")
-    right = right.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-    left, right = (side.repartition(tasks, "gram", "block") for side in (left, right))
-    needed = f"(l.length + r.length) * {threshold / (1 + threshold)!r}D - {_SLACK}D"
-    similar = F.expr(
-        f"l.gram = r.gram AND l.block = r.block AND least(l.remaining, r.remaining) >= {needed} AND ({allowed})"
-        f" AND size(array_intersect(l.grams, r.grams)) >= {needed}"
-        " AND get(array_intersect(l.grams, r.grams), 0) = l.gram"
+def _similar(left: DataFrame, right: DataFrame, threshold: float, allowed: str = "true") -> DataFrame:
+    """Compare the names under each trigram, by ever costlier tests."""
+    tasks = heavy_tasks(left)
+    left = left.selectExpr("*", "pmod(hash(entry), blocks) AS block").repartition(tasks, "gram", "block")
+    right = right.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").repartition(tasks, "gram", "block")
+
+    needed = f"((l.length + r.length) * {threshold / (1 + threshold)!r}D - {_SLACK}D)"
+    differing_bits = " + ".join(f"bit_count(l.bits{word} ^ r.bits{word})" for word in range(BITMAP_WORDS))
+    shared = "size(array_intersect(l.rest, r.rest))"
+    tests = (
+        "l.gram = r.gram AND l.block = r.block",
+        f"{differing_bits} <= l.length + r.length - 2 * {needed}",
+        f"least(size(l.rest), size(r.rest)) >= {needed}",
+        f"({allowed})",
+        # A pair counts only under the rarest trigram that it shares, so it appears once.
+        "NOT arrays_overlap(l.rarer, r.rarer)",
+        f"{shared} >= {needed}",
     )
-    pairs = left.alias("l").join(right.alias("r").hint("merge"), similar)
-    return pairs.select("l.entry", "r.entry", jaccard("l.grams", "r.grams")).toDF("left", "right", "similarity")
+    pairs = left.alias("l").join(right.alias("r").hint("merge"), F.expr(" AND ".join(tests)))
+    similarity = f"{shared} / (l.length + r.length - {shared})"
+    return pairs.selectExpr("l.entry", "r.entry", similarity).toDF("left", "right", "similarity")

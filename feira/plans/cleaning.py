@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.domain import CATEGORY_WIDTH, CITY_WIDTH, COUNTRY, PAYMENT_TYPE_WIDTH, PURCHASED, STATE_WIDTH
@@ -40,7 +40,7 @@ PLACEHOLDER_PHOTOS = ("photo_1.jpg", "photo_2.jpg")
 def clean_geolocation(samples: DataFrame) -> DataFrame:
     """One point per postal prefix: the medians of its samples, with the first city and state that any of them names."""
 
-    def first_named(column: str, width: int):
+    def first_named(column: str, width: int) -> Column:
         return F.min_by(cut(column, width), F.when(F.col(column) != "", F.col("line_no"))).alias(column)
 
     points = median_points(
@@ -169,7 +169,8 @@ def _one_per_key(rows: DataFrame, table: str) -> DataFrame:
     """Fold repeated rows. Should rows of one key differ, the smallest is kept, so that every run keeps the same."""
     key = PRIMARY_KEYS[table]
     rest = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(F.min(rest).alias("rest"), F.count("*").alias("copies")).select(*key, "rest.*", "copies")
+    folded = rows.groupBy(*key).agg(F.min(rest).alias("rest"), F.count("*").alias("copies"))
+    return folded.select(*key, "rest.*", "copies")
 
 
 def _lines_with_purchase(lines: DataFrame, table: str, orders: DataFrame) -> DataFrame:

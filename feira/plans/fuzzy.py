@@ -113,8 +113,8 @@ def match_cities(spark: SparkSession, data_dir: str, min_similarity: float = MAT
     typed = tables["customers"].select("customer_city").distinct()
     known = tables["geolocation"].groupBy("geolocation_city").agg(F.count("*").alias("samples"))
     pairs = similarity_join(typed, "customer_city", known, "geolocation_city", min_similarity)
-    preference = Window.partitionBy("customer_city").orderBy(F.desc("similarity"), F.desc("samples"), "geolocation_city")
-    is_best = F.row_number().over(preference) == 1
+    preference = [F.desc("similarity"), F.desc("samples"), "geolocation_city"]
+    is_best = F.row_number().over(Window.partitionBy("customer_city").orderBy(*preference)) == 1
     return pairs.select("customer_city", "geolocation_city", "similarity", is_best.alias("is_best"))
 
 

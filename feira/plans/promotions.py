@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feira.operators.groups import union_all
 from feira.operators.intervals import admitted, best_covering, overlap_counts
-from feira.operators.sizing import hot_groups
+from feira.operators.sizing import hot_groups, sized
 from feira.plans import rules
 from feira.plans.orders import distinct_items
 from feira.sources.tables import Tables
@@ -36,13 +36,13 @@ def with_refusals(promotions: DataFrame, products: DataFrame) -> DataFrame:
     unknown product, or an overlap with one accepted before it. A refused promotion blocks nothing.
     """
     known_products = products.selectExpr("product_id", "true AS known_product")
-    screened = promotions.join(known_products, "product_id", "left").selectExpr(
-        *promotions.columns,
+    fault = (
         f"CASE WHEN period.lower > period.upper THEN 'bad_period' WHEN NOT ({_VALID_DISCOUNT}) THEN 'bad_discount'"
-        " WHEN known_product IS NULL THEN 'no_product' END AS fault",
+        " WHEN known_product IS NULL THEN 'no_product' END AS fault"
     )
+    screened = sized(promotions.join(known_products, "product_id", "left").selectExpr(*promotions.columns, fault))
     contenders = _intervals(screened.where("fault IS NULL"), priority="struct(created_at, promotion_id)")
-    winners = admitted(contenders, "product_id", hot_groups(promotions, ["product_id"]))
+    winners = admitted(contenders, "product_id")
     decided = screened.join(winners.selectExpr("priority.promotion_id", "true AS won"), "promotion_id", "left")
     return decided.selectExpr(
         *promotions.columns,

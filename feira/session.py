@@ -25,7 +25,7 @@ RUNTIME_DEFAULTS = {
     # Unlike the legacy encoding, this one has min/max statistics, which time filters use to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Groups above this size are spread over many tasks wherever an operator must order or hold a group.
-    MAX_GROUP_ROWS: "200000",
+    MAX_GROUP_ROWS: "1000000",
 }
 
 
@@ -39,6 +39,8 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A stream plans the same queries for every batch. Keep their compiled code.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )

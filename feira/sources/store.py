@@ -20,7 +20,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -83,6 +83,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = prepare(spark)
+        self.is_scratch = root is None
         self.root = str(root or scratch_folder(spark, "store")).rstrip("/")
         self.data_dir = f"{self.root}/data"
         self.files = Files(spark, self.root)

@@ -68,6 +68,10 @@ class Tables:
         """The mart or collection that a job has stored under ``name``, or else the same rows derived on the spot."""
         return self.stored.read(name) if name in self.stored else derive()
 
+    def store(self, store_dir: str | None = None) -> Store:
+        """Where a job publishes: ``store_dir``, else the tables' folder if that is a store, else scratch space."""
+        return self.stored.store if store_dir is None and self.stored.version else Store(self.spark, store_dir)
+
     def stream(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the Parquet files that arrive in it."""
         reader = self.spark.readStream.schema(schemas.ddl(name))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feira.operators.groups import matching
 from feira.plans.orders import CHANGE_ORDER, latest_changes
-from feira.sources.store import Store, Transaction
+from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 
 
@@ -29,13 +29,14 @@ class Pace:
 
 def follow(
     tables: Tables,
-    store: Store,
+    store_dir: str | None,
     target: str,
     apply_batch: Callable[[Transaction, DataFrame], None],
     pace: Pace,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Maintain the table ``target``, which starts as ``initial``, and return it once the stream has ended."""
+    store = tables.store(store_dir)
     if initial is not None and target not in store.snapshot():
         store.publish(target, initial)
 

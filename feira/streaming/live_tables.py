@@ -14,7 +14,7 @@ from feira.operators.groups import matching, union_all
 from feira.plans import marts
 from feira.plans.documents import all_order_documents, documents_of
 from feira.plans.orders import current_orders
-from feira.sources.store import Store, Transaction
+from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 from feira.streaming.feed import Pace, applied_changes, follow, take_newer
 
@@ -34,7 +34,7 @@ def follow_orders(spark: SparkSession, data_dir: str, store_dir: str | None = No
             transaction.upsert(LIVE_ORDERS, rows, ["order_id"], removed="deleted")
 
     exported = tables["shop_orders"].selectExpr("*", "CAST(NULL AS timestamp) AS updated_at")
-    return follow(tables, Store(spark, store_dir), LIVE_ORDERS, merge, pace, exported)
+    return follow(tables, store_dir, LIVE_ORDERS, merge, pace, exported)
 
 
 def follow_documents(
@@ -50,7 +50,7 @@ def follow_documents(
             rows = changes.select("order_id").join(built, "order_id", "left").withColumn("gone", F.isnull("customer"))
             transaction.upsert(LIVE_DOCUMENTS, rows, ["order_id"], removed="gone")
 
-    return follow(tables, Store(spark, store_dir), LIVE_DOCUMENTS, rebuild, pace, all_order_documents(tables))
+    return follow(tables, store_dir, LIVE_DOCUMENTS, rebuild, pace, all_order_documents(tables))
 
 
 def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
@@ -96,4 +96,4 @@ def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         transaction.upsert(LIVE_SALES, rows, marts.SALES_KEY, removed="emptied")
 
     exported = marts.sales_by_category_month(tables["shop_orders"], items, catalog)
-    return follow(tables, Store(spark, store_dir), LIVE_SALES, adjust, pace, exported)
+    return follow(tables, store_dir, LIVE_SALES, adjust, pace, exported)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.dates import JSON_TIMES, hour_start
 from feira.operators.groups import matching, union_all
-from feira.sources.store import Store, Transaction
+from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 from feira.streaming.feed import Pace, follow
 
@@ -27,12 +27,12 @@ def publish_notices(spark: SparkSession, data_dir: str, store_dir: str | None =
         notices = changes.withColumn("payload", F.to_json(F.struct(*content), JSON_TIMES))
         transaction.insert_absent(NOTICES, notices, ["change_id"])
 
-    return follow(Tables(spark, data_dir), Store(spark, store_dir), NOTICES, announce, pace)
+    return follow(Tables(spark, data_dir), store_dir, NOTICES, announce, pace)
 
 
 def count_changes(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep the inserts, updates, deletes and distinct orders of each hour. A late change counts in its own hour."""
-    return follow(Tables(spark, data_dir), Store(spark, store_dir), HOURLY_CHANGES, _add_to_hours, pace)
+    return follow(Tables(spark, data_dir), store_dir, HOURLY_CHANGES, _add_to_hours, pace)
 
 
 def _add_to_hours(transaction: Transaction, batch: DataFrame) -> None:

@@ -19,12 +19,14 @@ from tests.support import export_tables, sample_dir, settings, write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # The zone is far from UTC on purpose: no result may depend on it.
+    # The zone is far from UTC because no result may depend on it. A join without a condition fails, and a task
+    # that fails is tried once more.
     session = build_session(
         "feira-tests",
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
         },

@@ -58,3 +58,9 @@ def test_counts_are_exported(spark, odd_dir, tmp_path):
     counts = order_table.count_orders(spark, odd_dir, report_dir=tmp_path)
     exported = read_csv(tmp_path, "*/counts.csv/*.csv")
     assert sorted((row["window_name"], int(row["n_orders"])) for row in exported) == tuples(counts)
+
+
+def test_a_folder_that_is_a_store_is_read_in_place(spark, odd_dir, store):
+    store_orders(store, Tables(spark, odd_dir)["shop_orders"])
+    files = order_table.orders_between(spark, store.root).inputFiles()
+    assert files and all(store.root in file for file in files)

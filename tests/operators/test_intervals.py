@@ -59,4 +59,4 @@ def test_admission_equals_a_replay_one_by_one(intervals, any_tasks):
     for one in INTERVALS:
         if not any(one.overlaps(other) for other in taken):
             taken.append(one)
-    assert tuples(admitted(intervals, "key", hot_groups(intervals, ["key"]))) == sorted(taken)
+    assert tuples(admitted(intervals, "key")) == sorted(taken)
