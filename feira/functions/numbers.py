@@ -13,6 +13,15 @@ def money_sum(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
 
 
+def cents(amount: Column) -> Column:
+    """An amount that a document holds as a double, as whole cents, which add up exactly."""
+    return F.rint(amount * 100).cast("bigint")
+
+
+def from_cents(total: Column) -> Column:
+    return (total.cast("decimal(20,0)") / 100).cast(MONEY)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient as a double; null instead of a division by zero."""
     return F.try_divide(_double(numerator), _double(denominator))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from feira.domain import EXPORTED_AT, FEED_ENDS_AT
 from feira.functions.json_match import contains
+from feira.operators.groups import matching
+from feira.operators.sizing import sized
 from feira.plans.changes import audit_entries, snapshot_differences
 from feira.plans.orders import current_orders
 from feira.session import concurrently
@@ -31,8 +33,13 @@ ARRIVALS = {"before": {"order_status": "shipped"}, "after": {"order_status": "de
 def write_audit_log(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append an entry for each change that the audit log lacks, and return the log. Entries are never rewritten."""
     tables = Tables(spark, data_dir)
-    entries = audit_entries(tables["order_changes"], tables["shop_orders"])
+    changes = tables["order_changes"]
     with tables.store(store_dir).transaction() as transaction:
+        if AUDIT_LOG in transaction:
+            # Only orders with a new change are looked at, but each with its whole history.
+            unlogged = changes.join(transaction.read(AUDIT_LOG), "change_id", "left_anti")
+            changes = matching(changes, sized(unlogged.select("order_id").distinct()), ["order_id"])
+        entries = audit_entries(changes, tables["shop_orders"])
         log.info("%d audit entries added", transaction.insert_absent(AUDIT_LOG, entries, ["change_id"]).count)
     return transaction.read(AUDIT_LOG)
 

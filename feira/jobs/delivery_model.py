@@ -58,7 +58,8 @@ def with_purchase_facts(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def train(store: Store, examples: DataFrame) -> Snapshot:
     """Fit and save the model on orders with their purchase facts and ``actual_days``. Without any, it predicts 0."""
-    median = examples.agg(F.percentile_approx("actual_days", 0.5)).first()[0]
+    by_hour = examples.groupBy((F.rint(F.col("actual_days") * 24) / 24).alias("days")).count()
+    median = by_hour.agg(F.percentile("days", 0.5, F.col("count"))).first()[0]
     model = {"median_days": median or 0.0, "intercept": 0.0, "weights": {}}
     if median is not None:
         features = array_to_vector(F.array(*map(_feature, FEATURES)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feira.domain import GROWING_PERIODS, PURCHASED, Period, in_any, names_holding
 from feira.functions.dates import utc
-from feira.functions.numbers import MONEY, percentage
+from feira.functions.numbers import cents, percentage
 from feira.jobs.sync import Mode, sync_orders
 from feira.operators.groups import union_all
 from feira.plans.changes import snapshot_differences
@@ -45,11 +45,11 @@ def totals_by_state(
     return (
         store.read(ORDERS)
         .where(in_any(periods, "purchase_date"))
-        .selectExpr("purchase_date", "customer.state", f"CAST(payment_total AS {MONEY}) AS paid")
+        .select("purchase_date", "customer.state", cents(F.col("payment_total")).alias("paid"))
         .withColumn("window_name", F.explode(names_holding(periods, "purchase_date")))
         .where("window_name IS NOT NULL")
         .groupBy("window_name", "state")
-        .agg(F.count("*").alias("documents"), F.sum("paid").cast("double").alias("total"))
+        .agg(F.count("*").alias("documents"), (F.sum("paid") / 100).alias("total"))
     )
 
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.domain import CITY_WIDTH, STATE_WIDTH
 from feira.functions.dates import parse_utc
 from feira.functions.geodesy import geojson_point
-from feira.functions.numbers import MONEY, money_sum
+from feira.functions.numbers import cents, from_cents
 from feira.functions.text import cut, empty_to_null
 from feira.operators.groups import first_per_key, matching
 from feira.operators.sizing import sized
@@ -37,8 +37,11 @@ def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, p
         "order_purchase_timestamp AS purchase_date",
         "named_struct('customer_id', customer_id, 'state', customer_state, 'city', customer_city) AS customer",
     )
-    lines = items.groupBy("order_id").agg(
-        F.expr("sort_array(collect_set(struct(order_item_id, product_id, seller_id, price, freight_value))) AS lines")
+    item = "struct(product_id, seller_id, double(price) AS price, double(freight_value) AS freight_value)"
+    lines = (
+        items.selectExpr("order_id", f"struct(order_item_id, {item} AS item) AS line")
+        .groupBy("order_id")
+        .agg(F.expr("sort_array(collect_set(line)).item AS items"))
     )
     paid = (
         distinct_payments(payments, "payment_type")
@@ -48,16 +51,12 @@ def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, p
             F.expr("min_by(payment_type, struct(-payment_value, payment_sequential)) AS payment_type_main"),
         )
     )
-    item = (
-        "named_struct('product_id', line.product_id, 'seller_id', line.seller_id,"
-        " 'price', CAST(line.price AS double), 'freight_value', CAST(line.freight_value AS double))"
-    )
     return (
         headers.join(lines, "order_id", "left")
         .join(paid, "order_id", "left")
         .selectExpr(
             *headers.columns,
-            f"coalesce(transform(lines, line -> {item}), array()) AS items",
+            "coalesce(items, array()) AS items",
             "CAST(coalesce(payment_total, 0) AS double) AS payment_total",
             "payment_type_main",
         )
@@ -75,17 +74,17 @@ def documents_of(orders: DataFrame, tables: Tables) -> DataFrame:
 
 
 def totals_by_status(orders: DataFrame) -> DataFrame:
-    """What a collection of order documents holds, per status. Amounts are added as decimals, so they are exact."""
-    items_total = (
-        f"aggregate(items, CAST(0 AS {MONEY}), (total, item) ->"
-        f" CAST(total + CAST(item.price AS {MONEY}) + CAST(item.freight_value AS {MONEY}) AS {MONEY}))"
-    )
+    """What a collection of order documents holds, per status. Items count with their freight."""
+
+    def with_item(total: Column, item: Column) -> Column:
+        return total + cents(item.price) + cents(item.freight_value)
+
     return orders.groupBy("status").agg(
         F.expr("count(*) AS documents"),
         F.expr("count_if(size(items) = 0) AS without_items"),
         F.expr("sum(size(items)) AS item_lines"),
-        money_sum(F.expr(items_total)).alias("items_total"),
-        money_sum(F.col("payment_total").cast(MONEY)).alias("payment_total"),
+        from_cents(F.sum(F.aggregate("items", F.lit(0).cast("bigint"), with_item))).alias("items_total"),
+        from_cents(F.sum(cents(F.col("payment_total")))).alias("payment_total"),
     )
 
 

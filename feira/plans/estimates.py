@@ -15,6 +15,9 @@ COUNTED_IDS = {"orders": "order_id", "customers": "customer_id", "sellers": "sel
 # A sketch keeps the 2**14 smallest hashes. It is exact up to that many ids, with a standard error of 0.8% beyond.
 SKETCH_BITS = 14
 
+# The sketches of a month are first merged in this many tasks, so that no single one receives those of all others.
+MERGE_TASKS = 128
+
 # A latency estimate is off by at most one part in this many of the ranks.
 RANK_ACCURACY = 2_500
 
@@ -24,10 +27,21 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     orders = tables["shop_orders"].select("order_id", "customer_id", utc_month(PURCHASED).alias("month"))
     sketches = (F.theta_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in COUNTED_IDS.items())
-    months = tables["order_items"].join(orders, "order_id").groupBy("month").agg(F.count("*").alias("rows"), *sketches)
-    estimates = (F.theta_sketch_estimate(F.theta_union_agg(name, SKETCH_BITS)).alias(name) for name in COUNTED_IDS)
-    periods = months.withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
-    return periods.groupBy("period").agg(F.sum("rows").alias("item_rows"), *estimates)
+    merged = [F.sum("item_rows").alias("item_rows")]
+    merged += [F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in COUNTED_IDS]
+    return (
+        tables["order_items"]
+        .join(orders, "order_id")
+        .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
+        .groupBy("month", "merge_task")
+        .agg(F.count("*").alias("item_rows"), *sketches)
+        .groupBy("month")
+        .agg(*merged)
+        .withColumn("period", F.explode(F.array(month_label("month"), F.lit("all"))))
+        .groupBy("period")
+        .agg(*merged)
+        .withColumns({name: F.theta_sketch_estimate(name) for name in COUNTED_IDS})
+    )
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

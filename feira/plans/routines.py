@@ -69,12 +69,12 @@ def register_category_search(tables: Tables) -> None:
 
 
 def run_sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
-    """Run a Spark SQL statement, with all views and functions that the folder's tables allow."""
+    """Run a Spark SQL statement over the folder's tables, with those of the functions that it names."""
     tables = Tables(spark, data_dir)
     register_tables(tables)
-    if "products" in tables:
+    if "complete_category" in statement.lower():
         register_category_search(tables)
-    if "customers" in tables and "geolocation" in tables:
+    if "shipping_cost" in statement.lower():
         register_shipping_cost(tables)
     return spark.sql(statement)
 

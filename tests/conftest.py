@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from feira.session import MAX_GROUP_ROWS, build_session
+from feira.session import MAX_GROUP_ROWS, build_session, concurrently
 from feira.sources.exports import Exports
 from feira.sources.files import Files
 from feira.sources.store import Store
 from feira.sources.tables import Tables
 from tests import odd_market
-from tests.support import export_tables, sample_dir, settings, write_tables
+from tests.support import assert_same_rows, export_tables, run_sql, sample_dir, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +62,23 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture
+def compare_with_sql(spark: SparkSession, small_dir: str, odd_dir: str, empty_dir: str) -> Callable[..., None]:
+    """Asserts that a query returns the rows of its SQL on the ordinary, the odd and the empty tables."""
+
+    def compare(query: Callable[[SparkSession, str], DataFrame], sql: str, folder: str) -> None:
+        try:
+            assert_same_rows(query(spark, folder), run_sql(sql, folder))
+        except AssertionError as error:
+            error.add_note(f"on the tables in {folder}")
+            raise
+
+    def compare_on_all(query: Callable[[SparkSession, str], DataFrame], sql: str) -> None:
+        concurrently(spark, *(partial(compare, query, sql, folder) for folder in (small_dir, odd_dir, empty_dir)))
+
+    return compare_on_all
+
+
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Makes small tables take the plans for huge ones: a dozen rows are a hot group, and nothing is broadcast."""

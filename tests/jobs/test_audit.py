@@ -14,8 +14,8 @@ from tests.support import add_file, assert_same_rows, at, for_each_query, run_sq
         changes.table_activity: changes_sql.TABLE_ACTIVITY,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 def test_the_log_equals_sql(spark, data_dir):

@@ -4,7 +4,7 @@ from feira.functions.dates import utc
 from feira.jobs import order_table, order_table_sql
 from feira.sources.order_years import ORDERS, declared_years, store_orders
 from feira.sources.tables import Tables
-from tests.support import assert_same_rows, executed_plan, for_each_query, read_csv, run_sql, tuples
+from tests.support import executed_plan, for_each_query, read_csv, tuples
 
 
 @for_each_query(
@@ -16,8 +16,8 @@ from tests.support import assert_same_rows, executed_plan, for_each_query, read_
         order_table.find_orders: order_table_sql.FOUND_ORDERS,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 def test_a_new_year_touches_only_the_default_partition(spark, odd_dir, store, stopped):

@@ -13,8 +13,8 @@ from tests.support import assert_same_rows, at, for_each_query, run_sql, tuples,
         publish_marts.refresh_after_changes: publish_marts_sql.CONTROL_TOTALS,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 def test_five_customers_get_one_quintile_each(spark, tmp_path):

@@ -5,17 +5,7 @@ from feira.jobs.sync import EPOCH, SyncRun
 from feira.plans import documents, quality_sql
 from feira.sources.tables import Tables
 from tests.rows import change, customer, item, order, payment, product, review
-from tests.support import (
-    add_file,
-    arrow_table,
-    assert_same_rows,
-    at,
-    for_each_query,
-    records,
-    run_sql,
-    tuples,
-    write_tables,
-)
+from tests.support import add_file, arrow_table, assert_same_rows, at, for_each_query, records, tuples, write_tables
 
 
 @for_each_query(
@@ -33,8 +23,8 @@ from tests.support import (
         validation.document_violations: quality_sql.DOCUMENT_VIOLATIONS,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 @pytest.fixture

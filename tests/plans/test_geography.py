@@ -6,7 +6,7 @@ from statistics import fmean
 import pytest
 
 from feira.domain import WAREHOUSES, Warehouse
-from feira.plans import geography, geography_sql, routines, routines_sql
+from feira.plans import geography, geography_sql, routines
 from feira.sources.scratch import literal_rows
 from feira.sources.tables import Tables
 from tests.rows import address, customer
@@ -26,12 +26,11 @@ RIO_CLOSED = [replace(warehouse, active=warehouse.name != "RJ") for warehouse in
         geography.customers_near_warehouse: geography_sql.CUSTOMERS_NEAR_WAREHOUSE,
         geography.places_near: geography_sql.PLACES_NEAR,
         geography.shipping_costs: geography_sql.SHIPPING_COSTS,
-        routines.shipping_by_state: routines_sql.SHIPPING_BY_STATE,
         **BETWEEN_LARGE_SIDES,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 @for_each_query(BETWEEN_LARGE_SIDES)

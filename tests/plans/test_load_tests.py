@@ -13,8 +13,8 @@ from tests.support import assert_same_rows, for_each_query, read_csv, run_sql, t
         load_tests.tuning_gains: load_tests_sql.TUNING_GAINS,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 def test_percentiles_of_hot_steps_equal_sql(spark, odd_dir, tiny_tasks):

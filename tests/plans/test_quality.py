@@ -1,6 +1,6 @@
 from feira.plans import quality, quality_sql
 from tests.rows import item, order, payment
-from tests.support import assert_same_rows, for_each_query, run_sql, tuples, write_tables
+from tests.support import for_each_query, tuples, write_tables
 
 
 @for_each_query(
@@ -12,8 +12,8 @@ from tests.support import assert_same_rows, for_each_query, run_sql, tuples, wri
         quality.payment_fanout: quality_sql.PAYMENT_FANOUT,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 def test_fanout_spares_an_order_with_one_item_and_one_payment(spark, tmp_path):

@@ -4,7 +4,7 @@ from decimal import Decimal
 from feira.functions.dates import utc
 from feira.plans import reports, reports_sql
 from tests.rows import item, order, product
-from tests.support import assert_same_rows, for_each_query, run_sql, tuples, write_tables
+from tests.support import for_each_query, tuples, write_tables
 
 
 @for_each_query(
@@ -21,8 +21,8 @@ from tests.support import assert_same_rows, for_each_query, run_sql, tuples, wri
         reports.open_orders: reports_sql.OPEN_ORDERS,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 def test_months_weigh_equally_and_an_order_counts_in_each_of_its_categories(spark, tmp_path):

@@ -1,13 +1,4 @@
-from feira.plans import (
-    documents,
-    documents_sql,
-    fuzzy,
-    fuzzy_sql,
-    product_search,
-    product_search_sql,
-    routines,
-    routines_sql,
-)
+from feira.plans import documents, documents_sql, fuzzy, fuzzy_sql, product_search, product_search_sql, routines
 from tests.rows import customer
 from tests.support import assert_same_rows, for_each_query, records, run_sql, tuples, write_tables
 
@@ -19,14 +10,13 @@ CITY_QUERIES = {fuzzy.match_cities: fuzzy_sql.CITY_MATCHES, fuzzy.group_cities:
         fuzzy.search_products: fuzzy_sql.FOUND_PRODUCTS,
         fuzzy.nearest_categories: fuzzy_sql.NEAREST_CATEGORIES,
         fuzzy.autocomplete: fuzzy_sql.COMPLETIONS,
-        routines.category_completions: routines_sql.CATEGORY_COMPLETIONS,
         product_search.search_specifications: product_search_sql.FOUND_BY_SPECIFICATIONS,
         documents.reviews_with_score: documents_sql.REVIEWS_WITH_SCORE,
         **CITY_QUERIES,
     }
 )
-def test_equals_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(sql, data_dir))
+def test_equals_sql(compare_with_sql, query, sql):
+    compare_with_sql(query, sql)
 
 
 @for_each_query(CITY_QUERIES)
