@@ -23,7 +23,7 @@ from feira.commands import TOPICS
 from feira.session import build_session
 from feira.sources.exports import Exports
 from feira.sources.report_folder import ReportFolder
-from feira.sources.store import Store
+from feira.sources.store import ConcurrentWriteError, MissingTableError, Store
 from feira.sources.tables import Tables
 
 # Parameters of these types are given as a folder, under these names.
@@ -37,7 +37,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feira").setLevel(logging.INFO)
     spark = spark or build_session(f"feira {options.command}")
-    result = options.function(**_arguments(options, spark))
+    try:
+        result = options.function(**_arguments(options, spark))
+    except (MissingTableError, ConcurrentWriteError) as error:
+        raise SystemExit(f"feira {options.command}: {error}") from error
     if not isinstance(result, DataFrame):
         return
     if options.output:

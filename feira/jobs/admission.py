@@ -12,7 +12,10 @@ REFUSED = "promotions_refused"
 
 
 def admit_promotions(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Replace the stored accepted and refused promotions, and return the outcome of each."""
+    """Replace the stored accepted and refused promotions, and return the outcome of each.
+
+    Afterwards no two accepted promotions of a product overlap, so every sale has at most one discount.
+    """
     tables = Tables(spark, data_dir)
     with tables.store(store_dir).transaction() as transaction:
         transaction.clear(ACCEPTED)

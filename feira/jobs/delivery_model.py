@@ -30,6 +30,9 @@ MODEL_NOTE = "delivery_model"
 ARRIVED = "order_delivered_customer_date"
 REGULARISATION = 0.001
 
+# The last digits of a fitted weight depend on the order in which tasks finish. Without them, training is repeatable.
+WEIGHT_DECIMALS = 5
+
 # Promises and predictions beyond this many days are taken to be this long.
 LONGEST_DAYS = 365
 
@@ -65,7 +68,8 @@ def train(store: Store, examples: DataFrame) -> Snapshot:
         features = array_to_vector(F.array(*map(_feature, FEATURES)))
         rows = examples.select(features.alias("features"), F.log1p("actual_days").alias("label"))
         fitted = LinearRegression(solver="normal", regParam=REGULARISATION).fit(rows)
-        model |= {"intercept": fitted.intercept, "weights": dict(zip(FEATURES, fitted.coefficients.toArray().tolist()))}
+        model["intercept"] = round(fitted.intercept, WEIGHT_DECIMALS)
+        model["weights"] = dict(zip(FEATURES, fitted.coefficients.toArray().round(WEIGHT_DECIMALS).tolist()))
     with store.transaction() as transaction:
         transaction.notes[MODEL_NOTE] = model
     return transaction

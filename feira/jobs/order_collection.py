@@ -63,7 +63,11 @@ def find_documents(
 
 
 def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """How far the collection has fallen behind: current orders against documents per status, and overall coverage."""
+    """How far the collection has fallen behind: current orders against documents per status, and overall coverage.
+
+    Run it after a sync to see whether readers of the documents get the same picture as readers of the tables.
+    ``coverage_pct`` is all documents as a share of all current orders.
+    """
     tables = Tables(spark, data_dir)
     stored = _synced(tables, store_dir, "order_id", "status").read(ORDERS)
     counts = (
@@ -71,6 +75,7 @@ def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None
         .groupBy("status")
         .agg(F.expr("count_if(current) AS source_orders"), F.expr("count_if(NOT current) AS documents"))
     )
+    # There is one row per status by now, so a single window is safe.
     everything = Window.partitionBy()
     coverage = percentage(F.sum("documents").over(everything), F.sum("source_orders").over(everything))
     return counts.selectExpr(
@@ -90,7 +95,10 @@ def stale_documents(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def attach_review_scores(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Give each order document the score of its last valid review, rewriting only those whose score changes."""
+    """Give each order document the score of its last valid review, rewriting only those whose score changes.
+
+    A sync leaves the score empty, so run this after it. Returns every document's status, score and number of reviews.
+    """
     tables = Tables(spark, data_dir)
     store = _synced(tables, store_dir, "order_id", "status", "CAST(NULL AS int) AS review_score")
     scores = materialize(

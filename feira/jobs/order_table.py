@@ -79,7 +79,10 @@ def extend_years(
 
 
 def insert_new_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Append the orders of the change feed that the table lacks, each as first published. No stored row changes."""
+    """Append the orders of the change feed that the table lacks, each as first published. No stored row changes.
+
+    An order is known by its id and purchase time. Returns all orders, marking those that this run ``inserted``.
+    """
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
     store_orders(store, tables["shop_orders"])
@@ -102,7 +105,10 @@ def orders_between(
     first: datetime = utc(2018),
     last: datetime = utc(2018, 12, 31),
 ) -> DataFrame:
-    """The orders purchased from the instant ``first`` to the instant ``last``, both included."""
+    """The orders purchased from the instant ``first`` to the instant ``last``, both included.
+
+    Only the partitions of the years in that range are read.
+    """
     period = Period("range", first, last + timedelta(microseconds=1))
     return read_periods(_stored(spark, data_dir, store_dir), [period]).select("order_id", "order_status", PURCHASED)
 

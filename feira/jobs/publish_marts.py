@@ -100,13 +100,15 @@ def refresh_after_changes(
 ) -> DataFrame:
     """Rebuild all three marts from the current orders, and return their control totals before and after.
 
-    A store without marts first gets those of the exported orders.
+    A store that has a change feed but no marts yet first gets those of the exported orders, so that the totals show
+    what the feed has changed.
     """
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
     orders, before = tables["shop_orders"], store.snapshot()
-    if VERSION_NOTE not in before.notes:
-        before = refresh_marts(store, orders, tables, as_of)
     if "order_changes" in tables:
+        if VERSION_NOTE not in before.notes:
+            before = refresh_marts(store, orders, tables, as_of)
         orders = current_orders(orders, tables["order_changes"])
-    return control_totals(before).union(control_totals(refresh_marts(store, orders, tables, as_of)))
+    after = refresh_marts(store, orders, tables, as_of)
+    return union_all(control_totals(version) for version in (before, after) if VERSION_NOTE in version.notes)

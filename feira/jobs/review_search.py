@@ -96,7 +96,7 @@ def search_ranked(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    text: str = "as entregas atrasadas de produtos quebrados -excelente",
+    text: str = 'as entregas atrasadas de produtos quebrados -excelente -"muito bom"',
 ) -> DataFrame:
     """The reviews that match a search in any inflection, from the most to the least relevant by BM25F.
 

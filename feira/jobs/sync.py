@@ -137,7 +137,11 @@ def replace_order_documents(transaction: Transaction, tables: Tables) -> Written
 def full_order_sync(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, run_at: datetime = EXPORTED_AT
 ) -> DataFrame:
-    """Run a full order sync and return the collection."""
+    """Run a full order sync and return the collection.
+
+    Applications can then read an order with its customer, items and payments as one row, without any join. Each
+    document is stamped with ``run_at``.
+    """
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
     sync_orders(tables, store, Mode.FULL, run_at=run_at)
@@ -165,7 +169,11 @@ def caught_up_orders(
 def catch_up_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:
-    """Catch up with the change feed and return what each run did."""
+    """Catch up with the change feed and return what each run did.
+
+    One row per run gives the documents extracted, inserted and updated, and then the size of the collection and its
+    high-water mark.
+    """
     tables = Tables(spark, data_dir)
     runs = catch_up_orders(tables, tables.store(store_dir), cutoffs)
     counts = "extracted bigint, inserted bigint, updated bigint, total_documents bigint"

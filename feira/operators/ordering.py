@@ -78,7 +78,7 @@ def _in_windows(
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position") -> DataFrame:
-    """Number all rows from 1: one range-partitioned sort, and then each partition's offset."""
+    """Number all rows from 1 by one range-partitioned sort. Only the size of each partition is collected."""
     ranked = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ranked.groupBy(partition).count().collect())

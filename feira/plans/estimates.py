@@ -23,7 +23,10 @@ RANK_ACCURACY = 2_500
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many orders, customers, sellers and products had sales, per month and over ``all`` months."""
+    """About how many orders, customers, sellers and products had sales, per month and over ``all`` months.
+
+    Exact counts would shuffle every id four times over. Estimates are typically within 1%; ``item_rows`` is exact.
+    """
     tables = Tables(spark, data_dir)
     orders = tables["shop_orders"].select("order_id", "customer_id", utc_month(PURCHASED).alias("month"))
     sketches = (F.theta_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in COUNTED_IDS.items())

@@ -46,7 +46,11 @@ HISTOGRAMS = {
 
 
 def key_figures(exports: Exports) -> DataFrame:
-    """The executive summary, in one row, straight from the CSV exports. Each file is read once."""
+    """The executive summary, in one row, straight from the CSV exports. Each file is read once.
+
+    It gives revenue, the numbers of orders, customers, sellers and products, satisfaction, punctuality and the period
+    covered, before anything is loaded or validated. The size of each file goes to the log.
+    """
     orders = with_delivery_days(exports["shop_orders"])
     figures = {
         "order_payments": [
@@ -97,7 +101,10 @@ def key_figures(exports: Exports) -> DataFrame:
 
 
 def lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many orders have each number of items, and each number of payments."""
+    """How many orders have each number of items, and each number of payments.
+
+    It tells how far a join to either table multiplies the orders, and how long the arrays in order documents get.
+    """
     tables = Tables(spark, data_dir)
     lines = union_all(
         tables[source].selectExpr(f"'{source}' AS source", "order_id") for source in ("order_items", "order_payments")
@@ -107,7 +114,10 @@ def lines_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per month, with each month's first and last purchase."""
+    """Orders per month, with each month's first and last purchase.
+
+    It shows growth and seasons. Orders of every status count, and a month without any has no row.
+    """
     orders = Tables(spark, data_dir)["shop_orders"]
     months = orders.groupBy(utc_month(PURCHASED).alias("first_day")).agg(
         F.count("*").alias("orders"), F.min(PURCHASED).alias("first_purchase"), F.max(PURCHASED).alias("last_purchase")
@@ -123,7 +133,10 @@ def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders by weekday (0 is Monday) and hour of purchase, with every cell filled and a total per weekday."""
+    """Orders by weekday (0 is Monday) and hour of purchase, with every cell filled and a total per weekday.
+
+    This is the table behind a heat map of when people shop. Hours are UTC.
+    """
     orders = Tables(spark, data_dir)["shop_orders"]
     counts = orders.groupBy(F.weekday(utc_date(PURCHASED)).alias("weekday"), utc_hour(PURCHASED).alias("hour")).count()
     every_weekday = spark.sql("SELECT explode(sequence(0, 6)) AS weekday, 0 AS hour, 0L AS count")
@@ -132,7 +145,11 @@ def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency, share and rank of each status, hour, state, payment type and number of installments."""
+    """Frequency, share and rank of each status, hour, state, payment type and number of installments.
+
+    Values are taken as written, so stray spellings show up as rows of their own. Null and empty ones are left out,
+    and the shares of each field add up to 100.
+    """
     tables = Tables(spark, data_dir)
     sources = [
         tables["shop_orders"].select("order_status", utc_hour(PURCHASED).cast("string").alias("purchase_hour")),
@@ -152,9 +169,19 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_selling_categories(spark: SparkSession, data_dir: str, limit: int = 20, priced: int = 10) -> DataFrame:
-    """The translated categories with the most items sold, the first ``priced`` of them with their median price."""
+    """The translated categories with the most items sold, the first ``priced`` of them with their median price.
+
+    Items of unknown or untranslated products are left out, and names that share a translation are one category.
+    """
     tables = Tables(spark, data_dir)
-    prices = tables["order_items"].join(_translated_products(tables), "product_id").groupBy("category", "price").count()
+    prices = (
+        tables["order_items"]
+        .groupBy("product_id", "price")
+        .count()
+        .join(_translated_products(tables), "product_id")
+        .groupBy("category", "price")
+        .agg(F.sum("count").alias("count"))
+    )
     median = {"median": Quantile("price", 0.5)}
     categories = counted_quantiles(prices, ["category"], median, F.sum("count").alias("items_sold"))
     return top_per_key(categories, [], [F.desc("items_sold"), "category"], limit).select(
@@ -212,7 +239,10 @@ def histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews per score and the share of them without a message, beside the overall mean and median score."""
+    """Reviews per score and the share of them without a message, beside the overall mean and median score.
+
+    Scores outside 1 to 5 count, so that they get noticed. The overall figures come from the few rows per score.
+    """
     reviews = Tables(spark, data_dir)["order_reviews"].where("review_score IS NOT NULL")
     scores = reviews.groupBy("review_score").agg(
         F.expr("count(*) AS reviews"), F.expr("count_if(coalesce(review_comment_message, '') = '') AS silent")
@@ -237,7 +267,7 @@ def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_scores(spark: SparkSession, data_dir: str, min_scores: int = 100) -> DataFrame:
     """The mean review score of each translated category. A review counts once for every item of its order.
 
-    Reviews are summed per order first, so items and reviews are never paired with each other.
+    Scores are summed per order and then per product, so items and reviews are never paired with each other.
     """
     tables = Tables(spark, data_dir)
     reviewed_orders = (
@@ -250,6 +280,8 @@ def category_scores(spark: SparkSession, data_dir: str, min_scores: int = 100) -
     return (
         tables["order_items"]
         .join(sized(reviewed_orders), "order_id")
+        .groupBy("product_id")
+        .agg(F.sum("scores").alias("scores"), F.sum("points").alias("points"))
         .join(_translated_products(tables), "product_id")
         .groupBy("category")
         .agg(F.sum("scores").alias("scores"), ratio(F.sum("points"), F.sum("scores")).alias("mean_score"))
@@ -258,7 +290,11 @@ def category_scores(spark: SparkSession, data_dir: str, min_scores: int = 100) -
 
 
 def delivery_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The on-time rate and the mean delivery time, promised time and delay. An order that lacks a date is late."""
+    """The on-time rate and the mean delivery time, promised time and delay. An order that lacks a date is late.
+
+    Only delivered orders count. Both spans are rounded down to whole days before they are compared, and an order is
+    on time if its delay is 0 or less.
+    """
     on_time = F.count_if(F.col("delay_days") <= 0)
     return with_delivery_days(delivered(Tables(spark, data_dir)["shop_orders"])).agg(
         F.count("*").alias("delivered_orders"),

@@ -50,7 +50,10 @@ TYPED_TERMS = ("telefono", "telefona", "celular", "esporte", "eletronik", "casa_
 
 
 def search_products(spark: SparkSession, data_dir: str, searches: Sequence[Search] = PRODUCT_SEARCHES) -> DataFrame:
-    """For each search, the products whose category name is most like its term."""
+    """For each search, the products whose category name is most like its term.
+
+    A search may also ask for a least number of photos. Equally similar products are ordered by id.
+    """
     products = Tables(spark, data_dir)["products"]
     found = products.join(sized(matching_categories(products, searches)), CATEGORY).where(
         "min_photos IS NULL OR product_photos_qty >= min_photos"
@@ -74,7 +77,10 @@ def autocomplete(
     limit: int = SUGGESTIONS,
     min_similarity: float = SUGGESTION_SIMILARITY,
 ) -> DataFrame:
-    """Category names to offer for each typed term: the most similar first, and of those the best stocked."""
+    """Category names to offer for each typed term: the most similar first, and of those the best stocked.
+
+    A term that is like no category gives no row.
+    """
     searches = [Search(term, limit, min_similarity) for term in terms]
     categories = matching_categories(Tables(spark, data_dir)["products"], searches)
     best = _best(categories, searches, F.desc("products_count"), CATEGORY)

@@ -70,7 +70,11 @@ def prefix_routes(geolocation: DataFrame, warehouses: Sequence[Warehouse]) -> Da
 
 
 def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
-    """The distance from every located customer to every active warehouse, numbered from the nearest."""
+    """The distance from every located customer to every active warehouse, numbered from the nearest.
+
+    It gives dispatch the order in which to fall back when the nearest warehouse is out of stock. A customer is
+    located if its postal prefix has a point.
+    """
     routes = _customer_routes(Tables(spark, data_dir), warehouses, len(warehouses))
     return routes.select("customer_id", "warehouse", "customer_state", "distance_m", "distance_km", "position")
 
@@ -95,7 +99,10 @@ def _customer_routes(tables: Tables, warehouses: Sequence[Warehouse], count: int
 def customers_near_warehouse(
     spark: SparkSession, data_dir: str, warehouse: Warehouse = MAIN_WAREHOUSE, radius_km: float = NEARBY_KM
 ) -> DataFrame:
-    """The customers within a radius of one warehouse, with their distance."""
+    """The customers within a radius of one warehouse, with their distance.
+
+    These are the ones that a local courier could serve. The prefix decides, not the city that a customer typed.
+    """
     tables = Tables(spark, data_dir)
     measured = with_geodesic_metres(prefix_points(tables["geolocation"]), POINT, warehouse.point)
     nearby = measured.where(F.col("metres") <= radius_km * 1000).selectExpr(ZIP, "metres / 1000 AS dist_km")
@@ -153,7 +160,10 @@ def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[War
 def shipping_costs(
     spark: SparkSession, data_dir: str, chosen: str = "RJ", warehouses: Sequence[Warehouse] = WAREHOUSES
 ) -> DataFrame:
-    """The price list: shipping to every customer from the nearest warehouse and from the ``chosen`` one."""
+    """The price list: shipping to every customer from the nearest warehouse and from the ``chosen`` one.
+
+    A customer who cannot be located has no distances and pays the base fee.
+    """
     tables = Tables(spark, data_dir)
     kinds = ("nearest", "chosen")
     prices = (
@@ -167,7 +177,10 @@ def shipping_costs(
 
 
 def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seller nearest to each located customer, however far. Of equally near ones, the smallest id wins."""
+    """The seller nearest to each located customer, however far. Of equally near ones, the smallest id wins.
+
+    Both sides can be large. They are reduced to distinct points first, which then meet in a spatial join.
+    """
     tables = Tables(spark, data_dir)
     points = materialize(prefix_points(tables["geolocation"]))
     first_sellers = _located_sellers(tables).groupBy(ZIP).agg(F.min("seller_id").alias("seller_id"))
@@ -178,7 +191,11 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = NEARBY_KM) -> DataFrame:
-    """How many customers live within a radius of each located seller."""
+    """How many customers live within a radius of each located seller.
+
+    It measures a seller's local market. A customer counts for every seller in reach, yet no pair of a customer and a
+    seller is ever formed.
+    """
     tables = Tables(spark, data_dir)
     points = materialize(prefix_points(tables["geolocation"]))
     sellers = _located_sellers(tables)

@@ -48,7 +48,11 @@ def step_summary(operations: DataFrame, percentiles: Mapping[str, Quantile] = PE
 
 
 def load_test_report(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
-    """Summarise every step, and export a CSV per suite, a JSON document per run and the comparison of engines."""
+    """Summarise every step, and export a CSV per suite, a JSON document per run and the comparison of engines.
+
+    A step is one engine and kind of query at one number of clients. Throughput is its successes over its nominal
+    length. The files go to a new folder below ``report_dir``.
+    """
     steps = materialize(step_summary(_operations(spark, data_dir, *LOAD_SUITES)))
     step = F.struct(*(name for name in steps.columns if name != "run_id"))
     settings = F.struct(
@@ -84,7 +88,11 @@ def _comparison(steps: DataFrame, clients: int) -> DataFrame:
 def break_points(
     spark: SparkSession, data_dir: str, slowdown_limit: float = SLOWDOWN_LIMIT, report_dir: str | None = None
 ) -> DataFrame:
-    """The fewest clients at which each engine and kind of query fails, or its p95 passes a multiple of one client's."""
+    """The fewest clients at which each engine and kind of query fails, or its p95 passes a multiple of one client's.
+
+    ``reason`` is "errors" or "latency" for a series that breaks, "none" for one that holds at every level, and
+    "no_baseline" for one that was never measured with a single client. The result is also exported as CSV.
+    """
     series = ["run_id", "engine", "label"]
     steps = step_summary(_operations(spark, data_dir, "concurrency"), _P95)
     baseline = F.max(F.when(F.col("concurrency") == 1, F.col("p95_ms"))).over(Window.partitionBy(*series))
@@ -113,7 +121,10 @@ def break_points(
 
 
 def scaling_factor(spark: SparkSession, data_dir: str, subsets: Sequence[Period] = GROWING_PERIODS) -> DataFrame:
-    """The p95 on each subset of the orders, and how many times it grows from the smallest subset to the largest."""
+    """The p95 on each subset of the orders, and how many times it grows from the smallest subset to the largest.
+
+    A factor near 1 means that an engine's latency does not depend on the amount of data.
+    """
     sizes = count_per_period(Tables(spark, data_dir)["shop_orders"], subsets).toDF("label", "n_orders")
     step = ["run_id", "engine", "label"]
     measured = group_quantiles(_outcomes(_operations(spark, data_dir, "scalability")), step, _P95)

@@ -20,7 +20,10 @@ QUARTILES = {"p25": Quantile("value", 0.25), "p50": Quantile("value", 0.5), "p75
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, columns, missing cells and fully repeated rows of each export."""
+    """Rows, columns, missing cells and fully repeated rows of each export.
+
+    Run it on a new delivery of files to see how much cleaning they need.
+    """
     tables = Tables(spark, data_dir)
     profiles = union_all(profile(_as_exported(tables, name), name) for name in schemas.EXPORTS)
     share = rounded_ratio(F.col("null_cells") * 100, F.col("row_count") * F.col("column_count"), 5, 2)
@@ -61,6 +64,7 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ).selectExpr(f"'{name}' AS table_name", "name AS column_name", "matching AS nulls", "total")
         for name in schemas.EXPORTS
     )
+    # There is one row per column by now, so a single window is safe.
     worst_first = Window.orderBy(F.desc("null_pct"), "table_name", "column_name")
     return (
         counts.where("nulls > 0")
@@ -71,7 +75,10 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of each export are missing together, and in how many rows. Complete rows have an empty list."""
+    """Which columns of each export are missing together, and in how many rows. Complete rows have an empty list.
+
+    It tells gaps with one cause, such as all measures of an unweighed product, from scattered ones.
+    """
     tables = Tables(spark, data_dir)
 
     def patterns(table: str) -> DataFrame:

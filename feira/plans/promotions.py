@@ -52,7 +52,11 @@ def with_refusals(promotions: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def discounted_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each item sold during a promotion of its product, with the discount. Of several, the oldest promotion counts."""
+    """Each item sold during a promotion of its product, with the discount. Of several, the oldest promotion counts.
+
+    The time of purchase decides, in any status of the order. It prices what the promotions cost as submitted, so only
+    those with a discount outside 0 to 100 are ignored.
+    """
     tables = Tables(spark, data_dir)
     items, promotions = tables["order_items"], tables["promotions"].where(_VALID_DISCOUNT)
     purchases = tables["shop_orders"].selectExpr("order_id", "unix_micros(order_purchase_timestamp) AS at")

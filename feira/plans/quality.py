@@ -14,7 +14,10 @@ from feira.sources.tables import Tables
 
 
 def value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each constrained column, how many rows break its rule. As in a SQL check, null passes."""
+    """For each constrained column, how many rows break its rule. As in a SQL check, null passes.
+
+    It shows what a database with these constraints would refuse. Values are not trimmed or cut beforehand.
+    """
     tables = Tables(spark, data_dir)
     return union_all(
         count_where(tables[table], {column: f"NOT ({rules.allowed(table, column)})" for column in columns}).selectExpr(
@@ -36,7 +39,11 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each link between two exports, how many child rows have a null or unknown parent."""
+    """For each link between two exports, how many child rows have a null or unknown parent.
+
+    Such rows vanish from every inner join without a trace, so this is worth knowing before trusting a report. A
+    parent counts whether or not it is valid itself.
+    """
     return count_orphans(Tables(spark, data_dir), rules.LINKS).selectExpr(
         "child AS child_table",
         "parent AS parent_table",

@@ -28,7 +28,10 @@ CLOSED_STATUSES = ("delivered", "canceled")
 
 
 def top_categories(spark: SparkSession, data_dir: str, year: int = 2018, limit: int = 10) -> DataFrame:
-    """The categories with the highest revenue in a year. The mean price weighs every month with sales equally."""
+    """The categories with the highest revenue in a year. The mean price weighs every month with sales equally.
+
+    It shows where the money comes from. Revenue is price plus freight of delivered items; ties go by name.
+    """
     revenue = f"revenue_{year}"
     categories = (
         _sales_mart(Tables(spark, data_dir), year)
@@ -52,7 +55,11 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_summary(spark: SparkSession, data_dir: str, as_of: datetime = FEED_ENDS_AT) -> DataFrame:
-    """Size, mean spend, mean number of orders and mean days since the last one, per customer segment."""
+    """Size, mean spend, mean number of orders and mean days since the last one, per customer segment.
+
+    It tells marketing how many customers a campaign for one segment would reach, and what they are worth. ``as_of``
+    matters only if the mart has to be derived; a published one keeps the time for which it was built.
+    """
     tables = Tables(spark, data_dir)
     customers = tables.stored_or(marts.SEGMENTS, lambda: marts.build(marts.SEGMENTS, tables, as_of=as_of))
     return customers.groupBy("segment").agg(
@@ -72,6 +79,7 @@ def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
         money_sum("gross_sales").alias("gross_sales_state"),
         rounded_mean_of_ratios("gross_sales", "total_items", 12).alias("avg_price_state"),
     )
+    # There is one row per state by now, so a single window is safe.
     ranking = Window.orderBy(F.desc("gross_sales_state"), F.asc_nulls_last("seller_state"))
     return states.withColumn("position", F.row_number().over(ranking))
 
@@ -79,7 +87,11 @@ def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def payments_by_state(
     spark: SparkSession, data_dir: str, since: datetime = utc(2017), before: datetime = utc(2019)
 ) -> DataFrame:
-    """How each state pays for its delivered orders: payment types by popularity, with mean value and installments."""
+    """How each state pays for its delivered orders: payment types by popularity, with mean value and installments.
+
+    Every payment counts, so an order that was paid in two ways appears under both. ``position`` ranks the types
+    within their state.
+    """
     tables = Tables(spark, data_dir)
     orders = delivered(tables["shop_orders"]).where(Period("report", since, before).holds(PURCHASED))
     methods = (
@@ -96,7 +108,11 @@ def payments_by_state(
 
 
 def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean days from purchase to delivery, and from delivery to the promised date, per state."""
+    """Mean days from purchase to delivery, and from delivery to the promised date, per state.
+
+    It shows where shipping is slow and where promises are too cautious. Days are fractional, and a negative
+    anticipation means that parcels arrive late on average.
+    """
     tables = Tables(spark, data_dir)
     arrived = delivered(tables["shop_orders"]).where("order_delivered_customer_date IS NOT NULL")
     return (
@@ -111,7 +127,10 @@ def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str, since: datetime = utc(2018, 6)) -> DataFrame:
-    """What was paid for each recent delivered order, with its customer's state."""
+    """What was paid for each recent delivered order, with its customer's state.
+
+    Orders without a payment or without a known customer are left out.
+    """
     tables = Tables(spark, data_dir)
     payments = _payments_with_state(tables, delivered(tables["shop_orders"]).where(F.col(PURCHASED) >= since))
     return payments.groupBy("order_id", "customer_state").agg(money_sum("payment_value").alias("total"))
@@ -131,7 +150,10 @@ def state_dashboard(
 
 
 def payments_in_periods(spark: SparkSession, data_dir: str, periods: Sequence[Period] = GROWING_PERIODS) -> DataFrame:
-    """Payments and their total per state for each period of purchase. Overlapping periods share one pass."""
+    """Payments and their total per state for each period of purchase. Overlapping periods share one pass.
+
+    The default periods are nested, so the result shows how each state's business has built up over the years.
+    """
     tables = Tables(spark, data_dir)
     orders = tables["shop_orders"].where(in_any(periods, PURCHASED))
     return (

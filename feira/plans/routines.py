@@ -42,9 +42,10 @@ RETURN
         FROM (SELECT product_category_name AS category, count(*) AS products_count FROM products GROUP BY ALL)
         WHERE category IS NOT NULL
     ), ranked AS (
-        SELECT row_number() OVER (ORDER BY score DESC, products_count DESC, category) AS position, * FROM scored
+        SELECT row_number() OVER (ORDER BY score DESC, products_count DESC, category) AS position, *
+        FROM scored WHERE score >= min_similarity
     )
-    SELECT * FROM ranked WHERE position <= most AND score >= min_similarity
+    SELECT * FROM ranked WHERE position <= most
 """
 
 

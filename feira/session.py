@@ -21,9 +21,11 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # Join by hashing instead of sorting when every partition of one side has been measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Unlike the legacy encoding, this one has min/max statistics, which time filters use to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # JSON that names a key twice is still JSON. The last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Groups above this size are spread over many tasks wherever an operator must order or hold a group.
     MAX_GROUP_ROWS: "1000000",
 }

@@ -1 +1 @@
-"""Reading and writing: input tables, CSV exports, scratch space and the transactional store."""
+"""Reading and writing: input tables, CSV exports, scratch space, reports and the store."""

@@ -41,6 +41,10 @@ MAX_PATCHES = 8
 MAX_PATCH_SHARE = 0.5
 
 
+class MissingTableError(LookupError):
+    """A table was asked for that no job has written."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed a change to the same table or note first."""
 
@@ -149,7 +153,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         if name not in self:
-            raise LookupError(f"{self.store.root} has no table {name!r} in version {self.version}")
+            raise MissingTableError(f"{self.store.root} has no table {name!r} in version {self.version}")
         table = self.tables[name]
         schema = StructType.fromJson(table.schema)
         rows = self.store.scan(schema, table.folders)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.sources import schemas
 from feira.sources.exports import Exports
-from feira.sources.store import Store
+from feira.sources.store import MissingTableError, Store
 
 # Loading renames or nests some columns. These expressions give them back their input names.
 _AS_INPUT = {
@@ -57,9 +57,11 @@ class Tables:
             return self.stored.read(name)
         if name in self.stored:
             return _in_input_shape(self.stored.read(name), name, _AS_INPUT.get(name, {}))
-        if not self._has_file(f"{name}.parquet") and self._has_file(f"{name}.csv"):
+        if self._has_file(f"{name}.parquet"):
+            return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
+        if self._has_file(f"{name}.csv"):
             return _in_input_shape(self._exported(name), name, {})
-        return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
+        raise MissingTableError(f"{self.data_dir} has no stored table {name!r}, no {name}.parquet and no {name}.csv")
 
     def names(self) -> list[str]:
         return sorted({*self.stored.tables, *(name for name in schemas.COLUMNS if name in self)})

@@ -59,6 +59,7 @@ def test_inflections_share_a_stem(spark, family, expected):
     [
         ('{"a": 12.0, "b": 1}', {"a": 12}, True),
         ('{"a": 1.2e1}', {"a": 12}, True),
+        ('{"a": 1, "a": 12}', {"a": 12}, True),
         ('{"a": "12"}', {"a": 12}, False),
         ('{"a": 1}', {"a": True}, False),
         ('{"a": null}', {"a": None}, True),

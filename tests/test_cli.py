@@ -55,3 +55,8 @@ def test_from_the_exports_to_a_report(spark, odd_exports, store, tmp_path, capsy
     feira("sql", store.root, statement, "--output", tmp_path, "--format", "csv")
     exported = read_csv(tmp_path, "sql-*/result.csv/*.csv")
     assert len(exported) == orders and all(float(row["cost"]) >= 5 for row in exported)
+
+
+def test_a_missing_table_ends_with_a_plain_message(spark, tmp_path):
+    with pytest.raises(SystemExit, match="feira monthly-volume: .* no shop_orders.parquet"):
+        main(["monthly-volume", str(tmp_path)], spark)
