@@ -19,6 +19,9 @@ STORED_ROW_BYTES = 12
 # A group at the size limit has about this many rows in the sample that looks for hot groups.
 SAMPLED_ROWS_AT_LIMIT = 200
 
+# With no more input than this, any plan is quick, and writing a result out would cost more than it saves.
+TRIVIAL_BYTES = 5 * 2**20
+
 # Input per task for steps that do much work on each row.
 HEAVY_TASK_BYTES = 2**20
 
@@ -36,8 +39,8 @@ def sized(rows: DataFrame) -> DataFrame:
     as its input, and cannot split a hot key of a join that sits right on top of one. Once written, the
     aggregate is broadcast if it is under the threshold, and otherwise joined with hot keys split.
     """
-    small = input_bytes(rows) <= max_group_rows(rows.sparkSession) * STORED_ROW_BYTES
-    return rows if small else materialize(rows)
+    trivial = min(TRIVIAL_BYTES, max_group_rows(rows.sparkSession) * STORED_ROW_BYTES)
+    return rows if input_bytes(rows) <= trivial else materialize(rows)
 
 
 def heavy_tasks(rows: DataFrame) -> int:

@@ -5,7 +5,7 @@ grid, and follows only the cells that it can neither rule out nor accept as a wh
 met as a few cells, never as all of its points. Cells are judged by their box in Earth-centred coordinates,
 so the poles and the date line need no special care.
 
-Origins and targets have the columns ``lng`` and ``lat``, and each side holds a point once.
+Origins and targets have the columns ``lng`` and ``lat``. The targets must hold each point once.
 """
 
 from __future__ import annotations
@@ -76,8 +76,8 @@ class _Grids:
         self._top_cells = sorted(found["top_cells"])
 
     def start(self, origins: DataFrame) -> DataFrame:
-        """Each origin in each occupied ``cell`` of the first grid, which has no more than 40."""
-        spread = origins.select("lng", "lat").repartition(heavy_tasks(origins), "lng", "lat")
+        """Each distinct origin in each occupied ``cell`` of the first grid, which has no more than 40."""
+        spread = origins.select("lng", "lat").repartition(heavy_tasks(origins), "lng", "lat").distinct()
         top_cells = F.lit(self._top_cells).cast("array<bigint>")
         return spread.withColumns(cartesian("lng", "lat")).withColumn("cell", F.explode(top_cells))
 

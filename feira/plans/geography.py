@@ -185,7 +185,7 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     points = materialize(prefix_points(tables["geolocation"]))
     first_sellers = _located_sellers(tables).groupBy(ZIP).agg(F.min("seller_id").alias("seller_id"))
     shops = points.join(first_sellers, ZIP).groupBy(*POINT).agg(F.min("seller_id").alias("seller_id"))
-    nearest = points.join(nearest_target(points.select(*POINT).distinct(), shops, "seller_id"), list(POINT))
+    nearest = points.join(nearest_target(points, shops, "seller_id"), list(POINT))
     per_prefix = nearest.selectExpr(ZIP, "seller_id", "metres / 1000 AS distance_km")
     return located_customers(tables).join(sized(per_prefix), ZIP).select("customer_id", "seller_id", "distance_km")
 
@@ -201,7 +201,7 @@ def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = NEARBY_KM)
     sellers = _located_sellers(tables)
     shops = points.join(sellers.select(ZIP).distinct(), ZIP, "left_semi")
     homes = points.join(customers_per_prefix(tables), ZIP).groupBy(*POINT).agg(F.sum("customers").alias("customers"))
-    reached = weight_within(shops.select(*POINT).distinct(), homes, "customers", radius_km * 1000.0)
+    reached = weight_within(shops, homes, "customers", radius_km * 1000.0)
     per_prefix = shops.join(reached, list(POINT), "left").selectExpr(
         ZIP, f"coalesce(customers, 0) AS customers_within_{radius_km}km"
     )

@@ -33,6 +33,7 @@ _SHIPPING_FUNCTIONS = (
     )}""",
 )
 
+# The ranking becomes a top-k. Filtering before it would let Spark move the scoring down to every single product.
 _COMPLETE_CATEGORY = f"""
 complete_category(typed STRING, most INT DEFAULT {SUGGESTIONS}, min_similarity DOUBLE DEFAULT {SUGGESTION_SIMILARITY}D)
 RETURNS TABLE (position INT, category STRING, similarity_score DOUBLE, products_count BIGINT)
@@ -42,10 +43,9 @@ RETURN
         FROM (SELECT product_category_name AS category, count(*) AS products_count FROM products GROUP BY ALL)
         WHERE category IS NOT NULL
     ), ranked AS (
-        SELECT row_number() OVER (ORDER BY score DESC, products_count DESC, category) AS position, *
-        FROM scored WHERE score >= min_similarity
+        SELECT row_number() OVER (ORDER BY score DESC, products_count DESC, category) AS position, * FROM scored
     )
-    SELECT * FROM ranked WHERE position <= most
+    SELECT * FROM ranked WHERE position <= most AND score >= min_similarity
 """
 
 
