@@ -1,7 +1,7 @@
 """Reading, checking and enriching the stored collection of order documents.
 
 Each function works on the collection as the last sync left it, and runs a full sync if the store has none yet.
-A collection in scratch space serves one question only, so it gets just the fields that this question reads.
+A collection in scratch space serves one question only, so it gets items and payments only if that reads them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from feira.functions.numbers import cents, percentage
 from feira.jobs.sync import Mode, sync_orders
 from feira.operators.groups import union_all
 from feira.plans.changes import snapshot_differences
-from feira.plans.documents import ORDERS, VALID_SCORE, all_order_documents, review_collection
+from feira.plans.documents import ORDER_HEADER, ORDERS, VALID_SCORE, all_order_documents, review_collection
 from feira.plans.orders import current_orders, look_up
 from feira.sources.scratch import materialize
 from feira.sources.store import Store
@@ -30,7 +30,7 @@ def items_in_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, state: str = "SP", status: str = "delivered"
 ) -> DataFrame:
     """The items of one state's orders in one status, numbered from 1. An order without items is a row numbered 0."""
-    store = _synced(Tables(spark, data_dir), store_dir, "order_id", "status", "customer", "items")
+    store = _synced(Tables(spark, data_dir), store_dir, "items")
     chosen = store.read(ORDERS).where((F.col("customer.state") == state) & (F.col("status") == status))
     return chosen.selectExpr("order_id", "customer", "posexplode_outer(items) AS (earlier, item)").selectExpr(
         "order_id", "coalesce(earlier + 1, 0) AS position", "customer.customer_id", "customer.city", "item.*"
@@ -41,7 +41,7 @@ def totals_by_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, periods: Sequence[Period] = DASHBOARD_PERIODS
 ) -> DataFrame:
     """Documents, unpaid ones included, and their payment totals per period of purchase and customer state."""
-    store = _synced(Tables(spark, data_dir), store_dir, "order_id", "purchase_date", "customer", "payment_total")
+    store = _synced(Tables(spark, data_dir), store_dir, "payment_total")
     return (
         store.read(ORDERS)
         .where(in_any(periods, "purchase_date"))
@@ -58,7 +58,8 @@ def find_documents(
 ) -> DataFrame:
     """The documents of some orders, by default of all in the change feed. Unknown ids give no row."""
     tables = Tables(spark, data_dir)
-    _, found = look_up(_synced(tables, store_dir, "*").read(ORDERS), order_ids, tables)
+    store = _synced(tables, store_dir, "items", "payment_total", "payment_type_main")
+    _, found = look_up(store.read(ORDERS), order_ids, tables)
     return found
 
 
@@ -69,7 +70,7 @@ def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None
     ``coverage_pct`` is all documents as a share of all current orders.
     """
     tables = Tables(spark, data_dir)
-    stored = _synced(tables, store_dir, "order_id", "status").read(ORDERS)
+    stored = _synced(tables, store_dir).read(ORDERS)
     counts = (
         union_all([_source(tables).selectExpr("*", "true AS current"), stored.selectExpr("*", "false AS current")])
         .groupBy("status")
@@ -86,7 +87,7 @@ def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None
 def stale_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The orders behind a difference in the counts: those whose document is missing, outdated or orphaned."""
     tables = Tables(spark, data_dir)
-    store = _synced(tables, store_dir, "order_id", "status", "purchase_date", "customer")
+    store = _synced(tables, store_dir)
     documented = store.read(ORDERS).withColumn("customer_id", F.col("customer.customer_id"))
     finding = "CASE operation WHEN 'I' THEN 'missing' WHEN 'D' THEN 'orphaned' ELSE 'outdated' END AS finding"
     return snapshot_differences(documented, _source(tables), "order_id").selectExpr(
@@ -100,7 +101,7 @@ def attach_review_scores(spark: SparkSession, data_dir: str, store_dir: str | No
     A sync leaves the score empty, so run this after it. Returns every document's status, score and number of reviews.
     """
     tables = Tables(spark, data_dir)
-    store = _synced(tables, store_dir, "order_id", "status", "CAST(NULL AS int) AS review_score")
+    store = _synced(tables, store_dir, "CAST(NULL AS int) AS review_score")
     scores = materialize(
         review_collection(tables)
         .where(VALID_SCORE)
@@ -124,7 +125,7 @@ def _source(tables: Tables) -> DataFrame:
 def _synced(tables: Tables, store_dir: str | None, *fields: str) -> Store:
     store = tables.store(store_dir)
     if store.is_scratch:
-        store.publish(ORDERS, all_order_documents(tables).selectExpr(*fields))
+        store.publish(ORDERS, all_order_documents(tables).selectExpr(*ORDER_HEADER, *fields))
     elif ORDERS not in store.snapshot():
         sync_orders(tables, store, Mode.FULL)
     return store

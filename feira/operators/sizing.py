@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.session import max_group_rows, shuffle_partitions
+from feira.session import fit_shuffles, max_group_rows, shuffle_partitions
 from feira.sources.scratch import materialize, materialize_and_measure
 
 # A low guess at the bytes that one row takes in Parquet.
@@ -32,6 +32,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def with_fitting_shuffles(table: DataFrame) -> DataFrame:
+    """A table that has just been opened, after giving its session enough shuffle partitions for it."""
+    fit_shuffles(table.sparkSession, input_bytes(table))
+    return table
+
+
 def sized(rows: DataFrame) -> DataFrame:
     """``rows`` with a size that the planner can trust: as they are if plainly small, else written out.
 

@@ -22,6 +22,9 @@ PRODUCTS = "products_catalog"
 SELLERS = "sellers_geo"
 REVIEWS = "reviews"
 
+# The fields of an order document that need neither its items nor its payments.
+ORDER_HEADER = ("order_id", "status", "purchase_date", "customer")
+
 VALID_SCORE = "review_score BETWEEN 1 AND 5"
 
 
@@ -55,7 +58,7 @@ def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, p
         headers.join(lines, "order_id", "left")
         .join(paid, "order_id", "left")
         .selectExpr(
-            *headers.columns,
+            *ORDER_HEADER,
             "coalesce(items, array()) AS items",
             "CAST(coalesce(payment_total, 0) AS double) AS payment_total",
             "payment_type_main",

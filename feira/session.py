@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -12,6 +13,14 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.feira.maxGroupRows"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+# A shuffle gets one partition for so many stored bytes, up to so many partitions. Small tables are cut finely, so that
+# a hot key stands out. For the largest, tracking more pieces would cost more than spilling does.
+PARTITION_SIZES = ((2 * 2**20, 200), (128 * 2**20, 100_000))
+
+_FITTING = threading.Lock()
 
 RUNTIME_DEFAULTS = {
     # Split the hot partitions of a join even when that costs the next aggregation its own shuffle.
@@ -63,7 +72,19 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions with which a shuffle starts, before small ones are coalesced."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS, None) or spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def fit_shuffles(spark: SparkSession, table_bytes: int) -> None:
+    """Unless the session's owner has chosen a number of shuffle partitions, keep enough for the largest table read."""
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is not None:
+        return
+    by_size = (min(table_bytes // size, most) for size, most in PARTITION_SIZES)
+    needed = max(*by_size, spark.sparkContext.defaultParallelism)
+    with _FITTING:
+        if needed > int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0):
+            spark.conf.set(_INITIAL_PARTITIONS, needed)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

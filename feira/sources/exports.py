@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from feira.operators.sizing import with_fitting_shuffles
 from feira.session import prepare
 from feira.sources import schemas
 from feira.sources.files import Files
@@ -93,7 +94,7 @@ class Exports:
         lines.write.text(f"{self.export_dir}/specifications.jsonl")
 
     def _read(self, table: str, columns: list[str]) -> DataFrame:
-        return (
+        return with_fitting_shuffles(
             self.spark.read.schema(schemas.ddl(table, columns))
             .options(**_CSV_DIALECT, enforceSchema="false", multiLine=self._read_whole_files(table))
             .csv(self.path(table))

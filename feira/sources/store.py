@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.operators.groups import latest_per_key, matching
-from feira.session import prepare
+from feira.session import fit_shuffles, prepare
 from feira.sources.files import Files
 from feira.sources.scratch import literal_rows, materialize_and_measure, scratch_folder
 
@@ -155,6 +155,7 @@ class Snapshot:
         if name not in self:
             raise MissingTableError(f"{self.store.root} has no table {name!r} in version {self.version}")
         table = self.tables[name]
+        fit_shuffles(self.store.spark, table.bytes)
         schema = StructType.fromJson(table.schema)
         rows = self.store.scan(schema, table.folders)
         if not table.patches:

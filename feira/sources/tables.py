@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.operators.sizing import with_fitting_shuffles
 from feira.sources import schemas
 from feira.sources.exports import Exports
 from feira.sources.store import MissingTableError, Store
@@ -58,7 +59,8 @@ class Tables:
         if name in self.stored:
             return _in_input_shape(self.stored.read(name), name, _AS_INPUT.get(name, {}))
         if self._has_file(f"{name}.parquet"):
-            return self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.data_dir}/{name}.parquet")
+            reader = self.spark.read.schema(schemas.ddl(name))
+            return with_fitting_shuffles(reader.parquet(f"{self.data_dir}/{name}.parquet"))
         if self._has_file(f"{name}.csv"):
             return _in_input_shape(self._exported(name), name, {})
         raise MissingTableError(f"{self.data_dir} has no stored table {name!r}, no {name}.parquet and no {name}.csv")
