@@ -46,8 +46,12 @@ TOPICS: dict[str, dict[str, Callable]] = {
         "assign-keys": rekey.assign_surrogate_keys,
         "insert-new-orders": order_table.insert_new_orders,
         "add-year": order_table.add_year_partition,
+    },
+    "Upkeep": {
         "inventory": upkeep.inventory,
         "compact": upkeep.compact_tables,
+        "colocate-orders": upkeep.colocate_orders,
+        "obsolete-folders": upkeep.obsolete_folders,
     },
     "Marts and reports": {
         "refresh-marts": publish_marts.refresh_after_changes,

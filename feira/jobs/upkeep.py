@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.session import concurrently
 from feira.sources.scratch import literal_rows
 from feira.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+ORDER_TABLES = ("shop_orders", "order_items", "order_payments")
+
 
 def inventory(store: Store, expected_rows: Mapping[str, int] | None = None) -> DataFrame:
     """The rows and bytes of every table, checked against the rows expected: ok, unexpected, empty or missing."""
@@ -33,10 +37,32 @@ def inventory(store: Store, expected_rows: Mapping[str, int] | None = None) -> D
     )
 
 
+def obsolete_folders(store: Store, kept_versions: int = 10) -> DataFrame:
+    """The data folders that none of the latest versions needs, for an operator to remove. Nothing is deleted.
+
+    Folders of jobs that were stopped are among them, so ask only while no job is writing.
+    """
+    latest = store.latest_version()
+    kept = (store.snapshot(version) for version in range(latest, 0, -1)[: max(kept_versions, 1)])
+    needed = {write for snapshot in kept for files in snapshot.tables.values() for write in files.writes}
+    paths = [f"{store.data_dir}/{write}" for write in store.files.children(store.data_dir) if write not in needed]
+    return literal_rows(store.spark, ((path, store.files.size(path)) for path in paths), "path string, bytes bigint")
+
+
 def compact_tables(store: Store, names: Sequence[str] = ()) -> None:
     """Rewrite tables into evenly sized files, by default all that were written in more than one go."""
     snapshot = store.snapshot()
-    for name in names or [name for name, files in snapshot.tables.items() if files.fragmented]:
+    for name in names or [name for name, files in snapshot.tables.items() if len(files.writes) > 1]:
         with store.transaction() as transaction:
             transaction.compact(name)
         log.info("%s compacted", name)
+
+
+def colocate_orders(store: Store, buckets: int) -> None:
+    """Bucket orders, items and payments alike, so that joins and groupings by order need no shuffle.
+
+    This pays when several marts, reports and syncs run between two loads. Aim at about 500 MB of items per bucket.
+    A bucket cannot be split, so do not use it if single orders have millions of lines.
+    """
+    with store.transaction() as transaction:
+        concurrently(store.spark, *(partial(transaction.bucket, name, "order_id", buckets) for name in ORDER_TABLES))

@@ -36,6 +36,7 @@ def group_quantiles(rows: DataFrame, key: Sequence[str], wanted: Mapping[str, Qu
     """One row per group, with the ``others`` aggregates and a column for each ``wanted`` quantile."""
 
     def summary(name: str, column: str) -> Column:
+        """The sorted values strictly inside the range, and how many precede them. Without a range, all are inside."""
         low, high = f"_range_{name}[0]", f"_range_{name}[1]"
         return F.struct(
             F.expr(f"count({column}) AS count"),

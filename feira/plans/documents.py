@@ -32,7 +32,8 @@ def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, p
     """One document per order of a known customer, with its customer, its items in line order and its payments.
 
     Items and payments are each reduced to one row per order before they meet, so neither multiplies the other.
-    The main payment type is that of the largest payment, and of the earliest among equal ones.
+    The main payment type is that of the largest payment, and of the earliest among equal ones. A document is one row,
+    so the distinct items of one order must fit in a task; copies are folded before the shuffle.
     """
     headers = orders.join(customers, "customer_id").selectExpr(
         "order_id",

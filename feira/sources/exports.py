@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +14,8 @@ from feira.sources import schemas
 from feira.sources.files import Files
 from feira.sources.scratch import literal_rows
 
+log = logging.getLogger(__name__)
+
 LINE_NO = "line_no"
 
 # RFC 4180 quoting, with outer blanks kept. Times without an offset are UTC.
@@ -114,4 +117,7 @@ class Exports:
         if self._files.size(path) <= SPLIT_ABOVE_BYTES * self._files.file_count(path):
             return True
         open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-        return not self.spark.read.text(path).where(open_quote).isEmpty()
+        if self.spark.read.text(path).where(open_quote).isEmpty():
+            return False
+        log.warning("%s has line breaks inside fields, so its large files cannot be split over tasks", path)
+        return True

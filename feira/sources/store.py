@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from feira.operators.groups import latest_per_key, matching
 from feira.session import fit_shuffles, prepare
+from feira.sources.buckets import read_bucketed, write_bucketed
 from feira.sources.files import Files
 from feira.sources.scratch import literal_rows, materialize_and_measure, scratch_folder
 
@@ -58,15 +59,17 @@ class TableFiles:
     partition_by: str | None = None
     patches: dict[str, int] = field(default_factory=dict)
     key: list[str] = field(default_factory=list)
+    # For a bucketed table: its one folder, the column and the number of buckets.
+    bucketing: list | None = None
 
     @property
     def bytes(self) -> int:
         return sum((self.folders | self.patches).values())
 
     @property
-    def fragmented(self) -> bool:
-        """Whether the rows stem from more than one write."""
-        return len({folder.split("/")[0] for folder in self.folders | self.patches}) > 1
+    def writes(self) -> set[str]:
+        """The top folder of each write that the rows stem from."""
+        return {folder.split("/")[0] for folder in self.folders | self.patches}
 
 
 @dataclass(frozen=True)
@@ -157,13 +160,18 @@ class Snapshot:
         table = self.tables[name]
         fit_shuffles(self.store.spark, table.bytes)
         schema = StructType.fromJson(table.schema)
-        rows = self.store.scan(schema, table.folders)
+        rows = self._bucketed(table, schema) if table.bucketing else self.store.scan(schema, table.folders)
         if not table.patches:
             return rows
         patched_keys = self.store.scan(schema, table.patches).select(*table.key)
         patched_rows = self._merged_patches(table).where(~F.col(REMOVED)).drop(REMOVED)
         return rows.join(patched_keys, table.key, "left_anti").unionByName(patched_rows).select(*schema.names)
 
+    def _bucketed(self, table: TableFiles, schema: StructType) -> DataFrame:
+        folder, column, buckets = table.bucketing
+        path = self.store.files.absolute(f"{self.store.data_dir}/{folder}")
+        return read_bucketed(self.store.spark, schema, path, table.partition_by, column, buckets)
+
     def _merged_patches(self, table: TableFiles) -> DataFrame:
         schema = StructType.fromJson(table.schema).add(REMOVED, "boolean")
         if len(table.patches) == 1:
@@ -189,7 +197,7 @@ class Transaction(Snapshot):
     def clear(self, name: str) -> None:
         """Empty the table, if there is one."""
         if name in self:
-            self.tables[name] = replace(self.tables[name], folders={}, patches={})
+            self.tables[name] = replace(self.tables[name], folders={}, patches={}, bucketing=None)
 
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> Written:
         """Swap one partition for ``rows``, which may belong to several. Other files stay as they are."""
@@ -197,7 +205,7 @@ class Transaction(Snapshot):
         swapped = f"/{table.partition_by}={value}"
         kept = {folder: size for folder, size in table.folders.items() if not folder.endswith(swapped)}
         written = self._write(name, rows, table.partition_by)
-        self.tables[name] = replace(table, folders=kept | written.folders)
+        self.tables[name] = replace(table, folders=kept | written.folders, bucketing=None)
         return written
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
@@ -251,6 +259,15 @@ class Transaction(Snapshot):
         partition_by = self.tables[name].partition_by
         self.replace(name, self.read(name).hint("rebalance", *filter(None, [partition_by])), partition_by)
 
+    def bucket(self, name: str, column: str, buckets: int) -> None:
+        """Rewrite a table into buckets. It stays bucketed until rows are appended or it is rewritten otherwise."""
+        rows, partition_by = self.read(name), self.tables[name].partition_by
+        folder = f"{self._new_commit_folder()}/{TABLE}={name}"
+        path = self.store.files.absolute(f"{self.store.data_dir}/{folder}")
+        write_bucketed(rows, path, partition_by, column, buckets)
+        folders = self._list_folders(folder, partition_by)
+        self.tables[name] = replace(self.tables[name], folders=folders, patches={}, bucketing=[folder, column, buckets])
+
     def commit(self) -> None:
         """Publish the changes on top of whatever other jobs have done to other tables meanwhile."""
         base = self.base
@@ -286,7 +303,7 @@ class Transaction(Snapshot):
             smaller = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
             merged = self._write(name, self.store.scan(schema, smaller).hint("rebalance"))
             folders = {folder: size for folder, size in folders.items() if folder not in smaller} | merged.folders
-        self.tables[name] = replace(table, folders=folders)
+        self.tables[name] = replace(table, folders=folders, bucketing=None if added else table.bucketing)
 
     def _require_same_columns(self, name: str, schema: StructType) -> None:
         stored = StructType.fromJson(self.tables[name].schema)

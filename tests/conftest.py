@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, export_tables, run_sql, sample_dir,
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # The zone is far from UTC because no result may depend on it. A join without a condition fails, and a task
     # that fails is tried once more.
     session = build_session(
@@ -30,6 +30,7 @@ def spark() -> SparkSession:
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -103,7 +103,7 @@ def test_attaching_scores_leaves_the_other_fields_as_they_are(spark, tables, sto
     assert_same_rows(store.read(documents.ORDERS), expected)
 
     upkeep.compact_tables(store)
-    assert not store.snapshot().tables[documents.ORDERS].fragmented
+    assert len(store.snapshot().tables[documents.ORDERS].writes) == 1
     assert_same_rows(store.read(documents.ORDERS), expected)
 
 
