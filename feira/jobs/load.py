@@ -56,6 +56,9 @@ def load_table(table: str, exports: Exports, store: Store, parents: Tables | Non
     """Validate one export against its ``parents``, by default the store's own tables, and insert its new rows."""
     if table not in exports:
         log.warning("skipping %s, which does not exist", exports.path(table))
+        # A first load goes on without rows, which leaves an empty table for the children to be checked against.
+        if table in store.snapshot():
+            return LoadReport(table, 0, 0, 0)
     checked = _checked(table, exports, parents or Tables(store.spark, store.root))
     key = list(cleaning.PRIMARY_KEYS[table])
     observation = Observation()

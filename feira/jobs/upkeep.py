@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feira.session import concurrently
 from feira.sources.scratch import literal_rows
-from feira.sources.store import Store
+from feira.sources.store import COMMIT, Store
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ def obsolete_folders(store: Store, kept_versions: int = 10) -> DataFrame:
     latest = store.latest_version()
     kept = (store.snapshot(version) for version in range(latest, 0, -1)[: max(kept_versions, 1)])
     needed = {write for snapshot in kept for files in snapshot.tables.values() for write in files.writes}
-    paths = [f"{store.data_dir}/{write}" for write in store.files.children(store.data_dir) if write not in needed]
+    writes = {name for name in store.files.children(store.data_dir) if name.startswith(f"{COMMIT}=")}
+    paths = [f"{store.data_dir}/{write}" for write in sorted(writes - needed)]
     return literal_rows(store.spark, ((path, store.files.size(path)) for path in paths), "path string, bytes bigint")
 
 

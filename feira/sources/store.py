@@ -71,6 +71,13 @@ class TableFiles:
         """The top folder of each write that the rows stem from."""
         return {folder.split("/")[0] for folder in self.folders | self.patches}
 
+    def with_folders(self, folders: dict[str, int]) -> TableFiles:
+        """Any change to its folders ends a table's bucketing."""
+        return self if folders == self.folders else replace(self, folders=folders, bucketing=None)
+
+    def with_patches(self, patches: dict[str, int], key: Sequence[str]) -> TableFiles:
+        return replace(self, patches=patches, key=list(key))
+
 
 @dataclass(frozen=True)
 class Written:
@@ -197,7 +204,7 @@ class Transaction(Snapshot):
     def clear(self, name: str) -> None:
         """Empty the table, if there is one."""
         if name in self:
-            self.tables[name] = replace(self.tables[name], folders={}, patches={}, bucketing=None)
+            self.tables[name] = self.tables[name].with_folders({}).with_patches({}, [])
 
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> Written:
         """Swap one partition for ``rows``, which may belong to several. Other files stay as they are."""
@@ -205,7 +212,7 @@ class Transaction(Snapshot):
         swapped = f"/{table.partition_by}={value}"
         kept = {folder: size for folder, size in table.folders.items() if not folder.endswith(swapped)}
         written = self._write(name, rows, table.partition_by)
-        self.tables[name] = replace(table, folders=kept | written.folders, bucketing=None)
+        self.tables[name] = table.with_folders(kept | written.folders)
         return written
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> Written:
@@ -250,7 +257,7 @@ class Transaction(Snapshot):
         written = self._write(name, patch)
         if written.folders:
             table = self.tables[name]
-            self.tables[name] = replace(table, patches=table.patches | written.folders, key=list(key))
+            self.tables[name] = table.with_patches(table.patches | written.folders, key)
             self._limit_patches(name)
         return written
 
@@ -266,7 +273,8 @@ class Transaction(Snapshot):
         path = self.store.files.absolute(f"{self.store.data_dir}/{folder}")
         write_bucketed(rows, path, partition_by, column, buckets)
         folders = self._list_folders(folder, partition_by)
-        self.tables[name] = replace(self.tables[name], folders=folders, patches={}, bucketing=[folder, column, buckets])
+        bucketing = [folder, column, buckets]
+        self.tables[name] = TableFiles(rows.schema.jsonValue(), folders, partition_by, bucketing=bucketing)
 
     def commit(self) -> None:
         """Publish the changes on top of whatever other jobs have done to other tables meanwhile."""
@@ -291,7 +299,7 @@ class Transaction(Snapshot):
         if len(table.patches) > 1 and sum(table.patches.values()) > MAX_PATCH_SHARE * table.bytes:
             self.compact(name)
         elif len(table.patches) > MAX_PATCHES:
-            self.tables[name] = replace(table, patches=self._write(name, self._merged_patches(table)).folders)
+            self.tables[name] = table.with_patches(self._write(name, self._merged_patches(table)).folders, table.key)
 
     def _add_folders(self, name: str, schema: StructType, added: dict[str, int], partition_by: str | None) -> None:
         table = self.tables.setdefault(name, TableFiles(schema.jsonValue(), {}, partition_by))
@@ -303,7 +311,7 @@ class Transaction(Snapshot):
             smaller = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]
             merged = self._write(name, self.store.scan(schema, smaller).hint("rebalance"))
             folders = {folder: size for folder, size in folders.items() if folder not in smaller} | merged.folders
-        self.tables[name] = replace(table, folders=folders, bucketing=None if added else table.bucketing)
+        self.tables[name] = table.with_folders(folders)
 
     def _require_same_columns(self, name: str, schema: StructType) -> None:
         stored = StructType.fromJson(self.tables[name].schema)

@@ -110,6 +110,12 @@ def test_a_missing_file_is_skipped_with_a_warning(spark, store, tmp_path, caplog
     assert "sellers.csv, which does not exist" in caplog.text
 
 
+def test_a_missing_file_leaves_a_loaded_table_and_its_rejects_alone(spark, loaded, tmp_path):
+    version = loaded.latest_version()
+    assert tuples(load.load_all(Exports(spark, tmp_path), loaded, ["customers"])) == [("customers", 0, 1, "OK")]
+    assert loaded.latest_version() == version
+
+
 def test_queries_read_the_loaded_store(spark, loaded):
     assert tuples(reports.top_categories(spark, loaded.root)) == [(1, "bed", 12, 1, 5)]
     assert tuples(geography.nearest_warehouse(spark, loaded.root), "customer_id", "warehouse") == [("c1", "SP")]
@@ -119,6 +125,9 @@ def test_nothing_that_is_loaded_from_odd_rows_breaks_a_rule(spark, odd_exports,
     published = records(load.load_and_publish(odd_exports, store))
     checks = records(quality.reject_counts(spark, store.root))
     assert all(check["rows_checked"] > 0 and check["rows_failed"] == 0 for check in checks)
+    for file in store.read("shop_orders").inputFiles():
+        purchases = [row.order_purchase_timestamp for row in spark.read.parquet(file).collect()]
+        assert purchases == sorted(purchases)
     assert sum(row["documents"] for row in published) == store.read("shop_orders").count()
     assert sum(row["item_lines"] for row in published) == store.read("order_items").count()
 

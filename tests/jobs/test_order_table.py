@@ -64,3 +64,9 @@ def test_a_folder_that_is_a_store_is_read_in_place(spark, odd_dir, store):
     store_orders(store, Tables(spark, odd_dir)["shop_orders"])
     files = order_table.orders_between(spark, store.root).inputFiles()
     assert files and all(store.root in file for file in files)
+
+
+def test_each_file_is_sorted_by_purchase_time(spark, odd_dir, store):
+    for file in store_orders(store, Tables(spark, odd_dir)["shop_orders"]).read(ORDERS).inputFiles():
+        purchases = [row.order_purchase_timestamp for row in spark.read.parquet(file).collect()]
+        assert purchases == sorted(purchases)

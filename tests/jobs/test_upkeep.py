@@ -1,4 +1,5 @@
 import re
+from pathlib import Path
 
 import pytest
 
@@ -24,6 +25,7 @@ def test_the_inventory_compares_counts_with_those_expected(spark, store):
 def test_only_folders_of_older_versions_are_obsolete(spark, store):
     store.publish("steady", spark.range(1))
     first, *_ = [store.publish("changing", spark.range(1)) for _ in range(3)]
+    Path(store.data_dir, "somebody else's").mkdir()
     ((path, size),) = tuples(upkeep.obsolete_folders(store, kept_versions=2))
     assert size > 0 and all(path in file for file in first.read().inputFiles())
     assert first.read().count() == 1
