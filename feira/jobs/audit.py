@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feira.domain import EXPORTED_AT, FEED_ENDS_AT
 from feira.functions.json_match import contains
-from feira.operators.groups import matching
+from feira.operators.lookups import excluding, matching
 from feira.operators.sizing import sized
 from feira.plans.changes import audit_entries, snapshot_differences
 from feira.plans.orders import current_orders
@@ -89,7 +89,7 @@ def record_snapshot(store: Store, table: str, rows: DataFrame, key: str, taken_a
         F.coalesce("changed_columns", F.array()).alias("changed_columns"),
         F.when(F.col("operation") != "D", stamp).alias("updated_at"),
     )
-    return changed.union(old.join(differences, key, "left_anti").selectExpr(key, "'N'", "array()", "updated_at"))
+    return changed.union(excluding(old, differences, [key]).selectExpr(key, "'N'", "array()", "updated_at"))
 
 
 def snapshot_table(tables: Tables, store: Store, table: str, key: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from feira.domain import PURCHASED
 from feira.jobs.sync import replace_order_documents
-from feira.operators.groups import matching, union_all
+from feira.operators.groups import union_all
+from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans import cleaning, documents
 from feira.plans.geography import PLACES, place_documents

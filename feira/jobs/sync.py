@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feira.domain import EXPORTED_AT
 from feira.functions.dates import utc
-from feira.operators.groups import matching
+from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans import documents
 from feira.plans.orders import latest_changes

@@ -32,15 +32,6 @@ def top_per_key(
     return ranked.where(F.col(position) <= limit)
 
 
-def matching(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key is in ``wanted``.
-
-    Spark cannot broadcast the preserved side of an outer or anti join. Narrowing the other side like this
-    first lets a small batch meet a large table in one scan, without shuffling the table.
-    """
-    return table.join(wanted.select(*key), list(key), "left_semi")
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

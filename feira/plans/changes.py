@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from feira.domain import ORDER_FIELDS
 from feira.functions.dates import JSON_TIMES
 from feira.operators.checks import names_that_hold
-from feira.operators.groups import matching, union_all
+from feira.operators.groups import union_all
+from feira.operators.lookups import matching
 from feira.operators.ordering import with_preceding
 from feira.operators.sizing import hot_groups
 from feira.plans.orders import CHANGE_ORDER, current_orders

@@ -10,7 +10,8 @@ from feira.functions.dates import parse_utc
 from feira.functions.geodesy import geojson_point
 from feira.functions.numbers import cents, from_cents
 from feira.functions.text import cut, empty_to_null
-from feira.operators.groups import first_per_key, matching
+from feira.operators.groups import first_per_key
+from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans.geography import ZIP, prefix_points
 from feira.plans.orders import distinct_payments
@@ -72,9 +73,10 @@ def all_order_documents(tables: Tables) -> DataFrame:
 
 
 def documents_of(orders: DataFrame, tables: Tables) -> DataFrame:
-    """The documents of a few orders. Only their own items and payments are shuffled and nested."""
+    """The documents of a few orders. Only their own customers, items and payments are shuffled."""
     items, payments = (matching(tables[name], orders, ["order_id"]) for name in ("order_items", "order_payments"))
-    return order_documents(orders, tables["customers"], items, payments)
+    customers = matching(tables["customers"], orders.select("customer_id").distinct(), ["customer_id"])
+    return order_documents(orders, customers, items, payments)
 
 
 def totals_by_status(orders: DataFrame) -> DataFrame:

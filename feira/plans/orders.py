@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.domain import ORDER_FIELDS, PURCHASED, Period, in_any
-from feira.operators.groups import latest_per_key, matching
+from feira.operators.groups import latest_per_key
+from feira.operators.lookups import excluding, matching
 from feira.sources.scratch import literal_rows
 from feira.sources.tables import Tables
 
@@ -63,6 +64,6 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 def current_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The exported orders as the change feed has left them: replaced, added or deleted by their last change."""
-    untouched = orders.join(changes.select("order_id").distinct(), "order_id", "left_anti")
+    untouched = excluding(orders, changes.select("order_id").distinct(), ["order_id"])
     changed = latest_changes(changes).where(F.col("operation") != "DELETE")
     return untouched.select("order_id", *ORDER_FIELDS).unionByName(changed.select("order_id", *ORDER_FIELDS))

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feira.operators.groups import latest_per_key, matching
+from feira.operators.groups import latest_per_key
+from feira.operators.lookups import excluding, matching
 from feira.session import fit_shuffles, prepare
 from feira.sources.buckets import read_bucketed, write_bucketed
 from feira.sources.files import Files
@@ -170,9 +171,9 @@ class Snapshot:
         rows = self._bucketed(table, schema) if table.bucketing else self.store.scan(schema, table.folders)
         if not table.patches:
             return rows
-        patched_keys = self.store.scan(schema, table.patches).select(*table.key)
-        patched_rows = self._merged_patches(table).where(~F.col(REMOVED)).drop(REMOVED)
-        return rows.join(patched_keys, table.key, "left_anti").unionByName(patched_rows).select(*schema.names)
+        untouched = excluding(rows, self.store.scan(schema, table.patches), table.key)
+        patched = self._merged_patches(table).where(~F.col(REMOVED)).drop(REMOVED)
+        return untouched.unionByName(patched).select(*schema.names)
 
     def _bucketed(self, table: TableFiles, schema: StructType) -> DataFrame:
         folder, column, buckets = table.bucketing

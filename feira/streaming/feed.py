@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.operators.groups import matching
+from feira.operators.lookups import matching
 from feira.plans.orders import CHANGE_ORDER, latest_changes
 from feira.sources.store import Transaction
 from feira.sources.tables import Tables

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from feira.domain import ORDER_FIELDS
 from feira.functions.numbers import money_sum
-from feira.operators.groups import matching, union_all
+from feira.operators.groups import union_all
+from feira.operators.lookups import matching
 from feira.plans import marts
 from feira.plans.documents import all_order_documents, documents_of
 from feira.plans.orders import current_orders

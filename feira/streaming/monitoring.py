@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.dates import JSON_TIMES, hour_start
-from feira.operators.groups import matching, union_all
+from feira.operators.groups import union_all
+from feira.operators.lookups import matching
 from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 from feira.streaming.feed import Pace, follow
