@@ -69,7 +69,7 @@ def best_covering(points: DataFrame, intervals: DataFrame, key: str, hot: HotGro
     if crowded is None:
         return directly(intervals)
 
-    timeline = _timeline(crowded.inside(intervals), key, hot)
+    timeline = sized(_timeline(crowded.inside(intervals), key))
     merged = with_preceding(
         union_all([timeline, crowded.inside(points).distinct()]),
         [key],
@@ -81,12 +81,13 @@ def best_covering(points: DataFrame, intervals: DataFrame, key: str, hot: HotGro
     return directly(crowded.outside(intervals)).unionByName(held)
 
 
-def _timeline(intervals: DataFrame, key: str, hot: HotGroups | None) -> DataFrame:
+def _timeline(intervals: DataFrame, key: str) -> DataFrame:
     """The bounds of each key as numbered steps, with the winning priority from each ``step`` to the next.
 
     Steps are grouped into aligned blocks of 1, 2, 4, ... as in a segment tree. An interval is the union of
     at most two blocks of each size, and a step lies in one of each size, so the work is n log n.
     """
+    hot = hot_groups(intervals, [key])
     numbered = with_preceding(_edges(intervals, key), [key], ["at", "priority"], hot, sums={"step": F.lit(1)})
     steps = sized(numbered.withColumn("step", F.col("step") + 1))
     spans = steps.groupBy(key, "priority").agg(F.min("step").alias("start"), F.max("step").alias("stop"))

@@ -16,8 +16,9 @@ from feira.operators.sizing import broadcastable, input_bytes
 # The bitmap has at most this many rows of 64 bits. With five million keys in it, 4% of all other rows pass.
 BITMAP_WORDS = 2**21
 
-# The bitmap pays only if the table is at least this many times as large as the batch.
-LEAST_SIZE_RATIO = 8
+# The bitmap pays only if the table is several times as large as the batch, and the batch does not fill it up.
+LEAST_SIZE_RATIO = 4
+MOST_BATCH_BYTES = 4 * 2**30
 
 
 def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -41,7 +42,8 @@ def excluding(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def _worth_a_bitmap(table: DataFrame, keys: DataFrame) -> bool:
-    return input_bytes(table) >= LEAST_SIZE_RATIO * input_bytes(keys) and not broadcastable(keys)
+    size = input_bytes(keys)
+    return size <= MOST_BATCH_BYTES and LEAST_SIZE_RATIO * size <= input_bytes(table) and not broadcastable(keys)
 
 
 def _against_bitmap(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -31,11 +31,10 @@ def with_preceding(
     An ordinary group is one window. A ``hot`` group is cut into consecutive slices, each a window of its own
     that starts from the totals of the slices before it. ``order`` must leave no ties that matter.
     """
-    sums, maxima = sums or {}, maxima or {}
-    if hot is None:
+    spark, sums, maxima = rows.sparkSession, sums or {}, maxima or {}
+    if hot is None or hot.total_rows <= max_group_rows(spark):
         return _in_windows(rows, key, order, sums, maxima)
 
-    spark = rows.sparkSession
     slices = min(math.ceil(hot.total_rows / max_group_rows(spark)), shuffle_partitions(spark))
     # Range bounds come from a sample, so the slices are written down before two plans rely on them.
     sliced = materialize(
