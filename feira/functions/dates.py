@@ -71,3 +71,8 @@ def floored_days(start: Column | str, end: Column | str) -> Column:
 def parse_utc(text: str) -> Column:
     """A ``yyyy-MM-dd HH:mm:ss`` time in UTC; null for any other form and for times that do not exist."""
     return F.when(F.col(text).rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def utc_text_sql(instant: str) -> str:
+    """SQL for the text from which :func:`parse_utc` would read the instant."""
+    return f"CAST(timestampadd(SECOND, unix_seconds({instant}), TIMESTAMP_NTZ '1970-01-01') AS string)"

@@ -49,7 +49,7 @@ def key_figures(exports: Exports) -> DataFrame:
     """The executive summary, in one row, straight from the CSV exports. Each file is read once.
 
     It gives revenue, the numbers of orders, customers, sellers and products, satisfaction, punctuality and the period
-    covered, before anything is loaded or validated. The size of each file goes to the log.
+    covered, before anything is loaded or validated. The rows and columns of each file go to the log.
     """
     orders = with_delivery_days(exports["shop_orders"])
     figures = {

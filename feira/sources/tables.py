@@ -6,12 +6,16 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.functions.dates import utc_text_sql
 from feira.operators.sizing import with_fitting_shuffles
 from feira.sources import schemas
 from feira.sources.exports import Exports
 from feira.sources.store import MissingTableError, Store
 
-# Loading renames or nests some columns. These expressions give them back their input names.
+# The reviews are loaded as a collection of documents, under a name of its own.
+_STORED_AS = {"order_reviews": "reviews"}
+
+# Loading renames, nests or parses some columns. These expressions give them back their input form.
 _AS_INPUT = {
     "geolocation": {
         "line_no": "zip_code_prefix",
@@ -30,6 +34,7 @@ _AS_INPUT = {
         "product_height_cm": "dims.height_cm",
         "product_width_cm": "dims.width_cm",
     },
+    "order_reviews": {time: utc_text_sql(time) for time in ("review_creation_date", "review_answer_timestamp")},
 }
 
 
@@ -49,15 +54,15 @@ class Tables:
 
     def __contains__(self, name: str) -> bool:
         files = (f"{name}.parquet", f"{name}.csv")
-        return name in self._frames or name in self.stored or any(map(self._has_file, files))
+        return name in self._frames or _STORED_AS.get(name, name) in self.stored or any(map(self._has_file, files))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
         if name not in schemas.COLUMNS:
             return self.stored.read(name)
-        if name in self.stored:
-            return _in_input_shape(self.stored.read(name), name, _AS_INPUT.get(name, {}))
+        if (stored_name := _STORED_AS.get(name, name)) in self.stored:
+            return _in_input_shape(self.stored.read(stored_name), name, _AS_INPUT.get(name, {}))
         if self._has_file(f"{name}.parquet"):
             reader = self.spark.read.schema(schemas.ddl(name))
             return with_fitting_shuffles(reader.parquet(f"{self.data_dir}/{name}.parquet"))

@@ -141,6 +141,8 @@ def test_reviews_keep_their_first_line_and_their_text(exports, store, caplog):
     ]
     assert "1 reviews lack" in caplog.text
     assert documents.reviews_with_score(store.spark, store.root, score=9).count() == 1
+    as_table = Tables(store.spark, store.root)["order_reviews"]
+    assert tuples(as_table, "line_no", "review_creation_date") == [(line, "2018-03-09 00:00:00") for line in (3, 4)]
 
 
 def test_places_and_sellers_get_geojson_points(exports, store):
@@ -152,3 +154,11 @@ def test_places_and_sellers_get_geojson_points(exports, store):
     assert tuples(sellers, "seller_id", "state", "location.coordinates") == [
         ("s1", None, [-46.0, -23.5]), ("s2", "SP", None),
     ]
+
+
+def test_rejected_lines_load_once_their_order_has_arrived(spark, exports, loaded, store):
+    parents = Tables(spark, loaded.root)
+    assert load.load_table("order_payments", exports, store, parents) == load.LoadReport("order_payments", 3, 1, 2)
+    parents = Tables(spark, loaded.root, {"shop_orders": exports["shop_orders"]})
+    assert load.load_table("order_payments", exports, store, parents) == load.LoadReport("order_payments", 3, 1, 1)
+    assert tuples(store.read("order_payments"), "order_id") == [("o1",), ("o2",)]

@@ -1,8 +1,15 @@
 import math
+from collections import defaultdict
+from itertools import pairwise
+from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
+from feira.functions.stemming import stem
+from feira.functions.text import folded_words
 from feira.jobs import review_search, review_search_sql
+from feira.plans.documents import review_collection
 from feira.sources.store import Store
 from feira.sources.tables import Tables
 from tests.rows import review
@@ -23,8 +30,30 @@ def test_the_word_search_equals_sql(spark, data_dir):
     assert_same_rows(review_search.search_words(spark, data_dir), run_sql(review_search_sql.FOUND_BY_WORDS, data_dir))
 
 
-def test_ranked_results_are_numbered_by_falling_score(spark, data_dir):
+def test_the_ranked_search_equals_reading_every_review(spark, data_dir):
+    fields = {name: folded_words(f"review_comment_{name}") for name in ("title", "message")}
+    stems = {f"{name}_stems": F.transform(words, stem) for name, words in fields.items()}
+    reviews = records(review_collection(Tables(spark, data_dir)).withColumns(fields | stems))
+    reviews = [row for row in reviews if row["title"] or row["message"]]
+    usual = {name: fmean([len(row[name]) for row in reviews if row[name]] or [1]) for name in fields}
+
+    def frequency(row: dict, term: str) -> float:
+        return sum(
+            weight * row[f"{name}_stems"].count(term) / (0.25 + 0.75 * len(row[name]) / usual[name])
+            for name, weight in {"title": 3, "message": 1}.items()
+        )
+
+    scores = defaultdict(float)
+    for term in ("entreg", "atras", "produt", "quebr"):
+        holders = [row for row in reviews if frequency(row, term)]
+        rarity = math.log(1 + (len(reviews) - len(holders) + 0.5) / (len(holders) + 0.5))
+        for row in holders:
+            praise = frequency(row, "excelent") or any(("muito", "bom") in pairwise(row[name]) for name in fields)
+            if not praise:
+                scores[row["review_id"]] += rarity * 2.2 * frequency(row, term) / (frequency(row, term) + 1.2)
+
     found = tuples(review_search.search_ranked(spark, data_dir), "position", "score", "review_id")
+    assert {review_id: score for _, score, review_id in found} == pytest.approx(dict(scores))
     assert [position for position, *_ in found] == list(range(1, len(found) + 1))
     assert found == sorted(found, key=lambda row: (-row[1], row[2]))
 
