@@ -15,12 +15,14 @@ from feira.sources.scratch import materialize, materialize_and_measure
 def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
     """For links between ``left`` and ``right``: each linked ``node`` and its ``component``, named by a member.
 
-    While the graph is too large for one task, every node merges into its neighbour with the smallest hash.
-    That shrinks even a long chain by a constant factor, so the number of passes is logarithmic.
+    Each task first reduces its own links to one per node. While too many remain for one task to finish, every node
+    merges into its neighbour with the smallest hash. That shrinks even a long chain by a constant factor, so the
+    number of passes is logarithmic.
     """
-    links, found = materialize_and_measure(links.select("left", "right"), F.count("*").alias("count"))
+    reduced = _components_per_task(links.select("left", "right")).toDF("left", "right")
+    links, found = materialize_and_measure(reduced, F.count("*").alias("count"))
     if found["count"] <= max_group_rows(links.sparkSession):
-        return _union_find(links)
+        return _components_per_task(links.coalesce(1))
 
     both_ends = F.explode(F.array("left", "right"))
     neighbourhoods = links.withColumn("node", both_ends).select("node", both_ends.alias("leader"))
@@ -40,8 +42,8 @@ def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
     )
 
 
-def _union_find(links: DataFrame) -> DataFrame:
-    """Finish a graph that has been counted and found to fit in one task."""
+def _components_per_task(links: DataFrame) -> DataFrame:
+    """The components that the links of each partition form on their own, by union-find."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents = {}
@@ -61,4 +63,4 @@ def _union_find(links: DataFrame) -> DataFrame:
             nodes = list(parents)
             yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})
 
-    return links.coalesce(1).mapInArrow(label, links.toDF("node", "component").schema)
+    return links.mapInArrow(label, links.toDF("node", "component").schema)

@@ -1,3 +1,5 @@
+"""Calendar arithmetic, in a session whose zone is not UTC."""
+
 from datetime import date
 
 import pytest

@@ -1,3 +1,5 @@
+"""Exact ratios and rounding."""
+
 from decimal import Decimal
 
 import pytest

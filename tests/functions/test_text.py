@@ -1,3 +1,5 @@
+"""Cleaning, trigrams, stems and JSON containment. All texts, the broken ones too, are made up for the tests."""
+
 import uuid
 
 import pytest

@@ -1,3 +1,5 @@
+"""The audit log and snapshots."""
+
 import json
 
 from feira.jobs import audit

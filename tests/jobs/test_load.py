@@ -1,3 +1,5 @@
+"""Loading exports into a store. All file contents are made up for the tests."""
+
 import pytest
 
 from feira.jobs import load, sync

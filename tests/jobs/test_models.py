@@ -1,3 +1,5 @@
+"""Both models: their coverage, held-out accuracy and use after saving."""
+
 from statistics import fmean, median
 
 import pytest

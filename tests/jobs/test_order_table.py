@@ -1,3 +1,5 @@
+"""The orders table and its yearly partitions."""
+
 import re
 
 from feira.functions.dates import utc

@@ -1,3 +1,5 @@
+"""Building and publishing the marts."""
+
 from feira.jobs import publish_marts, publish_marts_sql
 from feira.plans import marts, marts_sql, reports, reports_sql
 from feira.sources.tables import Tables

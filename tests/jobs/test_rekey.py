@@ -1,3 +1,5 @@
+"""Surrogate keys."""
+
 from feira.jobs import rekey
 from tests.rows import customer, item, order, product
 from tests.support import assert_same_rows, run_sql, tuples, write_tables

@@ -1,3 +1,5 @@
+"""Word search and ranked search over reviews."""
+
 import math
 from collections import defaultdict
 from itertools import pairwise

@@ -1,3 +1,5 @@
+"""Syncing, checking and querying the document collections."""
+
 import pytest
 
 from feira.jobs import order_collection, order_collection_sql, sync, sync_sql, upkeep, validation

@@ -1,3 +1,5 @@
+"""Inventory, obsolete folders and bucketing."""
+
 import re
 from pathlib import Path
 

@@ -1,3 +1,5 @@
+"""The warehouse register."""
+
 from feira.domain import Warehouse
 from feira.jobs import warehouses
 from feira.plans import geography_sql

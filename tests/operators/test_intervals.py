@@ -1,3 +1,5 @@
+"""Interval operators against a comparison of all pairs."""
+
 import random
 from typing import NamedTuple
 

@@ -1,3 +1,5 @@
+"""Batch look-ups against plain semi and anti joins."""
+
 import pytest
 
 from feira.operators import lookups

@@ -1,3 +1,5 @@
+"""Distributed running totals, positions and tiles against single windows, and sampling."""
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F

@@ -1,3 +1,5 @@
+"""Exact quantiles against NumPy, on awkward distributions."""
+
 import random
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""Similarity joins against scoring all pairs, and connected components."""
+
 import itertools
 import random
 from fractions import Fraction

@@ -1,3 +1,5 @@
+"""Distances against published values, and spatial joins against measuring all pairs."""
+
 import math
 import random
 

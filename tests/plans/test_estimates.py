@@ -1,3 +1,5 @@
+"""Sketches against exact figures."""
+
 import math
 
 import pytest

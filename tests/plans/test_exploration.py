@@ -1,3 +1,5 @@
+"""Profiles and the tables behind exploratory charts."""
+
 from datetime import date
 
 from feira.plans import exploration, exploration_sql, profiling, profiling_sql

@@ -1,3 +1,5 @@
+"""Distances, shipping costs and warehouse sites."""
+
 import math
 from dataclasses import replace
 from decimal import Decimal

@@ -1,3 +1,5 @@
+"""Summaries of load tests, and their exported files."""
+
 import json
 
 from feira.plans import load_tests, load_tests_sql

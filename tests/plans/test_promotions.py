@@ -1,3 +1,5 @@
+"""Overlaps, discounts and admission of promotions."""
+
 from collections import defaultdict
 
 from feira.jobs import admission

@@ -1,3 +1,5 @@
+"""The reports on broken rules, keys and links."""
+
 from feira.plans import quality, quality_sql
 from tests.rows import item, order, payment
 from tests.support import for_each_query, tuples, write_tables

@@ -1,3 +1,5 @@
+"""The business reports."""
+
 from datetime import date
 from decimal import Decimal
 

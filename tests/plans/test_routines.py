@@ -1,3 +1,5 @@
+"""The SQL functions."""
+
 import pytest
 
 from feira.plans import routines, routines_sql

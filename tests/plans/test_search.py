@@ -1,3 +1,5 @@
+"""Fuzzy search, city spellings and searches in documents."""
+
 from feira.plans import documents, documents_sql, fuzzy, fuzzy_sql, product_search, product_search_sql, routines
 from tests.rows import customer
 from tests.support import assert_same_rows, for_each_query, records, run_sql, tuples, write_tables

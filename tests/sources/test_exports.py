@@ -1,3 +1,5 @@
+"""Reading and writing CSV and JSON. All file contents are made up for the tests."""
+
 import json
 from pathlib import Path
 

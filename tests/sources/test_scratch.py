@@ -1,3 +1,5 @@
+"""Where intermediate results go."""
+
 from types import SimpleNamespace
 
 import pytest

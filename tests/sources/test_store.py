@@ -1,3 +1,5 @@
+"""Commits, upserts and what readers see meanwhile."""
+
 import random
 
 import pytest

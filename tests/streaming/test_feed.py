@@ -1,3 +1,5 @@
+"""The streams, with late and repeated changes, many batches and crashes."""
+
 import time
 from concurrent.futures import ThreadPoolExecutor
 

@@ -1,3 +1,5 @@
+"""Session defaults and concurrent jobs."""
+
 import os
 
 import pytest
