@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.lookups import matching
+from feira.operators.sizing import input_bytes
 from feira.plans.orders import CHANGE_ORDER, latest_changes
-from feira.sources.store import Transaction
+from feira.sources.store import Store, Transaction
 from feira.sources.tables import Tables
 
+BatchStep = Callable[[Transaction, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -31,14 +34,14 @@ def follow(
     tables: Tables,
     store_dir: str | None,
     target: str,
-    apply_batch: Callable[[Transaction, DataFrame], None],
+    apply_batch: BatchStep,
     pace: Pace,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Maintain the table ``target``, which starts as ``initial``, and return it once the stream has ended."""
     store = tables.store(store_dir)
-    if initial is not None and target not in store.snapshot():
-        store.publish(target, initial)
+    if initial is not None:
+        _start_from(initial, store, target, apply_batch)
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with store.transaction() as transaction:
@@ -60,6 +63,23 @@ def follow(
     return store.read(target)
 
 
+def _start_from(initial: DataFrame, store: Store, target: str, apply_batch: BatchStep) -> None:
+    """Build the table if it is new, and build it again if the tables behind it have changed size since.
+
+    A load between two runs would otherwise leave it wrong. The changes that it had received are applied once more.
+    """
+    basis, ledger = f"{target}_basis_bytes", applied_changes(target)
+    with store.transaction() as transaction:
+        if transaction.notes.get(basis) == input_bytes(initial):
+            return
+        transaction.notes[basis] = input_bytes(initial)
+        transaction.replace(target, initial)
+        if ledger in transaction:
+            received = transaction.read(ledger)
+            transaction.clear(ledger)
+            apply_batch(transaction, received)
+
+
 def applied_changes(target: str) -> str:
     """The table with the last change that ``target`` has received for each order, deletes included."""
     return f"{target}_applied"

@@ -55,21 +55,22 @@ def follow_documents(
 
 
 def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the sales mart equal to a full rebuild, given that items, products and categories do not change.
+    """Keep the sales mart equal to a full rebuild over the other tables as they were when the job started.
 
     Every figure is a sum over orders, even the count of distinct orders. So a batch subtracts what its orders
     contributed before, adds what they contribute now, and rewrites only the groups that this touches.
     """
     tables = Tables(spark, data_dir)
-    items, catalog = tables["order_items"], marts.product_categories(tables)
+    orders, items, catalog = tables["shop_orders"], tables["order_items"], marts.product_categories(tables)
 
     def adjust(transaction: Transaction, batch: DataFrame) -> None:
+        ledger = applied_changes(LIVE_SALES)
+        earlier = transaction.read(ledger) if ledger in transaction else None
         changes = take_newer(transaction, LIVE_SALES, batch)
         if changes is None:
             return
-        before = matching(tables["shop_orders"], changes, ["order_id"])
-        if applied_changes(LIVE_SALES) in transaction.base:
-            earlier = transaction.base.read(applied_changes(LIVE_SALES))
+        before = matching(orders, changes, ["order_id"])
+        if earlier is not None:
             before = current_orders(before, matching(earlier, changes, ["order_id"]))
         after = changes.where("operation != 'DELETE'")
         signed = union_all([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
@@ -96,5 +97,5 @@ def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = Non
         rows = touched.selectExpr("*", "items_count = 0 AS emptied")
         transaction.upsert(LIVE_SALES, rows, marts.SALES_KEY, removed="emptied")
 
-    exported = marts.sales_by_category_month(tables["shop_orders"], items, catalog)
+    exported = marts.sales_by_category_month(orders, items, catalog)
     return follow(tables, store_dir, LIVE_SALES, adjust, pace, exported)

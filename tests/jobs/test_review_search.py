@@ -15,7 +15,7 @@ from feira.plans.documents import review_collection
 from feira.sources.store import Store
 from feira.sources.tables import Tables
 from tests.rows import review
-from tests.support import assert_same_rows, records, run_sql, tuples, write_tables
+from tests.support import add_file, assert_same_rows, records, run_sql, tuples, write_tables
 
 # Reviews made up for these tests, as (title, message).
 REVIEWS = [
@@ -100,3 +100,11 @@ def test_scores_equal_bm25f_by_hand(spark, index_dir):
 def test_the_word_search_does_not_stem(spark, index_dir):
     found = review_search.search_words(spark, index_dir, index_dir, "a Entrega PESSIMO")
     assert tuples(found, "review_id", "score") == [("r0", 3), ("r1", 1), ("r3", 1), ("r4", 1)]
+
+
+def test_the_index_is_reused_until_the_reviews_change(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path, order_reviews=[review(1, None, "atraso")])
+    assert [review_search.search_words(spark, data_dir, store.root).count() for _ in range(2)] == [1, 1]
+    assert store.latest_version() == 1
+    add_file(data_dir, "order_reviews", [review(2, None, "defeito")])
+    assert review_search.search_words(spark, data_dir, store.root).count() == 2

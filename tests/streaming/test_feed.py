@@ -83,3 +83,14 @@ def test_batches_too_large_to_broadcast(spark, tmp_path, tiny_tasks, monkeypatch
     data_dir = write_tables(tmp_path, **odd_market.tables() | {"order_changes": feed[:130]})
     add_file(data_dir, "order_changes", feed[100:])
     assert_same_rows(query(spark, data_dir, pace=Pace(max_files_per_batch=1)), run_sql(sql, data_dir))
+
+
+@for_each_query({query: sql for query, sql in STREAMS.items() if query.__module__ == live_tables.__name__})
+def test_rows_loaded_between_two_runs_are_taken_in(spark, store, tmp_path, query, sql):
+    tables = odd_market.tables()
+    growing = ("shop_orders", "order_items", "order_changes")
+    data_dir = write_tables(tmp_path, **tables | {name: tables[name][:90] for name in growing})
+    query(spark, data_dir, store.root)
+    for name in growing:
+        add_file(data_dir, name, tables[name][90:])
+    assert_same_rows(query(spark, data_dir, store.root), run_sql(sql, data_dir))
