@@ -166,9 +166,9 @@ def load_places(exports: Exports, store: Store) -> DataFrame:
     return written.read()
 
 
-def load_and_publish(exports: Exports, store: Store) -> DataFrame:
+def load_and_publish(exports: Exports, store: Store, tables: Sequence[str] = LINKED_TABLES) -> DataFrame:
     """From the exports to a new collection of order documents. Returns what was published, per status."""
-    load_tables(exports, store)
+    load_tables(exports, store, tables)
     with store.transaction() as transaction:
         loaded = Tables(store.spark, store.root)
         published = replace_order_documents(transaction, loaded)

@@ -17,7 +17,7 @@ from feira.functions.numbers import cents, percentage
 from feira.jobs.sync import Mode, sync_orders
 from feira.operators.groups import union_all
 from feira.plans.changes import snapshot_differences
-from feira.plans.documents import ORDER_HEADER, ORDERS, VALID_SCORE, all_order_documents, review_collection
+from feira.plans.documents import EMBEDDED_TABLES, ORDERS, VALID_SCORE, review_collection
 from feira.plans.orders import current_orders, look_up
 from feira.sources.scratch import materialize
 from feira.sources.store import Store
@@ -30,7 +30,7 @@ def items_in_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, state: str = "SP", status: str = "delivered"
 ) -> DataFrame:
     """The items of one state's orders in one status, numbered from 1. An order without items is a row numbered 0."""
-    store = _synced(Tables(spark, data_dir), store_dir, "items")
+    store = _synced(Tables(spark, data_dir), store_dir, "order_items")
     chosen = store.read(ORDERS).where((F.col("customer.state") == state) & (F.col("status") == status))
     return chosen.selectExpr("order_id", "customer", "posexplode_outer(items) AS (earlier, item)").selectExpr(
         "order_id", "coalesce(earlier + 1, 0) AS position", "customer.customer_id", "customer.city", "item.*"
@@ -41,7 +41,7 @@ def totals_by_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, periods: Sequence[Period] = DASHBOARD_PERIODS
 ) -> DataFrame:
     """Documents, unpaid ones included, and their payment totals per period of purchase and customer state."""
-    store = _synced(Tables(spark, data_dir), store_dir, "payment_total")
+    store = _synced(Tables(spark, data_dir), store_dir, "order_payments")
     return (
         store.read(ORDERS)
         .where(in_any(periods, "purchase_date"))
@@ -58,9 +58,9 @@ def find_documents(
 ) -> DataFrame:
     """The documents of some orders, by default of all in the change feed. Unknown ids give no row."""
     tables = Tables(spark, data_dir)
-    store = _synced(tables, store_dir, "items", "payment_total", "payment_type_main")
+    store = _synced(tables, store_dir, *EMBEDDED_TABLES)
     _, found = look_up(store.read(ORDERS), order_ids, tables)
-    return found
+    return found.drop("etl_updated_at", "last_run")
 
 
 def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -101,7 +101,7 @@ def attach_review_scores(spark: SparkSession, data_dir: str, store_dir: str | No
     A sync leaves the score empty, so run this after it. Returns every document's status, score and number of reviews.
     """
     tables = Tables(spark, data_dir)
-    store = _synced(tables, store_dir, "CAST(NULL AS int) AS review_score")
+    store = _synced(tables, store_dir)
     scores = materialize(
         review_collection(tables)
         .where(VALID_SCORE)
@@ -122,10 +122,8 @@ def _source(tables: Tables) -> DataFrame:
     return orders.selectExpr("order_id", "customer_id", "order_status AS status", f"{PURCHASED} AS purchase_date")
 
 
-def _synced(tables: Tables, store_dir: str | None, *fields: str) -> Store:
+def _synced(tables: Tables, store_dir: str | None, *needed: str) -> Store:
     store = tables.store(store_dir)
-    if store.is_scratch:
-        store.publish(ORDERS, all_order_documents(tables).selectExpr(*ORDER_HEADER, *fields))
-    elif ORDERS not in store.snapshot():
-        sync_orders(tables, store, Mode.FULL)
+    if ORDERS not in store.snapshot():
+        sync_orders(tables, store, Mode.FULL, embedded=needed if store.is_scratch else EMBEDDED_TABLES)
     return store

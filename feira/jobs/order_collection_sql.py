@@ -21,7 +21,9 @@ JOIN (VALUES {GROWING_PERIODS}, ('since_2018', '2018-01-01', 'infinity')) period
 GROUP BY 1, 2
 """
 
-FOUND_DOCUMENTS = documents_of("(FROM shop_orders WHERE order_id IN (SELECT order_id FROM order_changes))")
+FOUND_DOCUMENTS = documents_of(
+    "(FROM shop_orders WHERE order_id IN (SELECT order_id FROM order_changes))", "CAST(NULL AS INT) AS review_score"
+)
 
 RECONCILED_STATUSES = f"""
 SELECT *, abs(source_orders - documents) AS difference, source_orders = documents AS consistent,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,60 +25,66 @@ PRODUCTS = "products_catalog"
 SELLERS = "sellers_geo"
 REVIEWS = "reviews"
 
-# The fields of an order document that need neither its items nor its payments.
-ORDER_HEADER = ("order_id", "status", "purchase_date", "customer")
-
 VALID_SCORE = "review_score BETWEEN 1 AND 5"
 
 
-def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """One document per order of a known customer, with its customer, its items in line order and its payments.
-
-    Items and payments are each reduced to one row per order before they meet, so neither multiplies the other.
-    The main payment type is that of the largest payment, and of the earliest among equal ones. A document is one row,
-    so the distinct items of one order must fit in a task; copies are folded before the shuffle.
-    """
-    headers = orders.join(customers, "customer_id").selectExpr(
+def order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """One document per order of a known customer, with its status, its time of purchase and its customer."""
+    return orders.join(customers, "customer_id").selectExpr(
         "order_id",
         "order_status AS status",
         "order_purchase_timestamp AS purchase_date",
         "named_struct('customer_id', customer_id, 'state', customer_state, 'city', customer_city) AS customer",
     )
+
+
+def with_items(documents: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's distinct ``items`` in line order.
+
+    A document is one row, so the distinct items of one order must fit in a task. Copies are folded before the shuffle.
+    """
     item = "struct(product_id, seller_id, double(price) AS price, double(freight_value) AS freight_value)"
     lines = (
         items.selectExpr("order_id", f"struct(order_item_id, {item} AS item) AS line")
         .groupBy("order_id")
         .agg(F.expr("sort_array(collect_set(line)).item AS items"))
     )
+    return documents.join(lines, "order_id", "left").withColumn("items", F.coalesce("items", F.array()))
+
+
+def with_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add ``payment_total``, and ``payment_type_main``: that of the largest payment, the earliest among equal ones."""
     paid = (
         distinct_payments(payments, "payment_type")
         .groupBy("order_id")
         .agg(
-            F.expr("sum(payment_value) AS payment_total"),
+            F.expr("double(sum(payment_value)) AS payment_total"),
             F.expr("min_by(payment_type, struct(-payment_value, payment_sequential)) AS payment_type_main"),
         )
     )
-    return (
-        headers.join(lines, "order_id", "left")
-        .join(paid, "order_id", "left")
-        .selectExpr(
-            *ORDER_HEADER,
-            "coalesce(items, array()) AS items",
-            "CAST(coalesce(payment_total, 0) AS double) AS payment_total",
-            "payment_type_main",
-        )
-    )
+    return documents.join(paid, "order_id", "left").fillna({"payment_total": 0.0})
+
+
+# Each table is reduced to one row per order before it is embedded, so neither multiplies the other.
+_EMBEDDINGS = {"order_items": with_items, "order_payments": with_payments}
+EMBEDDED_TABLES = tuple(_EMBEDDINGS)
 
 
-def all_order_documents(tables: Tables) -> DataFrame:
-    return order_documents(tables["shop_orders"], tables["customers"], tables["order_items"], tables["order_payments"])
+def all_order_documents(tables: Tables, embedded: Sequence[str] = EMBEDDED_TABLES) -> DataFrame:
+    """The documents of all exported orders, by default with both their items and their payments."""
+    documents = order_headers(tables["shop_orders"], tables["customers"])
+    for name in embedded:
+        documents = _EMBEDDINGS[name](documents, tables[name])
+    return documents
 
 
-def documents_of(orders: DataFrame, tables: Tables) -> DataFrame:
+def documents_of(orders: DataFrame, tables: Tables, embedded: Sequence[str] = EMBEDDED_TABLES) -> DataFrame:
     """The documents of a few orders. Only their own customers, items and payments are shuffled."""
-    items, payments = (matching(tables[name], orders, ["order_id"]) for name in ("order_items", "order_payments"))
     customers = matching(tables["customers"], orders.select("customer_id").distinct(), ["customer_id"])
-    return order_documents(orders, customers, items, payments)
+    documents = order_headers(orders, customers)
+    for name in embedded:
+        documents = _EMBEDDINGS[name](documents, matching(tables[name], orders, ["order_id"]))
+    return documents
 
 
 def totals_by_status(orders: DataFrame) -> DataFrame:
