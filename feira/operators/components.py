@@ -2,33 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.session import max_group_rows
+from feira.operators.sizing import sized
 from feira.sources.scratch import materialize, materialize_and_measure
 
 
-def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
-    """For links between ``left`` and ``right``: each linked ``node`` and its ``component``, named by a member.
+def connected_components(links: DataFrame) -> DataFrame:
+    """For links between ``left`` and ``right``: each linked ``node``, and as its ``component`` the smallest member.
 
-    Each task first reduces its own links to one per node. While too many remain for one task to finish, every node
-    merges into its neighbour with the smallest hash. That shrinks even a long chain by a constant factor, so the
-    number of passes is logarithmic.
+    Every node first merges into its smallest neighbour, which settles stars and cliques at once. While links remain,
+    every node merges into its neighbour with the smallest hash. That shrinks even a long chain by a constant factor,
+    so the number of passes is logarithmic. No task ever holds a component, or all neighbours of a node.
     """
-    reduced = _components_per_task(links.select("left", "right")).toDF("left", "right")
-    links, found = materialize_and_measure(reduced, F.count("*").alias("count"))
-    if found["count"] <= max_group_rows(links.sparkSession):
-        return _components_per_task(links.coalesce(1))
-
+    smallest, links = _contract(materialize(links.select("left", "right")), F.col("leader"))
+    passes = []
+    while links is not None:
+        leaders, links = _contract(links, F.xxhash64(F.lit(len(passes)), "leader"))
+        passes.append(leaders)
+    if not passes:
+        return smallest.toDF("node", "component")
+    merged = materialize(reduce(lambda later, earlier: _follow(earlier, later), reversed(passes)))
+    names = sized(merged.groupBy("leader").agg(F.min("node").alias("name")))
+    named = merged.join(names, "leader").select("node", F.col("name").alias("leader"))
+    return materialize(_follow(smallest, named).toDF("node", "component"))
+
+
+def _contract(links: DataFrame, rank: Column) -> tuple[DataFrame, DataFrame | None]:
+    """Each node's ``leader``, the first by ``rank`` of itself and its neighbours, and any links left among leaders."""
     both_ends = F.explode(F.array("left", "right"))
     neighbourhoods = links.withColumn("node", both_ends).select("node", both_ends.alias("leader"))
-    leaders = materialize(
-        neighbourhoods.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(_depth), "leader")).alias("leader"))
-    )
+    leaders = materialize(neighbourhoods.groupBy("node").agg(F.min_by("leader", rank).alias("leader")))
     contracted = (
         links.join(leaders.toDF("left", "one"), "left")
         .join(leaders.toDF("right", "other"), "right")
@@ -36,31 +43,11 @@ def connected_components(links: DataFrame, _depth: int = 0) -> DataFrame:
         .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
         .distinct()
     )
-    merged = connected_components(contracted, _depth + 1).withColumnRenamed("node", "leader")
-    return materialize(
-        leaders.join(merged, "leader", "left").select("node", F.coalesce("component", "leader").alias("component"))
-    )
-
-
-def _components_per_task(links: DataFrame) -> DataFrame:
-    """The components that the links of each partition form on their own, by union-find."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
+    contracted, found = materialize_and_measure(contracted, F.count("*").alias("count"))
+    return leaders, contracted if found["count"] else None
 
-        for batch in batches:
-            kind = batch["left"].type
-            for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-                smaller, larger = sorted((root(left), root(right)))
-                parents[larger] = smaller
-        if parents:
-            nodes = list(parents)
-            yield pa.record_batch({"node": pa.array(nodes, kind), "component": pa.array(map(root, nodes), kind)})
 
-    return links.mapInArrow(label, links.toDF("node", "component").schema)
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The nodes of ``earlier``, each with the leader that its own leader got ``later``."""
+    onward = earlier.join(later.toDF("leader", "successor"), "leader", "left")
+    return onward.select("node", F.coalesce("successor", "leader").alias("leader"))
