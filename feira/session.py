@@ -33,6 +33,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Unlike the legacy encoding, this one has min/max statistics, which time filters use to skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Ten thousand long texts in one batch would take more memory than a Python worker should need.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     # JSON that names a key twice is still JSON. The last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Groups above this size are spread over many tasks wherever an operator must order or hold a group.
