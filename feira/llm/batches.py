@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 3 * 2**20
+SLICE_BYTES = 4 * 2**20
 MEMO_BYTES = 32 * 2**20
 
 # An odd number with well mixed bits: 2**64 divided by the golden ratio.
