@@ -1,7 +1,8 @@
 """Portuguese stemming as a chain of regular expressions, after Porter's Snowball algorithm.
 
 The endings are written without accents, because shoppers often leave them out: words are folded first, so
-that "devolução" and "devolucao" reach the same stem. An adverb is first turned back into its adjective.
+that "devolução" and "devolucao" reach the same stem. A plural that changes its ending is first turned back into
+its singular, and an adverb into its adjective.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ _CONJUGATIONS = """
 # Each rule is (region, endings, replacement). "!" marks a word as shortened, which hides its end from
 # the rules that follow until the mark is taken off.
 _RULES = (
+    ("..", "[ao]es", "ao"),
+    ("..", "ns", "m"),
+    ("..", "(?<=..[aeo])is", "l"),
     (_R1, "amente", "a"),
     (_R2, _DERIVATIONS, "!"),
     (_R2, "logias?", "log!"),

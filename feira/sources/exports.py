@@ -63,11 +63,11 @@ class Exports:
         If the file does not number its lines, ``line_no`` is a struct that sorts like the lines do: the name of the
         file, the start of the part that one task read, and the row within it. That takes no shuffle.
         """
-        columns = csv_columns(table)
-        if LINE_NO not in columns or self._numbers_its_lines(table):
-            return self._read(table, columns)
+        columns, header = csv_columns(table), self._header(table)
+        if LINE_NO not in columns or LINE_NO in header or not header:
+            return self._read(table, columns, header)
         place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-        return self._read(table, schemas.exported_columns(table)).select(place.alias(LINE_NO), "*")
+        return self._read(table, schemas.exported_columns(table), header).select(place.alias(LINE_NO), "*")
 
     def or_empty(self, table: str) -> DataFrame:
         """The export, or no rows if its file is missing."""
@@ -96,16 +96,17 @@ class Exports:
         lines = categories.select(F.to_json(F.create_map("product_category_name", "specifications")))
         lines.write.text(f"{self.export_dir}/specifications.jsonl")
 
-    def _read(self, table: str, columns: list[str]) -> DataFrame:
-        return with_fitting_shuffles(
-            self.spark.read.schema(schemas.ddl(table, columns))
-            .options(**_CSV_DIALECT, enforceSchema="false", multiLine=self._read_whole_files(table))
-            .csv(self.path(table))
-        )
-
-    def _numbers_its_lines(self, table: str) -> bool:
-        header = self.spark.read.text(self.path(table)).first()
-        return header is None or LINE_NO in header.value
+    def _read(self, table: str, columns: list[str], header: str) -> DataFrame:
+        reader = self.spark.read.schema(schemas.ddl(table, columns)).options(**_CSV_DIALECT, enforceSchema="false")
+        if self._read_whole_files(table):
+            # Left to find the line end itself, the parser would also turn each CRLF inside a quoted text into LF.
+            reader = reader.options(multiLine=True, **({"lineSep": "\r\n"} if header.endswith("\r") else {}))
+        return with_fitting_shuffles(reader.csv(self.path(table)))
+
+    def _header(self, table: str) -> str:
+        """The first line, with its carriage return if it has one; empty for an empty file."""
+        first = self.spark.read.text(self.path(table), lineSep="\n").first()
+        return first.value if first else ""
 
     def _read_whole_files(self, table: str) -> bool:
         """A quoted field may span lines, and Spark can follow it only by giving each file to one task.

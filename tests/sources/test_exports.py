@@ -71,3 +71,11 @@ def test_reports_are_rounded_and_never_overwritten(spark, tmp_path):
         (file,) = Path(folder.path, "rows.csv").glob("*.csv")
         assert file.read_text() == 'share,parts\n1.23,"[1,2]"\n'
     assert folders[0].path != folders[1].path
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_breaks_are_kept_whatever_ends_the_lines(spark, tmp_path, line_end):
+    lines = [REVIEW_HEADER, 'r1,o1,5,"a\nb","c\r\nd",,x', "r2,o2,4,,e,,", ""]
+    (tmp_path / "order_reviews.csv").write_bytes(line_end.join(lines).encode())
+    texts = ("review_comment_message", "review_comment_title", "review_answer_timestamp")
+    assert tuples(Exports(spark, tmp_path)["order_reviews"], *texts) == [("c\r\nd", "a\nb", "x"), ("e", None, None)]

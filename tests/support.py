@@ -39,6 +39,8 @@ _ARROW_TYPES = {
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -86,6 +88,13 @@ def add_file(data_dir: Path | str, table: str, rows: Iterable[Mapping]) -> None:
     (folder / ".draft").rename(folder / f"part-{len(list(folder.iterdir())):03d}.parquet")
 
 
+def rewrite_file(data_dir: Path | str, table: str, rows: Iterable[Mapping]) -> int:
+    """Overwrite a table's first file, and return its size. It is not compressed, so an edit can keep that size."""
+    file = Path(data_dir, f"{table}.parquet", "part-000.parquet")
+    pq.write_table(arrow_table(table, rows), file, compression="none")
+    return file.stat().st_size
+
+
 def write_tables(data_dir: Path, **tables: Iterable[Mapping]) -> str:
     """A data folder with the given tables; all others are empty."""
     for table in schemas.COLUMNS:
