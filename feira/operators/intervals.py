@@ -111,13 +111,17 @@ def _timeline(intervals: DataFrame, key: str) -> DataFrame:
 def admitted(intervals: DataFrame, key: str) -> DataFrame:
     """The intervals that are let in when each, in order of priority, must not overlap one let in before it.
 
-    Each decision rests on earlier ones, so a task replays a whole key. A hot key is first split into chains
+    One that overlaps no other is let in at once. Among the contested ones, each decision rests on earlier ones,
+    so a task replays those of a whole key. A hot key is first split into chains
     of overlapping intervals, which are independent. Of a chain that is still too long, a task replays as
     many as it may hold; whatever overlaps the admitted ones is refused, and the rest is split again.
     """
-    waiting = intervals.select(key, "lower", "upper", "priority")
+    # The bounds ride along behind the priority, which is unique, so nothing needs to be joined back.
+    whole = F.struct("priority", "lower", "upper").alias("priority")
+    counted = materialize(overlap_counts(intervals.select(key, "lower", "upper", whole), key))
+    waiting = counted.where("overlap_count > 0").select(key, "priority.*")
+    settled = [counted.where("overlap_count = 0").select(key, "priority.*")]
     limit = min(max_group_rows(intervals.sparkSession), REPLAYED_AT_ONCE)
-    settled = []
     while hot := hot_groups(waiting, [key], limit):
         chained = materialize(_with_chain(waiting, key, hot))
         long_chains = hot_groups(chained, [key, "chain"], limit)
