@@ -19,6 +19,9 @@ PAYMENT_TYPES = ("credit_card", "debit_card", "boleto", "voucher", "not_defined"
 
 PURCHASED = "order_purchase_timestamp"
 
+# An id is unique within one export, but a later one may use it again for another purchase.
+ORDER_KEY = ("order_id", PURCHASED)
+
 # Every column of an order but its id.
 ORDER_FIELDS = (
     "customer_id",
@@ -60,6 +63,17 @@ COUNTRY = Box(south=-33.75, north=5.27, west=-73.99, east=-34.73)
 COUNTRY_WITH_MARGIN = Box(south=-34.0, north=5.3, west=-74.0, east=-34.0)
 
 
+@dataclass(frozen=True)
+class Address:
+    """A postal address, of which any part may be unknown."""
+
+    street: str | None = None
+    city: str | None = None
+    state: str | None = None
+    zip_code: str | None = None
+    country: str | None = "BR"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A depot that orders ship from."""
@@ -68,6 +82,7 @@ class Warehouse:
     lng: float
     lat: float
     active: bool = True
+    address: Address = Address()
 
     @property
     def point(self) -> tuple[float, float]:
@@ -76,9 +91,9 @@ class Warehouse:
 
 # The depots in São Paulo (the main one), Rio de Janeiro and Belo Horizonte.
 WAREHOUSES = (
-    Warehouse("SP", -46.6333, -23.5505),
-    Warehouse("RJ", -43.2096, -22.9035),
-    Warehouse("BH", -43.9352, -19.9167),
+    Warehouse("SP", -46.6333, -23.5505, address=Address(city="São Paulo", state="SP")),
+    Warehouse("RJ", -43.2096, -22.9035, address=Address(city="Rio de Janeiro", state="RJ")),
+    Warehouse("BH", -43.9352, -19.9167, address=Address(city="Belo Horizonte", state="MG")),
 )
 MAIN_WAREHOUSE = WAREHOUSES[0]
 

@@ -14,9 +14,9 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feira.domain import PURCHASED
+from feira.domain import ORDER_KEY, PURCHASED
 from feira.jobs.sync import replace_order_documents
-from feira.operators.groups import union_all
+from feira.operators.groups import latest_per_key, union_all
 from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans import cleaning, documents
@@ -61,7 +61,7 @@ def load_table(table: str, exports: Exports, store: Store, parents: Tables | Non
         if table in store.snapshot():
             return LoadReport(table, 0, 0, 0)
     checked = _checked(table, exports, parents or Tables(store.spark, store.root))
-    key = list(cleaning.PRIMARY_KEYS[table])
+    key = [name for name in (*cleaning.PRIMARY_KEYS[table], PURCHASED) if name in checked.columns]
     observation = Observation()
     with store.transaction() as transaction:
         rows = checked.selectExpr("*", "true AS absent")
@@ -81,6 +81,9 @@ def load_table(table: str, exports: Exports, store: Store, parents: Tables | Non
             partition = order_years.partition_of_purchase(order_years.declared_years(transaction))
             rows = rows.withColumn(order_years.PARTITION, F.when(F.size("reasons") == 0, partition))
             transaction.append_or_reject(table, rows, rejects_of(table), order_years.PARTITION, [PURCHASED])
+        elif table in order_years.LINE_TABLES:
+            rows = order_years.with_line_partition(rows)
+            transaction.append_or_reject(table, rows, rejects_of(table), order_years.LINE_PARTITION, [PURCHASED])
         else:
             transaction.append_or_reject(table, rows, rejects_of(table))
     report = LoadReport(table, **observation.get)
@@ -104,17 +107,27 @@ def _checked(table: str, exports: Exports, parents: Tables) -> DataFrame:
         case "shop_orders":
             return cleaning.clean_orders(rows, parents["customers"])
         case "order_items":
-            return cleaning.clean_items(rows, parents["shop_orders"], parents["products"], parents["sellers"])
+            return cleaning.clean_items(rows, _owners_of_lines(exports, parents), parents["products"], parents["sellers"])
         case "order_payments":
-            return cleaning.clean_payments(rows, parents["shop_orders"])
+            return cleaning.clean_payments(rows, _owners_of_lines(exports, parents))
     raise ValueError(f"{table} is not one of {', '.join(LINKED_TABLES)}")
 
 
+def _owners_of_lines(exports: Exports, parents: Tables) -> DataFrame:
+    """The stored order that an export's lines mean by each id: the one in the same export, or else the latest."""
+    if "shop_orders" not in exports or not parents.is_stored("shop_orders"):
+        return parents.latest_orders()
+    both = [source["shop_orders"].withColumn("exported", F.lit(source is exports)) for source in (exports, parents)]
+    keys = union_all(both).groupBy(*ORDER_KEY).agg(F.expr("any(exported) AS exported"), F.expr("any(NOT exported) AS stored"))
+    return latest_per_key(keys, ["order_id"], ["exported", PURCHASED]).where("stored")
+
+
 def load_outcomes(store: Store, table: str) -> DataFrame:
     """A table's rows and those that its last load rejected, told apart by ``accepted`` and ``reasons``."""
     snapshot = store.snapshot()
     accepted = snapshot.read(table).selectExpr("*", "true AS accepted", "CAST(array() AS array<string>) AS reasons")
-    return accepted.unionByName(snapshot.read(rejects_of(table)).selectExpr("*", "false AS accepted"))
+    rejected = snapshot.read(rejects_of(table)).selectExpr("*", "false AS accepted")
+    return accepted.unionByName(rejected).drop(order_years.LINE_PARTITION)
 
 
 def load_tables(exports: Exports, store: Store, tables: Sequence[str] = LINKED_TABLES) -> list[LoadReport]:
@@ -172,7 +185,7 @@ def load_and_publish(exports: Exports, store: Store, tables: Sequence[str] = LIN
     with store.transaction() as transaction:
         loaded = Tables(store.spark, store.root)
         published = replace_order_documents(transaction, loaded)
-        orders = loaded["shop_orders"].count()
+        orders = loaded.latest_orders().count()
         if published.count != orders:
             raise RuntimeError(f"{orders} loaded orders gave {published.count} documents, so none were published")
     return documents.totals_by_status(published.read())

@@ -1,7 +1,6 @@
 """Reading, checking and enriching the stored collection of order documents.
 
-Each function works on the collection as the last sync left it, and runs a full sync if the store has none yet.
-A collection in scratch space serves one question only, so it gets items and payments only if that reads them.
+Each function works on the collection as the last sync or stream left it, and runs a full sync if there is none yet.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from feira.functions.numbers import cents, percentage
 from feira.jobs.sync import Mode, sync_orders
 from feira.operators.groups import union_all
 from feira.plans.changes import snapshot_differences
-from feira.plans.documents import EMBEDDED_TABLES, ORDERS, VALID_SCORE, review_collection
+from feira.plans.documents import ORDERS, VALID_SCORE, review_collection
 from feira.plans.orders import current_orders, look_up
 from feira.sources.scratch import materialize
 from feira.sources.store import Store
@@ -30,7 +29,7 @@ def items_in_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, state: str = "SP", status: str = "delivered"
 ) -> DataFrame:
     """The items of one state's orders in one status, numbered from 1. An order without items is a row numbered 0."""
-    store = _synced(Tables(spark, data_dir), store_dir, "order_items")
+    store = _synced(Tables(spark, data_dir), store_dir)
     chosen = store.read(ORDERS).where((F.col("customer.state") == state) & (F.col("status") == status))
     return chosen.selectExpr("order_id", "customer", "posexplode_outer(items) AS (earlier, item)").selectExpr(
         "order_id", "coalesce(earlier + 1, 0) AS position", "customer.customer_id", "customer.city", "item.*"
@@ -41,7 +40,7 @@ def totals_by_state(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, periods: Sequence[Period] = DASHBOARD_PERIODS
 ) -> DataFrame:
     """Documents, unpaid ones included, and their payment totals per period of purchase and customer state."""
-    store = _synced(Tables(spark, data_dir), store_dir, "order_payments")
+    store = _synced(Tables(spark, data_dir), store_dir)
     return (
         store.read(ORDERS)
         .where(in_any(periods, "purchase_date"))
@@ -58,7 +57,7 @@ def find_documents(
 ) -> DataFrame:
     """The documents of some orders, by default of all in the change feed. Unknown ids give no row."""
     tables = Tables(spark, data_dir)
-    store = _synced(tables, store_dir, *EMBEDDED_TABLES)
+    store = _synced(tables, store_dir)
     _, found = look_up(store.read(ORDERS), order_ids, tables)
     return found.drop("etl_updated_at", "last_run")
 
@@ -71,8 +70,9 @@ def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None
     """
     tables = Tables(spark, data_dir)
     stored = _synced(tables, store_dir).read(ORDERS)
+    source = _as_documented(_current(tables))
     counts = (
-        union_all([_source(tables).selectExpr("*", "true AS current"), stored.selectExpr("*", "false AS current")])
+        union_all([source.selectExpr("*", "true AS current"), stored.selectExpr("*", "false AS current")])
         .groupBy("status")
         .agg(F.expr("count_if(current) AS source_orders"), F.expr("count_if(NOT current) AS documents"))
     )
@@ -87,10 +87,14 @@ def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None
 def stale_documents(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The orders behind a difference in the counts: those whose document is missing, outdated or orphaned."""
     tables = Tables(spark, data_dir)
-    store = _synced(tables, store_dir)
-    documented = store.read(ORDERS).withColumn("customer_id", F.col("customer.customer_id"))
+    return differing_documents(_synced(tables, store_dir).read(ORDERS), _current(tables))
+
+
+def differing_documents(collection: DataFrame, orders: DataFrame) -> DataFrame:
+    """The ids under which documents and orders disagree, each with the ``finding`` and the columns that differ."""
+    documented = collection.withColumn("customer_id", F.col("customer.customer_id"))
     finding = "CASE operation WHEN 'I' THEN 'missing' WHEN 'D' THEN 'orphaned' ELSE 'outdated' END AS finding"
-    return snapshot_differences(documented, _source(tables), "order_id").selectExpr(
+    return snapshot_differences(documented, _as_documented(orders), "order_id").selectExpr(
         "order_id", finding, "before.status AS document_status", "after.status AS source_status", "changed_columns"
     )
 
@@ -116,14 +120,17 @@ def attach_review_scores(spark: SparkSession, data_dir: str, store_dir: str | No
     return scored.selectExpr("order_id", "status", "coalesce(reviews, 0) AS reviews", "review_score")
 
 
-def _source(tables: Tables) -> DataFrame:
-    """The current orders, under the names that the documents use."""
-    orders = current_orders(tables["shop_orders"], tables["order_changes"])
+def _current(tables: Tables) -> DataFrame:
+    return current_orders(tables.latest_orders(), tables["order_changes"])
+
+
+def _as_documented(orders: DataFrame) -> DataFrame:
+    """Orders under the names that the documents use."""
     return orders.selectExpr("order_id", "customer_id", "order_status AS status", f"{PURCHASED} AS purchase_date")
 
 
-def _synced(tables: Tables, store_dir: str | None, *needed: str) -> Store:
+def _synced(tables: Tables, store_dir: str | None) -> Store:
     store = tables.store(store_dir)
     if ORDERS not in store.snapshot():
-        sync_orders(tables, store, Mode.FULL, embedded=needed if store.is_scratch else EMBEDDED_TABLES)
+        sync_orders(tables, store, Mode.FULL)
     return store

@@ -48,10 +48,11 @@ def _publish_one(
 ) -> DataFrame:
     tables = Tables(spark, data_dir)
     mart = marts.build(name, tables, as_of=as_of)
-    return tables.store(store_dir).publish(name, _stamped(mart)).read().drop("computed_at")
+    return tables.store(store_dir).publish(name, stamped(mart)).read().drop("computed_at")
 
 
-def _stamped(mart: DataFrame) -> DataFrame:
+def stamped(mart: DataFrame) -> DataFrame:
+    """A mart's rows as they are stored."""
     return mart.withColumn("computed_at", F.current_timestamp())
 
 
@@ -72,7 +73,7 @@ def _publish_all(store: Store, orders: DataFrame, tables: Tables, as_of: datetim
     with store.transaction() as transaction:
 
         def rebuild(name: str) -> None:
-            written = transaction.replace(name, _stamped(marts.build(name, tables, shared, as_of)))
+            written = transaction.replace(name, stamped(marts.build(name, tables, shared, as_of)))
             log.info("%s: %d rows written", name, written.count)
 
         if side_by_side:
@@ -105,7 +106,7 @@ def refresh_after_changes(
     """
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
-    orders, before = tables["shop_orders"], store.snapshot()
+    orders, before = tables.orders(), store.snapshot()
     if "order_changes" in tables:
         if VERSION_NOTE not in before.notes:
             before = refresh_marts(store, orders, tables, as_of)

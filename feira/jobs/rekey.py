@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.text import stable_uuid
-from feira.plans.orders import distinct_items
+from feira.plans.orders import distinct_items, order_key
 from feira.session import concurrently
 from feira.sources.store import Written
 from feira.sources.tables import Tables
@@ -28,13 +28,14 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str, store_dir: str | N
     """
     tables = Tables(spark, data_dir)
     keys = {kind: stable_uuid(kind, f"{kind}_id").alias(f"{kind}_key") for kind in SOURCE_TABLES}
-    orders = tables["shop_orders"].join(tables["customers"], "customer_id", "left_semi")
+    items = tables.lines("order_items")
+    orders = tables.orders().join(tables["customers"], "customer_id", "left_semi")
     observation = Observation()
     lines = (
-        distinct_items(tables["order_items"], "product_id", "seller_id")
+        distinct_items(items, "product_id", "seller_id")
         .join(tables["products"].selectExpr("product_id", "true AS known_product"), "product_id", "left")
         .join(tables["sellers"].selectExpr("seller_id", "true AS known_seller"), "seller_id", "left")
-        .join(orders.select("order_id", "customer_id"), "order_id", "left")
+        .join(orders.select(*order_key(items), "customer_id"), order_key(items), "left")
         .selectExpr(
             "order_id",
             "order_item_id",

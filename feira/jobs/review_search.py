@@ -1,7 +1,7 @@
 """Full-text search over the titles and messages of reviews, from a stored index of their words.
 
 Case and accents never matter. A search uses the store's index, and builds it first if there is none or if the
-reviews have changed size since.
+reviews have changed since.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feira.functions.stemming import stem
 from feira.functions.text import ACCENTED, PLAIN, folded_words
 from feira.operators.ordering import with_position
-from feira.operators.sizing import input_bytes, sized
+from feira.operators.sizing import sized
 from feira.plans.documents import review_collection
 from feira.sources.scratch import literal_rows, materialize
 from feira.sources.store import Snapshot, Store
@@ -26,7 +26,7 @@ from feira.sources.tables import Tables
 
 INDEX = "review_words"
 STATISTICS_NOTE = "review_words_statistics"
-BASIS_NOTE = "review_words_basis_bytes"
+BASIS_NOTE = "review_words_basis"
 
 # A word in the title counts this many times as much as one in the message.
 TITLE_WEIGHT = 3
@@ -67,7 +67,7 @@ def build_index(tables: Tables, store: Store) -> Snapshot:
     with store.transaction() as transaction:
         transaction.replace(INDEX, occurrences.sortWithinPartitions("word"))
         transaction.notes[STATISTICS_NOTE] = observation.get
-        transaction.notes[BASIS_NOTE] = input_bytes(reviews)
+        transaction.notes[BASIS_NOTE] = tables.identity("order_reviews")
     return transaction
 
 
@@ -137,7 +137,7 @@ def portuguese_stop_words() -> set[str]:
 def _indexed(spark: SparkSession, data_dir: str, store_dir: str | None) -> Snapshot:
     tables = Tables(spark, data_dir)
     snapshot = tables.store(store_dir).snapshot()
-    outdated = "order_reviews" in tables and snapshot.notes.get(BASIS_NOTE) != input_bytes(tables["order_reviews"])
+    outdated = "order_reviews" in tables and snapshot.notes.get(BASIS_NOTE) != tables.identity("order_reviews")
     return build_index(tables, snapshot.store) if outdated or INDEX not in snapshot else snapshot
 
 

@@ -80,25 +80,23 @@ def sync_orders(
     until: datetime | None = None,
     run: int | None = None,
     run_at: datetime | None = None,
-    embedded: Sequence[str] = documents.EMBEDDED_TABLES,
 ) -> SyncRun:
     """One run of the order sync.
 
     A full run, number 0, writes the documents of the exported orders and resets the mark. An incremental run
-    rebuilds those of the orders changed after the mark and up to ``until``. All runs on one collection must have
-    the same tables ``embedded``.
+    rebuilds those of the orders changed after the mark and up to ``until``.
     """
     if Mode(mode) is Mode.INCREMENTAL and documents.ORDERS not in store.snapshot():
-        sync_orders(tables, store, Mode.FULL, run_at=run_at, embedded=embedded)
+        sync_orders(tables, store, Mode.FULL, run_at=run_at)
     with store.transaction() as transaction:
         if Mode(mode) is Mode.FULL:
-            built, progress = documents.all_order_documents(tables, embedded), Progress()
+            built, progress = documents.all_order_documents(tables), Progress()
         else:
             previous = Progress.of(transaction, documents.ORDERS)
             changed, progress = _changed_orders(tables["order_changes"], previous, until)
-            built = None if changed is None else documents.documents_of(sized(changed), tables, embedded)
+            built = None if changed is None else documents.documents_of(sized(changed), tables)
             progress = progress._replace(run=run or previous.run + 1)
-        stamped = None if built is None else _stamped(_unreviewed(built), progress.run, run_at)
+        stamped = None if built is None else as_stored(built, progress.run, run_at)
         return _upsert(transaction, documents.ORDERS, stamped, "order_id", progress)
 
 
@@ -133,7 +131,7 @@ def _changed_orders(feed: DataFrame, previous: Progress, until: datetime | None)
 def replace_order_documents(transaction: Transaction, tables: Tables) -> Written:
     """Like a full run, except that documents of orders which are no longer in the source do not stay."""
     Progress().save(transaction, documents.ORDERS)
-    return transaction.replace(documents.ORDERS, _stamped(_unreviewed(documents.all_order_documents(tables)), 0, None))
+    return transaction.replace(documents.ORDERS, as_stored(documents.all_order_documents(tables), 0))
 
 
 def full_order_sync(
@@ -150,13 +148,13 @@ def full_order_sync(
     return store.read(documents.ORDERS).drop("last_run")
 
 
-def catch_up_orders(
-    tables: Tables, store: Store, cutoffs: Sequence[datetime], embedded: Sequence[str] = documents.EMBEDDED_TABLES
-) -> list[SyncRun]:
-    """Build the order collection from the export, then work off the change feed in incremental runs."""
-    runs = [sync_orders(tables, store, Mode.FULL, embedded=embedded)]
-    for number, until in enumerate([*cutoffs, None], start=1):
-        runs.append(sync_orders(tables, store, Mode.INCREMENTAL, until=until, run=number, embedded=embedded))
+def catch_up_orders(tables: Tables, store: Store, cutoffs: Sequence[datetime]) -> list[SyncRun]:
+    """Work off the change feed in incremental runs, from where the collection stands. A new one gets a full run first."""
+    before = store.snapshot()
+    runs = [] if documents.ORDERS in before else [sync_orders(tables, store, Mode.FULL)]
+    done = Progress.of(before, documents.ORDERS).run
+    for number, until in enumerate([*cutoffs[done:], None], start=done + 1):
+        runs.append(sync_orders(tables, store, Mode.INCREMENTAL, until=until, run=number))
     return runs
 
 
@@ -180,8 +178,7 @@ def catch_up_log(
     """
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
-    # In scratch space this is a rehearsal. Items and payments change no count, so they are left out.
-    runs = catch_up_orders(tables, store, cutoffs, () if store.is_scratch else documents.EMBEDDED_TABLES)
+    runs = catch_up_orders(tables, store, cutoffs)
     counts = "extracted bigint, inserted bigint, updated bigint, total_documents bigint"
     return literal_rows(spark, map(astuple, runs), f"run int, {counts}, high_water_mark timestamp")
 
@@ -191,16 +188,17 @@ def sync_products(
 ) -> SyncRun:
     """One run of the catalog sync, over the products updated up to ``until``.
 
-    A full run, number 1, takes them all. An incremental run takes those updated after the mark.
+    A full run, number 1, takes them all. An incremental run takes those updated after the mark. The mark never
+    passes the time of the run, so that a product stamped in the future cannot hide later edits.
     """
-    products = tables["products"]
+    products, run_at = tables["products"], run_at or datetime.now(UTC)
     if until is not None:
         products = products.where(F.col("updated_at") <= until)
     with store.transaction() as transaction:
         previous = Progress() if Mode(mode) is Mode.FULL else Progress.of(transaction, documents.PRODUCTS)
         if previous.run:
             products = products.where(F.col("updated_at") > previous.high_water_mark)
-        newest = products.agg(F.max(F.unix_micros("updated_at"))).first()[0]
+        newest = products.agg(F.max(F.unix_micros(F.least("updated_at", F.lit(run_at))))).first()[0]
         progress = Progress(previous.run + 1, previous.mark if newest is None else newest)
         built = _stamped(documents.product_documents(products, tables["categories"]), progress.run, run_at)
         idle = newest is None and previous.run > 0
@@ -210,11 +208,11 @@ def sync_products(
 def caught_up_catalog(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, cutoffs: Sequence[datetime] = BACKLOG_CUTOFFS
 ) -> DataFrame:
-    """Sync the catalog fully up to the first cutoff and incrementally from there on, and return it."""
+    """Sync the catalog up to each cutoff that it has not passed yet, then to the end, and return it."""
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
-    for number, until in enumerate([*cutoffs, None]):
-        sync_products(tables, store, Mode.INCREMENTAL if number else Mode.FULL, until=until)
+    for until in [*cutoffs[Progress.of(store.snapshot(), documents.PRODUCTS).run :], None]:
+        sync_products(tables, store, Mode.INCREMENTAL, until=until)
     return store.read(documents.PRODUCTS).drop("etl_updated_at")
 
 
@@ -226,8 +224,9 @@ def sync_sellers(exports: Exports, store: Store) -> DataFrame:
     return transaction.read(documents.SELLERS)
 
 
-def _unreviewed(orders: DataFrame) -> DataFrame:
-    return orders.selectExpr("*", "CAST(NULL AS int) AS review_score")
+def as_stored(built: DataFrame, run: int, run_at: datetime | None = None) -> DataFrame:
+    """Order documents as the collection holds them: stamped with their run, and not yet with a review score."""
+    return _stamped(built.selectExpr("*", "CAST(NULL AS int) AS review_score"), run, run_at)
 
 
 def _stamped(built: DataFrame, run: int, run_at: datetime | None) -> DataFrame:
@@ -239,16 +238,25 @@ def _upsert(
 ) -> SyncRun:
     """Write a run's documents and progress, or nothing for a run without work, and count from what is on storage."""
     before = transaction.base
-    if built is None:
-        extracted, updated, stored = 0, 0, before.read(collection).count()
-    else:
+    extracted, updated, stored = 0, 0, _size(before, collection)
+    if built is not None:
         written = transaction.upsert(collection, built, [key])
+        extracted = written.count
+        if stored:
+            updated = matching(before.read(collection).select(key), written.read(), [key]).count()
         progress.save(transaction, collection)
-        extracted, updated, stored = written.count, 0, 0
-        if collection in before:
-            keys = before.read(collection).join(written.read().selectExpr(key, "true AS rewritten"), key, "left")
-            updated, stored = keys.agg(F.count("rewritten"), F.count("*")).first()
+        writes = sorted(transaction.tables[collection].writes)
+        transaction.notes[f"{collection}_size"] = {"writes": writes, "documents": stored + extracted - updated}
     inserted = extracted - updated
     result = SyncRun(progress.run, extracted, inserted, updated, stored + inserted, progress.high_water_mark)
     log.info("%s: %s", collection, result)
     return result
+
+
+def _size(snapshot: Snapshot, collection: str) -> int:
+    """The documents in a collection. They are counted only if another job has written to it since the last run."""
+    if collection not in snapshot:
+        return 0
+    known = snapshot.notes.get(f"{collection}_size", {})
+    is_current = known.get("writes") == sorted(snapshot.tables[collection].writes)
+    return known["documents"] if is_current else snapshot.read(collection).count()

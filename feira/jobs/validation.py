@@ -34,7 +34,7 @@ def document_violations(spark: SparkSession, data_dir: str, store_dir: str | Non
     collections = {
         "reviews": tables["order_reviews"].withColumn("review_creation_date", parse_utc("review_creation_date")),
         "geolocation": places.drop("lng", "lat"),
-        "orders_summary": all_order_documents(tables, ["order_items"]),
+        "orders_summary": all_order_documents(tables),
     }
     with tables.store(store_dir).transaction() as transaction:
         checks = (partial(validate_documents, transaction, name, rows) for name, rows in collections.items())

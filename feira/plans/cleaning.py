@@ -22,6 +22,7 @@ from feira.plans.rules import unfit
 
 CATEGORY = "product_category_name"
 
+# What tells rows apart within one export. In the store, orders and their lines also have the purchase time.
 PRIMARY_KEYS = {
     "geolocation": (ZIP,),
     "categories": (CATEGORY,),
@@ -82,6 +83,7 @@ def clean_customers(customers: DataFrame, geolocation: DataFrame) -> DataFrame:
         F.col("customer_zip_code_prefix").alias(ZIP),
         cut("customer_city", CITY_WIDTH).alias("customer_city"),
         cut("customer_state", STATE_WIDTH).alias("customer_state"),
+        F.current_timestamp().alias("updated_at"),
         "copies",
     )
     checked = _with_reasons(cleaned.join(prefixes, ZIP, "left"), "customers", {"no_zip": "known_zip IS NULL"})
@@ -92,7 +94,7 @@ def clean_sellers(sellers: DataFrame) -> DataFrame:
     """Sellers, whether or not their postal prefix is known."""
     widths = {"seller_city": CITY_WIDTH, "seller_state": STATE_WIDTH}
     cleaned = _one_per_key(sellers, "sellers").withColumns({name: cut(name, width) for name, width in widths.items()})
-    return _with_reasons(cleaned, "sellers", {})
+    return _with_reasons(cleaned.withColumn("updated_at", F.current_timestamp()), "sellers", {})
 
 
 def clean_products(products: DataFrame, specifications: DataFrame) -> DataFrame:

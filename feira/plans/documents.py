@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.domain import CITY_WIDTH, STATE_WIDTH
+from feira.domain import CITY_WIDTH, PURCHASED, STATE_WIDTH
 from feira.functions.dates import parse_utc
 from feira.functions.geodesy import geojson_point
 from feira.functions.numbers import cents, from_cents
@@ -16,7 +14,8 @@ from feira.operators.groups import first_per_key
 from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans.geography import ZIP, prefix_points
-from feira.plans.orders import distinct_payments
+from feira.plans.orders import distinct_payments, lines_of, order_key
+from feira.sources.order_years import LINE_TABLES
 from feira.sources.tables import Tables
 
 # The names under which the collections are stored.
@@ -33,7 +32,7 @@ def order_headers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return orders.join(customers, "customer_id").selectExpr(
         "order_id",
         "order_status AS status",
-        "order_purchase_timestamp AS purchase_date",
+        PURCHASED,
         "named_struct('customer_id', customer_id, 'state', customer_state, 'city', customer_city) AS customer",
     )
 
@@ -45,46 +44,44 @@ def with_items(documents: DataFrame, items: DataFrame) -> DataFrame:
     """
     item = "struct(product_id, seller_id, double(price) AS price, double(freight_value) AS freight_value)"
     lines = (
-        items.selectExpr("order_id", f"struct(order_item_id, {item} AS item) AS line")
-        .groupBy("order_id")
+        items.selectExpr(*order_key(items), f"struct(order_item_id, {item} AS item) AS line")
+        .groupBy(*order_key(items))
         .agg(F.expr("sort_array(collect_set(line)).item AS items"))
     )
-    return documents.join(lines, "order_id", "left").withColumn("items", F.coalesce("items", F.array()))
+    return documents.join(lines, order_key(items), "left").withColumn("items", F.coalesce("items", F.array()))
 
 
 def with_payments(documents: DataFrame, payments: DataFrame) -> DataFrame:
     """Add ``payment_total``, and ``payment_type_main``: that of the largest payment, the earliest among equal ones."""
     paid = (
         distinct_payments(payments, "payment_type")
-        .groupBy("order_id")
+        .groupBy(*order_key(payments))
         .agg(
             F.expr("double(sum(payment_value)) AS payment_total"),
             F.expr("min_by(payment_type, struct(-payment_value, payment_sequential)) AS payment_type_main"),
         )
     )
-    return documents.join(paid, "order_id", "left").fillna({"payment_total": 0.0})
+    return documents.join(paid, order_key(payments), "left").fillna({"payment_total": 0.0})
 
 
-# Each table is reduced to one row per order before it is embedded, so neither multiplies the other.
-_EMBEDDINGS = {"order_items": with_items, "order_payments": with_payments}
-EMBEDDED_TABLES = tuple(_EMBEDDINGS)
+def order_documents(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Items and payments are each reduced to one row per order first, so neither multiplies the other."""
+    embedded = with_payments(with_items(order_headers(orders, customers), items), payments)
+    return embedded.selectExpr(
+        "order_id", "status", f"{PURCHASED} AS purchase_date", "customer", "items", "payment_total", "payment_type_main"
+    )
 
 
-def all_order_documents(tables: Tables, embedded: Sequence[str] = EMBEDDED_TABLES) -> DataFrame:
-    """The documents of all exported orders, by default with both their items and their payments."""
-    documents = order_headers(tables["shop_orders"], tables["customers"])
-    for name in embedded:
-        documents = _EMBEDDINGS[name](documents, tables[name])
-    return documents
+def all_order_documents(tables: Tables) -> DataFrame:
+    """One document per order id, made from its latest purchase."""
+    lines = map(tables.lines, LINE_TABLES)
+    return order_documents(tables.latest_orders(), tables["customers"], *lines)
 
 
-def documents_of(orders: DataFrame, tables: Tables, embedded: Sequence[str] = EMBEDDED_TABLES) -> DataFrame:
+def documents_of(orders: DataFrame, tables: Tables) -> DataFrame:
     """The documents of a few orders. Only their own customers, items and payments are shuffled."""
     customers = matching(tables["customers"], orders.select("customer_id").distinct(), ["customer_id"])
-    documents = order_headers(orders, customers)
-    for name in embedded:
-        documents = _EMBEDDINGS[name](documents, matching(tables[name], orders, ["order_id"]))
-    return documents
+    return order_documents(orders, customers, *(lines_of(orders, tables, name) for name in LINE_TABLES))
 
 
 def totals_by_status(orders: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feira.domain import PURCHASED
 from feira.functions.dates import month_label, utc_month
 from feira.plans.load_tests import LOAD_SUITES, PERCENTILES
+from feira.plans.orders import order_key
 from feira.sources.tables import Tables
 
 COUNTED_IDS = {"orders": "order_id", "customers": "customer_id", "sellers": "seller_id", "products": "product_id"}
@@ -28,13 +29,13 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact counts would shuffle every id four times over. Estimates are typically within 1%; ``item_rows`` is exact.
     """
     tables = Tables(spark, data_dir)
-    orders = tables["shop_orders"].select("order_id", "customer_id", utc_month(PURCHASED).alias("month"))
+    items = tables.lines("order_items")
+    orders = tables.orders().select(*order_key(items), "customer_id", utc_month(PURCHASED).alias("month"))
     sketches = (F.theta_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in COUNTED_IDS.items())
     merged = [F.sum("item_rows").alias("item_rows")]
     merged += [F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in COUNTED_IDS]
     return (
-        tables["order_items"]
-        .join(orders, "order_id")
+        items.join(orders, order_key(items))
         .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("month", "merge_task")
         .agg(F.count("*").alias("item_rows"), *sketches)

@@ -10,11 +10,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.domain import FEED_ENDS_AT, PURCHASED
+from feira.domain import FEED_ENDS_AT, ORDER_KEY, PURCHASED
 from feira.functions.dates import utc_month, whole_days
 from feira.functions.numbers import MONEY, money_sum, ratio
 from feira.operators.ordering import with_tiles
-from feira.plans.orders import delivered, distinct_items, distinct_payments
+from feira.plans.orders import delivered, distinct_items, distinct_payments, order_key
 from feira.sources.tables import Tables
 
 SALES = "sales_category_month"
@@ -41,13 +41,13 @@ SEGMENT_RULES = {
 
 def build(name: str, tables: Tables, orders: DataFrame | None = None, as_of: datetime = FEED_ENDS_AT) -> DataFrame:
     """A mart by its name, over ``orders`` or by default over the exported ones."""
-    orders = tables["shop_orders"] if orders is None else orders
+    orders = tables.orders() if orders is None else orders
     if name == SALES:
-        return sales_by_category_month(orders, tables["order_items"], product_categories(tables))
+        return sales_by_category_month(orders, tables.lines("order_items"), product_categories(tables))
     if name == SEGMENTS:
-        return customer_segments(orders, tables["order_payments"], as_of)
+        return customer_segments(orders, tables.lines("order_payments"), as_of)
     if name == SELLERS:
-        return seller_performance(orders, tables["order_items"], tables["sellers"])
+        return seller_performance(orders, tables.lines("order_items"), tables["sellers"])
     raise ValueError(f"there is no mart {name!r}")
 
 
@@ -62,7 +62,7 @@ def sales_by_category_month(orders: DataFrame, items: DataFrame, catalog: DataFr
     sold = sold_items(orders, items, catalog)
     return with_sales_figures(
         sold.groupBy(*SALES_KEY).agg(
-            F.count_distinct("order_id").alias("orders_count"),
+            F.count_distinct(*order_key(items)).alias("orders_count"),
             F.count("*").alias("items_count"),
             money_sum("price").alias("gross_sales"),
             money_sum("freight_value").alias("total_freight"),
@@ -72,9 +72,9 @@ def sales_by_category_month(orders: DataFrame, items: DataFrame, catalog: DataFr
 
 def sold_items(orders: DataFrame, items: DataFrame, catalog: DataFrame, *carried: str) -> DataFrame:
     """The items behind the sales mart, with their month, their category and the ``carried`` order columns."""
-    months = delivered(orders).select("order_id", utc_month(PURCHASED).alias("year_month"), *carried)
+    months = delivered(orders).select(*ORDER_KEY, utc_month(PURCHASED).alias("year_month"), *carried)
     lines = distinct_items(items, "product_id", "price", "freight_value")
-    return lines.join(catalog, "product_id").join(months, "order_id")
+    return lines.join(months, order_key(items)).join(catalog, "product_id")
 
 
 def with_sales_figures(totals: DataFrame) -> DataFrame:
@@ -90,11 +90,11 @@ def with_sales_figures(totals: DataFrame) -> DataFrame:
 
 def customer_segments(orders: DataFrame, payments: DataFrame, as_of: datetime) -> DataFrame:
     """Each paying customer's recency, frequency and spend at ``as_of``, their quintiles and a segment."""
-    paid = distinct_payments(payments).join(delivered(orders).where("customer_id IS NOT NULL"), "order_id")
+    paid = distinct_payments(payments).join(delivered(orders).where("customer_id IS NOT NULL"), order_key(payments))
     customers = paid.groupBy("customer_id").agg(
         F.max(PURCHASED).alias("last_order_date"),
         whole_days(F.max(PURCHASED), F.lit(as_of)).cast("int").alias("days_since_last"),
-        F.count_distinct("order_id").alias("frequency"),
+        F.count_distinct(*order_key(payments)).alias("frequency"),
         money_sum("payment_value").alias("monetary_value"),
     )
     measures = {
@@ -110,9 +110,9 @@ def customer_segments(orders: DataFrame, payments: DataFrame, as_of: datetime) -
 
 def seller_performance(orders: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Each seller's orders, items, sales without freight and mean price; all 0 for one who sold nothing."""
-    sold = distinct_items(items, "seller_id", "price").join(delivered(orders), "order_id")
+    sold = distinct_items(items, "seller_id", "price").join(delivered(orders), order_key(items))
     sales = sold.groupBy("seller_id").agg(
-        F.count_distinct("order_id").alias("total_orders"),
+        F.count_distinct(*order_key(items)).alias("total_orders"),
         F.count("*").alias("total_items"),
         money_sum("price").alias("gross_sales"),
         ratio(F.sum("price"), F.count("*")).alias("avg_price"),

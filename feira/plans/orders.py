@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.domain import ORDER_FIELDS, PURCHASED, Period, in_any
+from feira.domain import ORDER_FIELDS, ORDER_KEY, PURCHASED, Period, in_any
+from feira.functions.dates import utc, utc_year
 from feira.operators.groups import latest_per_key
 from feira.operators.lookups import excluding, matching
 from feira.sources.scratch import literal_rows
@@ -21,17 +23,38 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where("order_status = 'delivered'")
 
 
+def order_key(lines: DataFrame) -> list[str]:
+    """The columns by which items or payments name their order. Only loaded ones know its purchase time."""
+    return [name for name in ORDER_KEY if name in lines.columns]
+
+
 def distinct_items(items: DataFrame, *columns: str) -> DataFrame:
     """Each item once, with its key and the given columns.
 
     Do this before any join: every task folds its own copies, so even a flood of them never meets in one task.
     """
-    return items.select("order_id", "order_item_id", *columns).distinct()
+    return _distinct_lines(items, "order_item_id", *columns)
 
 
 def distinct_payments(payments: DataFrame, *columns: str) -> DataFrame:
     """Each payment once, with its key, its value and the given columns."""
-    return payments.select("order_id", "payment_sequential", "payment_value", *columns).distinct()
+    return _distinct_lines(payments, "payment_sequential", "payment_value", *columns)
+
+
+def _distinct_lines(lines: DataFrame, *columns: str) -> DataFrame:
+    """The load that gives lines their purchase time has folded their copies too, so those need no shuffle."""
+    chosen = lines.select(*order_key(lines), *columns)
+    return chosen if PURCHASED in lines.columns else chosen.distinct()
+
+
+def lines_of(orders: DataFrame, tables: Tables, name: str) -> DataFrame:
+    """The items or payments of a few orders. Of loaded ones, only the years of these purchases are read."""
+    periods = []
+    if tables.dates_lines(name):
+        years = orders.select(utc_year(PURCHASED)).distinct().collect()
+        periods = [Period(str(year), utc(year), utc(year + 1) if year < MAXYEAR else None) for (year,) in years]
+    lines = tables.lines(name, periods)
+    return matching(lines, orders, order_key(lines))
 
 
 def with_customer_state(orders: DataFrame, customers: DataFrame) -> DataFrame:

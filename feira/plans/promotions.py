@@ -12,7 +12,7 @@ from feira.operators.groups import union_all
 from feira.operators.intervals import admitted, best_covering, overlap_counts
 from feira.operators.sizing import hot_groups, sized
 from feira.plans import rules
-from feira.plans.orders import distinct_items
+from feira.plans.orders import distinct_items, order_key
 from feira.sources.tables import Tables
 
 _VALID_DISCOUNT = rules.allowed("promotions", "discount_pct")
@@ -58,9 +58,9 @@ def discounted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     those with a discount outside 0 to 100 are ignored.
     """
     tables = Tables(spark, data_dir)
-    items, promotions = tables["order_items"], tables["promotions"].where(_VALID_DISCOUNT)
-    purchases = tables["shop_orders"].selectExpr("order_id", "unix_micros(order_purchase_timestamp) AS at")
-    sales = distinct_items(items, "product_id", "price").join(purchases, "order_id")
+    items, promotions = tables.lines("order_items"), tables["promotions"].where(_VALID_DISCOUNT)
+    purchases = tables.orders().selectExpr(*order_key(items), "unix_micros(order_purchase_timestamp) AS at")
+    sales = distinct_items(items, "product_id", "price").join(purchases, order_key(items))
     periods = _intervals(promotions, priority="struct(created_at, promotion_id, discount_pct)")
     hot = hot_groups(union_all(rows.select("product_id") for rows in (items, promotions)), ["product_id"])
     return best_covering(sales, periods, "product_id", hot).selectExpr(

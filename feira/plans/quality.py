@@ -81,15 +81,18 @@ def payment_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     the counts, so the pairs themselves are never formed.
     """
     tables = Tables(spark, data_dir)
+    items, payments = tables.lines("order_items"), tables.lines("order_payments")
+    key = min(order_key(items), order_key(payments), key=len)
     orders = (
-        union_all([distinct_items(tables["order_items"]), distinct_payments(tables["order_payments"])])
-        .groupBy("order_id")
+        union_all([distinct_items(items), distinct_payments(payments)])
+        .groupBy(*key)
         .agg(
             F.count("order_item_id").alias("item_count"),
             F.count("payment_sequential").alias("payment_count"),
             money_sum("payment_value").alias("payment_total"),
         )
-        .join(tables["shop_orders"].select("order_id"), "order_id")
+        .join(tables.orders().select(*key), key)
+        .drop(*key[1:])
     )
     return (
         orders.selectExpr(

@@ -12,12 +12,12 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.domain import FEED_ENDS_AT, GROWING_PERIODS, PURCHASED, Period, in_any, names_holding
+from feira.domain import FEED_ENDS_AT, GROWING_PERIODS, ORDER_KEY, PURCHASED, Period, names_holding
 from feira.functions.dates import MICROS_PER_DAY, micros_between, utc
 from feira.functions.numbers import money_sum, rounded_mean, rounded_mean_of_ratios, rounded_ratio
 from feira.operators.groups import top_per_key
 from feira.plans import marts
-from feira.plans.orders import current_orders, delivered, distinct_payments, with_customer_state
+from feira.plans.orders import current_orders, delivered, distinct_payments, order_key, with_customer_state
 from feira.sources.tables import Tables
 
 # The states that the sales dashboard shows.
@@ -92,10 +92,9 @@ def payments_by_state(
     Every payment counts, so an order that was paid in two ways appears under both. ``position`` ranks the types
     within their state.
     """
-    tables = Tables(spark, data_dir)
-    orders = delivered(tables["shop_orders"]).where(Period("report", since, before).holds(PURCHASED))
+    periods = [Period("report", since, before)]
     methods = (
-        _payments_with_state(tables, orders, "payment_type", "payment_installments")
+        delivered(_payments_with_state(Tables(spark, data_dir), periods, "payment_type", "payment_installments"))
         .groupBy("customer_state", "payment_type")
         .agg(
             F.count("*").alias("payments"),
@@ -129,23 +128,21 @@ def delivery_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str, since: datetime = utc(2018, 6)) -> DataFrame:
     """What was paid for each recent delivered order, with its customer's state.
 
-    Orders without a payment or without a known customer are left out.
+    Orders without a payment or without a known customer are left out. Each purchase under one id is a row.
     """
-    tables = Tables(spark, data_dir)
-    payments = _payments_with_state(tables, delivered(tables["shop_orders"]).where(F.col(PURCHASED) >= since))
-    return payments.groupBy("order_id", "customer_state").agg(money_sum("payment_value").alias("total"))
+    payments = delivered(_payments_with_state(Tables(spark, data_dir), [Period("recent", since)]))
+    return payments.groupBy(*ORDER_KEY, "customer_state").agg(money_sum("payment_value").alias("total")).drop(PURCHASED)
 
 
 def state_dashboard(
     spark: SparkSession, data_dir: str, states: Sequence[str] = DASHBOARD_STATES, since: datetime = utc(2018)
 ) -> DataFrame:
     """The number of paid orders, in any status, and their total for each of the chosen states."""
-    tables = Tables(spark, data_dir)
     return (
-        _payments_with_state(tables, tables["shop_orders"].where(F.col(PURCHASED) >= since))
+        _payments_with_state(Tables(spark, data_dir), [Period("recent", since)])
         .where(F.col("customer_state").isin(*states))
         .groupBy("customer_state")
-        .agg(F.count_distinct("order_id").alias("orders"), money_sum("payment_value").alias("total"))
+        .agg(F.count_distinct(*ORDER_KEY).alias("orders"), money_sum("payment_value").alias("total"))
     )
 
 
@@ -154,10 +151,8 @@ def payments_in_periods(spark: SparkSession, data_dir: str, periods: Sequence[Pe
 
     The default periods are nested, so the result shows how each state's business has built up over the years.
     """
-    tables = Tables(spark, data_dir)
-    orders = tables["shop_orders"].where(in_any(periods, PURCHASED))
     return (
-        _payments_with_state(tables, orders)
+        _payments_with_state(Tables(spark, data_dir), periods)
         .withColumn("subset", F.explode(names_holding(periods, PURCHASED)))
         .where("subset IS NOT NULL")
         .groupBy("subset", "customer_state")
@@ -184,15 +179,15 @@ def _sales_mart(tables: Tables, year: int | None = None) -> DataFrame:
     if marts.SALES in tables.stored:
         mart = tables.stored.read(marts.SALES)
         return mart.where(F.col("year_month").between(date(year, 1, 1), date(year, 12, 1))) if year else mart
-    orders = tables["shop_orders"]
-    if year:
-        orders = orders.where(Period("year", utc(year), utc(year + 1)).holds(PURCHASED))
-    return marts.build(marts.SALES, tables, orders)
+    periods = [Period("year", utc(year), utc(year + 1))] if year else []
+    items = tables.lines("order_items", periods)
+    return marts.sales_by_category_month(tables.orders(periods), items, marts.product_categories(tables))
 
 
-def _payments_with_state(tables: Tables, orders: DataFrame, *payment_columns: str) -> DataFrame:
-    payments = distinct_payments(tables["order_payments"], *payment_columns)
-    return payments.join(with_customer_state(orders, tables["customers"]), "order_id")
+def _payments_with_state(tables: Tables, periods: Sequence[Period], *payment_columns: str) -> DataFrame:
+    """The payments of the orders purchased in the periods, each with its order and that customer's state."""
+    payments = distinct_payments(tables.lines("order_payments", periods), *payment_columns)
+    return payments.join(with_customer_state(tables.orders(periods), tables["customers"]), order_key(payments))
 
 
 def _mean_days(start: str, end: str) -> Column:

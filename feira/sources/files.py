@@ -30,6 +30,14 @@ class Files:
     def file_count(self, path: str) -> int:
         return self._fs.getContentSummary(self._path(path)).getFileCount()
 
+    def describe(self, path: str) -> list[tuple[str, int, int]]:
+        """The path, length and time of last change of a file, or of each file below a folder."""
+        found, statuses = [], self._fs.listFiles(self._path(path), True)
+        while statuses.hasNext():
+            status = statuses.next()
+            found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def children(self, folder: str) -> list[str]:
         """Names of a folder's entries; none if there is no such folder."""
         if not self.exists(folder):

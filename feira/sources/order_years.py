@@ -1,9 +1,11 @@
-"""The orders table split by purchase year, with a default partition for the years that have none."""
+"""Orders and their lines, split by purchase year. Orders have a default partition for the years that have none."""
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Collection, Sequence
 from datetime import MAXYEAR, UTC, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ DEFAULT_PARTITION = "orders_default"
 YEARS_NOTE = "order_years"
 STANDARD_YEARS = (2016, 2017, 2018, 2019, 2020)
 
+LINE_TABLES = ("order_items", "order_payments")
+LINE_PARTITION = "purchase_year"
+
 
 def year_partition(year: int) -> str:
     return f"orders_{year}"
@@ -58,6 +63,16 @@ def read_periods(snapshot: Snapshot, periods: Sequence[Period]) -> DataFrame:
     return snapshot.read(ORDERS).where(F.col(PARTITION).isin(sorted(partitions)) & in_any(periods, PURCHASED))
 
 
+def with_line_partition(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(LINE_PARTITION, utc_year(PURCHASED))
+
+
+def lines_in(periods: Sequence[Period]) -> Column:
+    """Whether a stored line was purchased in any of the periods, in a form that skips the partitions of other years."""
+    spans = (F.col(LINE_PARTITION).between(years.start, years.stop - 1) for years in map(_years, periods))
+    return reduce(operator.or_, spans) & in_any(periods, PURCHASED)
+
+
 def _years(period: Period) -> range:
     last = MAXYEAR if period.end is None else (period.end - timedelta(microseconds=1)).astimezone(UTC).year
     return range(period.start.astimezone(UTC).year, last + 1)

@@ -92,13 +92,18 @@ class Written:
     def read(self) -> DataFrame:
         return self.store.scan(self.schema, self.folders)
 
+    def unique_by(self, key: Sequence[str]) -> Written:
+        """This write, after checking that no two of its rows share a key."""
+        if self.count > 1 and (repeated := self.read().groupBy(*key).count().where("count > 1").first()):
+            raise ValueError(f"the batch holds a key more than once: {repeated}")
+        return self
+
 
 class Store:
     """The tables below ``root``; without a root, a new store in the cluster's scratch space."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = prepare(spark)
-        self.is_scratch = root is None
         self.root = str(root or scratch_folder(spark, "store")).rstrip("/")
         self.data_dir = f"{self.root}/data"
         self.files = Files(spark, self.root)
@@ -209,7 +214,7 @@ class Transaction(Snapshot):
 
     def replace_partition(self, name: str, value: str, rows: DataFrame) -> Written:
         """Swap one partition for ``rows``, which may belong to several. Other files stay as they are."""
-        table = self.tables[name]
+        table = self._unpatched(name)
         swapped = f"/{table.partition_by}={value}"
         kept = {folder: size for folder, size in table.folders.items() if not folder.endswith(swapped)}
         written = self._write(name, rows, table.partition_by)
@@ -249,13 +254,13 @@ class Transaction(Snapshot):
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: str | None = None) -> Written:
         """Insert or overwrite rows by ``key``. Rows flagged in the extra column ``removed`` delete their key.
 
-        ``rows`` must hold each key once, and no key may be null.
+        No key may be null. A batch that holds a key twice is refused.
         """
         if name not in self:
-            return self.replace(name, rows.where(~F.col(removed)).drop(removed) if removed else rows)
+            return self.replace(name, rows.where(~F.col(removed)).drop(removed) if removed else rows).unique_by(key)
         patch = rows.withColumnRenamed(removed, REMOVED) if removed else rows.withColumn(REMOVED, F.lit(False))
         self._require_same_columns(name, patch.drop(REMOVED).schema)
-        written = self._write(name, patch)
+        written = self._write(name, patch).unique_by(key)
         if written.folders:
             table = self.tables[name]
             self.tables[name] = table.with_patches(table.patches | written.folders, key)
@@ -295,6 +300,12 @@ class Transaction(Snapshot):
             if clashes:
                 raise ConcurrentWriteError(f"another job changed {', '.join(clashes)} in {self.store.root}")
 
+    def _unpatched(self, name: str) -> TableFiles:
+        """Patches would hide rows that are added beneath them, so they are merged first."""
+        if self.tables[name].patches:
+            self.compact(name)
+        return self.tables[name]
+
     def _limit_patches(self, name: str) -> None:
         table = self.tables[name]
         if len(table.patches) > 1 and sum(table.patches.values()) > MAX_PATCH_SHARE * table.bytes:
@@ -303,10 +314,11 @@ class Transaction(Snapshot):
             self.tables[name] = table.with_patches(self._write(name, self._merged_patches(table)).folders, table.key)
 
     def _add_folders(self, name: str, schema: StructType, added: dict[str, int], partition_by: str | None) -> None:
-        table = self.tables.setdefault(name, TableFiles(schema.jsonValue(), {}, partition_by))
+        self.tables.setdefault(name, TableFiles(schema.jsonValue(), {}, partition_by))
         self._require_same_columns(name, schema)
-        if table.patches or table.partition_by != partition_by:
-            raise ValueError(f"appending to {name} needs the table's own partitioning and no pending patches")
+        table = self._unpatched(name)
+        if table.partition_by != partition_by:
+            raise ValueError(f"appending to {name} needs the table's own partitioning")
         folders = table.folders | added
         if partition_by is None and len(folders) > MAX_FOLDERS:
             smaller = sorted(folders, key=folders.get)[: MAX_FOLDERS // 2]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import copy
+import hashlib
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.domain import PURCHASED, Period, in_any
 from feira.functions.dates import utc_text_sql
+from feira.operators.groups import latest_per_key
 from feira.operators.sizing import with_fitting_shuffles
 from feira.sources import schemas
 from feira.sources.exports import Exports
-from feira.sources.store import MissingTableError, Store
+from feira.sources.order_years import LINE_PARTITION, LINE_TABLES, ORDERS, PARTITION, lines_in, read_periods
+from feira.sources.store import MissingTableError, Snapshot, Store
 
 # The reviews are loaded as a collection of documents, under a name of its own.
 _STORED_AS = {"order_reviews": "reviews"}
@@ -50,6 +56,7 @@ class Tables:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.stored = Store(spark, self.data_dir).snapshot()
+        self._files = self.stored.store.files
         self._frames = frames or {}
 
     def __contains__(self, name: str) -> bool:
@@ -62,7 +69,9 @@ class Tables:
         if name not in schemas.COLUMNS:
             return self.stored.read(name)
         if (stored_name := _STORED_AS.get(name, name)) in self.stored:
-            return _in_input_shape(self.stored.read(stored_name), name, _AS_INPUT.get(name, {}))
+            rows = self.stored.read(stored_name)
+            is_uncleaned = stored_name == name and set(schemas.COLUMNS[name]) <= set(rows.columns)
+            return _in_input_shape(rows, name, {} if is_uncleaned else _AS_INPUT.get(name, {}))
         if self._has_file(f"{name}.parquet"):
             reader = self.spark.read.schema(schemas.ddl(name))
             return with_fitting_shuffles(reader.parquet(f"{self.data_dir}/{name}.parquet"))
@@ -70,6 +79,54 @@ class Tables:
             return _in_input_shape(self._exported(name), name, {})
         raise MissingTableError(f"{self.data_dir} has no stored table {name!r}, no {name}.parquet and no {name}.csv")
 
+    def orders(self, periods: Sequence[Period] = ()) -> DataFrame:
+        """The orders that :meth:`lines` belong to: all, or those purchased in any of the ``periods``.
+
+        A store may hold several purchases under one id. Lines without a purchase time then belong to the latest.
+        """
+        if not all(self.dates_lines(name) for name in LINE_TABLES if name in self):
+            orders = self.latest_orders()
+        elif periods and self._partition_of(ORDERS) == PARTITION:
+            return _in_input_shape(read_periods(self.stored, periods), ORDERS, {})
+        else:
+            orders = self[ORDERS]
+        return orders.where(in_any(periods, PURCHASED)) if periods else orders
+
+    def latest_orders(self) -> DataFrame:
+        """One order per id: its latest purchase."""
+        return latest_per_key(self[ORDERS], ["order_id"], [PURCHASED]) if self.is_stored(ORDERS) else self[ORDERS]
+
+    def lines(self, name: str, periods: Sequence[Period] = ()) -> DataFrame:
+        """Items or payments. Loaded ones come with their order's purchase time, and only from any ``periods`` given."""
+        if not self.dates_lines(name):
+            return self[name]
+        lines = self.stored.read(name)
+        return (lines.where(lines_in(periods)) if periods else lines).drop(LINE_PARTITION)
+
+    def dates_lines(self, name: str) -> bool:
+        return self._partition_of(name) == LINE_PARTITION
+
+    def is_stored(self, name: str) -> bool:
+        return name not in self._frames and _STORED_AS.get(name, name) in self.stored
+
+    def identity(self, name: str) -> str:
+        """A digest that changes whenever the table may have. A frame that was handed in never has the same one twice."""
+        if name in self._frames:
+            return uuid.uuid4().hex
+        if self.is_stored(name):
+            table = self.stored.tables[_STORED_AS.get(name, name)]
+            parts = sorted(table.folders | table.patches)
+        else:
+            files = filter(self._has_file, (f"{name}.parquet", f"{name}.csv"))
+            parts = [self._files.describe(f"{self.data_dir}/{file}") for file in files]
+        return hashlib.sha256(repr(parts).encode()).hexdigest()
+
+    def over(self, stored: Snapshot) -> Tables:
+        """The tables of another store or version, and for those that it lacks, the files of this folder."""
+        tables = copy.copy(self)
+        tables.stored = stored
+        return tables
+
     def names(self) -> list[str]:
         return sorted({*self.stored.tables, *(name for name in schemas.COLUMNS if name in self)})
 
@@ -89,8 +146,11 @@ class Tables:
         # A stream's path must be a folder or a pattern; as a pattern it also matches a single file.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
 
+    def _partition_of(self, name: str) -> str | None:
+        return self.stored.tables[name].partition_by if self.is_stored(name) else None
+
     def _has_file(self, name: str) -> bool:
-        return self.stored.store.files.exists(f"{self.data_dir}/{name}")
+        return self._files.exists(f"{self.data_dir}/{name}")
 
     def _exported(self, name: str) -> DataFrame:
         exports = Exports(self.spark, self.data_dir)

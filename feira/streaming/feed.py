@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.lookups import matching
-from feira.operators.sizing import input_bytes
 from feira.plans.orders import CHANGE_ORDER, latest_changes
 from feira.sources.store import Store, Transaction
 from feira.sources.tables import Tables
@@ -30,18 +29,18 @@ class Pace:
     interval: str | None = None
 
 
-def follow(
-    tables: Tables,
-    store_dir: str | None,
-    target: str,
-    apply_batch: BatchStep,
-    pace: Pace,
-    initial: DataFrame | None = None,
-) -> DataFrame:
-    """Maintain the table ``target``, which starts as ``initial``, and return it once the stream has ended."""
+def follow(tables: Tables, store_dir: str | None, target: str, apply_batch: BatchStep, pace: Pace) -> DataFrame:
+    """Maintain the table ``target``, which starts empty, and return it once the stream has ended."""
     store = tables.store(store_dir)
-    if initial is not None:
-        _start_from(initial, store, target, apply_batch)
+    run_stream(tables, store, target, apply_batch, pace)
+    if target not in store.snapshot():
+        with store.transaction() as transaction:
+            apply_batch(transaction, tables["order_changes"].limit(0))
+    return store.read(target)
+
+
+def run_stream(tables: Tables, store: Store, name: str, apply_batch: BatchStep, pace: Pace) -> None:
+    """Apply each batch that the stream so named has not had yet, in a commit of its own."""
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
         with store.transaction() as transaction:
@@ -50,7 +49,7 @@ def follow(
     query = (
         tables.stream("order_changes", pace.max_files_per_batch)
         .writeStream.foreachBatch(commit)
-        .option("checkpointLocation", f"{store.root}/checkpoints/{target}")
+        .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**({"processingTime": pace.interval} if pace.interval else {"availableNow": True}))
         .start()
     )
@@ -58,26 +57,6 @@ def follow(
         query.awaitTermination()
     finally:
         query.stop()
-    if target not in store.snapshot():
-        commit(tables["order_changes"].limit(0), 0)
-    return store.read(target)
-
-
-def _start_from(initial: DataFrame, store: Store, target: str, apply_batch: BatchStep) -> None:
-    """Build the table if it is new, and build it again if the tables behind it have changed size since.
-
-    A load between two runs would otherwise leave it wrong. The changes that it had received are applied once more.
-    """
-    basis, ledger = f"{target}_basis_bytes", applied_changes(target)
-    with store.transaction() as transaction:
-        if transaction.notes.get(basis) == input_bytes(initial):
-            return
-        transaction.notes[basis] = input_bytes(initial)
-        transaction.replace(target, initial)
-        if ledger in transaction:
-            received = transaction.read(ledger)
-            transaction.clear(ledger)
-            apply_batch(transaction, received)
 
 
 def applied_changes(target: str) -> str:

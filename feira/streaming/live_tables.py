@@ -1,101 +1,233 @@
-"""Tables that start from the export and follow the change feed: the orders, their documents and the sales mart.
+"""Keeping the orders, their documents and the sales mart in step with the change feed.
 
-An order is as its last change left it. An older change that arrives later neither overwrites nor revives it.
+These are the very tables that the batch jobs write and that reports and document queries read. An order is as its last
+change left it. An older change that arrives later neither overwrites nor revives it.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.domain import ORDER_FIELDS
-from feira.functions.numbers import money_sum
+from feira.domain import ORDER_FIELDS, ORDER_KEY, PURCHASED
+from feira.functions.dates import utc_month
+from feira.functions.numbers import cents, from_cents, money_sum
+from feira.jobs import order_collection, publish_marts, sync
 from feira.operators.groups import union_all
 from feira.operators.lookups import matching
-from feira.plans import marts
-from feira.plans.documents import all_order_documents, documents_of
-from feira.plans.orders import current_orders
-from feira.sources.store import Transaction
+from feira.operators.sizing import sized
+from feira.plans import documents, marts
+from feira.plans.orders import current_orders, lines_of
+from feira.sources.order_years import LINE_TABLES, ORDERS, PARTITION, declared_years, laid_out
+from feira.sources.store import Snapshot, Transaction
 from feira.sources.tables import Tables
-from feira.streaming.feed import Pace, applied_changes, follow, take_newer
+from feira.streaming.feed import Pace, applied_changes, run_stream, take_newer
 
-LIVE_ORDERS = "live_orders"
-LIVE_DOCUMENTS = "live_orders_summary"
-LIVE_SALES = "live_sales_category_month"
+log = logging.getLogger(__name__)
 
+# Set if a stream has copied the orders into the store, rather than found them loaded there.
+COPIED_NOTE = "shop_orders_copied"
 
-def follow_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the orders table current. ``updated_at`` is null for an order that has not changed since the export."""
-    tables = Tables(spark, data_dir)
+# The version of the store against which the report around the stream compares.
+BASELINE_NOTE = "stream_baseline_version"
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """How a table is built from its ``sources``, and how it takes each order's newest change.
+
+    A table that is ``cumulative`` adds to what it holds, so it must be built again after another job has written it.
+    """
+
+    name: str
+    sources: Sequence[str]
+    build: Callable[[Transaction, Tables], object]
+    apply: Callable[[Transaction, Tables, DataFrame], None]
+    cumulative: bool = False
 
-    def merge(transaction: Transaction, batch: DataFrame) -> None:
-        changes = take_newer(transaction, LIVE_ORDERS, batch)
-        if changes is not None:
-            rows = changes.selectExpr("order_id", *ORDER_FIELDS, "updated_at", "operation = 'DELETE' AS deleted")
-            transaction.upsert(LIVE_ORDERS, rows, ["order_id"], removed="deleted")
 
-    exported = tables["shop_orders"].selectExpr("*", "CAST(NULL AS timestamp) AS updated_at")
-    return follow(tables, store_dir, LIVE_ORDERS, merge, pace, exported)
+def follow_shop(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Keep orders, documents and the sales mart current together: readers see each batch in all three or in none.
+
+    Returns the :func:`monthly_figures` of two stages: before this job first read the feed, and after. Documents that
+    disagree with the orders at the end are reported in the log.
+    """
+    follower = _Follower(Tables(spark, data_dir), store_dir, LIVE_ORDERS, LIVE_DOCUMENTS, LIVE_SALES)
+    store = follower.store
+    with store.transaction() as transaction:
+        before = store.snapshot(transaction.notes.setdefault(BASELINE_NOTE, transaction.version))
+    after = follower.follow(pace)
+    tables = follower.tables.over(after)
+    known = tables.latest_orders().join(follower.tables["customers"], "customer_id", "left_semi")
+    if differing := order_collection.differing_documents(after.read(documents.ORDERS), known).count():
+        log.warning("%d orders of known customers disagree with their documents", differing)
+    stages = {"before": before, "after": after}
+    return union_all(monthly_figures(state).select(F.lit(stage).alias("stage"), "*") for stage, state in stages.items())
+
+
+def follow_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Keep the orders table current. ``updated_at`` is null for an order that has not changed since the export."""
+    stored = _Follower(Tables(spark, data_dir), store_dir, LIVE_ORDERS).follow(pace)
+    orders, ledger = stored.read(ORDERS).drop(PARTITION), applied_changes(ORDERS)
+    if ledger not in stored:
+        return orders.selectExpr("*", "CAST(NULL AS timestamp) AS updated_at")
+    return orders.join(stored.read(ledger).select("order_id", "updated_at"), "order_id", "left")
 
 
 def follow_documents(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the order documents current. One is removed when its order is deleted or passes to an unknown customer."""
-    tables = Tables(spark, data_dir)
-
-    def rebuild(transaction: Transaction, batch: DataFrame) -> None:
-        changes = take_newer(transaction, LIVE_DOCUMENTS, batch)
-        if changes is not None:
-            built = documents_of(changes.where("operation != 'DELETE'"), tables)
-            rows = changes.select("order_id").join(built, "order_id", "left").withColumn("gone", F.isnull("customer"))
-            transaction.upsert(LIVE_DOCUMENTS, rows, ["order_id"], removed="gone")
-
-    return follow(tables, store_dir, LIVE_DOCUMENTS, rebuild, pace, all_order_documents(tables))
+    stored = _Follower(Tables(spark, data_dir), store_dir, LIVE_DOCUMENTS).follow(pace)
+    return stored.read(documents.ORDERS).drop("review_score", "etl_updated_at", "last_run")
 
 
 def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:
-    """Keep the sales mart equal to a full rebuild over the other tables as they were when the job started.
-
-    Every figure is a sum over orders, even the count of distinct orders. So a batch subtracts what its orders
-    contributed before, adds what they contribute now, and rewrites only the groups that this touches.
+    """Keep the sales mart equal to a full rebuild over the other tables as they were when the job started."""
+    return _Follower(Tables(spark, data_dir), store_dir, LIVE_SALES).follow(pace).read(marts.SALES).drop("computed_at")
+
+
+def monthly_figures(stored: Snapshot) -> DataFrame:
+    """Per month of purchase, what the orders, the documents and the sales mart of one version each hold."""
+    paid = cents(F.col("payment_total")).alias("paid")
+    parts = [
+        stored.read(ORDERS).select(utc_month(PURCHASED).alias("year_month"), "order_id"),
+        stored.read(documents.ORDERS).select(utc_month("purchase_date").alias("year_month"), paid),
+        stored.read(marts.SALES).select("year_month", "gross_revenue", "orders_count"),
+    ]
+    figures = union_all(parts).groupBy("year_month").agg(
+        F.count("order_id").alias("orders"),
+        F.count("paid").alias("documents"),
+        from_cents(F.sum("paid")).alias("payment_total"),
+        money_sum("gross_revenue").alias("revenue"),
+        F.sum("orders_count").alias("category_orders"),
+    )
+    return figures.fillna(0)
+
+
+class _Follower:
+    """Some live tables in a store, made ready for the stream.
+
+    Every commit notes the identities of each table and of its sources. If another job has changed any of them since,
+    the table is built again where that is needed, and the changes that it had received are applied once more.
     """
-    tables = Tables(spark, data_dir)
-    orders, items, catalog = tables["shop_orders"], tables["order_items"], marts.product_categories(tables)
-
-    def adjust(transaction: Transaction, batch: DataFrame) -> None:
-        ledger = applied_changes(LIVE_SALES)
-        earlier = transaction.read(ledger) if ledger in transaction else None
-        changes = take_newer(transaction, LIVE_SALES, batch)
-        if changes is None:
+
+    def __init__(self, tables: Tables, store_dir: str | None, *live: LiveTable):
+        self.store, self._live = tables.store(store_dir), live
+        stored = self.store.snapshot()
+        self.tables = tables.over(stored) if ORDERS in stored and COPIED_NOTE not in stored.notes else tables
+        self._at_start = {name: self.tables.identity(name) for table in live for name in table.sources}
+        with self.store.transaction() as transaction:
+            for table in live:
+                self._catch_up(transaction, table)
+            self._note_bases(transaction)
+
+    def follow(self, pace: Pace) -> Snapshot:
+        def apply_batch(transaction: Transaction, batch: DataFrame) -> None:
+            for table in self._live:
+                self._catch_up(transaction, table)
+                table.apply(transaction, self.tables, batch)
+            self._note_bases(transaction)
+
+        run_stream(self.tables, self.store, "-".join(table.name for table in self._live), apply_batch, pace)
+        return self.store.snapshot()
+
+    def _catch_up(self, transaction: Transaction, table: LiveTable) -> None:
+        noted, basis = transaction.notes.get(f"{table.name}_basis", {}), self._basis(transaction.base, table)
+        if noted == basis:
             return
-        before = matching(orders, changes, ["order_id"])
-        if earlier is not None:
-            before = current_orders(before, matching(earlier, changes, ["order_id"]))
-        after = changes.where("operation != 'DELETE'")
-        signed = union_all([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")])
-        adjustments = (
-            marts.sold_items(signed, matching(items, changes, ["order_id"]), catalog, "sign")
-            .groupBy(*marts.SALES_KEY, "order_id", "sign")
-            .agg(
-                F.expr("sign AS orders_count"),
-                F.expr("sum(sign) AS items_count"),
-                F.expr("sum(sign * price) AS gross_sales"),
-                F.expr("sum(sign * freight_value) AS total_freight"),
-            )
+        if table.cumulative or noted.get("sources") != basis["sources"]:
+            table.build(transaction, self.tables)
+        if (ledger := applied_changes(table.name)) in transaction:
+            received = transaction.read(ledger)
+            transaction.clear(ledger)
+            table.apply(transaction, self.tables, received)
+
+    def _note_bases(self, transaction: Transaction) -> None:
+        transaction.notes |= {f"{table.name}_basis": self._basis(transaction, table) for table in self._live}
+
+    def _basis(self, stored: Snapshot, table: LiveTable) -> dict:
+        sources, now = {name: self._at_start[name] for name in table.sources}, self.tables.over(stored)
+        if LIVE_ORDERS in self._live and _reads_orders_of(self.tables, stored):
+            sources[ORDERS] = now.identity(ORDERS)
+        return {"sources": sources, "table": now.identity(table.name)}
+
+
+def _reads_orders_of(tables: Tables, stored: Snapshot) -> bool:
+    return tables.is_stored(ORDERS) and tables.stored.store.root == stored.store.root
+
+
+def _copy_orders(transaction: Transaction, tables: Tables) -> None:
+    if not _reads_orders_of(tables, transaction):
+        transaction.replace(ORDERS, laid_out(tables[ORDERS], declared_years(transaction)), PARTITION)
+        transaction.notes[COPIED_NOTE] = True
+
+
+def _merge_orders(transaction: Transaction, _tables: Tables, batch: DataFrame) -> None:
+    changes = take_newer(transaction, ORDERS, batch)
+    if changes is not None:
+        rows = changes.selectExpr("order_id", *ORDER_FIELDS, "operation = 'DELETE' AS deleted")
+        transaction.upsert(ORDERS, laid_out(rows, declared_years(transaction)), ["order_id"], removed="deleted")
+
+
+def _rebuild_documents(transaction: Transaction, tables: Tables, batch: DataFrame) -> None:
+    changes = take_newer(transaction, documents.ORDERS, batch)
+    if changes is not None:
+        built = documents.documents_of(changes.where("operation != 'DELETE'"), tables)
+        built = sync.as_stored(built, sync.Progress.of(transaction, documents.ORDERS).run)
+        rows = changes.select("order_id").join(built, "order_id", "left").withColumn("gone", F.isnull("customer"))
+        transaction.upsert(documents.ORDERS, rows, ["order_id"], removed="gone")
+
+
+def _build_sales(transaction: Transaction, tables: Tables) -> None:
+    transaction.replace(marts.SALES, publish_marts.stamped(marts.build(marts.SALES, tables)))
+
+
+def _adjust_sales(transaction: Transaction, tables: Tables, batch: DataFrame) -> None:
+    """Every figure is a sum over orders, even the count of distinct orders. So a batch subtracts what its orders
+    contributed before, adds what they contribute now, and rewrites only the groups that this touches."""
+    ledger = applied_changes(marts.SALES)
+    earlier = transaction.read(ledger) if ledger in transaction else None
+    changes = take_newer(transaction, marts.SALES, batch)
+    if changes is None:
+        return
+    before = matching(tables.orders(), changes, ["order_id"])
+    if earlier is not None:
+        before = current_orders(before, matching(earlier, changes, ["order_id"]))
+    after = changes.where("operation != 'DELETE'")
+    signed = sized(union_all([before.selectExpr("*", "-1 AS sign"), after.selectExpr("*", "1 AS sign")]))
+    adjustments = (
+        marts.sold_items(signed, lines_of(signed, tables, "order_items"), marts.product_categories(tables), "sign")
+        .groupBy(*marts.SALES_KEY, *ORDER_KEY, "sign")
+        .agg(
+            F.expr("sign AS orders_count"),
+            F.expr("sum(sign) AS items_count"),
+            F.expr("sum(sign * price) AS gross_sales"),
+            F.expr("sum(sign * freight_value) AS total_freight"),
         )
-        groups = (
-            union_all([transaction.read(LIVE_SALES), adjustments])
-            .groupBy(*marts.SALES_KEY)
-            .agg(
-                *(F.sum(count).alias(count) for count in ("orders_count", "items_count")),
-                *(money_sum(amount).alias(amount) for amount in ("gross_sales", "total_freight")),
-                F.count("sign").alias("adjustments"),
-            )
+    )
+    groups = (
+        union_all([transaction.read(marts.SALES), adjustments])
+        .groupBy(*marts.SALES_KEY)
+        .agg(
+            *(F.sum(count).alias(count) for count in ("orders_count", "items_count")),
+            *(money_sum(amount).alias(amount) for amount in ("gross_sales", "total_freight")),
+            F.count("sign").alias("adjustments"),
         )
-        touched = marts.with_sales_figures(groups.where("adjustments > 0").drop("adjustments"))
-        rows = touched.selectExpr("*", "items_count = 0 AS emptied")
-        transaction.upsert(LIVE_SALES, rows, marts.SALES_KEY, removed="emptied")
-
-    exported = marts.sales_by_category_month(orders, items, catalog)
-    return follow(tables, store_dir, LIVE_SALES, adjust, pace, exported)
+    )
+    touched = marts.with_sales_figures(groups.where("adjustments > 0").drop("adjustments"))
+    rows = publish_marts.stamped(touched).selectExpr("*", "items_count = 0 AS emptied")
+    transaction.upsert(marts.SALES, rows, marts.SALES_KEY, removed="emptied")
+
+
+LIVE_ORDERS = LiveTable(ORDERS, [ORDERS], _copy_orders, _merge_orders)
+LIVE_DOCUMENTS = LiveTable(
+    documents.ORDERS, [ORDERS, "customers", *LINE_TABLES], sync.replace_order_documents, _rebuild_documents
+)
+LIVE_SALES = LiveTable(
+    marts.SALES, [ORDERS, "order_items", "products", "categories"], _build_sales, _adjust_sales, cumulative=True
+)

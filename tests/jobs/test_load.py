@@ -104,7 +104,7 @@ def test_rows_without_a_key_are_rejected_and_rivals_for_a_key_load_once(spark, s
     header = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
     (tmp_path / "sellers.csv").write_text(f"{header}\n,1,a,SP\ns1,2,b,SP\ns1,1,c,SP\ns2,not a number,d,SP\n")
     assert load.load_table("sellers", Exports(spark, tmp_path), store) == load.LoadReport("sellers", 4, 2, 1)
-    assert tuples(store.read("sellers")) == [("s1", 1, "c", "SP"), ("s2", None, "d", "SP")]
+    assert tuples(store.read("sellers").drop("updated_at")) == [("s1", 1, "c", "SP"), ("s2", None, "d", "SP")]
 
 
 def test_a_missing_file_is_skipped_with_a_warning(spark, store, tmp_path, caplog):

@@ -15,7 +15,7 @@ from feira.plans.documents import review_collection
 from feira.sources.store import Store
 from feira.sources.tables import Tables
 from tests.rows import review
-from tests.support import add_file, assert_same_rows, records, run_sql, tuples, write_tables
+from tests.support import add_file, assert_same_rows, records, rewrite_file, run_sql, tuples, write_tables
 
 # Reviews made up for these tests, as (title, message).
 REVIEWS = [
@@ -108,3 +108,21 @@ def test_the_index_is_reused_until_the_reviews_change(spark, store, tmp_path):
     assert store.latest_version() == 1
     add_file(data_dir, "order_reviews", [review(2, None, "defeito")])
     assert review_search.search_words(spark, data_dir, store.root).count() == 2
+
+
+def test_plurals_that_change_their_ending_find_their_singular(spark, store, tmp_path):
+    singulars = "cartão botão ruim embalagem horrível original".split()
+    plurals = "cartões botões ruins embalagens horríveis originais".split()
+    reviews = [review(line, None, word) for line, word in enumerate([*singulars, *plurals, "mais"])]
+    data_dir = write_tables(tmp_path, order_reviews=reviews)
+    for words in (singulars, plurals):
+        found = review_search.search_ranked(spark, data_dir, store.root, " ".join([*words, "mal"]))
+        assert tuples(found, "review_id") == sorted((f"r{line}",) for line in range(12))
+
+
+def test_an_edit_that_keeps_the_size_of_the_file_is_searched(spark, store, tmp_path):
+    data_dir, sizes, found = write_tables(tmp_path), set(), []
+    for word in ("defeito", "correto"):
+        sizes.add(rewrite_file(data_dir, "order_reviews", [review(1, None, word)]))
+        found.append(review_search.search_ranked(spark, data_dir, store.root, "defeito").count())
+    assert (len(sizes), found) == (1, [1, 0])

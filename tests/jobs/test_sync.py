@@ -113,3 +113,13 @@ def test_failing_documents_are_kept_with_their_rules(spark, tables, store):
     validation.document_violations(spark, tables.data_dir, store.root)
     assert tuples(store.read("orders_summary_invalid"), "order_id", "broken_rules") == [("o2", ["min_items"])]
     assert tuples(store.read("reviews_invalid"), "review_id", "broken_rules") == [("r3", ["score_range"])]
+
+
+def test_catching_up_again_writes_nothing_and_keeps_the_mark(spark, tables, store):
+    add_file(tables.data_dir, "order_changes", [change(1, "2019-02-20", order("o1", "shipped"))])
+    for job in (sync.caught_up_orders, sync.caught_up_catalog):
+        first, version = tuples(job(spark, tables.data_dir, store.root)), store.latest_version()
+        assert (tuples(job(spark, tables.data_dir, store.root)), store.latest_version()) == (first, version)
+
+    add_file(tables.data_dir, "order_changes", [change(2, "2019-02-21", order("o2", "shipped"))])
+    assert sync.catch_up_orders(tables, store, sync.BACKLOG_CUTOFFS) == [SyncRun(3, 1, 0, 1, 2, at("2019-02-21"))]

@@ -7,8 +7,8 @@ from feira.operators import lookups
 from feira.streaming import live_tables, live_tables_sql, monitoring, monitoring_sql
 from feira.streaming.feed import Pace
 from tests import odd_market
-from tests.rows import change, item, order, product
-from tests.support import add_file, assert_same_rows, for_each_query, run_sql, tuples, write_tables
+from tests.rows import change, customer, item, order, product
+from tests.support import add_file, assert_same_rows, for_each_query, rewrite_file, run_sql, tuples, write_tables
 
 STREAMS = {
     live_tables.follow_orders: live_tables_sql.LIVE_ORDERS,
@@ -49,7 +49,7 @@ def test_only_touched_groups_are_written_and_a_late_update_revives_nothing(spark
         order_changes=[change(1, "2019-01-20", order("o1", purchased="2018-01-05"), "DELETE")],
     )
     assert tuples(live_tables.follow_sales(spark, data_dir, store.root), "gross_sales") == [(20,)]
-    (patch,) = store.snapshot().tables[live_tables.LIVE_SALES].patches
+    (patch,) = store.snapshot().tables[live_tables.LIVE_SALES.name].patches
     assert spark.read.parquet(f"{store.data_dir}/{patch}").count() == 1
 
     version = store.latest_version()
@@ -94,3 +94,23 @@ def test_rows_loaded_between_two_runs_are_taken_in(spark, store, tmp_path, query
     for name in growing:
         add_file(data_dir, name, tables[name][90:])
     assert_same_rows(query(spark, data_dir, store.root), run_sql(sql, data_dir))
+
+
+def test_the_figures_around_the_stream_survive_a_crash_between_batches(spark, store, stopped, tmp_path):
+    feed = odd_market.tables()["order_changes"]
+    data_dir = write_tables(tmp_path, **odd_market.tables() | {"order_changes": feed[:130]})
+    add_file(data_dir, "order_changes", feed[100:])
+    with stopped(after_commits=3):
+        live_tables.follow_shop(spark, data_dir, store.root, Pace(max_files_per_batch=1))
+    expected = run_sql(live_tables_sql.MONTHLY_FIGURES, data_dir)
+    assert_same_rows(live_tables.follow_shop(spark, data_dir, store.root), expected)
+
+
+def test_edits_that_keep_the_size_of_the_files_reach_all_live_tables(spark, store, tmp_path):
+    data_dir, sizes = write_tables(tmp_path, customers=[customer()], products=[product()]), set()
+    for purchased, price in [("2018-01-05", 10), ("2018-02-05", 11)]:
+        orders, items = [order("o1", purchased=purchased)], [item("o1", 1, price)]
+        sizes.add(rewrite_file(data_dir, "shop_orders", orders) + rewrite_file(data_dir, "order_items", items))
+        after = live_tables.follow_shop(spark, data_dir, store.root).where("stage = 'after'")
+        assert tuples(after.selectExpr("month(year_month)", "orders", "documents", "revenue")) == [(price - 9, 1, 1, price)]
+    assert len(sizes) == 1
