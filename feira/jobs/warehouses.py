@@ -1,37 +1,83 @@
-"""The register of warehouses, and how many customers each of them covers."""
+"""The register of warehouses, which distances and shipping costs are read from: opening, closing and coverage."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.domain import WAREHOUSES, Warehouse
+from feira.domain import WAREHOUSES, Address, Warehouse
 from feira.functions.geodesy import point_text
 from feira.operators.geodesics import with_geodesic_metres
-from feira.plans.geography import NEARBY_KM, POINT, ZIP, customers_per_prefix, prefix_routes
-from feira.sources.scratch import literal_rows
-from feira.sources.store import Store
+from feira.operators.sizing import sized
+from feira.operators.spatial import weight_within
+from feira.plans import geography
+from feira.plans.geography import NEARBY_KM, POINT, REGISTER, ZIP
+from feira.sources.store import Snapshot, Store
 from feira.sources.tables import Tables
 
-REGISTER = "warehouses"
-_SCHEMA = "name string, lng double, lat double, active boolean"
+# The planned depot in Salvador, for the north-east.
+NORTH_EAST = Warehouse("NE", -38.5, -12.9, address=Address(city="Salvador", state="BA"))
 
-# Warehouses travel inside query plans as a constant. Larger sets of sites belong in the spatial joins.
-MAX_WAREHOUSES = 1_000
+
+def register_warehouses(store: Store, warehouses: Sequence[Warehouse] = WAREHOUSES) -> Snapshot:
+    """Add the warehouses whose name is new. Those that are registered stay as they are, even if closed."""
+    with store.transaction() as transaction:
+        offered = geography.warehouse_rows(store.spark, warehouses)
+        if REGISTER in transaction:
+            offered = offered.join(transaction.read(REGISTER), "name", "left_anti")
+        transaction.upsert(REGISTER, offered, ["name"])
+    return transaction
 
 
-def register_warehouses(store: Store, warehouses: Sequence[Warehouse]) -> list[Warehouse]:
-    """Add the warehouses whose name is new, and return all that are registered."""
-    offered = {warehouse.name: astuple(warehouse) for warehouse in reversed(warehouses)}
+def change_register(store: Store, opened: Sequence[Warehouse] = (), closed: Sequence[str] = ()) -> Snapshot:
+    """Open and close any number of warehouses in one commit. Repeating a change writes nothing.
+
+    Opening a registered name moves or reopens that warehouse. A closed one stays in the register, inactive, also if
+    it is opened by the same call. Closing an unknown name has no effect.
+    """
     with store.transaction() as transaction:
-        transaction.insert_absent(REGISTER, literal_rows(store.spark, offered.values(), _SCHEMA).coalesce(1), ["name"])
-        registered = transaction.read(REGISTER).take(MAX_WAREHOUSES + 1)
-        if len(registered) > MAX_WAREHOUSES:
-            raise ValueError(f"the register holds at most {MAX_WAREHOUSES} warehouses")
-    return [Warehouse(*row) for row in sorted(registered)]
+        offered = geography.warehouse_rows(store.spark, opened)
+        registered = transaction.read(REGISTER) if REGISTER in transaction else offered.limit(0)
+        wanted = offered.unionByName(registered.join(offered, "name", "left_anti"))
+        wanted = wanted.withColumn("active", F.col("active") & ~F.col("name").isin(list(closed)))
+        transaction.upsert(REGISTER, wanted.subtract(registered), ["name"])
+    return transaction
+
+
+def warehouse_changeover(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    opened: Sequence[Warehouse] = (NORTH_EAST,),
+    closed: Sequence[str] = ("RJ",),
+) -> DataFrame:
+    """Change the register, and show each customer's nearest warehouse, distance and shipping cost before and after.
+
+    ``dispatch_state`` is the state that parcels leave from afterwards. A customer who cannot be located has no
+    warehouse and pays the base fee. A store without a register starts with the usual three warehouses.
+    """
+    tables = Tables(spark, data_dir)
+    store = tables.store(store_dir)
+    before = store.snapshot() if REGISTER in store.snapshot() else register_warehouses(store)
+    versions = {"before": before, "after": change_register(store, opened, closed)}
+    points = sized(geography.known_points(tables))
+    earlier, later = (
+        geography.shortest_routes(points, geography.active_sites(tables.over(version))).selectExpr(
+            ZIP, f"warehouse AS warehouse_{stage}", f"metres / 1000 AS km_{stage}"
+        )
+        for stage, version in versions.items()
+    )
+    states = versions["after"].read(REGISTER).selectExpr("name AS warehouse_after", "address.state AS dispatch_state")
+    routes = sized(earlier.join(later.join(states, "warehouse_after"), ZIP, "full"))
+    customers = geography.located_customers(tables).join(routes, ZIP, "left")
+    return customers.selectExpr(
+        "customer_id",
+        *(f"{column}_{stage}" for column in ("warehouse", "km") for stage in versions),
+        "dispatch_state",
+        *(f"{geography.shipping_cost_sql(f'km_{stage}')} AS cost_{stage}" for stage in versions),
+    )
 
 
 def warehouse_coverage(
@@ -43,18 +89,13 @@ def warehouse_coverage(
 ) -> DataFrame:
     """Register the warehouses and list the active ones: where, how far from the first, and the customers in reach."""
     tables, main = Tables(spark, data_dir), warehouses[0]
-    registered = register_warehouses(tables.store(store_dir), warehouses)
-    covered = (
-        prefix_routes(tables["geolocation"], registered)
-        .where(F.col("metres") <= radius_km * 1000)
-        .join(customers_per_prefix(tables), ZIP)
-        .groupBy("warehouse")
-        .agg(F.sum("customers").alias(f"customers_within_{radius_km}km"))
-    )
-    active = literal_rows(spark, (astuple(site) for site in registered if site.active), _SCHEMA)
-    sites = with_geodesic_metres(active, POINT, main.point).select(
-        F.col("name").alias("warehouse"),
+    sites = geography.active_sites(tables.over(register_warehouses(tables.store(store_dir), warehouses)))
+    homes = geography.known_points(tables).join(geography.customers_per_prefix(tables), ZIP)
+    homes = homes.groupBy(*POINT).agg(F.sum("customers").alias("customers"))
+    covered = sites.join(weight_within(sites, homes, "customers", radius_km * 1000.0), list(POINT), "left")
+    return with_geodesic_metres(covered, POINT, main.point).select(
+        "warehouse",
         point_text("lng", "lat").alias("location_text"),
         (F.col("metres") / 1000).alias(f"km_from_{main.name.lower()}"),
+        F.coalesce("customers", F.lit(0)).alias(f"customers_within_{radius_km}km"),
     )
-    return sites.join(covered, "warehouse", "left").fillna(0)

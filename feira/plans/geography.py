@@ -2,23 +2,25 @@
 
 Customers and sellers stand at the point of their postal prefix. All geometry is done once per prefix and then
 joined to the customers, so its cost does not grow with their number. Distances are shortest paths on the WGS84
-ellipsoid unless a function says otherwise.
+ellipsoid unless a function says otherwise. Warehouses are those of the stored register, unless a caller names others.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.domain import CITY_WIDTH, COUNTRY, COUNTRY_WITH_MARGIN, MAIN_WAREHOUSE, STATE_WIDTH, WAREHOUSES, Warehouse
 from feira.functions.constants import constant_records
-from feira.functions.geodesy import geojson_point, great_circle_metres, great_circle_sql
+from feira.functions.geodesy import LEAST_CURVATURE_RADIUS, geojson_point, great_circle_metres, great_circle_sql
 from feira.functions.text import cut
 from feira.operators.geodesics import with_geodesic_metres
-from feira.operators.groups import first_per_key
+from feira.operators.groups import first_per_key, top_per_key
 from feira.operators.ordering import with_position
 from feira.operators.quantiles import Quantile, group_quantiles
 from feira.operators.sizing import sized
@@ -31,6 +33,15 @@ POINT = ("lng", "lat")
 PLACES = "places"
 NEARBY_KM = 50
 
+REGISTER = "warehouses"
+_REGISTER_SCHEMA = (
+    "name string, lng double, lat double, active boolean,"
+    " address struct<street:string,city:string,state:string,zip_code:string,country:string>"
+)
+
+# Up to so many sites are simply all compared with every prefix.
+FEW_SITES = 256
+
 # Shipping costs a base fee plus a rate per kilometre.
 BASE_FEE = 5.00
 FEE_PER_KM = 0.50
@@ -52,6 +63,13 @@ def prefix_points(geolocation: DataFrame) -> DataFrame:
     return median_points(geolocation).where(COUNTRY.holds("lat", "lng"))
 
 
+def known_points(tables: Tables) -> DataFrame:
+    """The point of each postal prefix: as a load has stored it, or else from the raw samples."""
+    if tables.is_stored("geolocation") and ZIP in (loaded := tables.stored.read("geolocation")).columns:
+        return loaded.select(ZIP, "lat", "lng")
+    return prefix_points(tables["geolocation"])
+
+
 def place_documents(geolocation: DataFrame) -> DataFrame:
     """One GeoJSON document per postal prefix, from its first address sample that lies in or near the country."""
     plausible = address_samples(geolocation).where(COUNTRY_WITH_MARGIN.holds("lat", "lng"))
@@ -63,37 +81,62 @@ def place_documents(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def prefix_routes(geolocation: DataFrame, warehouses: Sequence[Warehouse]) -> DataFrame:
-    """The ``metres`` from each prefix to each active ``warehouse``."""
-    pairs = prefix_points(geolocation).select("*", F.inline(_sites(warehouses)))
+def warehouse_rows(spark: SparkSession, warehouses: Sequence[Warehouse]) -> DataFrame:
+    """Warehouses in the shape of the register. Of several with one name, the first counts."""
+    by_name = {warehouse.name: list(asdict(warehouse).values()) for warehouse in reversed(warehouses)}
+    return literal_rows(spark, by_name.values(), _REGISTER_SCHEMA)
+
+
+def active_sites(tables: Tables, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
+    """Each active ``warehouse`` with its point: of those given, else of the stored register, else of the usual three."""
+    given = partial(warehouse_rows, tables.spark, warehouses or WAREHOUSES)
+    sites = given() if warehouses else tables.stored_or(REGISTER, given)
+    return sites.where("active").selectExpr("name AS warehouse", *POINT)
+
+
+def prefix_routes(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """The ``metres`` from each prefix to each ``warehouse``. A few sites are part of the plan; more meet in blocks."""
+    sites = sites.toDF("warehouse", "site_lng", "site_lat")
+    if len(few := sites.take(FEW_SITES + 1)) <= FEW_SITES:
+        pairs = points.select("*", F.inline(_sites([Warehouse(*site) for site in few])))
+    else:
+        blocks = math.ceil(sites.count() / FEW_SITES)
+        visits = points.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        pairs = visits.join(sites.withColumn("block", F.pmod(F.hash("warehouse"), F.lit(blocks))), "block")
     return with_geodesic_metres(pairs, POINT, ("site_lng", "site_lat")).select(ZIP, "warehouse", "metres")
 
 
-def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
+def shortest_routes(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Each prefix's nearest ``warehouse`` and the ``metres`` to it. Ties go to the smaller name."""
+    if len(sites.take(FEW_SITES + 1)) <= FEW_SITES:
+        return top_per_key(prefix_routes(points, sites), [ZIP], ["metres", "warehouse"], 1).drop("position")
+    points, sites = materialize(points), sites.groupBy(*POINT).agg(F.min("warehouse").alias("warehouse"))
+    return points.join(nearest_target(points, sites, "warehouse"), list(POINT)).select(ZIP, "warehouse", "metres")
+
+
+def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
     """The distance from every located customer to every active warehouse, numbered from the nearest.
 
     It gives dispatch the order in which to fall back when the nearest warehouse is out of stock. A customer is
     located if its postal prefix has a point.
     """
-    routes = _customer_routes(Tables(spark, data_dir), warehouses, len(warehouses))
-    return routes.select("customer_id", "warehouse", "customer_state", "distance_m", "distance_km", "position")
+    tables = Tables(spark, data_dir)
+    position = F.row_number().over(Window.partitionBy(ZIP).orderBy("metres", "warehouse"))
+    routes = prefix_routes(known_points(tables), active_sites(tables, warehouses)).withColumn("position", position)
+    shown = ("customer_id", "warehouse", "customer_state", "distance_m", "distance_km", "position")
+    return _customer_routes(tables, routes).select(*shown)
 
 
-def nearest_warehouse(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
+def nearest_warehouse(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
     """The active warehouse nearest to each located customer, however far it is."""
-    routes = _customer_routes(Tables(spark, data_dir), warehouses, 1)
+    tables = Tables(spark, data_dir)
+    routes = _customer_routes(tables, shortest_routes(known_points(tables), active_sites(tables, warehouses)))
     return routes.select("customer_id", "customer_state", "warehouse", "distance_m", "distance_km")
 
 
-def _customer_routes(tables: Tables, warehouses: Sequence[Warehouse], count: int) -> DataFrame:
-    """Each located customer with its ``count`` nearest warehouses. Ties go to the smaller name."""
-    routes = (
-        prefix_routes(tables["geolocation"], warehouses)
-        .withColumn("position", F.row_number().over(Window.partitionBy(ZIP).orderBy("metres", "warehouse")))
-        .where(F.col("position") <= count)
-        .selectExpr("* EXCEPT (metres)", "metres AS distance_m", "CAST(metres / 1000 AS decimal(10,2)) AS distance_km")
-    )
-    return located_customers(tables).join(sized(routes), ZIP)
+def _customer_routes(tables: Tables, routes: DataFrame) -> DataFrame:
+    distances = ("metres AS distance_m", "CAST(metres / 1000 AS decimal(10,2)) AS distance_km")
+    return located_customers(tables).join(sized(routes.selectExpr("* EXCEPT (metres)", *distances)), ZIP)
 
 
 def customers_near_warehouse(
@@ -104,7 +147,9 @@ def customers_near_warehouse(
     These are the ones that a local courier could serve. The prefix decides, not the city that a customer typed.
     """
     tables = Tables(spark, data_dir)
-    measured = with_geodesic_metres(prefix_points(tables["geolocation"]), POINT, warehouse.point)
+    degrees = math.degrees(radius_km * 1000 / LEAST_CURVATURE_RADIUS)
+    in_band = known_points(tables).where(F.col("lat").between(warehouse.lat - degrees, warehouse.lat + degrees))
+    measured = with_geodesic_metres(in_band, POINT, warehouse.point)
     nearby = measured.where(F.col("metres") <= radius_km * 1000).selectExpr(ZIP, "metres / 1000 AS dist_km")
     return located_customers(tables).join(sized(nearby), ZIP).drop(ZIP)
 
@@ -132,10 +177,10 @@ def shipping_cost_sql(km: str) -> str:
     return f"CAST({BASE_FEE}D + {FEE_PER_KM}D * coalesce({km}, 0D) AS decimal(10,2))"
 
 
-def shipping_distances(geolocation: DataFrame, warehouses: Sequence[Warehouse]) -> DataFrame:
+def shipping_distances(tables: Tables, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
     """For each prefix, ``nearest_km``, and ``km_from``: a map from each active warehouse to its distance."""
     return (
-        prefix_routes(geolocation, warehouses)
+        prefix_routes(known_points(tables), active_sites(tables, warehouses))
         .groupBy(ZIP)
         .agg(
             F.expr("min(metres) / 1000 AS nearest_km"),
@@ -144,21 +189,21 @@ def shipping_distances(geolocation: DataFrame, warehouses: Sequence[Warehouse])
     )
 
 
-def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[Warehouse] = WAREHOUSES) -> DataFrame:
+def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
     """Add ``km`` and ``cost`` to requests that name a ``customer_id`` and a ``warehouse``, or null for the nearest.
 
     An unknown customer, an unknown prefix and an inactive warehouse all cost the base fee.
     """
     return (
         requests.join(located_customers(tables).select("customer_id", ZIP), "customer_id", "left")
-        .join(sized(shipping_distances(tables["geolocation"], warehouses)), ZIP, "left")
+        .join(sized(shipping_distances(tables, warehouses)), ZIP, "left")
         .selectExpr(*requests.columns, "if(warehouse IS NULL, nearest_km, km_from[warehouse]) AS km")
         .selectExpr("*", f"{shipping_cost_sql('km')} AS cost")
     )
 
 
 def shipping_costs(
-    spark: SparkSession, data_dir: str, chosen: str = "RJ", warehouses: Sequence[Warehouse] = WAREHOUSES
+    spark: SparkSession, data_dir: str, chosen: str = "RJ", warehouses: Sequence[Warehouse] = ()
 ) -> DataFrame:
     """The price list: shipping to every customer from the nearest warehouse and from the ``chosen`` one.
 
@@ -167,7 +212,7 @@ def shipping_costs(
     tables = Tables(spark, data_dir)
     kinds = ("nearest", "chosen")
     prices = (
-        shipping_distances(tables["geolocation"], warehouses)
+        shipping_distances(tables, warehouses)
         .select(ZIP, "nearest_km", F.col("km_from")[chosen].alias("chosen_km"))
         .selectExpr("*", *(f"{shipping_cost_sql(f'{kind}_km')} AS {kind}_cost" for kind in kinds))
     )
@@ -182,7 +227,7 @@ def nearest_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides can be large. They are reduced to distinct points first, which then meet in a spatial join.
     """
     tables = Tables(spark, data_dir)
-    points = materialize(prefix_points(tables["geolocation"]))
+    points = materialize(known_points(tables))
     first_sellers = _located_sellers(tables).groupBy(ZIP).agg(F.min("seller_id").alias("seller_id"))
     shops = points.join(first_sellers, ZIP).groupBy(*POINT).agg(F.min("seller_id").alias("seller_id"))
     nearest = points.join(nearest_target(points, shops, "seller_id"), list(POINT))
@@ -197,7 +242,7 @@ def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = NEARBY_KM)
     seller is ever formed.
     """
     tables = Tables(spark, data_dir)
-    points = materialize(prefix_points(tables["geolocation"]))
+    points = materialize(known_points(tables))
     sellers = _located_sellers(tables)
     shops = points.join(sellers.select(ZIP).distinct(), ZIP, "left_semi")
     homes = points.join(customers_per_prefix(tables), ZIP).groupBy(*POINT).agg(F.sum("customers").alias("customers"))
@@ -209,15 +254,15 @@ def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = NEARBY_KM)
 
 
 def warehouse_siting(
-    spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = WAREHOUSES, moves: int = 10
+    spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = (), moves: int = 10
 ) -> DataFrame:
     """Better sites: each warehouse moves, again and again, to the centre of the customers nearest to it.
 
     This is k-means on a sphere, over one weighted point per prefix. A site that serves nobody stays.
     """
     tables = Tables(spark, data_dir)
-    homes = materialize(prefix_points(tables["geolocation"]).join(customers_per_prefix(tables), ZIP))
-    sites = [warehouse for warehouse in warehouses if warehouse.active]
+    homes = materialize(known_points(tables).join(customers_per_prefix(tables), ZIP))
+    sites = [Warehouse(*site) for site in sorted(active_sites(tables, warehouses).collect())]
     centres = {}
     for _ in range(moves):
         centres = _centres(homes, sites)
@@ -256,6 +301,5 @@ def _located_sellers(tables: Tables) -> DataFrame:
 
 
 def _sites(warehouses: Sequence[Warehouse]) -> Column:
-    active = [site for site in warehouses if site.active]
-    records = ({"warehouse": site.name, "site_lng": site.lng, "site_lat": site.lat} for site in active)
+    records = ({"warehouse": site.name, "site_lng": site.lng, "site_lat": site.lat} for site in warehouses)
     return constant_records(records, "warehouse string, site_lng double, site_lat double")

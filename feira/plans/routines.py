@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feira.domain import WAREHOUSES, Warehouse
+from feira.domain import Warehouse
 from feira.functions.geodesy import great_circle_sql
 from feira.functions.trigrams import jaccard_sql, trigrams_sql
 from feira.operators.sizing import sized
@@ -56,9 +56,9 @@ def register_tables(tables: Tables) -> None:
     _define(tables.spark, *_SCALAR_FUNCTIONS)
 
 
-def register_shipping_cost(tables: Tables, warehouses: Sequence[Warehouse] = WAREHOUSES) -> None:
+def register_shipping_cost(tables: Tables, warehouses: Sequence[Warehouse] = ()) -> None:
     """Define ``shipping_cost(customer, warehouse => NULL)``, which without a warehouse takes the nearest."""
-    distances = sized(shipping_distances(tables["geolocation"], warehouses))
+    distances = sized(shipping_distances(tables, warehouses))
     located_customers(tables).join(distances, ZIP).createOrReplaceTempView("customer_distances")
     _define(tables.spark, *_SHIPPING_FUNCTIONS)
 

@@ -1,17 +1,60 @@
 """The warehouse register."""
 
-from feira.domain import Warehouse
+import pytest
+
+from feira.domain import Address, Warehouse
 from feira.jobs import warehouses
-from feira.plans import geography_sql
-from tests.support import assert_same_rows, run_sql
+from feira.plans import geography, geography_sql, routines
+from feira.sources.store import Store
+from tests.rows import address, customer
+from tests.support import assert_same_rows, run_sql, tuples, write_tables
 
 
-def test_coverage_equals_sql(spark, data_dir):
-    expected = run_sql(geography_sql.WAREHOUSE_COVERAGE, data_dir)
-    assert_same_rows(warehouses.warehouse_coverage(spark, data_dir), expected)
+def test_coverage_equals_sql(compare_with_sql):
+    compare_with_sql(warehouses.warehouse_coverage, geography_sql.WAREHOUSE_COVERAGE)
 
 
 def test_a_registered_warehouse_keeps_its_place(store):
-    north, south = Warehouse("north", -50.0, 0.0), Warehouse("south", -50.0, -30.0)
-    warehouses.register_warehouses(store, [north])
-    assert warehouses.register_warehouses(store, [Warehouse("north", 1.0, 1.0), south]) == [north, south]
+    warehouses.register_warehouses(store, [Warehouse("north", -50.0, 0.0, address=Address(state="AP"))])
+    warehouses.register_warehouses(store, [Warehouse("north", 1.0, 1.0), Warehouse("south", -50.0, -30.0)])
+    assert tuples(store.read(geography.REGISTER), "name", "lat", "address.state") == [
+        ("north", 0.0, "AP"),
+        ("south", -30.0, None),
+    ]
+
+
+def test_every_reader_follows_a_changeover(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        geolocation=[address(1, 1, -43.2096, -22.9035), address(2, 2, -38.5, -12.9)],
+        customers=[customer("rio", 1), customer("salvador", 2), customer("lost", 3)],
+    )
+    changed = warehouses.warehouse_changeover(spark, data_dir, data_dir)
+    lost, rio, salvador = tuples(changed)
+    assert lost == ("lost", None, None, None, None, None, 5, 5)
+    assert rio[1:7] == ("RJ", "BH", 0.0, pytest.approx(339, abs=1), "MG", 5)
+    assert salvador[1:3] + salvador[4:6] == ("BH", "NE", 0.0, "BA")
+
+    assert tuples(geography.nearest_warehouse(spark, data_dir), "warehouse") == [("BH",), ("NE",)]
+    assert set(tuples(geography.warehouse_distances(spark, data_dir), "warehouse")) == {("BH",), ("NE",), ("SP",)}
+    costs = routines.run_sql(spark, data_dir, "SELECT shipping_cost(customer_id) FROM customers")
+    assert tuples(costs) == tuples(changed, "cost_after")
+
+    store = Store(spark, data_dir)
+    assert tuples(store.read(geography.REGISTER).where("NOT active"), "name") == [("RJ",)]
+    version = store.latest_version()
+    warehouses.change_register(store, [warehouses.NORTH_EAST], ["RJ", "unknown"])
+    assert store.latest_version() == version
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (geography.nearest_warehouse, geography_sql.NEAREST_WAREHOUSE),
+        (geography.warehouse_distances, geography_sql.WAREHOUSE_DISTANCES),
+    ],
+    ids=["nearest", "all"],
+)
+def test_sites_too_many_for_a_plan_are_joined(spark, small_dir, monkeypatch, query, sql):
+    monkeypatch.setattr(geography, "FEW_SITES", 2)
+    assert_same_rows(query(spark, small_dir), run_sql(sql, small_dir))
