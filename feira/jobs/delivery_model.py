@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from feira.domain import MAIN_WAREHOUSE, PURCHASED
 from feira.functions.dates import fractional_days, utc, utc_date
 from feira.functions.geodesy import great_circle_metres
+from feira.operators.quantiles import Quantile, group_quantiles
 from feira.operators.sizing import sized
-from feira.plans.geography import POINT, ZIP, located_customers, prefix_points
+from feira.plans.geography import POINT, ZIP, known_points, located_customers
 from feira.plans.orders import delivered
 from feira.sources.scratch import materialize
 from feira.sources.store import Snapshot, Store
@@ -33,12 +34,9 @@ REGULARISATION = 0.001
 # The last digits of a fitted weight depend on the order in which tasks finish. Without them, training is repeatable.
 WEIGHT_DECIMALS = 5
 
-# Promises and predictions beyond this many days are taken to be this long.
-LONGEST_DAYS = 365
-
 # What the model sees, as SQL. A missing value is 0, beside a flag that lets the model make up for it.
 FEATURES = {
-    "log_promised_days": f"log1p(least(greatest(promised_days, 0D), {LONGEST_DAYS}))",
+    "log_promised_days": "log1p(greatest(promised_days, 0D))",
     "no_promise": "promised_days IS NULL",
     "megametres": "metres / 1e6",
     "root_megametres": "sqrt(metres / 1e6)",
@@ -51,7 +49,7 @@ FEATURES = {
 def with_purchase_facts(orders: DataFrame, tables: Tables) -> DataFrame:
     """Add the day of purchase, the promised days, and the metres from the main warehouse to the customer."""
     metres = great_circle_metres(POINT, MAIN_WAREHOUSE.point).alias("metres")
-    distances = located_customers(tables).join(sized(prefix_points(tables["geolocation"]).select(ZIP, metres)), ZIP)
+    distances = located_customers(tables).join(sized(known_points(tables).select(ZIP, metres)), ZIP)
     return (
         orders.join(distances.select("customer_id", "metres"), "customer_id", "left")
         .withColumn("purchase_day", utc_date(PURCHASED))
@@ -61,9 +59,9 @@ def with_purchase_facts(orders: DataFrame, tables: Tables) -> DataFrame:
 
 def train(store: Store, examples: DataFrame) -> Snapshot:
     """Fit and save the model on orders with their purchase facts and ``actual_days``. Without any, it predicts 0."""
-    by_hour = examples.groupBy((F.rint(F.col("actual_days") * 24) / 24).alias("days")).count()
-    median = by_hour.agg(F.percentile("days", 0.5, F.col("count"))).first()[0]
-    model = {"median_days": median or 0.0, "intercept": 0.0, "weights": {}}
+    one_group = examples.withColumn("everything", F.lit(True))
+    median = group_quantiles(one_group, ["everything"], {"days": Quantile("actual_days", 0.5)}).first()
+    model = {"median_days": median.days if median else 0.0, "intercept": 0.0, "weights": {}}
     if median is not None:
         features = array_to_vector(F.array(*map(_feature, FEATURES)))
         rows = examples.select(features.alias("features"), F.log1p("actual_days").alias("label"))
@@ -79,7 +77,7 @@ def predict(snapshot: Snapshot, orders: DataFrame) -> DataFrame:
     """Add the saved model's ``predicted_days`` to orders with their purchase facts."""
     model = snapshot.notes[MODEL_NOTE]
     log_days = sum((_feature(name) * weight for name, weight in model["weights"].items()), F.lit(model["intercept"]))
-    return orders.withColumn("predicted_days", F.least(F.greatest(F.expm1(log_days), F.lit(0.0)), F.lit(LONGEST_DAYS)))
+    return orders.withColumn("predicted_days", F.greatest(F.expm1(log_days), F.lit(0.0)))
 
 
 def backtest(

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from feira.functions.dates import utc
 from feira.functions.text import folded_words
+from feira.operators.ordering import with_preceding
+from feira.operators.sizing import hot_groups, sized
 from feira.plans.documents import VALID_SCORE, review_collection
 from feira.sources.scratch import materialize
 from feira.sources.store import Snapshot, Store
@@ -31,9 +33,6 @@ WORD_SLOTS = 2**20
 # Each word is taken to have been seen this many more times, in both classes as often as words in general.
 SMOOTHING = 4.0
 
-# Log odds beyond this say nothing more about the probability.
-MAX_LOG_ODDS = 30.0
-
 
 def with_words(reviews: DataFrame) -> DataFrame:
     """Replace title and message by the distinct ``words`` of both."""
@@ -67,22 +66,20 @@ def predict(snapshot: Snapshot, reviews: DataFrame) -> DataFrame:
         _slots(reviews)
         .join(F.broadcast(snapshot.read(WEIGHTS)), "slot", "left")
         .groupBy(*reviews.drop("words").columns)
-        .agg(F.least(F.greatest(evidence, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS)).alias("log_odds"))
+        .agg(evidence.alias("log_odds"))
         .selectExpr("*", "1 / (1 + exp(-log_odds)) AS probability")
     )
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a dissatisfied review scores above a satisfied one; None without both.
-
-    Log odds are compared to two decimals, which leaves at most 6,001 groups to put in order.
-    """
-    groups = scored.groupBy(F.round("log_odds", 2).alias("level")).agg(
+    """The chance that a dissatisfied review scores above a satisfied one, a tie counting half; None without both."""
+    groups = scored.groupBy("log_odds").agg(
         F.expr("CAST(count_if(dissatisfied) AS double) AS bad"),
         F.expr("CAST(count_if(NOT dissatisfied) AS double) AS good"),
     )
-    ranked = groups.selectExpr("*", "sum(good) OVER (ORDER BY level) - good / 2 AS beaten")
-    return ranked.selectExpr("try_divide(sum(bad * beaten), sum(bad) * sum(good))").first()[0]
+    groups, key = sized(groups.withColumn("everything", F.lit(True))), ["everything"]
+    ranked = with_preceding(groups, key, ["log_odds"], hot_groups(groups, key), sums={"beaten": F.col("good")})
+    return ranked.selectExpr("try_divide(sum(bad * (beaten + good / 2)), sum(bad) * sum(good))").first()[0]
 
 
 def backtest(
