@@ -9,6 +9,7 @@ from feira.jobs import (
     audit,
     delivery_model,
     load,
+    masters,
     order_collection,
     order_table,
     publish_marts,
@@ -19,6 +20,7 @@ from feira.jobs import (
     upkeep,
     validation,
     warehouses,
+    zones,
 )
 from feira.plans import (
     changes,
@@ -47,7 +49,13 @@ TOPICS: dict[str, dict[str, Callable]] = {
         "insert-new-orders": order_table.insert_new_orders,
         "add-year": order_table.add_year_partition,
     },
+    "Master data": {
+        "store-masters": masters.store_masters,
+        "edit-rows": masters.edit_from_file,
+        "delete-rows": masters.delete_from_files,
+    },
     "Upkeep": {
+        "compare-counts": upkeep.compare_counts,
         "inventory": upkeep.inventory,
         "compact": upkeep.compact_tables,
         "colocate-orders": upkeep.colocate_orders,
@@ -86,6 +94,7 @@ TOPICS: dict[str, dict[str, Callable]] = {
         "reviews-with-score": documents.reviews_with_score,
     },
     "Changes": {
+        "follow-shop": live_tables.follow_shop,
         "follow-orders": live_tables.follow_orders,
         "follow-documents": live_tables.follow_documents,
         "follow-sales": live_tables.follow_sales,
@@ -128,10 +137,13 @@ TOPICS: dict[str, dict[str, Callable]] = {
         "nearest-warehouse": geography.nearest_warehouse,
         "customers-near-warehouse": geography.customers_near_warehouse,
         "warehouse-coverage": warehouses.warehouse_coverage,
+        "change-warehouses": warehouses.change_register,
+        "warehouse-changeover": warehouses.warehouse_changeover,
         "warehouse-siting": geography.warehouse_siting,
         "shipping-costs": geography.shipping_costs,
         "shipping-by-state": routines.shipping_by_state,
         "places-near": geography.places_near,
+        "places-within": zones.places_within,
         "nearest-seller": geography.nearest_seller,
         "seller-reach": geography.seller_reach,
     },

@@ -17,6 +17,18 @@ log = logging.getLogger(__name__)
 
 ORDER_TABLES = ("shop_orders", "order_items", "order_payments")
 
+# The rows of a complete export of the shop's first three years, by which a first load is checked.
+EXPECTED_ROWS = {
+    "geolocation": 19_015,
+    "categories": 71,
+    "customers": 99_441,
+    "sellers": 3_095,
+    "products": 32_951,
+    "shop_orders": 99_441,
+    "order_items": 112_650,
+    "order_payments": 103_886,
+}
+
 
 def inventory(store: Store, expected_rows: Mapping[str, int] | None = None) -> DataFrame:
     """The rows and bytes of every table, checked against the rows expected: ok, unexpected, empty or missing."""
@@ -37,6 +49,24 @@ def inventory(store: Store, expected_rows: Mapping[str, int] | None = None) -> D
     )
 
 
+def compare_counts(store: Store, expected_rows: Mapping[str, int] = EXPECTED_ROWS) -> DataFrame:
+    """Close a load: the rows of each named table against those expected. A table that is absent has none.
+
+    A difference stops nothing, and an empty table is warned of.
+    """
+    snapshot = store.snapshot()
+
+    def compare(name: str, expected: int) -> tuple:
+        stored = snapshot.read(name).count() if name in snapshot else 0
+        if not stored:
+            log.warning("%s is empty", name)
+        return name, expected, stored, stored - expected, stored == expected
+
+    compared = concurrently(store.spark, *(partial(compare, *table) for table in expected_rows.items()))
+    counts = "expected_rows bigint, stored_rows bigint, difference bigint"
+    return literal_rows(store.spark, compared, f"table_name string, {counts}, as_expected boolean")
+
+
 def obsolete_folders(store: Store, kept_versions: int = 10) -> DataFrame:
     """The data folders that none of the latest versions needs, for an operator to remove. Nothing is deleted.
 
