@@ -48,7 +48,7 @@ def build_index(tables: Tables, store: Store) -> Snapshot:
     Each file is sorted by word, so a search reads only the pages that hold its words. Words are not shuffled,
     so a common one is spread over all files instead of filling one task.
     """
-    observation = Observation()
+    observation, basis = Observation(), tables.identity("order_reviews")
     reviews = review_collection(tables).select(
         "review_id",
         folded_words("review_comment_title").alias("title"),
@@ -67,7 +67,7 @@ def build_index(tables: Tables, store: Store) -> Snapshot:
     with store.transaction() as transaction:
         transaction.replace(INDEX, occurrences.sortWithinPartitions("word"))
         transaction.notes[STATISTICS_NOTE] = observation.get
-        transaction.notes[BASIS_NOTE] = tables.identity("order_reviews")
+        transaction.notes[BASIS_NOTE] = basis
     return transaction
 
 
