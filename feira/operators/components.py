@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.sizing import sized
+from feira.session import max_group_rows
 from feira.sources.scratch import materialize, materialize_and_measure
 
+LINKS_PER_TASK = 100_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``left`` and ``right``: each linked ``node``, and as its ``component`` the smallest member.
@@ -18,33 +22,43 @@ def connected_components(links: DataFrame) -> DataFrame:
     every node merges into its neighbour with the smallest hash. That shrinks even a long chain by a constant factor,
     so the number of passes is logarithmic. No task ever holds a component, or all neighbours of a node.
     """
-    smallest, links = _contract(materialize(links.select("left", "right")), F.col("leader"))
+    links, tasks = _measured(links.select("left", "right"))
+    smallest, links = _contract(links, tasks, F.col("leader"))
     passes = []
-    while links is not None:
-        leaders, links = _contract(links, F.xxhash64(F.lit(len(passes)), "leader"))
+    while (remaining := _measured(links))[1]:
+        leaders, links = _contract(*remaining, F.xxhash64(F.lit(len(passes)), "leader"))
         passes.append(leaders)
     if not passes:
         return smallest.toDF("node", "component")
-    merged = materialize(reduce(lambda later, earlier: _follow(earlier, later), reversed(passes)))
+    merged = _settled(reduce(lambda later, earlier: _follow(earlier, later), reversed(passes)), tasks)
     names = sized(merged.groupBy("leader").agg(F.min("node").alias("name")))
     named = merged.join(names, "leader").select("node", F.col("name").alias("leader"))
-    return materialize(_follow(smallest, named).toDF("node", "component"))
+    return _settled(_follow(smallest, named).toDF("node", "component"), tasks)
+
+
+def _measured(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links written out, and how many tasks they are worth: 0 if there are none. Late passes need very few."""
+    links, found = materialize_and_measure(links, F.count("*").alias("count"))
+    tasks = math.ceil(found["count"] / min(LINKS_PER_TASK, max_group_rows(links.sparkSession)))
+    return links.coalesce(max(tasks, 1)), tasks
+
+
+def _settled(rows: DataFrame, tasks: int) -> DataFrame:
+    return materialize(rows.coalesce(max(tasks, 1)))
 
 
-def _contract(links: DataFrame, rank: Column) -> tuple[DataFrame, DataFrame | None]:
-    """Each node's ``leader``, the first by ``rank`` of itself and its neighbours, and any links left among leaders."""
+def _contract(links: DataFrame, tasks: int, rank: Column) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``leader``, the first by ``rank`` of itself and its neighbours, and the links left among leaders."""
     both_ends = F.explode(F.array("left", "right"))
     neighbourhoods = links.withColumn("node", both_ends).select("node", both_ends.alias("leader"))
-    leaders = materialize(neighbourhoods.groupBy("node").agg(F.min_by("leader", rank).alias("leader")))
+    leaders = _settled(neighbourhoods.groupBy("node").agg(F.min_by("leader", rank).alias("leader")), tasks)
     contracted = (
         links.join(leaders.toDF("left", "one"), "left")
         .join(leaders.toDF("right", "other"), "right")
         .where("one != other")
         .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
-        .distinct()
     )
-    contracted, found = materialize_and_measure(contracted, F.count("*").alias("count"))
-    return leaders, contracted if found["count"] else None
+    return leaders, contracted.distinct()
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
