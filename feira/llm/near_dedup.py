@@ -29,7 +29,7 @@ from feira.sources.scratch import materialize, materialize_and_measure
 _SAFE_MARGIN = 0.85
 
 # From pass to pass, a document may propose this many times more partners.
-_QUOTA_GROWTH = 8
+_QUOTA_GROWTH = 32
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,7 @@ class ChosenPaths:
     Two documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``percent``
     or more. Trees branch ``levels_per_step`` levels between two countings of their nodes. A node is a leaf once it
     holds at most ``leaf_size`` documents, or after ``max_steps``, when more branching would not part its documents.
+    Such a crowd is compared in blocks of about ``block_size``, which bounds a task's memory and changes no result.
     """
 
     shingle_words: int = 5
@@ -47,6 +48,7 @@ class ChosenPaths:
     leaf_size: int = 128
     levels_per_step: int = 4
     max_steps: int = 2
+    block_size: int = 1024
 
     def __post_init__(self) -> None:
         if not (0 < self.percent <= 100 and 0 < self.recall < 1):
@@ -154,7 +156,7 @@ def _connect(leaves: DataFrame, sketches: DataFrame, texts: DataFrame, paths: Ch
             links = [components.toDF("left", "right")]
         if done and most["proposed"] < quota:
             break
-        tiles = _remaining_tiles(leaves, components, paths.leaf_size)
+        tiles = _remaining_tiles(leaves, components, paths.block_size)
     return components
 
 

@@ -18,7 +18,7 @@ TOKEN_BYTES = 2
 
 # A parity map has at least so many bits per shingle, rounded up to a power of two within these bounds.
 _PARITY_BITS = 4
-_PARITY_WIDTHS = (2**8, 2**19)
+_PARITY_WIDTHS = (2**8, 2**17)
 
 _SHINGLES_AT_ONCE = 2048
 _WORDS_AT_ONCE = 2**17

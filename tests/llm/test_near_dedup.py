@@ -48,7 +48,8 @@ def test_a_crowd_of_borderline_copies_loses_no_link(spark):
     texts += list(itertools.accumulate(range(8), lambda text, _: reworded(draw, text, 4), initial=prose(3, 200)))
     expected = brute_force(texts, 5, 80)
     assert 20 < sum(kept for *_, kept in expected) < 200
-    assert tuples(group_near_duplicates(documents(spark, enumerate(texts)), ChosenPaths(leaf_size=12))) == expected
+    small_nodes = ChosenPaths(leaf_size=12, block_size=12)
+    assert tuples(group_near_duplicates(documents(spark, enumerate(texts)), small_nodes)) == expected
 
 
 def test_parity_maps_never_overstate_a_difference_and_come_close_to_it(spark):
