@@ -31,6 +31,12 @@ _SAFE_MARGIN = 0.85
 # From pass to pass, a document may propose this many times more partners.
 _QUOTA_GROWTH = 32
 
+# The first pass looks at so many of a document's leaves. The later ones look at all.
+_FIRST_LEAVES = 6
+
+# Leaves are merged if each holds this share of one component.
+_MERGED_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class ChosenPaths:
@@ -156,33 +162,47 @@ def _connect(leaves: DataFrame, sketches: DataFrame, texts: DataFrame, paths: Ch
             links = [components.toDF("left", "right")]
         if done and most["proposed"] < quota:
             break
-        tiles = _remaining_tiles(leaves, components, paths.block_size)
+        leaves = _open_leaves(leaves, components)
+        tiles = _remaining_tiles(leaves, paths.block_size)
     return components
 
 
 def _first_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
-    """Deal each leaf into blocks, each to be compared with itself. A tile is a ``first`` and a ``second`` block."""
+    """Deal a few leaves of each document into blocks, each to be compared with itself.
+
+    A tile is a ``first`` and a ``second`` block. Near copies share many leaves, so these few connect most of them.
+    """
+    chosen = top_per_key(leaves, ["doc_id"], [F.desc("members"), "leaf"], _FIRST_LEAVES)
     block = F.pmod(F.xxhash64("leaf", "doc_id"), F.ceil(F.col("members") / block_size))
-    return leaves.withColumns({"label": F.col("doc_id"), "block": block, "first": block, "second": block})
+    return chosen.withColumns({"label": F.col("doc_id"), "block": block, "first": block, "second": block})
 
 
-def _remaining_tiles(leaves: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
-    """Tiles that hold every pair of a leaf's members with different component ``label``.
+def _open_leaves(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """The leaves that hold several components, with each member's ``label`` and whether it is ``inside`` the largest.
+
+    Leaves that each hold much of the same component would repeat each other's comparisons, so they become one.
+    """
+    labelled = leaves.select("leaf", "doc_id").join(components.toDF("doc_id", "label"), "doc_id", "left")
+    labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
+    shares = labelled.groupBy("leaf", F.col("label").alias("largest")).count().groupBy("leaf")
+    mixed = shares.agg(F.max(F.struct("count", "largest")).alias("most"), F.count("*").alias("labels"))
+    sizes = components.groupBy(F.col("component").alias("largest")).agg(F.count("*").alias("size"))
+    holds_much = F.col("count") >= _MERGED_SHARE * F.coalesce("size", F.lit(1))
+    merged = F.when(holds_much, F.xxhash64(F.lit("merged"), "largest")).otherwise(F.col("leaf")).alias("merged")
+    mixed = mixed.where("labels > 1").select("leaf", "most.*").join(sizes, "largest", "left")
+    members = labelled.join(materialize(mixed.select("leaf", "largest", merged)), "leaf")
+    return materialize(members.selectExpr("merged AS leaf", "doc_id", "label", "label = largest AS inside").distinct())
+
+
+def _remaining_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
+    """Tiles that hold every pair of an open leaf's members with different labels.
 
     A leaf's largest component gets blocks of its own, which need not meet each other. So a huge group of near copies
     costs tiles in proportion to its size.
     """
-    labelled = leaves.join(components.toDF("doc_id", "label"), "doc_id", "left")
-    labelled = labelled.select("leaf", "doc_id", F.coalesce("label", "doc_id").alias("label"))
-    shares = labelled.groupBy("leaf", "label").count().groupBy("leaf")
-    mixed = shares.agg(
-        F.max_by("label", F.struct("count", "label")).alias("largest"),
-        F.ceil(F.max("count") / block_size).alias("inner"),
-        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("outer"),
-    )
-    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("leaf", "doc_id")
-    members = labelled.join(materialize(mixed.where(outer > 0)), "leaf")
-    inside = F.col("label") == F.col("largest")
+    inside, inner, outer, lot = F.col("inside"), F.col("inner"), F.col("outer"), F.xxhash64("leaf", "doc_id")
+    blocks = leaves.groupBy("leaf").agg(*(F.ceil(F.count_if(side) / block_size) for side in (inside, ~inside)))
+    members = leaves.join(sized(blocks.toDF("leaf", "inner", "outer")), "leaf")
     block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
     paired = members.select("leaf", "doc_id", "label", block.alias("block"), partners.alias("partner"))
