@@ -119,8 +119,9 @@ def admitted(intervals: DataFrame, key: str) -> DataFrame:
     # The bounds ride along behind the priority, which is unique, so nothing needs to be joined back.
     whole = F.struct("priority", "lower", "upper").alias("priority")
     counted = materialize(overlap_counts(intervals.select(key, "lower", "upper", whole), key))
-    waiting = counted.where("overlap_count > 0").select(key, "priority.*")
-    settled = [counted.where("overlap_count = 0").select(key, "priority.*")]
+    columns = (key, "priority.lower", "priority.upper", "priority.priority")
+    waiting = counted.where("overlap_count > 0").select(*columns)
+    settled = [counted.where("overlap_count = 0").select(*columns)]
     limit = min(max_group_rows(intervals.sparkSession), REPLAYED_AT_ONCE)
     while hot := hot_groups(waiting, [key], limit):
         chained = materialize(_with_chain(waiting, key, hot))

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,10 +86,12 @@ def warehouse_rows(spark: SparkSession, warehouses: Sequence[Warehouse]) -> Data
     return literal_rows(spark, by_name.values(), _REGISTER_SCHEMA)
 
 
-def active_sites(tables: Tables, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
-    """Each active ``warehouse`` with its point: of those given, else of the stored register, else of the usual three."""
-    given = partial(warehouse_rows, tables.spark, warehouses or WAREHOUSES)
-    sites = given() if warehouses else tables.stored_or(REGISTER, given)
+def active_sites(tables: Tables, warehouses: Sequence[Warehouse] | None = None) -> DataFrame:
+    """Each active ``warehouse`` with its point: of those given, else of the register, else of the usual three."""
+    if warehouses is None:
+        sites = tables.stored_or(REGISTER, lambda: warehouse_rows(tables.spark, WAREHOUSES))
+    else:
+        sites = warehouse_rows(tables.spark, warehouses)
     return sites.where("active").selectExpr("name AS warehouse", *POINT)
 
 
@@ -114,7 +115,7 @@ def shortest_routes(points: DataFrame, sites: DataFrame) -> DataFrame:
     return points.join(nearest_target(points, sites, "warehouse"), list(POINT)).select(ZIP, "warehouse", "metres")
 
 
-def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
+def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] | None = None) -> DataFrame:
     """The distance from every located customer to every active warehouse, numbered from the nearest.
 
     It gives dispatch the order in which to fall back when the nearest warehouse is out of stock. A customer is
@@ -127,7 +128,7 @@ def warehouse_distances(spark: SparkSession, data_dir: str, warehouses: Sequence
     return _customer_routes(tables, routes).select(*shown)
 
 
-def nearest_warehouse(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
+def nearest_warehouse(spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] | None = None) -> DataFrame:
     """The active warehouse nearest to each located customer, however far it is."""
     tables = Tables(spark, data_dir)
     routes = _customer_routes(tables, shortest_routes(known_points(tables), active_sites(tables, warehouses)))
@@ -177,7 +178,7 @@ def shipping_cost_sql(km: str) -> str:
     return f"CAST({BASE_FEE}D + {FEE_PER_KM}D * coalesce({km}, 0D) AS decimal(10,2))"
 
 
-def shipping_distances(tables: Tables, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
+def shipping_distances(tables: Tables, warehouses: Sequence[Warehouse] | None = None) -> DataFrame:
     """For each prefix, ``nearest_km``, and ``km_from``: a map from each active warehouse to its distance."""
     return (
         prefix_routes(known_points(tables), active_sites(tables, warehouses))
@@ -189,7 +190,7 @@ def shipping_distances(tables: Tables, warehouses: Sequence[Warehouse] = ()) ->
     )
 
 
-def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[Warehouse] = ()) -> DataFrame:
+def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[Warehouse] | None = None) -> DataFrame:
     """Add ``km`` and ``cost`` to requests that name a ``customer_id`` and a ``warehouse``, or null for the nearest.
 
     An unknown customer, an unknown prefix and an inactive warehouse all cost the base fee.
@@ -203,7 +204,7 @@ def quote_shipping(requests: DataFrame, tables: Tables, warehouses: Sequence[War
 
 
 def shipping_costs(
-    spark: SparkSession, data_dir: str, chosen: str = "RJ", warehouses: Sequence[Warehouse] = ()
+    spark: SparkSession, data_dir: str, chosen: str = "RJ", warehouses: Sequence[Warehouse] | None = None
 ) -> DataFrame:
     """The price list: shipping to every customer from the nearest warehouse and from the ``chosen`` one.
 
@@ -254,7 +255,7 @@ def seller_reach(spark: SparkSession, data_dir: str, radius_km: int = NEARBY_KM)
 
 
 def warehouse_siting(
-    spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] = (), moves: int = 10
+    spark: SparkSession, data_dir: str, warehouses: Sequence[Warehouse] | None = None, moves: int = 10
 ) -> DataFrame:
     """Better sites: each warehouse moves, again and again, to the centre of the customers nearest to it.
 

@@ -9,7 +9,7 @@ from feira.functions.numbers import MONEY, money_sum
 from feira.operators.checks import count_orphans, count_repeats, count_where
 from feira.operators.groups import union_all
 from feira.plans import rules
-from feira.plans.orders import distinct_items, distinct_payments
+from feira.plans.orders import distinct_items, distinct_payments, order_key
 from feira.sources.tables import Tables
 
 

@@ -56,7 +56,7 @@ def register_tables(tables: Tables) -> None:
     _define(tables.spark, *_SCALAR_FUNCTIONS)
 
 
-def register_shipping_cost(tables: Tables, warehouses: Sequence[Warehouse] = ()) -> None:
+def register_shipping_cost(tables: Tables, warehouses: Sequence[Warehouse] | None = None) -> None:
     """Define ``shipping_cost(customer, warehouse => NULL)``, which without a warehouse takes the nearest."""
     distances = sized(shipping_distances(tables, warehouses))
     located_customers(tables).join(distances, ZIP).createOrReplaceTempView("customer_distances")
