@@ -127,7 +127,8 @@ def _leaves(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
         leaves.append(shared.where(is_leaf))
         if not found["crowded"]:
             break
-        frontier = shared.where(~is_leaf).join(tokens, "doc_id")
+        going_on = shared.where(~is_leaf).groupBy("doc_id").agg(F.collect_list("node").alias("node"))
+        frontier = going_on.join(tokens, "doc_id").withColumn("node", F.explode("node"))
     return materialize(union_all(leaves).select("leaf", "members", "doc_id").distinct())
 
 
