@@ -65,7 +65,7 @@ class Island:
         return int(max((alone + shared).max(), number[-1] - number[self.capacity // 2]))
 
     def cross(self, receiver: np.ndarray, donor: np.ndarray) -> np.ndarray:
-        """Inject well-filled bins of the donor. The receiver's bins that hold the same items go, leaving others loose."""
+        """Inject well-filled bins of the donor. The receiver's bins with the same items go, leaving others loose."""
         fills = self._fills(donor)
         better = donor[fills[donor] > self._fills(receiver)[receiver]]
         if not len(better):

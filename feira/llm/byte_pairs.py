@@ -72,7 +72,8 @@ class BytePairEncoder:
         data, bounds = utf8(words.filter(is_common))
         ids = merger.encode_to_numpy(data.tobytes().decode(), disallowed_special=()).astype(np.int32)
         common = lists(np.searchsorted(running_total(sizes[ids]), bounds), ids)
-        others = (self._tokenizer.encode(word, add_special_tokens=False) for word in words.filter(~is_common).to_pylist())
+        unusual = words.filter(~is_common).to_pylist()
+        others = (self._tokenizer.encode(word, add_special_tokens=False) for word in unusual)
         encoded = pa.concat_arrays([common, pa.array([encoding.ids for encoding in others], common.type)])
         return encoded.take(np.where(is_common, np.cumsum(is_common), len(common) + np.cumsum(~is_common)) - 1)
 

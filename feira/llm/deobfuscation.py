@@ -100,7 +100,7 @@ def fit_character_model(docs: DataFrame) -> np.ndarray:
     counts[grams.to_numpy()] = totals.to_numpy()
     counts[_GAP] = 0
     counts = counts.reshape([2**_SYMBOL_BITS] * _ORDER)
-    # The model stands for what writers mean. It must not learn from the corpus's own disguises that letters follow digits.
+    # The model stands for what writers mean. It must not learn from their disguises that letters follow digits.
     for place in range(_ORDER - 1):
         np.moveaxis(counts, (place, place + 1), (0, 1))[_DIGIT, _GAP + 1 : _DIGIT] = 0
     costs = np.rint(-np.log(_smoothed(counts)).ravel() / _COST_UNIT)
@@ -241,7 +241,7 @@ def _channel() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _with_spaced_letters_joined(words: Parts) -> Parts:
-    """Make one word, spaces and all, of each three or more single characters in a row. The lattice decides on each gap."""
+    """Make one word, spaces and all, of each three or more single characters in a row. The lattice judges its gaps."""
     is_single = to_numpy(pc.equal(pc.utf8_length(pc.ascii_trim(words.vocabulary, ".,;:?\"'()")), 1))[words.ids]
     follows = np.zeros(len(words.ids) + 2, bool)
     follows[1:-2] = is_single[1:] & is_single[:-1]

@@ -3,7 +3,7 @@
 The top of the tree is built on a bounded sample of pivots, with radii measured over all vectors. Below it, vectors
 lie in shards of bounded size, each a cover tree of its own. Traversing the top rules out pairs of shards, and tasks
 traverse the pairs that remain. The sample decides how much is pruned, never what is found. Pruning needs clusters or
-a low intrinsic dimension: on vectors spread evenly over many dimensions, the work grows with the square of their number.
+a low intrinsic dimension: on vectors spread evenly over many dimensions, the work is quadratic.
 """
 
 from __future__ import annotations
@@ -156,7 +156,7 @@ def _nearest(embeddings: pa.Array, pivots: np.ndarray) -> pa.Array:
 
 
 def _plan_shards(pivots: np.ndarray, regions: pa.Table, threshold: float, shard_size: int) -> tuple[pa.Table, pa.Table]:
-    """Lay the regions out in the order of the top tree, and find the ranges of shards that its traversal leaves open."""
+    """Lay the regions out in the order of the top tree, and find the ranges of shards that it cannot prune."""
     names, sizes, radii = (column.to_numpy() for column in regions.sort_by("region").columns)
     usual, unusual = np.flatnonzero(names >= 0), np.flatnonzero(names < 0)
     close = [(unusual, unusual)]

@@ -72,7 +72,9 @@ class ChosenPaths:
         return math.ceil(math.log(1 - self.recall, lost)) if lost else 1
 
 
-def near_duplicate_documents(spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 85) -> DataFrame:
+def near_duplicate_documents(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, percent: int = 85
+) -> DataFrame:
     """The near-duplicate group of every row of ``documents``."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), ChosenPaths(shingle_words, percent))
 

@@ -45,7 +45,7 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None, capacity: int = 1024) -> DataFrame:
-    """The pieces of ``docs`` with their places in sequences, and with a checksum, ``ids_crc32``, instead of their ids."""
+    """The pieces of ``docs`` with their places in sequences, and the checksum ``ids_crc32`` instead of their ids."""
     pieces = token_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), capacity)
     return assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
@@ -101,7 +101,7 @@ def assign_sequences(pieces: DataFrame, capacity: int = 1024, evolution: Evoluti
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """From placed pieces with their ids: per sequence_id, all its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
+    """From placed pieces with their ids: per sequence_id, its ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     sequences = placed.groupBy("sequence_id").agg(parts).select("sequence_id", ids, "parts.doc_id", "parts.offset")

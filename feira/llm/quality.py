@@ -27,7 +27,7 @@ MAX_RULES = 12
 
 # What is believed beforehand, worth so many documents, and the range to which each estimate is held. Most documents
 # are good, and rules seldom object to those. A rule sees only some kinds of junk, so its approval says less than its
-# objection. Without the ranges, the two classes could come to mean long and short texts, or one kind of junk and the rest.
+# objection. Without the ranges, the two classes could mean long and short texts, or one kind of junk and the rest.
 _PRIOR_DOCUMENTS = 20
 _GOOD_SHARE = (0.85, 0.5, 0.95)
 _ACCURACY_ON_GOOD = (0.99, 0.8, 0.9999)

@@ -24,7 +24,9 @@ REPEAT_WINDOW = 5
 
 # The kinds of word that are counted, as patterns that a word must contain.
 WORD_KINDS = {
-    "n_plain_words": r"^[\p{Ps}\p{Pi}\"'¿¡]?[\pL\pM]+(['’-][\pL\pM]+)*[\p{Pe}\p{Pf}\"']?[.,;:!?…]?[\p{Pe}\p{Pf}\"']?$",
+    "n_plain_words": (
+        r"^[\p{Ps}\p{Pi}\"'¿¡]?[\pL\pM]+(['’-][\pL\pM]+)*[\p{Pe}\p{Pf}\"']?[.,;:!?…]?[\p{Pe}\p{Pf}\"']?$"
+    ),
     "n_short_words": r"^\pL{1,3}\pP?$",
     "n_capital_words": r"^\P{Ll}*\p{Lu}{2}\P{Ll}*$",
     "n_letterless_words": r"^\PL+$",

@@ -83,7 +83,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the cues from those with ``labels`` (doc_id, toxic).
 
-    Held-out and null labels are left aside; an id with both labels is toxic. Of the rest, a repeatable sample of at most
+    Held-out and null labels are ignored; an id with both labels is toxic. Of the rest, a repeatable sample of at most
     ``max_examples`` is used, and of its toxic texts' cues the ``max_cues`` commonest. Without toxic examples, every
     text gets the same low score.
     """
@@ -102,7 +102,8 @@ def fit_toxicity(
         return lists(found.bounds, found.ids.astype(np.int32))
 
     with releasing_shuffles(docs.sparkSession):
-        seen = examples.where("toxic").select(F.explode_outer(map_texts(every_cue, "array<string>", "text")).alias("cue"))
+        words = map_texts(every_cue, "array<string>", "text")
+        seen = examples.where("toxic").select(F.explode_outer(words).alias("cue"))
         common = seen.groupBy("cue").agg(F.count("cue").alias("count")).where(F.col("count") >= _MIN_EXAMPLES)
         candidates = common.orderBy(F.desc("count"), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
         coded, sizes = materialize_and_measure(
@@ -133,7 +134,7 @@ def _find_cues(restored: pa.Array, known: pa.Array | None = None) -> Parts:
 
 
 def _fit_noisy_or(evidence: pa.Table, toxic_texts: int, all_texts: int) -> tuple[np.ndarray, float]:
-    """The cues' strengths and the base rate, by expectation-maximisation: each toxic text is shared among its causes."""
+    """The cues' strengths and the base rate, by expectation-maximisation: a toxic text is shared among its causes."""
     examples, texts = evidence["examples"].combine_chunks(), evidence["texts"].to_numpy()
     cue, example = to_numpy(pc.list_parent_indices(examples)), to_numpy(examples.flatten().dictionary_encode().indices)
     strengths, base_rate = np.full(len(texts), 0.1), 0.01

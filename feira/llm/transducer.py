@@ -34,7 +34,7 @@ _DEAD, _ROOT = 0, 1
 
 
 class Succession:
-    """Which piece may follow which under BPE: those whose texts, merged side by side, never merge across their border."""
+    """Which piece may follow which under BPE: those whose texts, merged side by side, keep their border."""
 
     def __init__(self, model: PieceModel):
         ids = {piece.text: number for number, piece in enumerate(model.pieces) if piece.kind == Kind.NORMAL}
@@ -64,7 +64,7 @@ class Succession:
         self._first_symbols, self._last_symbols, self._next_ranks = map(np.array, zip(*stages))
 
     def weights(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
-        """0 where the later piece may follow the earlier, and infinity elsewhere. Of equal ranks, the leftmost merges."""
+        """0 where the later piece may follow the earlier, else infinity. Of equal ranks, the leftmost merges."""
         coded = pa.array(earlier.astype(np.int64) << 32 | later).dictionary_encode()
         pairs = to_numpy(coded.dictionary)
         weights, going = np.zeros(len(pairs)), np.arange(len(pairs))
@@ -103,7 +103,7 @@ class Transducer:
                 self.separable[before[-1], [after[0] for after in _spellings(other)]] = False
 
     def _compile_lexicon(self, texts: dict[int, str]) -> None:
-        """The trie of the pieces over raw bytes. A state's arcs lie together in ``_targets``, from its lowest byte on."""
+        """The trie of the pieces over raw bytes. A state's arcs lie in ``_targets``, from its lowest byte on."""
         arcs: list[dict[int, int]] = [{}, {}]
 
         def follow(state: int, spelling: bytes) -> int:
@@ -168,7 +168,8 @@ class Transducer:
             accepted = np.flatnonzero(emitted >= 0)
             found.append((places[accepted], reached[accepted], emitted[accepted]))
             alive = np.flatnonzero((states != _DEAD) & (reached + 1 < ends))
-            places, ends, states, reached = places[alive], ends[alive], states[alive].astype(np.int64), reached[alive] + 1
+            places, ends, reached = places[alive], ends[alive], reached[alive] + 1
+            states = states[alive].astype(np.int64)
         return list(map(np.concatenate, zip(*found)))
 
     def _relax_together(

@@ -65,9 +65,11 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, intervals_per_sl
     )
     at = F.coalesce(F.unix_micros(F.col("fetched_at").cast("timestamp")), F.lit(_END_OF_TIME)).alias("at")
     lookups = captures.select("url", at).distinct().select("url", "at", *_parts(F.col("url"))).where("size(labels) > 0")
+    # No pattern is deeper than the deepest entry, so a long URL needs no more lookups than a short one.
+    most = {part: F.least(F.size(part), F.lit(depth)) for part, depth in deepest.items()}
     lookups = (
-        lookups.withColumn("hosts", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(deepest["labels"])))))
-        .withColumn("steps", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(deepest["segments"])))))
+        lookups.withColumn("hosts", F.explode(F.sequence(F.lit(1), most["labels"])))
+        .withColumn("steps", F.explode(F.sequence(F.lit(0), most["segments"])))
         .withColumn("pattern", _pattern(F.slice("labels", -F.col("hosts"), "hosts"), F.slice("segments", 1, "steps")))
     )
     active = _as_of(lookups.drop("labels", "segments"), intervals, intervals_per_slot)
@@ -117,7 +119,8 @@ def _parts(url: Column) -> tuple[Column, Column]:
 
     def enter(path: Column, segment: Column) -> Column:
         parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
-        return F.when(segment == "..", parent).when(segment.isin("", "."), path).otherwise(F.array_append(path, segment))
+        child = F.array_append(path, segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), path).otherwise(child)
 
     segments = F.aggregate(F.split(part(2), "/"), F.array().cast("array<string>"), enter)
     return F.array_remove(F.split(part(1), r"\."), "").alias("labels"), segments.alias("segments")
