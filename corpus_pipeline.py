@@ -26,7 +26,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop toxic texts. The model learns from the whole corpus, to which its labels refer. Null and empty texts stay."""
+    """Drop toxic texts. The model learns from the whole corpus, which the labels name. Null and empty texts stay."""
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_toxic_documents(docs, model)
 
