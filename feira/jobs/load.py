@@ -107,7 +107,8 @@ def _checked(table: str, exports: Exports, parents: Tables) -> DataFrame:
         case "shop_orders":
             return cleaning.clean_orders(rows, parents["customers"])
         case "order_items":
-            return cleaning.clean_items(rows, _owners_of_lines(exports, parents), parents["products"], parents["sellers"])
+            orders = _owners_of_lines(exports, parents)
+            return cleaning.clean_items(rows, orders, parents["products"], parents["sellers"])
         case "order_payments":
             return cleaning.clean_payments(rows, _owners_of_lines(exports, parents))
     raise ValueError(f"{table} is not one of {', '.join(LINKED_TABLES)}")
@@ -118,7 +119,8 @@ def _owners_of_lines(exports: Exports, parents: Tables) -> DataFrame:
     if "shop_orders" not in exports or not parents.is_stored("shop_orders"):
         return parents.latest_orders()
     both = [source["shop_orders"].withColumn("exported", F.lit(source is exports)) for source in (exports, parents)]
-    keys = union_all(both).groupBy(*ORDER_KEY).agg(F.expr("any(exported) AS exported"), F.expr("any(NOT exported) AS stored"))
+    keys = union_all(both).groupBy(*ORDER_KEY)
+    keys = keys.agg(F.expr("any(exported) AS exported"), F.expr("any(NOT exported) AS stored"))
     return latest_per_key(keys, ["order_id"], ["exported", PURCHASED]).where("stored")
 
 

@@ -58,8 +58,8 @@ def store_masters(tables: Tables, store: Store, names: Sequence[str] = tuple(KEY
     with store.transaction() as transaction:
 
         def copy(name: str) -> None:
-            rows = tables[name]
-            transaction.replace(name, rows.withColumn("updated_at", F.lit(at)) if name in ("customers", "sellers") else rows)
+            rows, is_unstamped = tables[name], name in ("customers", "sellers")
+            transaction.replace(name, rows.withColumn("updated_at", F.lit(at)) if is_unstamped else rows)
 
         concurrently(store.spark, *(partial(copy, name) for name in names if name not in transaction))
 
@@ -109,7 +109,7 @@ def delete_rows(
 ) -> DataFrame:
     """Delete the rows whose keys ``requests`` lists per table, in that order of tables and all in one commit.
 
-    By the ``REFERENCES``, a row that orders or items name is ``refused``, with the number of these as ``blocking_rows``.
+    By the ``REFERENCES``, a row that orders or items name is ``refused``, with their number as ``blocking_rows``.
     Others are ``deleted``. A deleted product's promotions are ``cascaded``, and the products of a deleted category are
     ``set_null`` and stamped with ``at``. Returns one row per record and outcome; unknown keys give none, so repeating
     the requests changes nothing. Orders and items that the store lacks are read from ``tables``.
@@ -137,8 +137,8 @@ def _edit(transaction: Transaction, table: str, edits: DataFrame, at: datetime)
 def _delete(transaction: Transaction, tables: Tables, table: str, keys: DataFrame, at: datetime) -> list[DataFrame]:
     key = KEYS[table]
     references = [reference for reference in REFERENCES if reference.parent == table and reference.child in tables]
-    judged = requested = matching(transaction.read(table), keys.select(key).distinct(), [key])
-    judged = judged.withColumn("blocking_rows", F.lit(0).cast("bigint"))
+    requested = matching(transaction.read(table), keys.select(key).distinct(), [key])
+    judged = requested.withColumn("blocking_rows", F.lit(0).cast("bigint"))
     for child in (reference.child for reference in references if reference.outcome == "refused"):
         users = matching(tables.lines(child), requested, [key])
         uses = (distinct_items(users, key) if child == "order_items" else users).groupBy(key).count()

@@ -63,7 +63,8 @@ def append_and_publish(tables: Tables, store: Store, exports: Sequence[OrderExpo
 
 def order_totals(stored: Snapshot) -> DataFrame:
     """Each stored purchase with the count and totals of its own lines, and whether it is the one ``published``."""
-    published = stored.read(documents.ORDERS).selectExpr("order_id", f"purchase_date AS {PURCHASED}", "true AS document")
+    collection = stored.read(documents.ORDERS)
+    published = collection.selectExpr("order_id", f"purchase_date AS {PURCHASED}", "true AS document")
     parts = [*map(stored.read, (order_years.ORDERS, *order_years.LINE_TABLES)), published]
     totals = union_all(parts).groupBy(*ORDER_KEY).agg(
         F.max("order_status").alias("order_status"),

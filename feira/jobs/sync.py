@@ -149,7 +149,7 @@ def full_order_sync(
 
 
 def catch_up_orders(tables: Tables, store: Store, cutoffs: Sequence[datetime]) -> list[SyncRun]:
-    """Work off the change feed in incremental runs, from where the collection stands. A new one gets a full run first."""
+    """Work off the change feed in incremental runs, from where the collection stands. A new one is built first."""
     before = store.snapshot()
     runs = [] if documents.ORDERS in before else [sync_orders(tables, store, Mode.FULL)]
     done = Progress.of(before, documents.ORDERS).run

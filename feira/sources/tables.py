@@ -110,7 +110,7 @@ class Tables:
         return name not in self._frames and _STORED_AS.get(name, name) in self.stored
 
     def identity(self, name: str) -> str:
-        """A digest that changes whenever the table may have. A frame that was handed in never has the same one twice."""
+        """A digest that changes whenever the table may have. A frame handed in never has the same one twice."""
         if name in self._frames:
             return uuid.uuid4().hex
         if self.is_stored(name):
