@@ -22,6 +22,7 @@ from feira.llm.corpus import read_table, releasing_shuffles
 from feira.llm.shingles import TOKEN_BYTES, TOKENS, are_similar, least_differences, sketch
 from feira.operators.components import connected_components
 from feira.operators.groups import top_per_key, union_all
+from feira.operators.salting import salted_join
 from feira.operators.sizing import sized
 from feira.sources.scratch import materialize, materialize_and_measure
 
@@ -94,11 +95,12 @@ def group_near_duplicates(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -
         linkable = F.when(F.col("doc_id").isNotNull() & (F.col("size") > 0), F.col("fingerprint"))
         sketches = materialize(sketches.withColumn("fingerprint", linkable))
         distinct = sketches.where("fingerprint IS NOT NULL").groupBy("fingerprint", "tokens")
-        distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
+        distinct = materialize(distinct.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
         components = _connect(_leaves(distinct, paths), sketches, texts, paths)
     originals = distinct.select("fingerprint", F.col("doc_id").alias("node")).join(components, "node", "left")
     component = F.coalesce("component", "node", "doc_id")
-    return sketches.join(originals, "fingerprint", "left").select(
+    copies = distinct.select("fingerprint", "copies")
+    return salted_join(sketches, originals, ["fingerprint"], copies, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -123,7 +125,7 @@ def _leaves(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
         nodes = frontier.groupBy("node").agg(
             F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("leaf")
         )
-        shared = frontier.select("node", "doc_id").join(materialize(nodes.where("members > 1")), "node")
+        shared = _with_group(frontier.select("node", "doc_id"), nodes.where("members > 1"), "node")
         is_leaf = (F.col("members") <= paths.leaf_size) | F.lit(step == paths.max_steps)
         shared, found = materialize_and_measure(shared, F.count_if(~is_leaf).alias("crowded"))
         leaves.append(shared.where(is_leaf))
@@ -134,6 +136,12 @@ def _leaves(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
     return materialize(union_all(leaves).select("leaf", "members", "doc_id").distinct())
 
 
+def _with_group(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join documents to the row of their node or leaf. One with many ``members`` is spread over many tasks."""
+    groups = materialize(groups)
+    return salted_join(docs, groups, [key], groups.select(key, "members"), "doc_id")
+
+
 def _branch(frontier: DataFrame, percent: int) -> DataFrame:
     """One level down. A node's choices follow from its own name, so its documents need not meet for this."""
     selected = F.floor((100 + F.pmod(F.xxhash64("node"), F.lit(percent))) / percent)
@@ -188,12 +196,12 @@ def _open_leaves(leaves: DataFrame, components: DataFrame) -> DataFrame:
     labelled = leaves.select("leaf", "doc_id").join(components.toDF("doc_id", "label"), "doc_id", "left")
     labelled = materialize(labelled.withColumn("label", F.coalesce("label", "doc_id")))
     shares = labelled.groupBy("leaf", F.col("label").alias("largest")).count().groupBy("leaf")
-    mixed = shares.agg(F.max(F.struct("count", "largest")).alias("most"), F.count("*").alias("labels"))
+    mixed = shares.agg(F.max(F.struct("count", "largest")).alias("most"), F.sum("count").alias("members"))
     sizes = components.groupBy(F.col("component").alias("largest")).agg(F.count("*").alias("size"))
     holds_much = F.col("count") >= _MERGED_SHARE * F.coalesce("size", F.lit(1))
     merged = F.when(holds_much, F.xxhash64(F.lit("merged"), "largest")).otherwise(F.col("leaf")).alias("merged")
-    mixed = mixed.where("labels > 1").select("leaf", "most.*").join(sizes, "largest", "left")
-    members = labelled.join(materialize(mixed.select("leaf", "largest", merged)), "leaf")
+    mixed = mixed.select("leaf", "members", "most.*").where("count < members").join(sizes, "largest", "left")
+    members = _with_group(labelled, mixed.select("leaf", "members", "largest", merged), "leaf")
     return materialize(members.selectExpr("merged AS leaf", "doc_id", "label", "label = largest AS inside").distinct())
 
 
@@ -204,8 +212,9 @@ def _remaining_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
     costs tiles in proportion to its size.
     """
     inside, inner, outer, lot = F.col("inside"), F.col("inner"), F.col("outer"), F.xxhash64("leaf", "doc_id")
-    blocks = leaves.groupBy("leaf").agg(*(F.ceil(F.count_if(side) / block_size) for side in (inside, ~inside)))
-    members = leaves.join(sized(blocks.toDF("leaf", "inner", "outer")), "leaf")
+    blocks = (F.ceil(F.count_if(side) / block_size) for side in (inside, ~inside))
+    counted = leaves.groupBy("leaf").agg(F.count("*"), *blocks).toDF("leaf", "members", "inner", "outer")
+    members = _with_group(leaves, counted, "leaf")
     block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
     paired = members.select("leaf", "doc_id", "label", block.alias("block"), partners.alias("partner"))

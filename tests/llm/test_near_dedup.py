@@ -80,3 +80,10 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert tuples(group_near_duplicates(documents(spark, []))) == []
+
+
+def test_large_groups_of_exact_and_of_near_copies_stay_whole(spark):
+    draw = random.Random(2)
+    texts = [prose(6, 60)] * 400 + [reworded(draw, prose(7, 200), 1) for _ in range(400)] + [None] * 200
+    grouped = tuples(group_near_duplicates(documents(spark, enumerate(texts))), "doc_id", "component_id")
+    assert grouped == list(enumerate([0] * 400 + [400] * 400 + list(range(800, 1000))))
