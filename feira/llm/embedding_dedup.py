@@ -2,15 +2,17 @@
 
 The top of the tree is built on a bounded sample of pivots, with radii measured over all vectors. Below it, vectors
 lie in shards of bounded size, each a cover tree of its own. Traversing the top rules out pairs of shards, and tasks
-traverse the pairs that remain. The sample decides how much is pruned, never what is found. Pruning needs clusters or
-a low intrinsic dimension: on vectors spread evenly over many dimensions, the work is quadratic.
+traverse the pairs that remain. A task takes all such pairs between two blocks of neighbouring shards, so a shard moves
+once per block, not once per partner. The sample decides how much is pruned, never what is found. Pruning needs clusters
+or a low intrinsic dimension: on vectors spread evenly over many dimensions, the work is quadratic.
 """
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +24,16 @@ from feira.llm import cover_tree
 from feira.llm.batches import running_total, to_numpy
 from feira.llm.corpus import read_table, releasing_shuffles
 from feira.operators.components import connected_components
+from feira.operators.salting import salted_join
 from feira.operators.sizing import sized
 from feira.session import shuffle_partitions
 from feira.sources.scratch import materialize
 
 _PIVOT_ROWS = 2048
 
+# The shards of a block hold at most so many coordinates together, unless a single shard has more.
+_BLOCK_VALUES = 2**22
+
 
 class _Shard(NamedTuple):
     """A cover tree with the id and the number of copies of each of its points."""
@@ -56,19 +62,16 @@ def group_embeddings(
     """
     rows = _fingerprinted(vectors)
     with releasing_shuffles(vectors.sparkSession):
-        distinct, shard_pairs = _index(rows, threshold, shard_size, max_pivots)
-
-        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for one, other in _opened(batches):
-                yield _tally(one, other, threshold)
-
-        tallies = materialize(shard_pairs.mapInArrow(tally, "original bigint, links bigint, leader bigint"))
+        distinct, tiles = _index(rows, threshold, shard_size, max_pivots)
+        schema = "original bigint, links bigint, leader bigint"
+        tallies = materialize(_traverse(tiles, lambda one, other: [_tally(one, other, threshold)], schema))
         links = tallies.where("original != leader").select("original", "leader").toDF("left", "right")
         components = connected_components(links).toDF("original", "component")
         totals = sized(tallies.groupBy("original").agg(F.sum("links").alias("links")))
     originals = distinct.select("fingerprint", "original").join(totals, "original").join(components, "original", "left")
     component = F.coalesce("component", "original", "vec_id")
-    return rows.join(originals, "fingerprint", "left").select(
+    copies = distinct.select("fingerprint", "copies")
+    return salted_join(rows, originals, ["fingerprint"], copies, "vec_id", "left").select(
         "vec_id",
         F.coalesce(F.col("links") - 1, F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -84,15 +87,14 @@ def similar_pairs(
     A vector stands for its copies under their smallest id.
     """
 
-    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for one, other in _opened(batches):
-            for rows, columns in cover_tree.close_points(one.tree, other.tree, threshold):
-                once = (rows < columns) | (one is not other)
-                left, right = one.ids[rows[once]], other.ids[columns[once]]
-                yield pa.record_batch({"left": np.minimum(left, right), "right": np.maximum(left, right)})
+    def spell_out(one: _Shard, other: _Shard) -> Iterator[pa.RecordBatch]:
+        for rows, columns in cover_tree.close_points(one.tree, other.tree, threshold):
+            once = (rows < columns) | (one is not other)
+            left, right = one.ids[rows[once]], other.ids[columns[once]]
+            yield pa.record_batch({"left": np.minimum(left, right), "right": np.maximum(left, right)})
 
-    _, shard_pairs = _index(_fingerprinted(vectors), threshold, shard_size, max_pivots)
-    return shard_pairs.mapInArrow(spell_out, "left bigint, right bigint")
+    _, tiles = _index(_fingerprinted(vectors), threshold, shard_size, max_pivots)
+    return _traverse(tiles, spell_out, "left bigint, right bigint")
 
 
 def _fingerprinted(vectors: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
 
 
 def _index(rows: DataFrame, threshold: float, shard_size: int, max_pivots: int) -> tuple[DataFrame, DataFrame]:
-    """The distinct vectors, and the trees of each pair of shards that may hold a link."""
+    """The distinct vectors, and tiles with the trees of each pair of shards that may hold a link."""
     if not -1 < threshold < 1:
         raise ValueError("the threshold must lie between -1 and 1")
     spark = rows.sparkSession
@@ -113,7 +115,7 @@ def _index(rows: DataFrame, threshold: float, shard_size: int, max_pivots: int)
     distinct = materialize(distinct.agg(F.min("vec_id").alias("original"), F.count("*").alias("copies")))
     sample = [row.embedding for row in distinct.orderBy("fingerprint").select("embedding").take(max_pivots)] or [[1.0]]
     [(width, _)] = Counter(map(len, sample)).most_common(1)
-    pivots = _unit(pa.array([vector for vector in sample if len(vector) == width]))
+    pivots = _unit(np.array([vector for vector in sample if len(vector) == width]))
 
     nearest = F.arrow_udf(lambda embeddings: _nearest(embeddings, pivots), "region int, distance double")
     routed = materialize(distinct.withColumn("route", nearest("embedding")).select(*distinct.columns, "route.*"))
@@ -129,17 +131,47 @@ def _index(rows: DataFrame, threshold: float, shard_size: int, max_pivots: int)
         spark.createDataFrame(spans)
         .withColumn("one", F.explode(F.sequence("one_first", "one_last")))
         .select("one", F.explode(F.sequence("other_first", "other_last")).alias("other"))
-        # Of a pair's two directions, keep the one that gives every shard about the same number of partners.
-        .where("one = other OR (one < other) = ((one + other) % 2 = 0)")
-        .distinct()
+        .where("one <= other")
     )
-    paired = pairs.join(trees.toDF("one", "one_tree"), "one").join(trees.toDF("other", "other_tree"), "other")
-    return distinct, paired
+    # Blocks are as large as memory allows, as long as there are enough pairs of them to give every core one.
+    shard_count = int(to_numpy(spans["one_last"]).max(initial=0)) + 1
+    blocks = math.ceil(math.sqrt(2 * spark.sparkContext.defaultParallelism))
+    per_block = max(min(math.ceil(shard_count / blocks), _BLOCK_VALUES // (shard_size * width)), 1)
+    tasks = min(math.comb(math.ceil(shard_count / per_block) + 1, 2), max(shuffle_partitions(spark), blocks**2))
+    return distinct, _tiles(pairs, per_block).join(trees, "shard").repartitionById(tasks, "tile")
+
+
+def _tiles(pairs: DataFrame, per_block: int) -> DataFrame:
+    """For each ``tile``, or pair of blocks: each ``shard`` that it needs, with the ``partners`` to traverse it with."""
+    first, second = (F.floor(F.col(side) / per_block) for side in ("one", "other"))
+    tile = (F.shiftright(second * (second + 1), 1) + first).cast("int").alias("tile")
+    ends = pairs.select(tile, "one", "other", F.explode(F.array("one", "other")).alias("shard"))
+    return ends.groupBy("tile", "shard").agg(F.expr("collect_set(if(shard = one, other, NULL)) AS partners"))
+
+
+def _traverse(tiles: DataFrame, visit: Callable[[_Shard, _Shard], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``visit`` finds in each pair of shards. One that is paired with itself is the same object on both sides."""
 
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards, pairs = {}, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                shards[row["shard"]] = _unpack(row["tree"])
+                pairs += [(row["shard"], partner) for partner in row["partners"]]
+        for one, other in sorted(pairs):
+            yield from visit(shards[one], shards[other])
 
-def _unit(embeddings: pa.Array) -> np.ndarray:
-    """Vectors of one length as rows of length 1. They are scaled first, so that no square overflows."""
-    points = to_numpy(embeddings.flatten()).astype(np.float64).reshape(len(embeddings), -1)
+    return tiles.groupBy("tile").applyInArrow(visit_all, schema)
+
+
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows, in their own precision."""
+    return to_numpy(embeddings.flatten()).reshape(len(embeddings), -1)
+
+
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """The rows at length 1, in double precision. They are scaled first, so that no square overflows."""
+    points = vectors.astype(np.float64)
     points /= np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
@@ -150,7 +182,7 @@ def _nearest(embeddings: pa.Array, pivots: np.ndarray) -> pa.Array:
     usual = np.flatnonzero(regions == -pivots.shape[1])
     for start in range(0, len(usual), _PIVOT_ROWS):
         rows = usual[start : start + _PIVOT_ROWS]
-        cosines = _unit(embeddings.take(rows)) @ pivots.T
+        cosines = _unit(_matrix(embeddings.take(rows))) @ pivots.T
         regions[rows], distances[rows] = cosines.argmax(axis=1), cover_tree.distance(cosines.max(axis=1))
     return pa.StructArray.from_arrays([regions, distances], ["region", "distance"])
 
@@ -179,23 +211,18 @@ def _plan_shards(pivots: np.ndarray, regions: pa.Table, threshold: float, shard_
 
 
 def _grow(shard: pa.Table, threshold: float) -> pa.Table:
+    """A shard's packed tree. It travels with the vectors as they were given, which often take half the bytes."""
     shard = shard.sort_by("original")
-    tree = cover_tree.build(_unit(shard["embedding"].combine_chunks()), threshold)
-    ids, copies = (shard[name].to_numpy()[tree.order] for name in ("original", "copies"))
-    return pa.table({"shard": shard["shard"][:1], "tree": [pickle.dumps((tuple(tree), ids, copies))]})
-
-
-def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Shard, _Shard]]:
-    """The pairs of shards. One that is paired with itself is the same object on both sides."""
+    vectors = _matrix(shard["embedding"].combine_chunks())
+    order, _, bounds, radii = cover_tree.build(_unit(vectors), threshold)
+    ids, copies = (shard[name].to_numpy()[order] for name in ("original", "copies"))
+    packed = pickle.dumps((order, vectors[order], bounds, radii, ids, copies))
+    return pa.table({"shard": shard["shard"][:1], "tree": [packed]})
 
-    def load(packed: pa.Scalar) -> _Shard:
-        tree, ids, copies = pickle.loads(packed.as_buffer())
-        return _Shard(cover_tree.CoverTree(*tree), ids, copies)
 
-    for batch in batches:
-        for row in range(len(batch)):
-            one = load(batch["one_tree"][row])
-            yield one, one if batch["one"][row] == batch["other"][row] else load(batch["other_tree"][row])
+def _unpack(packed: bytes) -> _Shard:
+    order, vectors, bounds, radii, ids, copies = pickle.loads(packed)
+    return _Shard(cover_tree.CoverTree(order, _unit(vectors), bounds, radii), ids, copies)
 
 
 def _tally(one: _Shard, other: _Shard, threshold: float) -> pa.RecordBatch:
