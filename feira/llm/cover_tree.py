@@ -19,6 +19,9 @@ _TILE = 256
 # Added to each measured radius, so that rounding can neither lose a pair nor admit one.
 SLACK = 1e-6
 
+# More than single precision can lose per coordinate, in a product that comes out near any threshold.
+_ROUNDING = 1e-6
+
 # Levels go on for so many halvings below the linking distance. The last level holds single points.
 _FINER_LEVELS = 3
 
@@ -110,11 +113,12 @@ def close_nodes(one: CoverTree, other: CoverTree, threshold: float) -> Iterator[
         level, rows, columns, undecided = pending.pop()
         undecided = undecided & (_highest_cosines(one, other, level, rows, columns, reach) >= threshold)
         rows, columns, undecided = _trim(rows, columns, undecided)
+        cosines = one.centres(level, rows) @ other.centres(level, columns).T
+        radii = one.radii[level][rows, None] + other.radii[level][columns]
         if level == len(one.bounds) - 1:
-            whole = undecided
+            whole = undecided = undecided & (cosines + radii * (reach + radii / 2) >= threshold)
         else:
-            gaps = distance(one.centres(level, rows) @ other.centres(level, columns).T)
-            whole = undecided & (gaps + one.radii[level][rows, None] + other.radii[level][columns] <= reach)
+            whole = undecided & (distance(cosines) + radii <= reach)
         if whole.any():
             yield CloseNodes(level, *_trim(rows, columns, whole))
 
@@ -144,12 +148,14 @@ def _highest_cosines(
     """The cosines between centres, raised by what the radii allow, so that they compare with the threshold.
 
     With radii a and b, the test ``gap <= reach + a + b`` is ``cosine + reach * (a + b) + (a + b)**2 / 2 >= threshold``.
-    Three more coordinates make the left side a single matrix product.
+    Three more coordinates make the left side a single matrix product. It is taken in single precision, which is
+    faster, and raised further by all that this rounding could cost.
     """
     a, b = one.radii[level][rows], other.radii[level][columns]
-    left = np.column_stack([one.centres(level, rows), a, reach * a + a * a / 2, np.ones_like(a)])
+    rounding = _ROUNDING * (one.points.shape[1] + 3)
+    left = np.column_stack([one.centres(level, rows), a, reach * a + a * a / 2 + rounding, np.ones_like(a)])
     right = np.column_stack([other.centres(level, columns), b, np.ones_like(b), reach * b + b * b / 2])
-    return left @ right.T
+    return left.astype(np.float32) @ right.astype(np.float32).T
 
 
 def _trim(rows: np.ndarray, columns: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -40,6 +40,16 @@ def test_dual_traversal_finds_each_close_pair_once(width, threshold):
     assert (found == (one.points @ other.points.T >= threshold)).all()
 
 
+@pytest.mark.parametrize("width", [2, 64, 1536])
+def test_pairs_at_the_threshold_are_decided_in_double_precision(width):
+    draw = np.random.default_rng(1)
+    for margin in (1e-12, -1e-12) * 20:
+        point, across = np.linalg.qr(draw.normal(size=(width, 2)))[0].T
+        turned = (0.9 + margin) * point + np.sqrt(1 - (0.9 + margin) ** 2) * across
+        trees = (cover_tree.build(vector[None], 0.9) for vector in (point, turned))
+        assert len(list(cover_tree.close_points(*trees, 0.9))) == (margin > 0)
+
+
 def test_most_pairs_of_points_are_never_looked_at(monkeypatch):
     tree, compared, highest = cover_tree.build(clustered(6000, 3), 0.999), [], cover_tree._highest_cosines
 
