@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feira.operators.sizing import with_fitting_shuffles
 from feira.session import prepare
 from feira.sources import schemas
+from feira.sources.csv_records import has_odd_quotes, place_in_files, whole_records
 from feira.sources.files import Files
 from feira.sources.scratch import literal_rows
 
@@ -28,7 +29,7 @@ _CSV_DIALECT = {
 }
 _CSV_TIMESTAMP = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
-# Files of this average size are worth splitting over several tasks.
+# A file of this size is worth splitting over several tasks.
 SPLIT_ABOVE_BYTES = 128 * 2**20
 
 
@@ -60,14 +61,12 @@ class Exports:
     def __getitem__(self, table: str) -> DataFrame:
         """The export with its declared types. Empty and unreadable cells are null; a wrong header fails.
 
-        If the file does not number its lines, ``line_no`` is a struct that sorts like the lines do: the name of the
-        file, the start of the part that one task read, and the row within it. That takes no shuffle.
+        If the file does not number its lines, ``line_no`` is a struct that sorts like the lines do.
         """
         columns, header = csv_columns(table), self._header(table)
         if LINE_NO not in columns or LINE_NO in header or not header:
-            return self._read(table, columns, header)
-        place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
-        return self._read(table, schemas.exported_columns(table), header).select(place.alias(LINE_NO), "*")
+            return self._read(table, columns, header, placed=False)
+        return self._read(table, schemas.exported_columns(table), header, placed=True)
 
     def or_empty(self, table: str) -> DataFrame:
         """The export, or no rows if its file is missing."""
@@ -96,29 +95,43 @@ class Exports:
         lines = categories.select(F.to_json(F.create_map("product_category_name", "specifications")))
         lines.write.text(f"{self.export_dir}/specifications.jsonl")
 
-    def _read(self, table: str, columns: list[str], header: str) -> DataFrame:
-        reader = self.spark.read.schema(schemas.ddl(table, columns)).options(**_CSV_DIALECT, enforceSchema="false")
-        if self._read_whole_files(table):
+    def _read(self, table: str, columns: list[str], header: str, *, placed: bool) -> DataFrame:
+        """A quoted field may span lines, and Spark's reader can follow it only by giving each file to one task.
+
+        That costs nothing for small files. Large ones are split: by Spark, if a parallel scan finds no line that
+        leaves a quote open, and otherwise as text, whose broken records are put together again.
+        """
+        path, schema = self.path(table), schemas.ddl(table, columns)
+        reader = self.spark.read.schema(schema).options(**_CSV_DIALECT, enforceSchema="false")
+        is_large = self._has_large_file(path)
+        spans_lines = is_large and not self.spark.read.text(path).where(has_odd_quotes("value")).isEmpty()
+        if spans_lines:
+            lines = with_fitting_shuffles(self.spark.read.text(path, lineSep="\n"))
+            if (records := whole_records(lines)) is not None:
+                return _parsed(records, schema, columns, placed)
+            log.warning("%s has quotes out of place, so its large files cannot be split over tasks", path)
+        if spans_lines or not is_large:
             # Left to find the line end itself, the parser would also turn each CRLF inside a quoted text into LF.
             reader = reader.options(multiLine=True, **({"lineSep": "\r\n"} if header.endswith("\r") else {}))
-        return with_fitting_shuffles(reader.csv(self.path(table)))
+        rows = with_fitting_shuffles(reader.csv(path))
+        return rows.select(place_in_files().alias(LINE_NO), "*") if placed else rows
 
     def _header(self, table: str) -> str:
         """The first line, with its carriage return if it has one; empty for an empty file."""
         first = self.spark.read.text(self.path(table), lineSep="\n").first()
         return first.value if first else ""
 
-    def _read_whole_files(self, table: str) -> bool:
-        """A quoted field may span lines, and Spark can follow it only by giving each file to one task.
-
-        That costs nothing for small files. Large ones are split, provided that a parallel scan finds no
-        line that leaves a quote open.
-        """
-        path = self.path(table)
-        if self._files.size(path) <= SPLIT_ABOVE_BYTES * self._files.file_count(path):
-            return True
-        open_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
-        if self.spark.read.text(path).where(open_quote).isEmpty():
+    def _has_large_file(self, path: str) -> bool:
+        if self._files.size(path) <= SPLIT_ABOVE_BYTES:
             return False
-        log.warning("%s has line breaks inside fields, so its large files cannot be split over tasks", path)
-        return True
+        return any(length > SPLIT_ABOVE_BYTES for _, length, _ in self._files.describe(path))
+
+
+def _parsed(records: DataFrame, schema: str, columns: list[str], placed: bool) -> DataFrame:
+    """The fields of all records but the headers, each of which must name the ``columns``."""
+    names = F.lower(F.translate("value", '"\ufeff', ""))
+    if wrong := records.where(F.col("is_header") & (names != ",".join(columns))).first():
+        raise ValueError(f"the header of {wrong.place.file_name} does not name {', '.join(columns)}")
+    row = F.from_csv("value", schema, _CSV_DIALECT).alias("row")
+    rows = records.where("NOT is_header").select(F.col("place").alias(LINE_NO), row)
+    return rows.select(LINE_NO, "row.*") if placed else rows.select("row.*")

@@ -27,9 +27,6 @@ class Files:
         """Bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
 
-    def file_count(self, path: str) -> int:
-        return self._fs.getContentSummary(self._path(path)).getFileCount()
-
     def describe(self, path: str) -> list[tuple[str, int, int]]:
         """The path, length and time of last change of a file, or of each file below a folder."""
         found, statuses = [], self._fs.listFiles(self._path(path), True)

@@ -1,6 +1,8 @@
 """Reading and writing CSV and JSON. All file contents are made up for the tests."""
 
+import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -52,7 +54,7 @@ def test_without_line_numbers_the_order_of_the_files_decides(spark, tmp_path, mo
         (tmp_path / "order_reviews.csv" / name).write_text("\n".join([REVIEW_HEADER, *lines]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         reviews = Exports(spark, tmp_path)["order_reviews"]
-        assert (reviews.rdd.getNumPartitions() > 2) == ("\n" not in message)
+        assert reviews.rdd.getNumPartitions() > 2
         firsts = tuples(review_documents(reviews), "review_id", "order_id")
     assert firsts == sorted((f"r{number // 7}", f"o{number}") for number in range(0, 400, 7))
 
@@ -79,3 +81,34 @@ def test_quoted_line_breaks_are_kept_whatever_ends_the_lines(spark, tmp_path, li
     (tmp_path / "order_reviews.csv").write_bytes(line_end.join(lines).encode())
     texts = ("review_comment_message", "review_comment_title", "review_answer_timestamp")
     assert tuples(Exports(spark, tmp_path)["order_reviews"], *texts) == [("c\r\nd", "a\nb", "x"), ("e", None, None)]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_with_line_breaks_is_split_among_small_ones(spark, tmp_path, monkeypatch, tiny_tasks, line_end):
+    draw, fragments = random.Random(0), ["bom", " ", ",", '"', "\n", "\n\n", "\r\n", "\r", "\\", "😀"]
+    texts = ["".join(["é,", *draw.choices(fragments, k=4)]) for _ in range(400)]
+    rows = [(f"r{number:03d}", "o", 5, *texts[2 * number : 2 * number + 2], "x", "y") for number in range(200)]
+    (tmp_path / "order_reviews.csv").mkdir()
+    for number, part in enumerate([rows[:196], *([row] for row in rows[196:])]):
+        with (tmp_path / "order_reviews.csv" / f"{number}.csv").open("w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([REVIEW_HEADER.split(","), *part, []])
+    monkeypatch.setattr(export_files, "SPLIT_ABOVE_BYTES", 4_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        reviews = Exports(spark, tmp_path)["order_reviews"]
+    assert not any(file.endswith(".csv") for file in reviews.inputFiles())
+    assert [tuple(row.values())[1:] for row in records(reviews.orderBy("line_no"))] == rows
+
+
+def test_stray_quotes_in_a_large_file_join_no_lines(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(export_files, "SPLIT_ABOVE_BYTES", 0)
+    lines = [REVIEW_HEADER, 'r1,o1,5,,tela de 5" boa,,', "r2,o2,4,,bom,,", 'r3,o3,1,,tela de 7" ruim,,']
+    (tmp_path / "order_reviews.csv").write_text("\n".join(lines))
+    assert tuples(Exports(spark, tmp_path)["order_reviews"], "review_id") == [("r1",), ("r2",), ("r3",)]
+    assert "quotes out of place" in caplog.text
+
+
+def test_a_wrong_header_fails_in_a_large_file_with_line_breaks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export_files, "SPLIT_ABOVE_BYTES", 0)
+    (tmp_path / "categories.csv").write_text('product_category_name_english,product_category_name\n"b\ned",cama\n')
+    with pytest.raises(ValueError, match="header"):
+        Exports(spark, tmp_path)["categories"]
