@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from feira.operators.sizing import HotGroups, join_groups, sized
@@ -16,6 +17,9 @@ from feira.sources.scratch import materialize, materialize_and_measure
 # Spark's increasing ids hold the partition above this many bits of row number.
 _ROW_BITS = 33
 
+# A sample brackets the end of a tile by so many standard deviations on either side.
+_BRACKET_DEVIATIONS = 3
+
 
 def with_preceding(
     rows: DataFrame,
@@ -89,26 +93,61 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
 def with_tiles(rows: DataFrame, tiles: int, measures: Mapping[str, Column], tiebreak: str) -> DataFrame:
     """Add SQL's ``NTILE`` for each whole-number measure: descending, with ties by the unique ``tiebreak``.
 
-    All measures share one narrow sort, from which only the last entry of each tile is read. A row finds its
-    tiles by comparing itself with those few entries, so nothing is joined back. No measure may be null.
+    Only the last entry of each tile is searched for. A row finds its tiles by comparing itself with those few entries,
+    so nothing is joined back. No measure may be null.
     """
     rows, found = materialize_and_measure(rows, F.count("*").alias("count"))
-    count = found["count"]
-    size, larger_tiles = divmod(count, tiles)
-    tile_ends = {tile * size + min(tile, larger_tiles) for tile in range(1, tiles)}
+    size, larger_tiles = divmod(found["count"], tiles)
+    ends = {tile * size + min(tile, larger_tiles) for tile in range(1, tiles)}
 
     values = F.array(*(measure.cast("bigint") for measure in measures.values()))
     entries = rows.select(F.posexplode(values).alias("measure", "value"), F.col(tiebreak).alias("tiebreak"))
-    wanted = [index * count + end for index in range(len(measures)) for end in tile_ends]
-    ranked = with_position(entries, ["measure", F.desc("value"), "tiebreak"])
-    last_entries = ranked.where(F.col("position").isin(wanted)).collect()
+    if found["count"] <= max_group_rows(rows.sparkSession):
+        last_entries = _at_positions(entries, ends)
+    else:
+        last_entries = _bracketed_at_positions(entries, ends, found["count"], len(measures))
 
     def tile(index: int, measure: Column) -> Column:
-        passed = [
-            ((measure < last.value) | ((measure == last.value) & (F.col(tiebreak) > last.tiebreak))).cast("int")
-            for last in last_entries
-            if last.measure == index
-        ]
-        return sum(passed, F.lit(1))
+        return 1 + _count_passed(measure, F.col(tiebreak), [last for last in last_entries if last.measure == index])
 
     return rows.withColumns({name: tile(index, measure) for index, (name, measure) in enumerate(measures.items())})
+
+
+def _count_passed(value: Column, tiebreak: Column, marks: Sequence[Row]) -> Column:
+    """How many of the ``marks`` come before an entry."""
+    passed = ((value < mark.value) | ((value == mark.value) & (tiebreak > mark.tiebreak)) for mark in marks)
+    return sum((flag.cast("int") for flag in passed), F.lit(0))
+
+
+def _at_positions(entries: DataFrame, positions: Collection[int]) -> list[Row]:
+    """Each measure's entries at some positions, counted from 1. A measure must fit in one task."""
+    position = F.row_number().over(Window.partitionBy("measure").orderBy(F.desc("value"), "tiebreak"))
+    return entries.withColumn("position", position).where(F.col("position").isin(list(positions))).collect()
+
+
+def _bracketed_at_positions(entries: DataFrame, positions: Collection[int], count: int, measures: int) -> list[Row]:
+    """The same for any ``count`` of entries per measure.
+
+    A sample cuts each measure into buckets, with a narrow one around each position. Exact counts then tell which
+    buckets really hold the positions, and only those are sorted. So the sample decides the cost, not the result.
+    """
+    sample_size = max_group_rows(entries.sparkSession)
+    share, margin = sample_size / count, _BRACKET_DEVIATIONS * math.sqrt(sample_size)
+    brackets = {round(position * share + side * margin) for position in positions for side in (-1, 1)}
+    marks = _at_positions(entries.sample(share, seed=0), brackets)
+    per_measure = len(brackets) + 1
+    passed = (
+        _count_passed(F.col("value"), F.col("tiebreak"), [mark for mark in marks if mark.measure == index])
+        for index in range(measures)
+    )
+    entries = entries.withColumn("bucket", F.col("measure") * per_measure + F.get(F.array(*passed), "measure"))
+    counted = dict(entries.groupBy("bucket").count().collect())
+    bucket_ends = list(accumulate(counted.get(bucket, 0) for bucket in range(measures * per_measure)))
+
+    overall = [index * count + position for index in range(measures) for position in positions]
+    holders = {position: bisect_left(bucket_ends, position) for position in overall}
+    chosen = sorted(set(holders.values()))
+    chosen_ends = dict(zip(chosen, accumulate(counted[bucket] for bucket in chosen), strict=True))
+    wanted = [position - bucket_ends[bucket] + chosen_ends[bucket] for position, bucket in holders.items()]
+    ranked = with_position(entries.where(F.col("bucket").isin(chosen)), ["measure", F.desc("value"), "tiebreak"])
+    return ranked.where(F.col("position").isin(wanted)).collect()

@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from feira.operators import ordering
 from feira.operators.ordering import with_position, with_preceding, with_tiles
 from feira.operators.sampling import repeatable_sample
 from feira.operators.sizing import hot_groups
+from feira.session import MAX_GROUP_ROWS
 from tests.support import assert_same_rows, records, settings, tuples
 
 
@@ -47,13 +49,27 @@ def test_positions_run_through_all_partitions(spark):
 
 
 @pytest.mark.parametrize("count", [0, 1, 4, 5, 7, 503])
-def test_tiles_equal_ntile_despite_ties(spark, count):
+def test_tiles_equal_ntile_despite_ties(spark, any_tasks, count):
     rows = numbered(spark, count).selectExpr("CAST(id AS string) AS name", "value", "1 AS same")
     measures = {"by_value": F.col("value"), "by_same": F.col("same")}
     expected = {name: F.ntile(5).over(Window.orderBy(measure.desc(), "name")) for name, measure in measures.items()}
     assert_same_rows(with_tiles(rows, 5, measures, "name"), records(rows.withColumns(expected)))
 
 
+def test_tiles_of_a_large_table_sort_only_the_rows_around_their_ends(spark, monkeypatch):
+    sorted_rows = []
+
+    def counting(rows, order):
+        sorted_rows.append(rows.count())
+        return with_position(rows, order)
+
+    monkeypatch.setattr(ordering, "with_position", counting)
+    with settings(spark, {MAX_GROUP_ROWS: "40000"}):
+        tiled = with_tiles(spark.range(200_000), 5, {"tile": -F.col("id")}, "id")
+    assert tiled.where("tile != 1 + id div 40000").isEmpty()
+    assert 0 < sum(sorted_rows) < 30_000
+
+
 def test_a_sample_is_exact_in_size_uniform_and_blind_to_the_layout(spark):
     rows = spark.range(100_000)
     sample = tuples(repeatable_sample(rows, "id", 20_000, seed=42))
