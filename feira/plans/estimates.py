@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.domain import PURCHASED
 from feira.functions.dates import month_label, utc_month
+from feira.operators.salting import balanced_join
 from feira.plans.load_tests import LOAD_SUITES, PERCENTILES
 from feira.plans.orders import order_key
 from feira.sources.tables import Tables
@@ -35,7 +36,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = [F.sum("item_rows").alias("item_rows")]
     merged += [F.theta_union_agg(name, SKETCH_BITS).alias(name) for name in COUNTED_IDS]
     return (
-        items.join(orders, order_key(items))
+        balanced_join(items, orders, order_key(items))
         .withColumn("merge_task", F.spark_partition_id() % MERGE_TASKS)
         .groupBy("month", "merge_task")
         .agg(F.count("*").alias("item_rows"), *sketches)

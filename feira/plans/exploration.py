@@ -16,6 +16,7 @@ from feira.functions.dates import floored_days, month_label, utc_date, utc_hour,
 from feira.functions.numbers import money_sum, percentage, ratio
 from feira.operators.groups import top_per_key, union_all
 from feira.operators.quantiles import Quantile, counted_quantiles
+from feira.operators.salting import balanced_join
 from feira.operators.sampling import repeatable_sample
 from feira.operators.sizing import sized
 from feira.plans.geography import address_samples
@@ -278,8 +279,7 @@ def category_scores(spark: SparkSession, data_dir: str, min_scores: int = 100) -
         .join(tables["shop_orders"], "order_id", "left_semi")
     )
     return (
-        tables["order_items"]
-        .join(sized(reviewed_orders), "order_id")
+        balanced_join(tables["order_items"], sized(reviewed_orders), ["order_id"])
         .groupBy("product_id")
         .agg(F.sum("scores").alias("scores"), F.sum("points").alias("points"))
         .join(_translated_products(tables), "product_id")

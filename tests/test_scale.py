@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from feira.jobs import publish_marts, sync
-from feira.plans import documents, fuzzy, geography, marts, promotions, reports, routines
+from feira.plans import documents, estimates, exploration, fuzzy, geography, marts, promotions, reports, routines
 from feira.sources.tables import Tables
 from tests.support import assert_same_rows, executed_plan, records, settings
 
@@ -62,6 +62,15 @@ def test_the_join_with_a_hot_product_is_split(spark, tiny_tasks):
         assert "skew=true" in executed_plan(marts.sales_by_category_month(orders, items, catalog))
 
 
+@pytest.mark.parametrize("query", [estimates.distinct_counts, exploration.category_scores])
+def test_hot_orders_are_salted_where_their_copies_count(spark, small_dir, request, query):
+    expected = records(query(spark, small_dir))
+    request.getfixturevalue("tiny_tasks")
+    salted = query(spark, small_dir)
+    assert "_salt" in executed_plan(salted)
+    assert_same_rows(salted, expected)
+
+
 def test_a_report_on_a_store_reads_only_its_mart(spark, small_dir, store):
     publish_marts.publish_sales(spark, small_dir, store.root)
     files = reports.top_categories(spark, store.root).inputFiles()
