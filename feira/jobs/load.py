@@ -82,8 +82,8 @@ def load_table(table: str, exports: Exports, store: Store, parents: Tables | Non
             rows = rows.withColumn(order_years.PARTITION, F.when(F.size("reasons") == 0, partition))
             transaction.append_or_reject(table, rows, rejects_of(table), order_years.PARTITION, [PURCHASED])
         elif table in order_years.LINE_TABLES:
-            rows = order_years.with_line_partition(rows)
-            transaction.append_or_reject(table, rows, rejects_of(table), order_years.LINE_PARTITION, [PURCHASED])
+            rows = order_years.with_purchase_year(rows)
+            transaction.append_or_reject(table, rows, rejects_of(table), order_years.PURCHASE_YEAR, [PURCHASED])
         else:
             transaction.append_or_reject(table, rows, rejects_of(table))
     report = LoadReport(table, **observation.get)
@@ -129,7 +129,7 @@ def load_outcomes(store: Store, table: str) -> DataFrame:
     snapshot = store.snapshot()
     accepted = snapshot.read(table).selectExpr("*", "true AS accepted", "CAST(array() AS array<string>) AS reasons")
     rejected = snapshot.read(rejects_of(table)).selectExpr("*", "false AS accepted")
-    return accepted.unionByName(rejected).drop(order_years.LINE_PARTITION)
+    return accepted.unionByName(rejected).drop(order_years.PURCHASE_YEAR)
 
 
 def load_tables(exports: Exports, store: Store, tables: Sequence[str] = LINKED_TABLES) -> list[LoadReport]:

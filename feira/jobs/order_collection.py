@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feira.domain import GROWING_PERIODS, PURCHASED, Period, in_any, names_holding
+from feira.domain import GROWING_PERIODS, PURCHASED, Period, names_holding
 from feira.functions.dates import utc
 from feira.functions.numbers import cents, percentage
 from feira.jobs.sync import Mode, sync_orders
@@ -18,6 +18,7 @@ from feira.operators.groups import union_all
 from feira.plans.changes import snapshot_differences
 from feira.plans.documents import ORDERS, VALID_SCORE, review_collection
 from feira.plans.orders import current_orders, look_up
+from feira.sources.order_years import PURCHASE_YEAR, purchased_in
 from feira.sources.scratch import materialize
 from feira.sources.store import Store
 from feira.sources.tables import Tables
@@ -43,7 +44,7 @@ def totals_by_state(
     store = _synced(Tables(spark, data_dir), store_dir)
     return (
         store.read(ORDERS)
-        .where(in_any(periods, "purchase_date"))
+        .where(purchased_in(periods, "purchase_date"))
         .select("purchase_date", "customer.state", cents(F.col("payment_total")).alias("paid"))
         .withColumn("window_name", F.explode(names_holding(periods, "purchase_date")))
         .where("window_name IS NOT NULL")
@@ -59,7 +60,7 @@ def find_documents(
     tables = Tables(spark, data_dir)
     store = _synced(tables, store_dir)
     _, found = look_up(store.read(ORDERS), order_ids, tables)
-    return found.drop("etl_updated_at", "last_run")
+    return found.drop("etl_updated_at", "last_run", PURCHASE_YEAR)
 
 
 def reconcile_statuses(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -41,8 +41,8 @@ def append_export(store: Store, export: OrderExport) -> int:
         inserted = transaction.insert_absent(order_years.ORDERS, orders, ORDER_KEY, order_years.PARTITION)
         for name, lines in zip(order_years.LINE_TABLES, (export.items, export.payments), strict=True):
             dated = lines.distinct().join(inserted.read().select(*ORDER_KEY), "order_id")
-            dated = order_years.with_line_partition(dated).sortWithinPartitions(order_years.LINE_PARTITION, PURCHASED)
-            transaction.append(name, dated, order_years.LINE_PARTITION)
+            dated = order_years.with_purchase_year(dated).sortWithinPartitions(order_years.PURCHASE_YEAR, PURCHASED)
+            transaction.append(name, dated, order_years.PURCHASE_YEAR)
     log.info("%d orders appended", inserted.count)
     return inserted.count
 

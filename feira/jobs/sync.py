@@ -24,6 +24,7 @@ from feira.operators.sizing import sized
 from feira.plans import documents
 from feira.plans.orders import latest_changes
 from feira.sources.exports import Exports
+from feira.sources.order_years import PURCHASE_YEAR, with_purchase_year
 from feira.sources.scratch import literal_rows
 from feira.sources.store import Snapshot, Store, Transaction, Written
 from feira.sources.tables import Tables
@@ -97,7 +98,7 @@ def sync_orders(
             built = None if changed is None else documents.documents_of(sized(changed), tables)
             progress = progress._replace(run=run or previous.run + 1)
         stamped = None if built is None else as_stored(built, progress.run, run_at)
-        return _upsert(transaction, documents.ORDERS, stamped, "order_id", progress)
+        return _upsert(transaction, documents.ORDERS, stamped, "order_id", progress, PURCHASE_YEAR)
 
 
 def _changed_orders(feed: DataFrame, previous: Progress, until: datetime | None) -> tuple[DataFrame | None, Progress]:
@@ -131,7 +132,7 @@ def _changed_orders(feed: DataFrame, previous: Progress, until: datetime | None)
 def replace_order_documents(transaction: Transaction, tables: Tables) -> Written:
     """Like a full run, except that documents of orders which are no longer in the source do not stay."""
     Progress().save(transaction, documents.ORDERS)
-    return transaction.replace(documents.ORDERS, as_stored(documents.all_order_documents(tables), 0))
+    return transaction.replace(documents.ORDERS, as_stored(documents.all_order_documents(tables), 0), PURCHASE_YEAR)
 
 
 def full_order_sync(
@@ -145,7 +146,7 @@ def full_order_sync(
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
     sync_orders(tables, store, Mode.FULL, run_at=run_at)
-    return store.read(documents.ORDERS).drop("last_run")
+    return store.read(documents.ORDERS).drop("last_run", PURCHASE_YEAR)
 
 
 def catch_up_orders(tables: Tables, store: Store, cutoffs: Sequence[datetime]) -> list[SyncRun]:
@@ -165,7 +166,7 @@ def caught_up_orders(
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
     catch_up_orders(tables, store, cutoffs)
-    return store.read(documents.ORDERS).drop("review_score", "etl_updated_at")
+    return store.read(documents.ORDERS).drop("review_score", "etl_updated_at", PURCHASE_YEAR)
 
 
 def catch_up_log(
@@ -225,8 +226,12 @@ def sync_sellers(exports: Exports, store: Store) -> DataFrame:
 
 
 def as_stored(built: DataFrame, run: int, run_at: datetime | None = None) -> DataFrame:
-    """Order documents as the collection holds them: stamped with their run, and not yet with a review score."""
-    return _stamped(built.selectExpr("*", "CAST(NULL AS int) AS review_score"), run, run_at)
+    """Order documents as the collection holds them: stamped with their run, and not yet with a review score.
+
+    They are split by purchase year and sorted by time, so that a question about a period skips files and row groups.
+    """
+    stamped = _stamped(built.selectExpr("*", "CAST(NULL AS int) AS review_score"), run, run_at)
+    return with_purchase_year(stamped, "purchase_date").sortWithinPartitions(PURCHASE_YEAR, "purchase_date")
 
 
 def _stamped(built: DataFrame, run: int, run_at: datetime | None) -> DataFrame:
@@ -234,13 +239,18 @@ def _stamped(built: DataFrame, run: int, run_at: datetime | None) -> DataFrame:
 
 
 def _upsert(
-    transaction: Transaction, collection: str, built: DataFrame | None, key: str, progress: Progress
+    transaction: Transaction,
+    collection: str,
+    built: DataFrame | None,
+    key: str,
+    progress: Progress,
+    partition_by: str | None = None,
 ) -> SyncRun:
     """Write a run's documents and progress, or nothing for a run without work, and count from what is on storage."""
     before = transaction.base
     extracted, updated, stored = 0, 0, _size(before, collection)
     if built is not None:
-        written = transaction.upsert(collection, built, [key])
+        written = transaction.upsert(collection, built, [key], partition_by=partition_by)
         extracted = written.count
         if stored:
             updated = matching(before.read(collection).select(key), written.read(), [key]).count()

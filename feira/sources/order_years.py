@@ -1,4 +1,4 @@
-"""Orders and their lines, split by purchase year. Orders have a default partition for the years that have none."""
+"""Orders, their lines and their documents, split by purchase year. Orders also have a default partition."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ YEARS_NOTE = "order_years"
 STANDARD_YEARS = (2016, 2017, 2018, 2019, 2020)
 
 LINE_TABLES = ("order_items", "order_payments")
-LINE_PARTITION = "purchase_year"
+PURCHASE_YEAR = "purchase_year"
 
 
 def year_partition(year: int) -> str:
@@ -63,14 +63,14 @@ def read_periods(snapshot: Snapshot, periods: Sequence[Period]) -> DataFrame:
     return snapshot.read(ORDERS).where(F.col(PARTITION).isin(sorted(partitions)) & in_any(periods, PURCHASED))
 
 
-def with_line_partition(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(LINE_PARTITION, utc_year(PURCHASED))
+def with_purchase_year(lines: DataFrame, purchased: str = PURCHASED) -> DataFrame:
+    return lines.withColumn(PURCHASE_YEAR, utc_year(purchased))
 
 
-def lines_in(periods: Sequence[Period]) -> Column:
-    """Whether a stored line was purchased in any of the periods, in a form that skips the partitions of other years."""
-    spans = (F.col(LINE_PARTITION).between(years.start, years.stop - 1) for years in map(_years, periods))
-    return reduce(operator.or_, spans) & in_any(periods, PURCHASED)
+def purchased_in(periods: Sequence[Period], purchased: str = PURCHASED) -> Column:
+    """Whether a stored line or document was purchased in any of the periods, in a form that skips other years."""
+    spans = (F.col(PURCHASE_YEAR).between(years.start, years.stop - 1) for years in map(_years, periods))
+    return reduce(operator.or_, spans) & in_any(periods, purchased)
 
 
 def _years(period: Period) -> range:

@@ -251,13 +251,21 @@ class Transaction(Snapshot):
         self._add_folders(name, rows.drop("reasons").schema, accepted, partition_by)
         self.tables[rejects] = TableFiles(rows.schema.jsonValue(), rejected, partition_by)
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], removed: str | None = None) -> Written:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        removed: str | None = None,
+        partition_by: str | None = None,
+    ) -> Written:
         """Insert or overwrite rows by ``key``. Rows flagged in the extra column ``removed`` delete their key.
 
-        No key may be null. A batch that holds a key twice is refused.
+        No key may be null. A batch that holds a key twice is refused. A new table is split by ``partition_by``.
         """
         if name not in self:
-            return self.replace(name, rows.where(~F.col(removed)).drop(removed) if removed else rows).unique_by(key)
+            present = rows.where(~F.col(removed)).drop(removed) if removed else rows
+            return self.replace(name, present, partition_by).unique_by(key)
         patch = rows.withColumnRenamed(removed, REMOVED) if removed else rows.withColumn(REMOVED, F.lit(False))
         self._require_same_columns(name, patch.drop(REMOVED).schema)
         written = self._write(name, patch).unique_by(key)

@@ -15,7 +15,7 @@ from feira.operators.groups import latest_per_key
 from feira.operators.sizing import with_fitting_shuffles
 from feira.sources import schemas
 from feira.sources.exports import Exports
-from feira.sources.order_years import LINE_PARTITION, LINE_TABLES, ORDERS, PARTITION, lines_in, read_periods
+from feira.sources.order_years import LINE_TABLES, ORDERS, PARTITION, PURCHASE_YEAR, purchased_in, read_periods
 from feira.sources.store import MissingTableError, Snapshot, Store
 
 # The reviews are loaded as a collection of documents, under a name of its own.
@@ -101,10 +101,10 @@ class Tables:
         if not self.dates_lines(name):
             return self[name]
         lines = self.stored.read(name)
-        return (lines.where(lines_in(periods)) if periods else lines).drop(LINE_PARTITION)
+        return (lines.where(purchased_in(periods)) if periods else lines).drop(PURCHASE_YEAR)
 
     def dates_lines(self, name: str) -> bool:
-        return self._partition_of(name) == LINE_PARTITION
+        return self._partition_of(name) == PURCHASE_YEAR
 
     def is_stored(self, name: str) -> bool:
         return name not in self._frames and _STORED_AS.get(name, name) in self.stored

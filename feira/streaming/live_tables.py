@@ -22,7 +22,7 @@ from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans import documents, marts
 from feira.plans.orders import current_orders, lines_of
-from feira.sources.order_years import LINE_TABLES, ORDERS, PARTITION, declared_years, laid_out
+from feira.sources.order_years import LINE_TABLES, ORDERS, PARTITION, PURCHASE_YEAR, declared_years, laid_out
 from feira.sources.store import Snapshot, Transaction
 from feira.sources.tables import Tables
 from feira.streaming.feed import Pace, applied_changes, run_stream, take_newer
@@ -83,7 +83,7 @@ def follow_documents(
 ) -> DataFrame:
     """Keep the order documents current. One is removed when its order is deleted or passes to an unknown customer."""
     stored = _Follower(Tables(spark, data_dir), store_dir, LIVE_DOCUMENTS).follow(pace)
-    return stored.read(documents.ORDERS).drop("review_score", "etl_updated_at", "last_run")
+    return stored.read(documents.ORDERS).drop("review_score", "etl_updated_at", "last_run", PURCHASE_YEAR)
 
 
 def follow_sales(spark: SparkSession, data_dir: str, store_dir: str | None = None, pace: Pace = Pace()) -> DataFrame:

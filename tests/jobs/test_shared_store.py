@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from feira.domain import Period
 from feira.jobs import load, masters, order_collection, order_history, order_table, publish_marts, sync, upkeep
 from feira.plans import documents, marts, reports
 from feira.sources.scratch import literal_rows
@@ -85,6 +86,17 @@ def test_a_batch_of_one_order_reads_the_lines_of_its_year_only(spark, shop):
     assert len(re.findall(r"PartitionFilters: \[.*purchase_year#\d+ <= 2017", plan)) == 2
 
 
+def test_document_totals_read_only_their_years_and_follow_a_moved_purchase(spark, shop):
+    def totals():
+        return order_collection.totals_by_state(spark, shop.root, periods=[Period("recent", at("2018-01-01"))])
+
+    assert re.search(r"PartitionFilters: \[.*purchase_year#\d+ >= 2018", executed_plan(totals()))
+    assert tuples(totals()) == [("recent", "SP", 1, 10)]
+    add_file(shop.root, "order_changes", [change(1, "2019-01-20", order("o2", purchased="2018-05-01"))])
+    live_tables.follow_documents(spark, shop.root)
+    assert tuples(totals(), "documents") == [(2,)]
+
+
 def test_streams_and_batch_jobs_share_their_tables(spark, shop):
     feed = [change(1, "2019-01-20", order("o2", purchased="2017-05-01")), change(2, "2019-01-21", order("o3"), "INSERT")]
     add_file(shop.root, "order_changes", feed)
