@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.operators.salting import balanced_join, salted_join
 from feira.operators.sizing import sized
 from feira.session import max_group_rows
 from feira.sources.scratch import materialize, materialize_and_measure
@@ -32,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         return smallest.toDF("node", "component")
     merged = _settled(reduce(lambda later, earlier: _follow(earlier, later), reversed(passes)), tasks)
     names = sized(merged.groupBy("leader").agg(F.min("node").alias("name")))
-    named = merged.join(names, "leader").select("node", F.col("name").alias("leader"))
+    named = balanced_join(merged, names, ["leader"]).select("node", F.col("name").alias("leader"))
     return _settled(_follow(smallest, named).toDF("node", "component"), tasks)
 
 
@@ -51,17 +52,16 @@ def _contract(links: DataFrame, tasks: int, rank: Column) -> tuple[DataFrame, Da
     """Each node's ``leader``, the first by ``rank`` of itself and its neighbours, and the links left among leaders."""
     both_ends = F.explode(F.array("left", "right"))
     neighbourhoods = links.withColumn("node", both_ends).select("node", both_ends.alias("leader"))
-    leaders = _settled(neighbourhoods.groupBy("node").agg(F.min_by("leader", rank).alias("leader")), tasks)
-    contracted = (
-        links.join(leaders.toDF("left", "one"), "left")
-        .join(leaders.toDF("right", "other"), "right")
-        .where("one != other")
-        .select(F.least("one", "other").alias("left"), F.greatest("one", "other").alias("right"))
-    )
-    return leaders, contracted.distinct()
+    nodes = _settled(neighbourhoods.groupBy("node").agg(F.min_by("leader", rank).alias("leader"), F.count("*")), tasks)
+    leaders, degrees, link = nodes.select("node", "leader"), nodes.drop("leader"), F.struct("left", "right")
+    for end, name in {"left": "one", "right": "other"}.items():
+        of_end = leaders.toDF(end, name)
+        links = salted_join(links, of_end, [end], degrees, link) if tasks > 1 else links.join(of_end, end)
+    contracted = links.where("one != other").select(F.least("one", "other"), F.greatest("one", "other"))
+    return leaders, contracted.toDF("left", "right").distinct()
 
 
 def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """The nodes of ``earlier``, each with the leader that its own leader got ``later``."""
-    onward = earlier.join(later.toDF("leader", "successor"), "leader", "left")
+    onward = balanced_join(earlier, later.toDF("leader", "successor"), ["leader"], "left")
     return onward.select("node", F.coalesce("successor", "leader").alias("leader"))

@@ -52,12 +52,12 @@ def salted_join(
     return dealt.join(repeated, [*key, "_salt"], how).drop("_salt")
 
 
-def balanced_join(rows: DataFrame, facts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An inner :func:`salted_join` for a table whose keys have not been counted. A sample finds the hot ones.
+def balanced_join(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """A :func:`salted_join` for a table whose keys have not been counted. A sample finds the hot ones.
 
     Rows are dealt out by the task that read them, so that even copies of one row are parted.
     """
     hot = hot_groups(rows, key)
     if hot is None:
-        return rows.join(facts, list(key))
-    return salted_join(rows, facts, key, hot.groups.select(*key, F.lit(hot.total_rows)), F.spark_partition_id())
+        return rows.join(facts, list(key), how)
+    return salted_join(rows, facts, key, hot.groups.select(*key, F.lit(hot.total_rows)), F.spark_partition_id(), how)
