@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from feira.functions.dates import parse_utc
 from feira.functions.geodesy import geojson_point
 from feira.operators.checks import names_that_hold
-from feira.plans.documents import all_order_documents
+from feira.operators.lookups import matching
+from feira.plans.documents import documents_of, order_headers
 from feira.plans.geography import address_samples
+from feira.plans.orders import order_key
 from feira.plans.rules import DOCUMENT_FAULTS
 from feira.session import concurrently
-from feira.sources.scratch import literal_rows
+from feira.sources.scratch import literal_rows, materialize
 from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 
@@ -34,22 +37,47 @@ def document_violations(spark: SparkSession, data_dir: str, store_dir: str | Non
     collections = {
         "reviews": tables["order_reviews"].withColumn("review_creation_date", parse_utc("review_creation_date")),
         "geolocation": places.drop("lng", "lat"),
-        "orders_summary": all_order_documents(tables),
     }
     with tables.store(store_dir).transaction() as transaction:
         checks = (partial(validate_documents, transaction, name, rows) for name, rows in collections.items())
-        results = concurrently(spark, *checks)
+        outlines, complete = _order_outlines(tables), partial(_whole_orders, tables)
+        check_orders = partial(validate_documents, transaction, "orders_summary", outlines, complete)
+        results = concurrently(spark, *checks, check_orders)
     schema = "collection string, rule string, documents bigint, violations bigint"
     return literal_rows(spark, [count for counts in results for count in counts], schema)
 
 
-def validate_documents(transaction: Transaction, collection: str, documents: DataFrame) -> list[RuleCount]:
-    """In one pass, store the documents that break a rule, with their ``broken_rules``, and count them per rule."""
+def validate_documents(
+    transaction: Transaction,
+    collection: str,
+    documents: DataFrame,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
+) -> list[RuleCount]:
+    """In one pass, store the documents that break a rule, with their ``broken_rules``, and count them per rule.
+
+    If the documents hold only what the rules need, ``complete`` makes the failing ones whole before they are stored.
+    """
     faults = DOCUMENT_FAULTS[collection]
     observation = Observation()
     counts = (F.count_if(F.array_contains("broken_rules", rule)).alias(rule) for rule in faults)
     judged = documents.withColumn("broken_rules", names_that_hold(faults))
     observed = judged.observe(observation, F.count("*").alias("documents"), *counts)
-    transaction.replace(f"{collection}_invalid", observed.where("size(broken_rules) > 0"))
+    failing = observed.where("size(broken_rules) > 0")
+    transaction.replace(f"{collection}_invalid", complete(materialize(failing)) if complete else failing)
     found = observation.get
     return [RuleCount(collection, rule, found["documents"], found[rule]) for rule in faults]
+
+
+def _order_outlines(tables: Tables) -> DataFrame:
+    """Order documents in which one item has the faults of all. Tasks fold their own items, so no order is too large."""
+    items = tables.lines("order_items")
+    ids = (F.when(F.every(F.isnotnull(name)), "present").alias(name) for name in ("product_id", "seller_id"))
+    amounts = (F.min(name).alias(name) for name in ("price", "freight_value"))
+    worst = items.groupBy(*order_key(items)).agg(F.array(F.struct(*ids, *amounts)).alias("items"))
+    outlines = order_headers(tables.latest_orders(), tables["customers"]).join(worst, order_key(items), "left")
+    return outlines.withColumn("items", F.coalesce("items", F.array()))
+
+
+def _whole_orders(tables: Tables, failing: DataFrame) -> DataFrame:
+    orders = materialize(matching(tables.latest_orders(), failing, ["order_id"]))
+    return documents_of(orders, tables).join(failing.select("order_id", "broken_rules"), "order_id")

@@ -1,7 +1,8 @@
 """The reports on broken rules, keys and links."""
 
+from feira.jobs.validation import document_violations
 from feira.plans import quality, quality_sql
-from tests.rows import item, order, payment
+from tests.rows import customer, item, order, payment
 from tests.support import for_each_query, tuples, write_tables
 
 
@@ -26,3 +27,16 @@ def test_fanout_spares_an_order_with_one_item_and_one_payment(spark, tmp_path):
         order_payments=[payment("simple", 1, 9), payment("mixed", 1, 4), payment("mixed", 2, 6)],
     )
     assert tuples(quality.payment_fanout(spark, data_dir)) == [("mixed", 3, 2, 10, 30, 6, 20)]
+
+
+def test_an_order_with_one_bad_item_is_stored_with_all_of_them(spark, store, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        customers=[customer("c1")],
+        shop_orders=[order("good"), order("bad")],
+        order_items=[item("good", 1, 5), item("bad", 1, 3), item("bad", 2, -1), item("bad", 3, 4)],
+        order_payments=[payment("bad", 1, 6)],
+    )
+    document_violations(spark, data_dir, store.root)
+    stored = tuples(store.read("orders_summary_invalid"), "order_id", "items.price", "payment_total", "broken_rules")
+    assert stored == [("bad", [3, -1, 4], 6, ["item_minimum"])]
