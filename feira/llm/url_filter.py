@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.ordering import with_preceding
+from feira.operators.salting import balanced_join
 from feira.operators.sizing import hot_groups, sized
 from feira.sources.scratch import materialize_and_measure
 
@@ -89,7 +90,7 @@ def _as_of(lookups: DataFrame, intervals: DataFrame, intervals_per_slot: int) ->
     """Join each lookup to the intervals of its ``pattern`` that hold ``at`` its time.
 
     The history of a pattern with many intervals is cut into slots of equal length, which are part of the join key.
-    So a lookup meets only the intervals around its time, and those of a busy pattern spread over many tasks.
+    So a lookup meets only the intervals around its time, and the lookups of a hot host are salted over many tasks.
     """
     start, end = F.unix_micros("valid_from"), F.unix_micros("valid_to")
     histories = intervals.groupBy("pattern").agg(
@@ -104,10 +105,11 @@ def _as_of(lookups: DataFrame, intervals: DataFrame, intervals_per_slot: int) ->
         return F.greatest(F.floor(share * F.col("slots")), F.lit(0))
 
     spanned = F.sequence(slot(F.coalesce(start, "earliest")), slot(F.coalesce(end, "latest")))
-    slotted = intervals.join(histories, "pattern").select(*intervals.columns, F.explode(spanned).alias("slot"))
-    listed = lookups.join(histories, "pattern").select(*lookups.columns, slot(F.col("at")).alias("slot"))
+    slotted = balanced_join(intervals, histories, ["pattern"])
+    slotted = slotted.select(*intervals.columns, F.explode(spanned).alias("slot"))
+    listed = balanced_join(lookups, histories, ["pattern"]).select(*lookups.columns, slot(F.col("at")).alias("slot"))
     holds = F.coalesce(start <= F.col("at"), F.lit(True)) & F.coalesce(F.col("at") < end, F.lit(True))
-    return listed.join(slotted, ["pattern", "slot"]).where(holds)
+    return balanced_join(sized(listed), slotted, ["pattern", "slot"]).where(holds)
 
 
 def _parts(url: Column) -> tuple[Column, Column]:
