@@ -15,7 +15,7 @@ from feira.functions.json_match import contains
 from feira.operators.lookups import excluding, matching
 from feira.operators.sizing import sized
 from feira.plans.changes import audit_entries, snapshot_differences
-from feira.plans.orders import current_orders
+from feira.plans.orders import current_orders, original_orders
 from feira.session import concurrently
 from feira.sources.scratch import materialize
 from feira.sources.store import Store
@@ -39,7 +39,7 @@ def write_audit_log(spark: SparkSession, data_dir: str, store_dir: str | None =
             # Only orders with a new change are looked at, but each with its whole history.
             unlogged = changes.join(transaction.read(AUDIT_LOG), "change_id", "left_anti")
             changes = matching(changes, sized(unlogged.select("order_id").distinct()), ["order_id"])
-        entries = audit_entries(changes, tables["shop_orders"])
+        entries = audit_entries(changes, original_orders(tables))
         log.info("%d audit entries added", transaction.insert_absent(AUDIT_LOG, entries, ["change_id"]).count)
     return transaction.read(AUDIT_LOG)
 
@@ -108,6 +108,6 @@ def snapshot_current_orders(
     tables = Tables(spark, data_dir)
     store = tables.store(store_dir)
     if snapshot_of("orders") not in store.snapshot():
-        store.publish(snapshot_of("orders"), tables["shop_orders"].withColumn("updated_at", F.lit(exported_at)))
+        store.publish(snapshot_of("orders"), original_orders(tables).withColumn("updated_at", F.lit(exported_at)))
     orders = current_orders(tables["shop_orders"], tables["order_changes"])
     return record_snapshot(store, "orders", orders, "order_id", taken_at)

@@ -12,7 +12,7 @@ from feira.operators.groups import union_all
 from feira.operators.lookups import matching
 from feira.operators.ordering import with_preceding
 from feira.operators.sizing import hot_groups
-from feira.plans.orders import CHANGE_ORDER, current_orders
+from feira.plans.orders import CHANGE_ORDER, current_orders, original_orders
 from feira.sources.tables import Tables
 
 _ORDER = f"struct(order_id, {', '.join(ORDER_FIELDS)})"
@@ -86,7 +86,7 @@ def _described(sides: DataFrame) -> DataFrame:
 def table_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rows, inserts and updates of the orders and of their lines. A repeated row or change counts once."""
     tables = Tables(spark, data_dir)
-    orders, changes = tables["shop_orders"], tables["order_changes"]
+    orders, changes = original_orders(tables), tables["order_changes"]
     events = [
         current_orders(orders, changes).selectExpr("true AS live"),
         orders.selectExpr("'INSERT' AS operation"),

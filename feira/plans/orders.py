@@ -12,12 +12,16 @@ from feira.domain import ORDER_FIELDS, ORDER_KEY, PURCHASED, Period, in_any
 from feira.functions.dates import utc, utc_year
 from feira.operators.groups import latest_per_key
 from feira.operators.lookups import excluding, matching
+from feira.sources.order_years import ORDERS
 from feira.sources.scratch import literal_rows
 from feira.sources.tables import Tables
 
 # Changes to one order apply in the order in which they happened; the order of publishing breaks ties.
 CHANGE_ORDER = ("updated_at", "change_id")
 
+# What a store held of each order when a stream first changed it. An order that was new has only its id.
+ORIGINALS = "shop_orders_originals"
+
 
 def delivered(orders: DataFrame) -> DataFrame:
     return orders.where("order_status = 'delivered'")
@@ -85,6 +89,14 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["order_id"], CHANGE_ORDER)
 
 
+def original_orders(tables: Tables) -> DataFrame:
+    """The orders as they were before the change feed, even where a stream has overwritten them since."""
+    if not (tables.is_stored(ORDERS) and ORIGINALS in tables.stored):
+        return tables[ORDERS]
+    originals = tables[ORIGINALS]
+    return excluding(tables[ORDERS], originals, ["order_id"]).unionByName(originals.dropna(subset=[PURCHASED]))
+
+
 def current_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The exported orders as the change feed has left them: replaced, added or deleted by their last change."""
     untouched = excluding(orders, changes.select("order_id").distinct(), ["order_id"])

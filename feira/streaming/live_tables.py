@@ -21,7 +21,7 @@ from feira.operators.groups import union_all
 from feira.operators.lookups import matching
 from feira.operators.sizing import sized
 from feira.plans import documents, marts
-from feira.plans.orders import current_orders, lines_of
+from feira.plans.orders import ORIGINALS, current_orders, lines_of
 from feira.sources.order_years import LINE_TABLES, ORDERS, PARTITION, PURCHASE_YEAR, declared_years, laid_out
 from feira.sources.store import Snapshot, Transaction
 from feira.sources.tables import Tables
@@ -164,16 +164,26 @@ def _reads_orders_of(tables: Tables, stored: Snapshot) -> bool:
 def _copy_orders(transaction: Transaction, tables: Tables) -> None:
     if not _reads_orders_of(tables, transaction):
         transaction.replace(ORDERS, laid_out(tables[ORDERS], declared_years(transaction)), PARTITION)
+        transaction.clear(ORIGINALS)
         transaction.notes[COPIED_NOTE] = True
 
 
 def _merge_orders(transaction: Transaction, _tables: Tables, batch: DataFrame) -> None:
     changes = take_newer(transaction, ORDERS, batch)
     if changes is not None:
+        _keep_originals(transaction, changes.select("order_id"))
         rows = changes.selectExpr("order_id", *ORDER_FIELDS, "operation = 'DELETE' AS deleted")
         transaction.upsert(ORDERS, laid_out(rows, declared_years(transaction)), ["order_id"], removed="deleted")
 
 
+def _keep_originals(transaction: Transaction, changed: DataFrame) -> None:
+    """Set aside the orders that are about to be overwritten for the first time. The audit trail starts from them."""
+    stored = matching(transaction.read(ORDERS), changed, ["order_id"]).select("order_id", *ORDER_FIELDS)
+    if ORIGINALS in transaction:
+        changed = changed.join(matching(transaction.read(ORIGINALS), changed, ["order_id"]), "order_id", "left_anti")
+    transaction.append(ORIGINALS, changed.join(stored, "order_id", "left"))
+
+
 def _rebuild_documents(transaction: Transaction, tables: Tables, batch: DataFrame) -> None:
     changes = take_newer(transaction, documents.ORDERS, batch)
     if changes is not None:

@@ -5,6 +5,7 @@ import json
 from feira.jobs import audit
 from feira.plans import changes, changes_sql
 from feira.sources.tables import Tables
+from feira.streaming import live_tables
 from tests.rows import change, order, product
 from tests.support import add_file, assert_same_rows, at, for_each_query, run_sql, tuples, write_tables
 
@@ -44,6 +45,21 @@ def test_entries_hold_whole_rows_and_are_added_once(spark, store, tmp_path):
     assert tuples(audit.search_audit_log(spark, data_dir, store.root, pattern), "change_id") == [(3,)]
 
 
+def test_the_past_is_still_known_after_a_stream_has_overwritten_the_orders(spark, tmp_path):
+    feed = [change(1, "2019-01-20", order("o1", "shipped")), change(2, "2019-01-20", order("new", "created"), "INSERT")]
+    exported = [order("o1", "approved"), order("o2", "invoiced"), order("idle")]
+    shop = write_tables(tmp_path, shop_orders=exported, order_changes=feed)
+    live_tables.follow_orders(spark, shop, shop)
+    add_file(shop, "order_changes", [change(3 + n, "2019-01-21", order(o)) for n, o in enumerate(["o1", "o2", "new"])])
+    live_tables.follow_orders(spark, shop)
+
+    before = [(1, "approved"), (2, None), (3, "shipped"), (4, "invoiced"), (5, "created")]
+    assert tuples(audit.write_audit_log(spark, shop), "change_id", "status_before") == before
+    assert tuples(changes.table_activity(spark, shop).where("table_name = 'orders'")) == [("orders", 4, 4, 4)]
+    differences = [("idle", "N"), ("new", "I"), ("o1", "U"), ("o2", "U")]
+    assert tuples(audit.snapshot_current_orders(spark, shop), "order_id", "operation") == differences
+
+
 def test_snapshots_of_any_table_stamp_only_what_changed(spark, store, tmp_path):
     days = {
         "2019-01-01": [product("same"), product("edited"), product("dropped")],
