@@ -37,7 +37,7 @@ from feira.plans import (
     reports,
     routines,
 )
-from feira.streaming import live_tables, monitoring
+from feira.streaming import audit_trail, live_tables, monitoring
 
 TOPICS: dict[str, dict[str, Callable]] = {
     "Loading": {
@@ -100,6 +100,7 @@ TOPICS: dict[str, dict[str, Callable]] = {
         "follow-sales": live_tables.follow_sales,
         "publish-notices": monitoring.publish_notices,
         "count-changes": monitoring.count_changes,
+        "follow-audit-log": audit_trail.follow_audit_log,
         "write-audit-log": audit.write_audit_log,
         "search-audit-log": audit.search_audit_log,
         "snapshot-orders": audit.snapshot_current_orders,

@@ -18,7 +18,7 @@ from feira.plans.changes import audit_entries, snapshot_differences
 from feira.plans.orders import current_orders, original_orders
 from feira.session import concurrently
 from feira.sources.scratch import materialize
-from feira.sources.store import Store
+from feira.sources.store import Store, Transaction
 from feira.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -36,14 +36,23 @@ def write_audit_log(spark: SparkSession, data_dir: str, store_dir: str | None =
     changes = tables["order_changes"]
     with tables.store(store_dir).transaction() as transaction:
         if AUDIT_LOG in transaction:
-            # Only orders with a new change are looked at, but each with its whole history.
-            unlogged = changes.join(transaction.read(AUDIT_LOG), "change_id", "left_anti")
-            changes = matching(changes, sized(unlogged.select("order_id").distinct()), ["order_id"])
-        entries = audit_entries(changes, original_orders(tables))
-        log.info("%d audit entries added", transaction.insert_absent(AUDIT_LOG, entries, ["change_id"]).count)
+            log_changes(tables, transaction, changes.join(transaction.read(AUDIT_LOG), "change_id", "left_anti"))
+        else:
+            _append(transaction, audit_entries(changes, original_orders(tables)))
     return transaction.read(AUDIT_LOG)
 
 
+def log_changes(tables: Tables, transaction: Transaction, changes: DataFrame) -> None:
+    """Log some changes of the feed, unless that has been done. Only the histories of their orders are shuffled."""
+    wanted = sized(changes.select("change_id", "order_id").distinct())
+    histories = matching(tables["order_changes"], wanted.select("order_id").distinct(), ["order_id"])
+    _append(transaction, audit_entries(histories, original_orders(tables)).join(wanted, "change_id", "left_semi"))
+
+
+def _append(transaction: Transaction, entries: DataFrame) -> None:
+    log.info("%d audit entries added", transaction.insert_absent(AUDIT_LOG, entries, ["change_id"]).count)
+
+
 def search_audit_log(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, pattern: Mapping[str, object] = ARRIVALS
 ) -> DataFrame:

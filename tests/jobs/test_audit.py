@@ -5,7 +5,8 @@ import json
 from feira.jobs import audit
 from feira.plans import changes, changes_sql
 from feira.sources.tables import Tables
-from feira.streaming import live_tables
+from feira.streaming import audit_trail, live_tables
+from feira.streaming.feed import Pace
 from tests.rows import change, order, product
 from tests.support import add_file, assert_same_rows, at, for_each_query, run_sql, tuples, write_tables
 
@@ -45,6 +46,23 @@ def test_entries_hold_whole_rows_and_are_added_once(spark, store, tmp_path):
     assert tuples(audit.search_audit_log(spark, data_dir, store.root, pattern), "change_id") == [(3,)]
 
 
+def test_the_streamed_log_equals_sql(compare_with_sql):
+    compare_with_sql(lambda *source: audit_trail.follow_audit_log(*source).drop("changes"), changes_sql.AUDIT_ENTRIES)
+
+
+def test_the_stream_continues_the_log_despite_redelivery_and_a_crash(spark, store, stopped, tmp_path):
+    statuses = ["approved", "invoiced", "shipped", "delivered"]
+    feed = [change(number, f"2019-01-2{number}", order("o1", status)) for number, status in enumerate(statuses)]
+    data_dir = write_tables(tmp_path, shop_orders=[order("o1", "created")], order_changes=feed[:1])
+    audit.write_audit_log(spark, data_dir, store.root)
+    add_file(data_dir, "order_changes", feed[:3])
+    add_file(data_dir, "order_changes", feed[3:])
+    with stopped(after_commits=1):
+        audit_trail.follow_audit_log(spark, data_dir, store.root, Pace(max_files_per_batch=1))
+    entries = audit_trail.follow_audit_log(spark, data_dir, store.root)
+    assert tuples(entries, "change_id", "status_before") == list(enumerate(["created", *statuses[:3]]))
+
+
 def test_the_past_is_still_known_after_a_stream_has_overwritten_the_orders(spark, tmp_path):
     feed = [change(1, "2019-01-20", order("o1", "shipped")), change(2, "2019-01-20", order("new", "created"), "INSERT")]
     exported = [order("o1", "approved"), order("o2", "invoiced"), order("idle")]
