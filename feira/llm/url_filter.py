@@ -77,7 +77,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, *, intervals_per_sl
     deciding = F.max(F.struct("hosts", "steps", "action", "list_name", "pattern", "valid_from"))
     verdicts = sized(active.groupBy("url", "at").agg(F.count("*").alias("n_active"), deciding.alias("entry")))
 
-    judged = captures.select("url", at, F.struct("*").alias("row")).join(verdicts, ["url", "at"], "left")
+    judged = balanced_join(captures.select("url", at, F.struct("*").alias("row")), verdicts, ["url", "at"], "left")
     columns = {name: F.col("row")[name] for name in captures.columns} | {
         "n_active": F.coalesce("n_active", F.lit(0)),
         **{name: F.col("entry")[name] for name in ("list_name", "pattern", "action", "valid_from")},

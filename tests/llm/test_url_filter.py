@@ -1,12 +1,16 @@
 """All hosts and lists here are made up."""
 
 import random
+from collections import Counter
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from feira.llm.url_filter import ACTIONS, filter_captures, validity_intervals
 from feira.sources.scratch import literal_rows
 from tests.llm.corpora import with_clashing_columns
-from tests.support import at, tuples
+from tests.support import at, settings, tuples
 
 
 def day(number):
@@ -69,6 +73,17 @@ def test_long_histories_in_slots_equal_brute_force(spark, tiny_tasks):
     assert tuples(judged, "capture", "n_active", "kept") == [(i, *verdict(*row)) for i, row in enumerate(captures)]
 
 
+@pytest.mark.parametrize(("url", "kept"), [("bad.example/page", False), (None, True)])
+def test_the_many_captures_of_one_url_are_spread_over_tasks(spark, tiny_tasks, url, kept):
+    captures, entries = captures_of(spark, [(url, None)] * 3000), entries_of(spark, [("a", "bad.example", "block", 1)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        judged = filter_captures(captures.repartition(32), entries)
+        placed = Counter(tuples(judged.select("kept", F.spark_partition_id())))
+    assert {verdict for verdict, _ in placed} == {kept}
+    assert placed.total() == 3000
+    assert max(placed.values()) < 1500
+
+
 def test_empty_tables(spark):
     assert tuples(filter_captures(captures_of(spark, [("a.example", 1)]), entries_of(spark, [])), "kept") == [(True,)]
     assert tuples(filter_captures(captures_of(spark, []), entries_of(spark, [("a", "b", "block", 1)])), "kept") == []
