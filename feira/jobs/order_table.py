@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from feira.domain import GROWING_PERIODS, ORDER_FIELDS, PURCHASED, Period
 from feira.functions.dates import utc, utc_year
 from feira.operators.groups import first_per_key, union_all
-from feira.plans.orders import count_per_period, look_up
+from feira.operators.lookups import matching
+from feira.plans.orders import ORIGINALS, count_per_period, look_up
 from feira.sources.order_years import (
     DEFAULT_PARTITION,
     ORDERS,
@@ -30,7 +31,7 @@ from feira.sources.order_years import (
 )
 from feira.sources.report_folder import ReportFolder
 from feira.sources.scratch import literal_rows
-from feira.sources.store import Snapshot, Store
+from feira.sources.store import Snapshot, Store, Transaction
 from feira.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -78,6 +79,15 @@ def extend_years(
     )
 
 
+def keep_originals(transaction: Transaction, before: DataFrame, order_ids: DataFrame) -> None:
+    """Set aside what these orders were ``before`` the feed first touched them. The audit trail starts from that."""
+    stored = matching(before, order_ids, ["order_id"]).select("order_id", *ORDER_FIELDS)
+    if ORIGINALS in transaction:
+        kept = matching(transaction.read(ORIGINALS), order_ids, ["order_id"])
+        order_ids = order_ids.join(kept, "order_id", "left_anti")
+    transaction.append(ORIGINALS, order_ids.join(stored, "order_id", "left"))
+
+
 def insert_new_orders(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Append the orders of the change feed that the table lacks, each as first published. No stored row changes.
 
@@ -92,6 +102,8 @@ def insert_new_orders(spark: SparkSession, data_dir: str, store_dir: str | None
     with store.transaction() as transaction:
         batch = batch.withColumn(PARTITION, partition_of_purchase(declared_years(transaction)))
         inserted = transaction.insert_absent(ORDERS, batch, key, PARTITION)
+        if inserted.count:
+            keep_originals(transaction, transaction.base.read(ORDERS), inserted.read().select("order_id").distinct())
     log.info("%d rows offered, %d inserted", offered.count(), inserted.count)
     shown = [*key, "customer_id", "order_status"]
     kept = transaction.base.read(ORDERS).selectExpr(*shown, "false AS inserted")

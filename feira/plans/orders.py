@@ -19,7 +19,7 @@ from feira.sources.tables import Tables
 # Changes to one order apply in the order in which they happened; the order of publishing breaks ties.
 CHANGE_ORDER = ("updated_at", "change_id")
 
-# What a store held of each order when a stream first changed it. An order that was new has only its id.
+# What a store held of each order when the feed first changed it. An order that was new has only its id.
 ORIGINALS = "shop_orders_originals"
 
 
@@ -90,7 +90,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def original_orders(tables: Tables) -> DataFrame:
-    """The orders as they were before the change feed, even where a stream has overwritten them since."""
+    """The orders as they were before the change feed, even in a store to which it has been applied since."""
     if not (tables.is_stored(ORDERS) and ORIGINALS in tables.stored):
         return tables[ORDERS]
     originals = tables[ORIGINALS]

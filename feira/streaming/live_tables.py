@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feira.domain import ORDER_FIELDS, ORDER_KEY, PURCHASED
 from feira.functions.dates import utc_month
 from feira.functions.numbers import cents, from_cents, money_sum
-from feira.jobs import order_collection, publish_marts, sync
+from feira.jobs import order_collection, order_table, publish_marts, sync
 from feira.operators.groups import union_all
 from feira.operators.lookups import matching
 from feira.operators.sizing import sized
@@ -171,19 +171,11 @@ def _copy_orders(transaction: Transaction, tables: Tables) -> None:
 def _merge_orders(transaction: Transaction, _tables: Tables, batch: DataFrame) -> None:
     changes = take_newer(transaction, ORDERS, batch)
     if changes is not None:
-        _keep_originals(transaction, changes.select("order_id"))
+        order_table.keep_originals(transaction, transaction.read(ORDERS), changes.select("order_id"))
         rows = changes.selectExpr("order_id", *ORDER_FIELDS, "operation = 'DELETE' AS deleted")
         transaction.upsert(ORDERS, laid_out(rows, declared_years(transaction)), ["order_id"], removed="deleted")
 
 
-def _keep_originals(transaction: Transaction, changed: DataFrame) -> None:
-    """Set aside the orders that are about to be overwritten for the first time. The audit trail starts from them."""
-    stored = matching(transaction.read(ORDERS), changed, ["order_id"]).select("order_id", *ORDER_FIELDS)
-    if ORIGINALS in transaction:
-        changed = changed.join(matching(transaction.read(ORIGINALS), changed, ["order_id"]), "order_id", "left_anti")
-    transaction.append(ORIGINALS, changed.join(stored, "order_id", "left"))
-
-
 def _rebuild_documents(transaction: Transaction, tables: Tables, batch: DataFrame) -> None:
     changes = take_newer(transaction, documents.ORDERS, batch)
     if changes is not None:

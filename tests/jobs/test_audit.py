@@ -2,7 +2,7 @@
 
 import json
 
-from feira.jobs import audit
+from feira.jobs import audit, order_table
 from feira.plans import changes, changes_sql
 from feira.sources.tables import Tables
 from feira.streaming import audit_trail, live_tables
@@ -78,6 +78,13 @@ def test_the_past_is_still_known_after_a_stream_has_overwritten_the_orders(spark
     assert tuples(audit.snapshot_current_orders(spark, shop), "order_id", "operation") == differences
 
 
+def test_an_order_inserted_from_the_feed_counts_as_one_insert(spark, tmp_path):
+    feed = [change(1, "2019-01-20", order("new"), "INSERT")]
+    shop = write_tables(tmp_path, shop_orders=[order("old")], order_changes=feed)
+    order_table.insert_new_orders(spark, shop, shop)
+    assert tuples(changes.table_activity(spark, shop).where("table_name = 'orders'")) == [("orders", 2, 2, 0)]
+
+
 def test_snapshots_of_any_table_stamp_only_what_changed(spark, store, tmp_path):
     days = {
         "2019-01-01": [product("same"), product("edited"), product("dropped")],
