@@ -23,6 +23,7 @@ def corpus(spark, tmp_path):
     rows += [(200, None), (201, "too short"), (202, prose(202, 200).upper().replace(" ", "!! "))]
     rows += [(300, f"{prose(300, 200)} n1tw1t"), (400, prose(1, 200)), (401, f"{prose(2, 200)}!\n{prose(401, 20_000)}")]
     rows += [(500, f"{prose(3, 200)} and some more"), (4, prose(4, 200)), (None, prose(600, 200))]
+    rows += [(501, prose(5, 200).replace(". ", ".\n", 3))]
     return write_corpus(spark, tmp_path, rows, [(doc_id, int(doc_id >= 100)) for doc_id in range(120)])
 
 
@@ -33,7 +34,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, corpus):
         before, docs = docs, materialize(stage(spark, docs, corpus))
         assert docs.dtypes == before.dtypes
         dropped.append({doc_id for (doc_id,) in {*tuples(before, "doc_id")} - {*tuples(docs, "doc_id")}})
-    assert dropped == [{200, 201, 202}, {*range(100, 120), 300}, {400}, {500}]
+    assert dropped == [{200, 201, 202}, {*range(100, 120), 300}, {400, 500}, {501}]
     assert tuples(docs.where("doc_id = 401"), "text", "n_chars") == [(prose(401, 20_000), len(prose(401, 20_000)))]
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, corpus)
