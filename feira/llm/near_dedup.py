@@ -250,9 +250,13 @@ def _compare_tile(members: pa.StructArray, percent: int, quota: int) -> tuple[np
         columns = possible[rows].any(axis=0)
         differences[np.ix_(rows, columns)] = least_differences(parities[in_first][rows], parities[in_second][columns])
     grades = np.where(possible & (differences <= allowed), differences > _SAFE_MARGIN * allowed, np.int8(2))
+    # Members come sorted by id. Rows that share one are a single partner, and must take a single place of the quota.
+    partners, starts = np.unique(ids[in_second], return_index=True)
+    if len(partners) < grades.shape[1]:
+        grades = np.minimum.reduceat(grades, starts, axis=1)
     best = np.argsort(grades, axis=1, kind="stable")[:, :quota]
     rows, places = np.nonzero(np.take_along_axis(grades, best, axis=1) < 2)
-    return ids[in_first][rows], ids[in_second][best[rows, places]], grades[rows, best[rows, places]] == 1
+    return ids[in_first][rows], partners[best[rows, places]], grades[rows, best[rows, places]] == 1
 
 
 def _confirm(proposals: DataFrame, texts: DataFrame, paths: ChosenPaths) -> DataFrame:

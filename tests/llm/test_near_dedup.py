@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from feira.llm.near_dedup import ChosenPaths, drop_near_duplicates, group_near_duplicates
+from feira.llm.near_dedup import ChosenPaths, _propose, drop_near_duplicates, group_near_duplicates
 from feira.llm.shingles import least_differences, sketch
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, smallest_reachable, words_of
 from tests.support import records, tuples
@@ -87,3 +87,11 @@ def test_large_groups_of_exact_and_of_near_copies_stay_whole(spark):
     texts = [prose(6, 60)] * 400 + [reworded(draw, prose(7, 200), 1) for _ in range(400)] + [None] * 200
     grouped = tuples(group_near_duplicates(documents(spark, enumerate(texts))), "doc_id", "component_id")
     assert grouped == list(enumerate([0] * 400 + [400] * 400 + list(range(800, 1000))))
+
+
+def test_rows_that_share_an_id_take_one_place_of_the_quota(spark):
+    text = prose(8, 200)
+    rows = [(doc_id, f"{text} {ending}") for doc_id in range(6) for ending in ("same", "same", "other")]
+    members = documents(spark, rows).select("doc_id", sketch("text", 5).alias("set"))
+    tile = members.selectExpr("doc_id", "doc_id AS label", "set.*", "0 AS leaf", "0 AS block", "0 AS first", "0 AS second")
+    assert tuples(_propose(tile, 80, 4).where("doc_id = 0"), "partner") == [(1,), (2,), (3,), (4,)]
