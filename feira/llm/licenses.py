@@ -7,10 +7,12 @@ dropped words move the later ones to a neighbour. Bands of neighbouring diagonal
 
 from __future__ import annotations
 
+import math
 import re
 import string
 from collections.abc import Sequence
 from difflib import SequenceMatcher
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,9 +34,6 @@ CONTEXT_WORDS = 8
 # A shorter template must stand word for word, since any change may name another license.
 MIN_INEXACT_WORDS = 12
 
-# Diagonals at most so far apart belong to one band.
-MAX_DRIFT = 4
-
 # Up to so many runs of all templates together are broadcast.
 MAX_BROADCAST_GRAMS = 1_000_000
 
@@ -99,11 +98,12 @@ def _scan(docs: DataFrame, templates: Sequence[Template], min_score: float) -> t
     length = _per_template([len(wording) for wording in wordings])
     is_exact = length < MIN_INEXACT_WORDS
     grams = F.greatest(length - GRAM_WORDS + 1, F.lit(1))
+    drift = _per_template([_max_drift(len(wording), min_score) for wording in wordings])
     votes = hits.where("template IS NOT NULL").withColumn("diagonal", F.col("place") - F.col("offset"))
     diagonals = votes.repartition("row").groupBy("row", "doc_id", "template", "diagonal")
     diagonals = diagonals.agg(F.collect_list(F.struct("place", "offset", "context")).alias("hits"))
     in_order = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(is_exact, 0).otherwise(MAX_DRIFT)
+    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.when(is_exact, 0).otherwise(drift)
     bands = (
         diagonals.where(~is_exact | (F.size("hits") == grams))
         .withColumn("apart", apart)
@@ -116,13 +116,20 @@ def _scan(docs: DataFrame, templates: Sequence[Template], min_score: float) -> t
 
     def verify(numbers: pa.Array, bands: pa.Array) -> pa.Array:
         pairs = zip(numbers.to_pylist(), bands, strict=True)
-        spans = [_verify(band.as_py(), wordings[number], templates[number].required) for number, band in pairs]
-        return pa.array(spans, pa.struct({"start_word": pa.int64(), "end_word": pa.int64(), "score": pa.float64()}))
+        spans = [_spans(band.as_py(), wordings[at], templates[at].required, min_score) for at, band in pairs]
+        span = pa.struct({"start_word": pa.int64(), "end_word": pa.int64(), "score": pa.float64()})
+        return pa.array(spans, pa.list_(span))
 
-    span = F.arrow_udf(verify, "start_word bigint, end_word bigint, score double").asNondeterministic()
+    verified = F.arrow_udf(verify, "array<struct<start_word bigint, end_word bigint, score double>>")
     label = _per_template([template.label for template in templates]).alias("label")
-    spans = bands.withColumn("span", span("template", "hits")).select("row", "doc_id", "template", label, "span.*")
-    return hits.where("place < 0").select("row", "doc_id", "n_words"), spans.where(F.col("score") >= min_score)
+    spans = bands.withColumn("spans", verified.asNondeterministic()("template", "hits"))
+    spans = spans.withColumn("span", F.explode("spans")).select("row", "doc_id", "template", label, "span.*")
+    return hits.where("place < 0").select("row", "doc_id", "n_words"), spans
+
+
+def _max_drift(length: int, min_score: float) -> float:
+    """Diagonals at most so far apart belong to one band. A copy with more words added or dropped scores too low."""
+    return float(math.ceil(length * (1 - min_score) / min_score)) if min_score > 0 else math.inf
 
 
 def _per_template(values: list) -> Column:
@@ -165,6 +172,28 @@ def _hits(docs: DataFrame, wordings: list[list[str]]) -> DataFrame:
     return hits.select("row", "doc_id", "template", "place", "offset", *described)
 
 
+def _spans(
+    band: list[dict], wording: list[str], required: Sequence[str], min_score: float
+) -> list[tuple[int, int, float]]:
+    """The copies of a template in a band, which may hold several, and stray hits besides.
+
+    Hits that fail together are parted at the widest gap between their diagonals. Those beside a copy are tried again.
+    """
+    spans, waiting = [], [band]
+    while waiting:
+        hits = waiting.pop()
+        start, end, score = _verify(hits, wording, required)
+        diagonals = sorted({hit["place"] - hit["offset"] for hit in hits})
+        if score >= min_score:
+            spans.append((start, end, score))
+            before, after = [hit for hit in hits if hit["place"] < start], [hit for hit in hits if hit["place"] >= end]
+            waiting += [part for part in (before, after) if 0 < len(part) < len(hits)]
+        elif len(diagonals) > 1:
+            cut, _ = max(pairwise(diagonals), key=lambda gap: gap[1] - gap[0])
+            waiting += [[hit for hit in hits if (hit["place"] - hit["offset"] > cut) == side] for side in (False, True)]
+    return spans
+
+
 def _verify(hits: list[dict], wording: list[str], required: Sequence[str]) -> tuple[int, int, float]:
     """Align the words that a band's hits have brought along with the template, and return their span and score."""
     known = {hit["place"] + step: word for hit in hits for step, word in enumerate(hit["context"])}

@@ -56,3 +56,21 @@ def test_each_row_gets_its_labels(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert tuples(scan_licenses(documents(spark, []))) == []
+
+
+def test_one_gap_may_be_as_long_as_the_score_allows(spark):
+    words = GRANT.split()
+    texts = [" ".join(words[:12] + ["extra"] * added + words[12:]) for added in (5, 8, 9)]
+    texts += [" ".join(words[:9] + words[9 + dropped :]) for dropped in (6, 7)]
+    spans = license_spans(documents(spark, enumerate(texts)), [Template("grant", GRANT)])
+    assert tuples(spans.drop("label")) == [(0, 0, 29, 24 / 29), (1, 0, 32, 0.75), (3, 0, 18, 0.75)]
+
+
+def test_stray_hits_in_a_band_hide_no_copy(spark):
+    words = GRANT.split()
+    strayed = " ".join(words[:3] + ["extra"] * 10 + words[5:])
+    spans = license_spans(documents(spark, [(0, strayed)]), [Template("grant", GRANT)])
+    assert tuples(spans.drop("label")) == [(0, 13, 32, 19 / 24)]
+    refrain = " ".join(words[:8] + words[:3] + words[11:16] + words[:3] + words[19:])
+    spans = license_spans(documents(spark, [(0, f"{refrain} {refrain}")]), [Template("refrain", refrain)])
+    assert tuples(spans.drop("label")) == [(0, 0, 24, 1.0), (0, 24, 48, 1.0)]
