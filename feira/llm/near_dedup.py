@@ -8,6 +8,7 @@ compared exhaustively, large ones branch again, and independent trees raise the
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
@@ -63,14 +64,33 @@ class ChosenPaths:
 
     @property
     def trees(self) -> int:
-        """How many trees it takes for a pair right at the threshold to share a deepest leaf with the recall wanted."""
+        """How many trees it takes for a pair right at the threshold to share a deepest leaf with the recall wanted.
+
+        All trees draw on the same tokens, so they are independent only given the number on which the pair agrees.
+        The chance that all of them lose it is averaged over that binomial number.
+        """
         similarity = self.percent / 100
-        always, sometimes = divmod(1 / similarity, 1)
+        cases = [
+            (math.comb(TOKENS, same) * similarity**same * (1 - similarity) ** (TOKENS - same), self._lost(same))
+            for same in range(TOKENS + 1)
+        ]
+
+        def suffice(trees: int) -> bool:
+            return sum(chance * lost**trees for chance, lost in cases) <= 1 - self.recall
+
+        trees = bisect_left(range(2**31), True, lo=1, key=suffice)
+        if not suffice(trees):
+            raise ValueError(f"{TOKENS} tokens cannot give a recall of {self.recall} at {self.percent} percent")
+        return trees
+
+    def _lost(self, same_tokens: int) -> float:
+        """The chance that one tree parts a pair that agrees on so many tokens."""
+        always, sometimes = divmod(100 / self.percent, 1)
         lost = 0.0
         for _ in range(self.levels_per_step * self.max_steps):
-            lost_in_child = 1 - similarity * (1 - lost)
+            lost_in_child = 1 - same_tokens / TOKENS * (1 - lost)
             lost = lost_in_child**always * (1 - sometimes + sometimes * lost_in_child)
-        return math.ceil(math.log(1 - self.recall, lost)) if lost else 1
+        return lost
 
 
 def near_duplicate_documents(

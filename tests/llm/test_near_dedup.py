@@ -1,10 +1,11 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 
 from feira.llm.near_dedup import ChosenPaths, _propose, drop_near_duplicates, group_near_duplicates
-from feira.llm.shingles import least_differences, sketch
+from feira.llm.shingles import TOKENS, least_differences, sketch
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, smallest_reachable, words_of
 from tests.support import records, tuples
 
@@ -95,3 +96,13 @@ def test_rows_that_share_an_id_take_one_place_of_the_quota(spark):
     members = documents(spark, rows).select("doc_id", sketch("text", 5).alias("set"))
     tile = members.selectExpr("doc_id", "doc_id AS label", "set.*", "0 AS leaf", "0 AS block", "0 AS first", "0 AS second")
     assert tuples(_propose(tile, 80, 4).where("doc_id = 0"), "partner") == [(1,), (2,), (3,), (4,)]
+
+
+@pytest.mark.parametrize("percent", [80, 85])
+def test_the_recall_holds_although_all_trees_share_their_tokens(percent):
+    paths = ChosenPaths(percent=percent)
+    agreeing = np.random.default_rng(0).binomial(TOKENS, percent / 100, 1_000_000) / TOKENS
+    second_child, together = 100 / percent - 1, 1.0
+    for _ in range(paths.levels_per_step * paths.max_steps):
+        together = 1 - (1 - agreeing * together) * (1 - second_child * agreeing * together)
+    assert np.mean((1 - together) ** paths.trees) <= 1 - paths.recall < np.mean((1 - together) ** (paths.trees - 1))
