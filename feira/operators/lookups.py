@@ -1,7 +1,6 @@
-"""Letting a batch of keys meet a much larger table without shuffling that table.
+"""Letting a batch of keys meet a much larger table.
 
-Spark broadcasts a small batch by itself. A larger one is first summarised in a bitmap of fixed size, a Bloom filter
-with one hash, which can always be broadcast. Only the rows that pass it go on to the exact join.
+Spark broadcasts a small batch by itself. A larger one is left to its runtime filters and adaptive execution.
 """
 
 from __future__ import annotations
@@ -9,16 +8,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from feira.operators.sizing import broadcastable, input_bytes
-
-# The bitmap has at most this many rows of 64 bits. With five million keys in it, 4% of all other rows pass.
-BITMAP_WORDS = 2**21
-
-# The bitmap pays only if the table is several times as large as the batch, and the batch does not fill it up.
-LEAST_SIZE_RATIO = 4
-MOST_BATCH_BYTES = 4 * 2**30
 
 
 def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,29 +15,9 @@ def matching(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
 
     Spark cannot broadcast the preserved side of an outer or anti join, so narrow the other side with this first.
     """
-    keys = batch.select(*key)
-    if _worth_a_bitmap(table, keys):
-        table = _against_bitmap(table, keys, "left_semi")
-    return table.join(keys, list(key), "left_semi")
+    return table.join(batch.select(*key), list(key), "left_semi")
 
 
 def excluding(table: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``table`` whose key is not in ``batch``. With a bitmap, the table is scanned twice."""
-    keys = batch.select(*key)
-    if not _worth_a_bitmap(table, keys):
-        return table.join(keys, list(key), "left_anti")
-    false_alarms = _against_bitmap(table, keys, "left_semi").join(keys, list(key), "left_anti")
-    return false_alarms.unionByName(_against_bitmap(table, keys, "left_anti"))
-
-
-def _worth_a_bitmap(table: DataFrame, keys: DataFrame) -> bool:
-    size = input_bytes(keys)
-    return size <= MOST_BATCH_BYTES and LEAST_SIZE_RATIO * size <= input_bytes(table) and not broadcastable(keys)
-
-
-def _against_bitmap(table: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    place = F.pmod(F.xxhash64(*keys.columns), F.lit(64 * BITMAP_WORDS))
-    word = F.shiftright(place, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return table.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), how)
+    """The rows of ``table`` whose key is not in ``batch``."""
+    return table.join(batch.select(*key), list(key), "left_anti")

@@ -32,12 +32,6 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
-def broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark expects ``rows`` to be under its threshold for broadcasts."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def with_fitting_shuffles(table: DataFrame) -> DataFrame:
     """A table that has just been opened, after giving its session enough shuffle partitions for it."""
     fit_shuffles(table.sparkSession, input_bytes(table))

@@ -2,7 +2,6 @@
 
 import pytest
 
-from feira.operators import lookups
 from feira.operators.lookups import excluding, matching
 from tests.support import executed_plan, tuples
 
@@ -19,13 +18,12 @@ def batch(spark):
     return spark.range(200).selectExpr("if(id = 0, NULL, string(id % 150 * 5)) AS name", "id % 3 AS number")
 
 
-@pytest.mark.parametrize("words", [2, 2**21], ids=["many false alarms", "hardly any"])
-def test_the_bitmap_changes_no_result(table, batch, tiny_tasks, monkeypatch, words):
-    monkeypatch.setattr(lookups, "BITMAP_WORDS", words)
+def test_a_batch_too_large_to_broadcast_takes_one_plain_join(table, batch, tiny_tasks):
     for look_up, how in {matching: "left_semi", excluding: "left_anti"}.items():
         found = look_up(table, batch, KEY)
         assert tuples(found) == tuples(table.join(batch, KEY, how))
-        assert "bit_or" in executed_plan(found)
+        assert "bit_or" not in executed_plan(found)
+        assert found.sameSemantics(table.join(batch.select(*KEY), KEY, how))
 
 
 def test_a_batch_that_spark_broadcasts_needs_no_bitmap(table, batch):

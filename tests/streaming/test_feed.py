@@ -3,7 +3,6 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from feira.operators import lookups
 from feira.streaming import live_tables, live_tables_sql, monitoring, monitoring_sql
 from feira.streaming.feed import Pace
 from tests import odd_market
@@ -77,8 +76,7 @@ def test_with_an_interval_a_job_picks_up_files_until_it_is_stopped(spark, store,
 
 
 @for_each_query(STREAMS)
-def test_batches_too_large_to_broadcast(spark, tmp_path, tiny_tasks, monkeypatch, query, sql):
-    monkeypatch.setattr(lookups, "LEAST_SIZE_RATIO", 0)
+def test_batches_too_large_to_broadcast(spark, tmp_path, tiny_tasks, query, sql):
     feed = odd_market.tables()["order_changes"]
     data_dir = write_tables(tmp_path, **odd_market.tables() | {"order_changes": feed[:130]})
     add_file(data_dir, "order_changes", feed[100:])
