@@ -14,6 +14,7 @@ from feira.functions.numbers import money_sum
 from feira.jobs.publish_marts import refresh_marts
 from feira.jobs.sync import replace_order_documents
 from feira.operators.groups import union_all
+from feira.operators.salting import balanced_join
 from feira.plans import documents
 from feira.sources import order_years
 from feira.sources.store import Snapshot, Store
@@ -40,7 +41,8 @@ def append_export(store: Store, export: OrderExport) -> int:
         orders = order_years.laid_out(export.orders, order_years.declared_years(transaction))
         inserted = transaction.insert_absent(order_years.ORDERS, orders, ORDER_KEY, order_years.PARTITION)
         for name, lines in zip(order_years.LINE_TABLES, (export.items, export.payments), strict=True):
-            dated = lines.distinct().join(inserted.read().select(*ORDER_KEY), "order_id")
+            # The join brings copies together and drops the lines of other orders, so folding them comes second.
+            dated = balanced_join(lines, inserted.read().select(*ORDER_KEY), ["order_id"]).distinct()
             dated = order_years.with_purchase_year(dated).sortWithinPartitions(order_years.PURCHASE_YEAR, PURCHASED)
             transaction.append(name, dated, order_years.PURCHASE_YEAR)
     log.info("%d orders appended", inserted.count)

@@ -74,7 +74,8 @@ def sold_items(orders: DataFrame, items: DataFrame, catalog: DataFrame, *carried
     """The items behind the sales mart, with their month, their category and the ``carried`` order columns."""
     months = delivered(orders).select(*ORDER_KEY, utc_month(PURCHASED).alias("year_month"), *carried)
     lines = distinct_items(items, "product_id", "price", "freight_value")
-    return lines.join(months, order_key(items)).join(catalog, "product_id")
+    # Orders are joined last, so that their items are still together when the orders are counted.
+    return lines.join(catalog, "product_id").join(months, order_key(items))
 
 
 def with_sales_figures(totals: DataFrame) -> DataFrame:

@@ -6,8 +6,9 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from feira.jobs import publish_marts, sync
+from feira.jobs import order_history, publish_marts, sync
 from feira.plans import documents, estimates, exploration, fuzzy, geography, marts, promotions, reports, routines
+from feira.sources.store import Transaction
 from feira.sources.tables import Tables
 from tests.support import assert_same_rows, executed_plan, records, settings
 
@@ -89,3 +90,26 @@ def test_tasks_that_die_and_run_again_double_neither_rows_nor_counts(spark, smal
     run = sync.sync_orders(Tables(spark, small_dir, {"shop_orders": flaky}), store, "full")
     assert run.inserted == expected.count()
     assert_same_rows(store.read(documents.ORDERS).select(expected.columns), records(expected))
+
+
+def shuffle_keys(rows: DataFrame) -> set[str]:
+    return {re.sub(r"#\d+L?", "", key) for key in re.findall(r"hashpartitioning\((.*), \d+\)", executed_plan(rows))}
+
+
+def test_appended_lines_are_shuffled_only_to_meet_their_orders(spark, small_dir, store, monkeypatch):
+    tables, append, keys = Tables(spark, small_dir), Transaction.append, set()
+
+    def watched(transaction, name, rows, partition_by):
+        keys.update(shuffle_keys(rows))
+        return append(transaction, name, rows, partition_by)
+
+    monkeypatch.setattr(Transaction, "append", watched)
+    export = order_history.OrderExport(tables["shop_orders"], tables["order_items"], tables["order_payments"])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        order_history.append_export(store, export)
+    assert keys == {"order_id"}
+
+
+def test_the_sales_mart_counts_orders_without_a_shuffle_of_its_own(spark, small_dir, tiny_tasks):
+    keys = shuffle_keys(marts.build(marts.SALES, Tables(spark, small_dir)))
+    assert [key for key in keys if "year_month" in key] == ["year_month, category"]
