@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm.batches import to_numpy
@@ -25,6 +25,7 @@ from feira.operators.components import connected_components
 from feira.operators.groups import top_per_key, union_all
 from feira.operators.salting import salted_join
 from feira.operators.sizing import sized
+from feira.session import shuffle_partitions
 from feira.sources.scratch import materialize, materialize_and_measure
 
 # A pair whose parity maps show less than this share of the difference allowed is all but certain to be a link.
@@ -142,10 +143,7 @@ def _leaves(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
     for step in range(1, paths.max_steps + 1):
         for _ in range(paths.levels_per_step):
             frontier = _branch(frontier, paths.percent)
-        nodes = frontier.groupBy("node").agg(
-            F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("leaf")
-        )
-        shared = _with_group(frontier.select("node", "doc_id"), nodes.where("members > 1"), "node")
+        shared = _shared_nodes(frontier.select("node", "doc_id"))
         is_leaf = (F.col("members") <= paths.leaf_size) | F.lit(step == paths.max_steps)
         shared, found = materialize_and_measure(shared, F.count_if(~is_leaf).alias("crowded"))
         leaves.append(shared.where(is_leaf))
@@ -156,8 +154,22 @@ def _leaves(distinct: DataFrame, paths: ChosenPaths) -> DataFrame:
     return materialize(union_all(leaves).select("leaf", "members", "doc_id").distinct())
 
 
+def _shared_nodes(frontier: DataFrame) -> DataFrame:
+    """The documents of each node that has several, with their number as ``members`` and a name for them as ``leaf``.
+
+    Salting costs a lookup and a column for every row of the trees. It pays only if a node outweighs a task's share.
+    """
+    counted = Observation()
+    nodes = frontier.groupBy("node").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("leaf"))
+    uneven = F.max("members") * shuffle_partitions(frontier.sparkSession) > F.sum("members")
+    nodes = materialize(nodes.observe(counted, uneven.alias("uneven")).where("members > 1"))
+    if counted.get["uneven"]:
+        return salted_join(frontier, nodes, ["node"], nodes.select("node", "members"), "doc_id")
+    return frontier.join(nodes, "node")
+
+
 def _with_group(docs: DataFrame, groups: DataFrame, key: str) -> DataFrame:
-    """Join documents to the row of their node or leaf. One with many ``members`` is spread over many tasks."""
+    """Join documents to the row of their leaf. One with many ``members`` is spread over many tasks."""
     groups = materialize(groups)
     return salted_join(docs, groups, [key], groups.select(key, "members"), "doc_id")
 

@@ -4,10 +4,11 @@ import random
 import numpy as np
 import pytest
 
+from feira.llm import near_dedup
 from feira.llm.near_dedup import ChosenPaths, _propose, drop_near_duplicates, group_near_duplicates
 from feira.llm.shingles import TOKENS, least_differences, sketch
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_rows, smallest_reachable, words_of
-from tests.support import records, tuples
+from tests.support import executed_plan, records, tuples
 
 
 def shingles(text, width):
@@ -106,3 +107,11 @@ def test_the_recall_holds_although_all_trees_share_their_tokens(percent):
     for _ in range(paths.levels_per_step * paths.max_steps):
         together = 1 - (1 - agreeing * together) * (1 - second_child * agreeing * together)
     assert np.mean((1 - together) ** paths.trees) <= 1 - paths.recall < np.mean((1 - together) ** (paths.trees - 1))
+
+
+@pytest.mark.parametrize("crowd", [2, 2000])
+def test_nodes_are_salted_only_if_one_outweighs_a_task(spark, crowd):
+    frontier = spark.range(4000).selectExpr(f"if(id < {crowd}, 0, id) AS node", "id AS doc_id")
+    shared = near_dedup._shared_nodes(frontier)
+    assert tuples(shared, "doc_id", "members") == [(doc_id, crowd) for doc_id in range(crowd)]
+    assert ("_salt" in executed_plan(shared)) == (crowd == 2000)
