@@ -23,7 +23,7 @@ from feira.llm.corpus import read_table, releasing_shuffles
 from feira.llm.shingles import TOKEN_BYTES, TOKENS, are_similar, least_differences, sketch
 from feira.operators.components import connected_components
 from feira.operators.groups import top_per_key, union_all
-from feira.operators.salting import salted_join
+from feira.operators.salting import SALTED_KEYS, salted_join
 from feira.operators.sizing import sized
 from feira.session import shuffle_partitions
 from feira.sources.scratch import materialize, materialize_and_measure
@@ -246,7 +246,13 @@ def _remaining_tiles(leaves: DataFrame, block_size: int) -> DataFrame:
     inside, inner, outer, lot = F.col("inside"), F.col("inner"), F.col("outer"), F.xxhash64("leaf", "doc_id")
     blocks = (F.ceil(F.count_if(side) / block_size) for side in (inside, ~inside))
     counted = leaves.groupBy("leaf").agg(F.count("*"), *blocks).toDF("leaf", "members", "inner", "outer")
-    members = _with_group(leaves, counted, "leaf")
+    # Nearly all leaves have one block of each kind, so only the few larger ones are looked up.
+    large, found = materialize_and_measure(counted.where((inner != 1) | (outer != 1)), F.count("*").alias("leaves"))
+    if found["leaves"] <= SALTED_KEYS:
+        members = leaves.join(F.broadcast(large), "leaf", "left")
+    else:
+        members = salted_join(leaves, large, ["leaf"], large.select("leaf", "members"), "doc_id", "left")
+    members = members.fillna(1, ["inner", "outer"])
     block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partners = F.explode(F.sequence(F.lit(0), F.when(inside, outer).otherwise(outer + inner) - 1))
     paired = members.select("leaf", "doc_id", "label", block.alias("block"), partners.alias("partner"))

@@ -115,3 +115,12 @@ def test_nodes_are_salted_only_if_one_outweighs_a_task(spark, crowd):
     shared = near_dedup._shared_nodes(frontier)
     assert tuples(shared, "doc_id", "members") == [(doc_id, crowd) for doc_id in range(crowd)]
     assert ("_salt" in executed_plan(shared)) == (crowd == 2000)
+
+
+def test_tiles_need_no_salted_join_while_large_leaves_are_few(spark, monkeypatch):
+    leaves = spark.range(60).selectExpr("if(id < 40, 0, id DIV 2) leaf", "id doc_id", "id label", "id % 2 = 0 inside")
+    tiles = near_dedup._remaining_tiles(leaves, 10)
+    assert "_salt" not in executed_plan(tiles)
+    assert tuples(tiles.where("leaf = 20"), "doc_id", "first", "second") == [(40, 0, 1), (41, 0, 0), (41, 0, 1)]
+    monkeypatch.setattr(near_dedup, "SALTED_KEYS", 0)
+    assert tuples(near_dedup._remaining_tiles(leaves, 10)) == tuples(tiles)
